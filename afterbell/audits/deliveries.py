@@ -12,7 +12,7 @@ from afterbell.sources.parsing import JSON_KEYS, to_events
 from afterbell.sources.tables import read_csv_lines, read_json_lines, read_listing
 
 
-def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of both feeds cut into fields, each with its `source_format`."""
     lines = {CSV_FEED: read_csv_lines(spark, data_dir), JSON_FEED: read_json_lines(spark, data_dir)}
     return union_all(
@@ -74,7 +74,7 @@ def source_date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its trades, quotes, bad lines and lines dated otherwise than its folder."""
-    events = to_events(split_lines(spark, data_dir), keep=["file_path"])
+    events = to_events(read_split_lines(spark, data_dir), keep=["file_path"])
     return account_for_files(read_listing(spark, data_dir), events)
 
 

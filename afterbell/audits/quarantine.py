@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterbell.audits.deliveries import split_lines
+from afterbell.audits.deliveries import read_split_lines
 from afterbell.functions.text import first_visible_character
 from afterbell.schemas import VALUES_BY_KIND
 from afterbell.scratch import scratch_folder
@@ -82,7 +82,7 @@ def bad_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the feed's owner: why each rejected line was rejected, and in which file and field."""
-    rejections = explain_rejections(split_lines(spark, data_dir))
+    rejections = explain_rejections(read_split_lines(spark, data_dir))
     return rejections.select("source_format", "line_id", "file_path", "reason", "field_name")
 
 
