@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.functions.times import micros_between
-from afterbell.operators.ranks import values_at_places
-from afterbell.operators.slices import SlicedWindow, Slicer
+from afterbell.operators.ranks import value_at_place, with_cumulative_counts
+from afterbell.operators.slices import SlicedWindow
 from afterbell.operators.unions import by_kind
 from afterbell.sources.tables import read_quotes, read_ticks
 
@@ -19,14 +19,22 @@ def delay_percentiles(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per kind, day and exchange: exact percentiles of the delay from event to arrival, uninterpolated."""
     keys = ["rec_type", *_FEED_DAY]
     delay = micros_between(F.col("event_tm"), F.col("arrival_tm"))
-    ticks = by_kind(trades, quotes).withColumn("delay_us", delay)
+    frequencies = (
+        by_kind(trades, quotes)
+        .groupBy(*keys, delay.alias("delay_us"))
+        .agg(F.expr("count(*) AS count"), F.expr("count_if(CAST(arrival_tm AS DATE) > trade_dt) AS next_day_count"))
+    )
     places = {f"p{p}_us": F.expr(f"(row_count * {p} + 99) div 100") for p in DELAY_PERCENTILES}
-    extremes = ticks.groupBy(*keys).agg(
-        F.expr("max(delay_us) AS max_us"),
-        F.expr("count_if(delay_us < 0) AS early_count"),
-        F.expr("count_if(CAST(arrival_tm AS DATE) > trade_dt) AS next_day_count"),
+    return (
+        with_cumulative_counts(frequencies, keys, "delay_us")
+        .groupBy(*keys, "row_count")
+        .agg(
+            *[value_at_place("delay_us", place).alias(name) for name, place in places.items()],
+            F.expr("max(delay_us) AS max_us"),
+            F.expr("sum(IF(delay_us < 0, count, 0)) AS early_count"),
+            F.expr("sum(next_day_count) AS next_day_count"),
+        )
     )
-    return values_at_places(ticks, keys, Slicer.fit("delay_us", ticks), places).join(extremes, keys)
 
 
 def overtaken_counts(quotes: DataFrame) -> DataFrame:
@@ -36,7 +44,7 @@ def overtaken_counts(quotes: DataFrame) -> DataFrame:
     one another.
     """
     order = ["arrival_tm", "event_tm"]
-    window = SlicedWindow(quotes.select(*_FEED_DAY, *order), _FEED_DAY, order, Slicer.fit("arrival_tm", quotes))
+    window = SlicedWindow(quotes.select(*_FEED_DAY, *order), _FEED_DAY, order)
     lateness = micros_between(F.col("event_tm"), F.max("event_tm").over(window.so_far))
     return (
         window.evaluate({"lateness_us": lateness}, window.aggregate_before(event_tm=F.max))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.times import micros_between
-from afterbell.operators.slices import SlicedWindow, Slicer
+from afterbell.operators.skew import has_hot_key
+from afterbell.operators.slices import SlicedWindow
 from afterbell.operators.tallies import tally
 from afterbell.operators.versions import gather_versions
 from afterbell.schemas import EVENT_KEY, QUOTE, QUOTE_COLUMNS, TRADE, TRADE_COLUMNS, VALUES_BY_KIND
-from afterbell.scratch import scratch_folder
+from afterbell.scratch import checkpoint, scratch_folder
 from afterbell.settings import DEFAULT_CUT_OFF
 from afterbell.sources.dated_table import DatedTable
 from afterbell.sources.staging import identified
@@ -43,8 +44,8 @@ def _number_versions(trades: DataFrame) -> DataFrame:
 
 def _number_versions_of_hot_events(trades: DataFrame) -> DataFrame:
     """The same in more shuffles, for events with too many versions for one task."""
-    arrivals = trades.select(*EVENT_KEY, "arrival_tm").distinct().withColumn("step", F.lit(1))
-    window = SlicedWindow(arrivals, EVENT_KEY, ["arrival_tm"], Slicer.fit("arrival_tm", trades))
+    arrivals = checkpoint(trades.select(*EVENT_KEY, "arrival_tm").distinct())
+    window = SlicedWindow(arrivals.withColumn("step", F.lit(1)), EVENT_KEY, ["arrival_tm"])
     columns = {
         "version_nb": F.sum("step").over(window.so_far).cast("int"),
         "valid_to": F.lead("arrival_tm").over(window.spec),
@@ -58,8 +59,7 @@ def version_periods(trades: DataFrame) -> DataFrame:
 
     Versions that arrived together share a number and a period.
     """
-    has_hot_event = Slicer.fit("event_tm", trades).crowded
-    versions = _number_versions_of_hot_events(trades) if has_hot_event else _number_versions(trades)
+    versions = _number_versions_of_hot_events(trades) if has_hot_key(trades, EVENT_KEY) else _number_versions(trades)
     period = ["arrival_tm AS valid_from", "valid_to", "valid_to IS NULL AS is_current"]
     return versions.selectExpr(*EVENT_KEY, "trade_pr", "version_nb", *period)
 

@@ -1,14 +1,16 @@
 """Accounting for what has landed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.functions.json_text import key_types
 from afterbell.functions.text import path_segment
 from afterbell.operators.unions import union_all
-from afterbell.schemas import BAD, QUOTE, TRADE
+from afterbell.schemas import BAD, HEADER_FIELDS, QUOTE, QUOTE_VALUES, TRADE, TRADE_VALUES
 from afterbell.sources.landing import CSV_FEED, FEEDS, JSON_FEED, delivery_files
-from afterbell.sources.parsing import JSON_KEYS, to_events
+from afterbell.sources.parsing import JSON_KEYS, USUAL_JSON_LINE, to_events, usual_json_type
 from afterbell.sources.tables import read_csv_lines, read_json_lines, read_listing
 
 
@@ -49,17 +51,31 @@ def account_for_files(listing: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _usual_shape(values: Sequence[str]) -> str:
+    """SQL for what `key_types` gives for a line in the usual layout that ends with the fields `values`."""
+    entries = [
+        f"struct('{JSON_KEYS[name]}' AS json_key, '{usual_json_type(name)}' AS value_type)"
+        for name in (*HEADER_FIELDS, *values)
+    ]
+    return f"array({', '.join(entries)})"
+
+
 def count_json_keys(lines: DataFrame) -> DataFrame:
     """Per delivery date, top-level key and value type, the number of JSON objects that have it.
 
-    Lines are first counted by shape, of which a feed has few, and only the shapes are taken apart. A key
-    repeated within an object counts with its first value.
+    Lines are first counted by shape, of which a feed has few, and only the shapes are taken apart. Lines in the
+    usual layout are not even parsed. A key repeated within an object counts with its first value.
     """
-    folder_date = F.coalesce(path_segment(F.col("file_path"), 1), F.lit(""))
+    line, folder_date = F.col("line"), F.coalesce(path_segment(F.col("file_path"), 1), F.lit(""))
+    has_price = F.when(line.rlike(USUAL_JSON_LINE), line.contains(f'"{JSON_KEYS["trade_pr"]}":'))
+    shape = f"""CASE has_price WHEN true THEN {_usual_shape(TRADE_VALUES)}
+        WHEN false THEN {_usual_shape(QUOTE_VALUES)} ELSE parsed END"""
     first_of_each_key = "filter(shape, (entry, i) -> array_position(shape.json_key, entry.json_key) = i + 1)"
     return (
-        lines.groupBy(folder_date.alias("folder_date"), key_types(F.col("line")).alias("shape"))
+        lines.withColumns({"folder_date": folder_date, "has_price": has_price})
+        .groupBy("folder_date", "has_price", F.when(F.isnull("has_price"), key_types(line)).alias("parsed"))
         .count()
+        .withColumn("shape", F.expr(shape))
         .selectExpr("folder_date", "count", f"inline({first_of_each_key})")
         .groupBy("folder_date", "json_key", "value_type")
         .agg(F.sum("count").alias("line_count"))

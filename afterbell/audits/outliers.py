@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from afterbell.functions.prices import halfway, is_priced_trade
 from afterbell.operators.clipping import sigma_clip
-from afterbell.operators.slices import SlicedWindow, Slicer
+from afterbell.operators.skew import Slicer
+from afterbell.operators.slices import SlicedWindow
 from afterbell.schemas import SERIES, SERIES_DAY, TRADE_COLUMNS, TRADE_ORDER
 from afterbell.sources.tables import read_trades
 
@@ -22,13 +23,13 @@ def _median(sorted_prices: Column) -> Column:
 def find_spikes(trades: DataFrame) -> DataFrame:
     """The distinct priced trades more than 10% from the median of the five trades on either side."""
     priced = trades.where(is_priced_trade()).distinct()
-    window = SlicedWindow(priced, SERIES, TRADE_ORDER, Slicer.fit("event_tm", trades))
+    window = SlicedWindow(priced, SERIES, TRADE_ORDER, Slicer.fit(SERIES, "event_tm", trades))
     offsets = [step for step in range(-NEIGHBOURS_PER_SIDE, NEIGHBOURS_PER_SIDE + 1) if step]
     neighbours = F.array(*[F.lag("trade_pr", step).over(window.spec) for step in offsets])
     surrounded = window.evaluate(
         {"neighbours": F.sort_array(F.array_compact(neighbours))},
-        window.values_before(["trade_pr"], NEIGHBOURS_PER_SIDE),
-        window.values_after(["trade_pr"], NEIGHBOURS_PER_SIDE),
+        window.rows_before(NEIGHBOURS_PER_SIDE),
+        window.rows_after(NEIGHBOURS_PER_SIDE),
     )
     summary = F.struct(
         _median(F.col("neighbours")).alias("median_pr"), F.size("neighbours").alias("neighbour_count")

@@ -1,6 +1,6 @@
 """Reading lines that should each be exactly one JSON object."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,10 +8,9 @@ from pyspark.sql import types as T
 
 # JSON tokens, as RFC 8259 defines them.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-_NEXT_BARE_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})(?=\s*[,}}\]])'
-_LONGER_THAN_A_DOUBLE = r":\s*+-?[\d.]{16}"
+_NEXT_BARE_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({JSON_NUMBER})(?=\s*[,}}\]])'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "_end_of_line"
 
@@ -19,34 +18,37 @@ _END_KEY = "_end_of_line"
 _TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def _whole_object(line: Column, object_type: T.DataType) -> Column:
-    """Parse `line` if it is exactly one JSON object, else give null.
+def _read_object(line: Column, object_type: T.DataType, read: Callable[[Column], Column]) -> Column:
+    """`read` of the parsed `line` if that is exactly one JSON object, else null.
 
     `from_json` ignores whatever follows the first value. So the line is parsed as the first item of an
     array whose second item, a checksum of the line, is only reached if nothing stands in between.
     """
     checksum = F.crc32(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_KEY}":'), checksum, F.lit("}]"))
-    parsed_once = F.array(F.from_json(wrapped, T.ArrayType(object_type), _STRICT))
-    complete = F.filter(parsed_once, lambda items: F.get(items, 1)[_END_KEY] == checksum)
-    return F.get(F.get(complete, 0), 0)
+
+    def read_if_whole(items: Column) -> Column:
+        first, second = F.get(items, 0), F.get(items, 1)
+        return F.when(first.isNotNull() & (second[_END_KEY] == checksum), read(first))
+
+    # Going through an array of one gives the parsed value a name, so the line is parsed once.
+    return F.transform(F.array(F.from_json(wrapped, T.ArrayType(object_type), _STRICT)), read_if_whole)[0]
 
 
 def values_as_text(line: Column, keys: Iterable[str]) -> Column:
     """A struct with the text of each top-level key's value; null unless the line is one JSON object.
 
-    Spark reads bare numbers through a double, so lines with longer numbers get them quoted first.
+    Bare numbers are quoted first, as Spark would read them through a double and lose digits.
     """
     quoted = F.regexp_replace(line, _NEXT_BARE_NUMBER, '$1"$2"')
-    exact = F.when(line.rlike(_LONGER_THAN_A_DOUBLE), quoted).otherwise(line)
     fields = [T.StructField(key, T.StringType()) for key in (*keys, _END_KEY)]
-    return _whole_object(exact, T.StructType(fields))
+    return _read_object(quoted, T.StructType(fields), lambda document: document.dropFields(_END_KEY))
 
 
 def key_types(line: Column) -> Column:
     """An array of (json_key, value_type) for the top-level keys; null unless the line is one JSON object."""
     marked = F.regexp_replace(line, f'"({_STRING_BODY})"', '"s$1"')
-    entries = F.map_entries(_whole_object(marked, T.MapType(T.StringType(), T.StringType())))
+    entries = _read_object(marked, T.MapType(T.StringType(), T.StringType()), F.map_entries)
 
     def describe(entry: Column) -> Column:
         value_type = F.when(entry["value"].isNull(), "null")

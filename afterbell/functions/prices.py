@@ -33,9 +33,9 @@ def mean_of_known(first: Column, second: Column) -> Column:
     return F.coalesce(halfway(first, second), first, second).cast(AVERAGE_PRICE)
 
 
-def mid_price() -> Column:
-    """Halfway between bid and ask."""
-    return halfway(F.col("bid_pr"), F.col("ask_pr"))
+def twice_mid() -> Column:
+    """Bid plus ask. It orders and compares like the mid price, and needs no further decimal place."""
+    return F.expr("bid_pr + ask_pr")
 
 
 def spread() -> Column:

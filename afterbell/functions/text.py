@@ -16,18 +16,18 @@ _VANISHING = rf" *[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d+|{_MANTISSA}[eE]-0*+\d{
 _NOTATIONS = {T.DateType: _DATE, T.TimestampNTZType: _TIME, T.IntegerType: _INTEGER, T.DecimalType: _DECIMAL}
 
 
-def _matches(text: Column, notation: str) -> Column:
-    return text.rlike(rf"\A{notation}\z")
-
-
-def strict_cast(text: Column, data_type: T.DataType) -> Column:
-    """`text` as `data_type`; null if it is badly written, impossible or too large for the type."""
+def strict_cast(column: str, data_type: T.DataType) -> Column:
+    """A text column as `data_type`; null if it is badly written, impossible or too large for the type."""
     if isinstance(data_type, T.StringType):
-        return text
-    value = F.when(_matches(text, _NOTATIONS[type(data_type)]), text.try_cast(data_type))
+        return F.col(column)
+    readings = {_NOTATIONS[type(data_type)]: column}
     if isinstance(data_type, T.DecimalType):
-        return F.coalesce(value, F.when(_matches(text, _VANISHING), F.lit(0).cast(data_type)))
-    return value
+        readings[_VANISHING] = "0"
+    branches = [
+        rf"IF({column} RLIKE r'\A{notation}\z', try_cast({value} AS {data_type.simpleString()}), NULL)"
+        for notation, value in readings.items()
+    ]
+    return F.expr(f"coalesce({', '.join(branches)})")
 
 
 def first_visible_character(text: Column) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from afterbell.functions.prices import is_priced_trade
 from afterbell.functions.times import MICROSECOND, interval
 from afterbell.operators.asof import Tape
-from afterbell.operators.slices import SLICE, Slicer
+from afterbell.operators.skew import SLICE, Slicer
+from afterbell.operators.unions import union_all
 from afterbell.schemas import SERIES, TRADE_COLUMNS, TRADE_ORDER
 from afterbell.sources.tables import read_trades
 
@@ -33,7 +34,7 @@ def with_time_average(trades: DataFrame, span: timedelta = AVERAGE_SPAN) -> Data
         (time + interval(span + MICROSECOND)).alias("event_tm"), F.expr("-1L AS step"), F.expr("-trade_pr AS amount")
     )
     changes = trades.where("trade_pr IS NOT NULL").select(*SERIES, F.inline(F.array(enters, leaves)))
-    tape = Tape(trades, changes, SERIES, ["event_tm"], Slicer.fit("event_tm", trades))
+    tape = Tape(trades, changes, SERIES, ["event_tm"], Slicer.fit(SERIES, "event_tm", trades))
     count, total = F.sum("step").over(tape.window.so_far), F.sum("amount").over(tape.window.so_far)
     columns = {"trade_count": F.coalesce(count, F.lit(0)), "moving_avg": F.try_divide(total.cast("double"), count)}
     return tape.answer(columns, tape.window.aggregate_before(step=F.sum, amount=F.sum))
@@ -58,41 +59,41 @@ def _with_decayed_sum(rows: DataFrame, keys: Sequence[str], decay: float) -> Dat
     )
 
 
-def with_exponential_average(trades: DataFrame, weight: float = EMA_WEIGHT) -> DataFrame:
-    """The priced trades with `ema`: `weight` times the price plus the rest times the series' previous `ema`.
-
-    The recurrence is linear, so each time slice is solved as if it started from 0. The value that it really
-    starts from follows from one summary row per earlier slice, and is added with its decay.
-    """
-    if not 0 < weight < 1:
-        raise ValueError("the weight must lie strictly between 0 and 1")
-    decay, slice_keys = 1 - weight, [SLICE, *SERIES]
-    sliced = Slicer.fit("event_tm", trades).by_row(trades.where(is_priced_trade()), TRADE_ORDER)
-    terms = sliced.withColumn("term", F.col("trade_pr") * weight)
-    in_slice = Window.partitionBy(*slice_keys)
-
-    steps_to_end = F.row_number().over(in_slice.orderBy(*map(F.desc, TRADE_ORDER))) - 1
+def _starting_averages(sliced: DataFrame, decay: float) -> DataFrame:
+    """The `value` that the average has when each slice begins, from one summary row per earlier slice."""
+    from_end = Window.partitionBy(SLICE, *SERIES).orderBy(*map(F.desc, TRADE_ORDER))
     by_slice = Window.partitionBy(*SERIES).orderBy(SLICE)
-    slices = (
-        terms.withColumn("steps_to_end", steps_to_end)
-        .groupBy(*slice_keys)
+    summaries = (
+        sliced.withColumn("steps_to_end", F.row_number().over(from_end) - 1)
+        .groupBy(SLICE, *SERIES)
         .agg(
             F.expr("count(*) AS size"),
-            F.expr("max_by(trade_pr, steps_to_end) AS first_pr"),
-            F.expr(f"sum(term * pow({decay}D, steps_to_end)) AS term"),
+            F.expr("max_by(value, steps_to_end) AS first_pr"),
+            F.expr(f"sum(value * pow({decay}D, steps_to_end)) * {1 - decay}D AS term"),
         )
         .withColumns({"position": F.sum("size").over(by_slice), "first_pr": F.first("first_pr").over(by_slice)})
     )
     # A series starts from its own first price, which makes that price its first average.
-    from_first_price = F.expr(f"first_pr * pow({decay}D, position - size)")
-    start = from_first_price + F.lag("decayed", default=0.0).over(by_slice)
-    starts = _with_decayed_sum(slices, SERIES, decay).select(*slice_keys, start.alias("term"))
-
-    # The start has no event time, so it takes position 0 of its slice.
-    position = F.row_number().over(in_slice.orderBy(*TRADE_ORDER)) - 1
-    seeded = terms.unionByName(starts, allowMissingColumns=True).withColumn("position", position)
-    averaged = _with_decayed_sum(seeded, slice_keys, decay)
-    return averaged.where("position > 0").selectExpr(*TRADE_COLUMNS, "decayed AS ema")
+    start = F.expr(f"first_pr * pow({decay}D, position - size)") + F.lag("decayed", default=0.0).over(by_slice)
+    return _with_decayed_sum(summaries, SERIES, decay).select(SLICE, *SERIES, start.alias("value"))
+
+
+def with_exponential_average(trades: DataFrame, weight: float = EMA_WEIGHT) -> DataFrame:
+    """The priced trades with `ema`: `weight` times the price plus the rest times the series' previous `ema`.
+
+    The recurrence is linear, so the slices of a hot series need not wait for one another: each is headed by
+    a row with the average that it starts from.
+    """
+    if not 0 < weight < 1:
+        raise ValueError("the weight must lie strictly between 0 and 1")
+    slicer, decay = Slicer.fit(SERIES, "event_tm", trades), 1 - weight
+    rows = slicer.assign(trades.where(is_priced_trade()), TRADE_ORDER).withColumn("value", F.expr("double(trade_pr)"))
+    if slicer.cuts:
+        rows = union_all([rows, _starting_averages(rows.where(slicer.is_hot()), decay)])
+    position = F.row_number().over(Window.partitionBy(SLICE, *SERIES).orderBy(*TRADE_ORDER)) - 1
+    terms = rows.withColumn("position", position).withColumn("term", F.expr(f"value * IF(position = 0, 1, {weight}D)"))
+    averaged = _with_decayed_sum(terms, [SLICE, *SERIES], decay)
+    return averaged.where("trade_pr IS NOT NULL").selectExpr(*TRADE_COLUMNS, "decayed AS ema")
 
 
 def trade_moving_average_30min(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from afterbell.functions.prices import is_priced_trade
 from afterbell.functions.times import interval
-from afterbell.operators.asof import Tape
+from afterbell.operators.asof import IS_FACT, Tape
 from afterbell.operators.joins import broadcast_if_small
-from afterbell.operators.slices import SlicedWindow, Slicer, last_known
+from afterbell.operators.skew import Slicer
+from afterbell.operators.slices import Context, SlicedWindow, last_known
 from afterbell.schemas import QUOTE_ORDER, QUOTE_VALUES, TRADE_COLUMNS
 from afterbell.sources.tables import read_quotes, read_ticks
 
@@ -38,32 +39,28 @@ class _Lanes:
         venues = quotes.select(*_SYMBOL_DAY, "exchange").distinct().groupBy(*_SYMBOL_DAY)
         self._venues = broadcast_if_small(venues.agg(F.collect_list("exchange").alias("venues")))
         most = self._venues.selectExpr("max(size(venues))").first()[0] or 1
-        self.names = [f"lane_{index}" for index in range(min(most, MAX_LANES))]
+        self._width = min(most, MAX_LANES)
         self.has_panels = most > MAX_LANES
 
     def assign(self, ticks: DataFrame) -> DataFrame:
         """Repeat each tick of a quoted symbol per `panel`, with the `lane` that its exchange has there."""
-        width = len(self.names)
-        return (
-            ticks.join(self._venues, _SYMBOL_DAY)
-            .selectExpr("*", f"explode(sequence(0, (size(venues) - 1) div {width})) AS panel")
-            .selectExpr(*ticks.columns, "panel", f"array_position(venues, exchange) - 1 - panel * {width} AS lane")
-        )
-
-    def fill(self, quotes: DataFrame) -> DataFrame:
-        """`assign`, with each quote in its lane. A side without a positive price and size has no price."""
-        prices = [
-            F.expr(f"IF({side}_pr > 0 AND {side}_size > 0, {side}_pr, NULL) AS {side}_pr") for side in _BEST_OF_ROWS
-        ]
-        expiry = (F.col("event_tm") + interval(MAX_QUOTE_AGE)).alias("good_until")
-        lanes = [f"IF(lane = {index}, quote, NULL) AS {name}" for index, name in enumerate(self.names)]
-        quoted = self.assign(quotes).withColumn("quote", F.struct(expiry, *prices, "bid_size", "ask_size"))
-        return quoted.selectExpr(*dict.fromkeys([*_PANEL, *QUOTE_ORDER]), *lanes)
-
-    def standing(self, window: SlicedWindow) -> dict[str, Column]:
-        """Window functions for each lane's latest quote; null once that is too old."""
-        latest = {f"standing_{name}": last_known(name).over(window.so_far) for name in self.names}
-        return {name: F.when(quote["good_until"] >= F.col("event_tm"), quote) for name, quote in latest.items()}
+        panels = f"explode(sequence(0, (size(venues) - 1) div {self._width}))" if self.has_panels else "0"
+        lane = f"array_position(venues, exchange) - 1 - panel * {self._width}"
+        repeated = ticks.join(self._venues, _SYMBOL_DAY).selectExpr("*", f"{panels} AS panel")
+        return repeated.selectExpr(*ticks.columns, "panel", f"{lane} AS lane")
+
+    def standing(self, window: SlicedWindow, is_quote: str = "true") -> tuple[dict[str, Column], Context]:
+        """Window functions for each lane's latest quote, null once that is too old, and their context.
+
+        A side without a positive price and size has no price.
+        """
+        prices = [f"IF({side}_pr > 0 AND {side}_size > 0, {side}_pr, NULL) AS {side}_pr" for side in _BEST_OF_ROWS]
+        quote = f"struct(event_tm, {', '.join(prices)}, bid_size, ask_size)"
+        oldest_tm, columns = F.col("event_tm") - interval(MAX_QUOTE_AGE), {}
+        for lane in range(self._width):
+            latest = last_known(F.expr(f"IF({is_quote} AND lane = {lane}, {quote}, NULL)")).over(window.so_far)
+            columns[f"lane_{lane}"] = F.when(latest["event_tm"] >= oldest_tm, latest)
+        return columns, window.rows_before(where=f"{is_quote} AND lane BETWEEN 0 AND {self._width - 1}", per=["lane"])
 
 
 def _best(best_of: Callable[..., Column], prices: Sequence[Column]) -> Column:
@@ -84,13 +81,11 @@ def _combine_panels(tops: DataFrame) -> DataFrame:
 def consolidate_quotes(quotes: DataFrame) -> DataFrame:
     """The best bid and ask over all exchanges, with the shares at each, whenever a symbol is quoted."""
     lanes = _Lanes(quotes)
-    window = SlicedWindow(lanes.fill(quotes), _PANEL, QUOTE_ORDER, Slicer.fit("event_tm", quotes))
-    standing = lanes.standing(window)
-    instants = window.evaluate(
-        {**standing, "next_tm": F.lead("event_tm").over(window.spec)},
-        window.values_before(lanes.names),
-        window.aggregate_after(event_tm=F.min),
-    ).where("NOT next_tm <=> event_tm")
+    window = SlicedWindow(lanes.assign(quotes), _PANEL, QUOTE_ORDER, Slicer.fit(_SYMBOL_DAY, "event_tm", quotes))
+    standing, earlier_quotes = lanes.standing(window)
+    next_tm = F.lead("event_tm").over(window.spec)
+    ticks = window.evaluate({**standing, "next_tm": next_tm}, earlier_quotes, window.aggregate_after(event_tm=F.min))
+    instants = ticks.where("NOT next_tm <=> event_tm")
 
     columns = []
     for side, best_of in _BEST_OF_COLUMNS.items():
@@ -111,14 +106,14 @@ def find_trade_throughs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """The distinct priced trades below another exchange's standing bid or above its standing ask."""
     lanes = _Lanes(quotes)
     probes = lanes.assign(trades.where(is_priced_trade()))
-    slicer = Slicer.fit("event_tm", trades, quotes)
-    tape = Tape(probes, lanes.fill(quotes), _PANEL, QUOTE_ORDER, slicer, strict=True, distinct=True)
-    standing = lanes.standing(tape.window)
+    slicer = Slicer.fit(_SYMBOL_DAY, "event_tm", trades, quotes)
+    tape = Tape(probes, lanes.assign(quotes), _PANEL, QUOTE_ORDER, slicer, strict=True, distinct=True)
+    standing, earlier_quotes = lanes.standing(tape.window, IS_FACT)
 
     def away_prices(side: str) -> list[Column]:
         return [F.expr(f"IF(lane != {index}, {name}.{side}_pr, NULL)") for index, name in enumerate(standing)]
 
-    away = tape.answer(standing, tape.window.values_before(lanes.names)).select(
+    away = tape.answer(standing, earlier_quotes).select(
         *TRADE_COLUMNS,
         *[_best(best, away_prices(side)).alias(f"away_{side}_pr") for side, best in _BEST_OF_COLUMNS.items()],
     )

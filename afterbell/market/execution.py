@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterbell.functions.prices import is_priced_trade, is_usable_quote
+from afterbell.functions.prices import is_priced_trade, is_usable_quote, twice_mid
 from afterbell.functions.times import MICROSECOND, interval
-from afterbell.operators.asof import Tape, asof_join
-from afterbell.operators.slices import SlicedWindow, Slicer, last_known
+from afterbell.operators.asof import IS_FACT, Tape, asof_join
+from afterbell.operators.skew import Slicer
+from afterbell.operators.slices import SlicedWindow, last_known
 from afterbell.operators.tallies import tally
 from afterbell.schemas import QUOTE_ORDER, QUOTE_VALUES, SERIES, SERIES_DAY, TRADE_ORDER
 from afterbell.sources.tables import read_ticks
@@ -17,6 +18,7 @@ MAX_QUOTE_AGE = timedelta(seconds=60)
 IMPACT_HORIZON = timedelta(minutes=5)
 
 _SIDES = {"buy_count": "side > 0", "sell_count": "side < 0", "unknown_count": "true"}
+_SPREADS = {"effective_spread": "price - before", "realized_spread": "price - later", "price_impact": "later - before"}
 
 
 def _direction(price: Column, benchmark: Column) -> Column:
@@ -27,7 +29,7 @@ def _direction(price: Column, benchmark: Column) -> Column:
 def with_prevailing_quote(trades: DataFrame, quotes: DataFrame, max_age: timedelta = MAX_QUOTE_AGE) -> DataFrame:
     """Add to each trade the last usable quote strictly before it, unless that is older than `max_age`."""
     values = {"quote_tm": F.col("event_tm")} | {name: F.col(name) for name in QUOTE_VALUES}
-    slicer = Slicer.fit("event_tm", trades, quotes)
+    slicer = Slicer.fit(SERIES, "event_tm", trades, quotes)
     matched = asof_join(trades, quotes.where(is_usable_quote()), SERIES, QUOTE_ORDER, values, slicer, strict=True)
     is_fresh = F.col("event_tm") - F.col("quote_tm") <= interval(max_age)
     return matched.withColumns({name: F.when(is_fresh, F.col(name)) for name in values})
@@ -39,16 +41,17 @@ def with_trade_side(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     This is the rule of Lee and Ready (1991): compare the price with the day's standing mid and, if that does
     not decide, go by the day's last change of the trade price.
     """
-    slicer = Slicer.fit("event_tm", trades, quotes)
+    slicer = Slicer.fit(SERIES_DAY, "event_tm", trades, quotes)
     window = SlicedWindow(trades.where(is_priced_trade()), SERIES_DAY, TRADE_ORDER, slicer)
     change = _direction(F.col("trade_pr"), F.lag("trade_pr").over(window.spec))
-    changes = window.evaluate({"change": change}, window.values_before(["trade_pr"]))
+    changes = window.evaluate({"change": change}, window.rows_before())
 
-    mids = quotes.where(is_usable_quote()).withColumn("twice_mid", F.expr("bid_pr + ask_pr"))
-    tape = Tape(changes, mids, SERIES_DAY, [*QUOTE_ORDER, "trade_pr"], slicer, strict=True)
-    by_quote = _direction(F.col("trade_pr") * 2, last_known("twice_mid").over(tape.window.so_far))
-    side = F.coalesce(by_quote, last_known("change").over(tape.window.so_far))
-    return tape.answer({"side": side}, tape.window.values_before(["twice_mid", "change"])).drop("change")
+    tape = Tape(changes, quotes.where(is_usable_quote()), SERIES_DAY, [*QUOTE_ORDER, "trade_pr"], slicer, strict=True)
+    so_far = tape.window.so_far
+    by_quote = _direction(F.expr("trade_pr * 2"), last_known(twice_mid()).over(so_far))
+    side = F.coalesce(by_quote, last_known("change").over(so_far))
+    context = tape.window.rows_before(where=f"{IS_FACT} OR change IS NOT NULL", per=[IS_FACT])
+    return tape.answer({"side": side}, context).drop("change")
 
 
 def count_order_flow(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def mean_spreads(trades: DataFrame, quotes: DataFrame, horizon: timedelta = IMPA
         .withColumn("trade_tm", F.col("event_tm"))
         .select(*trade_key, F.posexplode(times).alias("is_later", "event_tm"))
     )
-    slicer, mid = Slicer.fit("event_tm", trades, quotes), {"twice_mid": F.expr("bid_pr + ask_pr")}
+    slicer, mid = Slicer.fit(SERIES_DAY, "event_tm", trades, quotes), {"twice_mid": twice_mid()}
     per_trade = (
         asof_join(probes, quotes.where(is_usable_quote()), SERIES_DAY, QUOTE_ORDER, mid, slicer)
         .groupBy(*trade_key)
@@ -82,8 +85,7 @@ def mean_spreads(trades: DataFrame, quotes: DataFrame, horizon: timedelta = IMPA
         .where("before IS NOT NULL")
         .withColumn("signed_copies", F.expr("copies * CAST(sign(price - before) AS INT)").cast("decimal(16,0)"))
     )
-    spreads = {"effective_spread": "price - before", "realized_spread": "price - later", "price_impact": "later - before"}
-    means = [F.expr(f"double(sum(signed_copies * ({gap}))) / sum(copies) AS {name}") for name, gap in spreads.items()]
+    means = [F.expr(f"double(sum(signed_copies * ({gap}))) / sum(copies) AS {name}") for name, gap in _SPREADS.items()]
     return per_trade.groupBy(*SERIES_DAY).agg(F.sum("copies").alias("trade_count"), *means)
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from afterbell.functions.prices import depth, is_usable_quote, last_by, spread
+from afterbell.functions.prices import depth, is_usable_quote, last_by, spread, twice_mid
 from afterbell.functions.times import (
     SESSION_CLOSE,
     SESSION_OPEN,
@@ -15,7 +15,7 @@ from afterbell.functions.times import (
     on_trade_date,
     slot_number,
 )
-from afterbell.operators.slices import SlicedWindow, Slicer
+from afterbell.operators.slices import SlicedWindow
 from afterbell.schemas import QUOTE_ORDER, QUOTE_VALUES, SERIES, SERIES_DAY
 from afterbell.sources.tables import read_quotes
 
@@ -57,7 +57,7 @@ def weigh_by_standing_time(quotes: DataFrame) -> DataFrame:
 
     Any quote, usable or not, ends the one before it.
     """
-    window = SlicedWindow(quotes, SERIES_DAY, QUOTE_ORDER, Slicer.fit("event_tm", quotes))
+    window = SlicedWindow(quotes, SERIES_DAY, QUOTE_ORDER)
     stands_from = F.greatest("event_tm", on_trade_date(SESSION_OPEN))
     stands_until = F.least(F.lead("event_tm").over(window.spec), on_trade_date(SESSION_CLOSE))
     weighted = window.evaluate(
@@ -80,12 +80,11 @@ def mid_returns(quotes: DataFrame, keys: Sequence[str], step: timedelta = SAMPLI
 
     The return is from the day's previous slot with quotes, so it is null in the day's first.
     """
-    twice_mid = last_by(F.expr("bid_pr + ask_pr"), QUOTE_ORDER).cast("double")
     previous = F.lag("twice_mid").over(Window.partitionBy("trade_dt", *keys).orderBy("slot"))
     return (
         quotes.where(is_usable_quote())
         .groupBy("trade_dt", *keys, slot_number(F.col("event_tm"), step).alias("slot"))
-        .agg(twice_mid.alias("twice_mid"))
+        .agg(last_by(twice_mid(), QUOTE_ORDER).cast("double").alias("twice_mid"))
         .select("trade_dt", *keys, "slot", F.log(F.col("twice_mid") / previous).alias("value"))
     )
 

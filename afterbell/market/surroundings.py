@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from afterbell.functions.times import MICROSECOND, epoch_micros
 from afterbell.operators.joins import broadcast_if_small
-from afterbell.operators.slices import SlicedWindow, Slicer
+from afterbell.operators.skew import Slicer
+from afterbell.operators.slices import SlicedWindow
 from afterbell.operators.unions import union_all
 from afterbell.schemas import SERIES
 from afterbell.sources.tables import read_ticks
@@ -23,10 +24,9 @@ REACH = timedelta(seconds=5)
 _START, _OWN, _PAST_END = range(3)
 
 
-def _read_marks(marks: DataFrame, quotes: DataFrame, block_us: int, slicer: Slicer) -> DataFrame:
+def _read_marks(marks_and_quotes: DataFrame, slicer: Slicer) -> DataFrame:
     """Give each mark the quotes of its block before it, and the extremes on the span's side of it."""
-    rows = union_all([marks, quotes]).withColumn("block", F.expr(f"at - pmod(at, {block_us})"))
-    window = SlicedWindow(rows, ["block", *SERIES], ["at", "quotes"], slicer)
+    window = SlicedWindow(marks_and_quotes, slicer.keys, ["at", "quotes"], slicer)
     mark, extremes, columns = F.col("mark"), {"bid_pr": F.min, "ask_pr": F.max}, {}
     for name, best in extremes.items():
         from_start = F.when(mark == _START, best(name).over(window.from_here))
@@ -40,17 +40,15 @@ def _read_marks(marks: DataFrame, quotes: DataFrame, block_us: int, slicer: Slic
 def with_surrounding_quotes(trades: DataFrame, quotes: DataFrame, reach: timedelta = REACH) -> DataFrame:
     """Add the quotes within `reach` before and from each trade, with their lowest bid and highest ask."""
     reach_us = reach // MICROSECOND
-    block_us = 2 * reach_us + 1
+    block = F.expr(f"at - pmod(at, {2 * reach_us + 1})")
     timed_trades, timed_quotes = (rows.withColumn("at", epoch_micros(F.col("event_tm"))) for rows in (trades, quotes))
-    slicer = Slicer.fit("at", timed_trades, timed_quotes)
-    if slicer.narrowest > block_us:
-        # No burst is dense enough to make a block too large for a task.
-        slicer = Slicer("at")
-
     offsets = f"array(at - {reach_us}, at, at + {reach_us} + 1)"
     marks = timed_trades.selectExpr(*SERIES, "event_tm", f"posexplode({offsets}) AS (mark, at)")
     prices = [f"IF({name} > 0, {name}, NULL) AS {name}" for name in ("bid_pr", "ask_pr")]
-    read = _read_marks(marks, timed_quotes.selectExpr(*SERIES, "at", "1L AS quotes", *prices), block_us, slicer)
+    counted = timed_quotes.selectExpr(*SERIES, "at", "1L AS quotes", *prices)
+    rows = union_all([marks, counted]).withColumn("block", block)
+    slicer = Slicer.fit(["block", *SERIES], "at", rows)
+    read = _read_marks(rows, slicer)
 
     # Marks are placed by the number of quotes between them and the block boundary inside their span.
     in_first_block = f"mark = {_START} OR mark = {_OWN} AND at - block >= {reach_us}"

@@ -1,15 +1,15 @@
 """Trades and quotes on one tape: what the last trade was when each quote was made."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.prices import halfway, mean_of_known
 from afterbell.functions.times import micros_between
-from afterbell.operators.asof import Tape, asof_join
-from afterbell.operators.slices import SlicedWindow, Slicer, known_before, last_known
+from afterbell.operators.asof import IS_FACT, Tape, asof_join
+from afterbell.operators.skew import Slicer
+from afterbell.operators.slices import SlicedWindow, known_before, last_known
 from afterbell.operators.unions import by_kind, union_all
 from afterbell.schemas import (
     AVERAGE_PRICE,
@@ -22,62 +22,53 @@ from afterbell.schemas import (
 )
 from afterbell.sources.tables import read_ticks, read_trades
 
+# Later ticks can depend on the last two trades of a series, and on its last two with a price.
+_LOOK_BACK, _PRICED_OR_NOT = 2, "trade_pr IS NULL"
 
-@dataclass(frozen=True)
-class _History:
-    """The columns that carry one trade history along a tape. `prefix` keeps several histories apart."""
 
-    prefix: str = ""
+def _earlier_price(window: SlicedWindow, steps: int, is_trade: str) -> Column:
+    """The price of the trade `steps` trades before the row. A struct tells a trade without one from no trade."""
+    return known_before(f"IF({is_trade}, struct(trade_pr), NULL)", steps).over(window.spec)["trade_pr"]
 
-    @property
-    def carried(self) -> list[str]:
-        """The price in a struct, which tells a trade without a price from no trade, and the bare price."""
-        return [f"_{self.prefix}trade", f"_{self.prefix}price"]
 
-    def mark(self, trades: DataFrame) -> DataFrame:
-        trade, price = self.carried
-        return trades.selectExpr("*", f"struct(trade_pr) AS {trade}", f"trade_pr AS {price}")
+def _last_values(last_known_pr: Column, latest_pr: Column, previous_pr: Column) -> dict[str, Column]:
+    """The last non-null price and moving average, given also the prices of the two latest trades.
 
-    def earlier_price(self, window: SlicedWindow, steps: int) -> Column:
-        """The price of the trade that lies `steps` trades before the row."""
-        return known_before(self.carried[0], steps).over(window.spec)["trade_pr"]
-
-    def last_values(self, window: SlicedWindow, latest_pr: Column, previous_pr: Column) -> dict[str, Column]:
-        """The last non-null price and moving average, given the prices of the two latest trades.
-
-        If either has no price, the last average was taken over a single price: the last non-null one.
-        """
-        last_price = last_known(self.carried[1]).over(window.so_far)
-        last_average = F.coalesce(halfway(latest_pr, previous_pr), last_price).cast(AVERAGE_PRICE)
-        return {f"{self.prefix}last_trade_pr": last_price, f"{self.prefix}last_moving_avg_pr": last_average}
+    If either of those has no price, the last average was taken over a single price: the last known one.
+    """
+    last_average = F.coalesce(halfway(latest_pr, previous_pr), last_known_pr).cast(AVERAGE_PRICE)
+    return {"last_trade_pr": last_known_pr, "last_moving_avg_pr": last_average}
 
 
-def _along_trades(trades: DataFrame, slicer: Slicer) -> DataFrame:
+def _along_trades(trades: DataFrame, slicer: Slicer | None = None) -> DataFrame:
     """The trades with their moving average, and the last price and average up to and including each."""
-    history = _History()
-    window = SlicedWindow(history.mark(trades), SERIES, TRADE_ORDER, slicer)
-    own_pr, previous_pr = F.col("trade_pr"), history.earlier_price(window, 1)
+    window = SlicedWindow(trades, SERIES, TRADE_ORDER, slicer)
+    own_pr, previous_pr = F.col("trade_pr"), F.lag("trade_pr").over(window.spec)
     columns = {"moving_avg": mean_of_known(own_pr, previous_pr)}
-    columns |= history.last_values(window, own_pr, previous_pr)
-    return window.evaluate(columns, window.values_before(history.carried)).drop(*history.carried)
+    columns |= _last_values(last_known(own_pr).over(window.so_far), own_pr, previous_pr)
+    return window.evaluate(columns, window.rows_before(per=[_PRICED_OR_NOT]))
 
 
 def with_moving_average(trades: DataFrame) -> DataFrame:
     """Add `moving_avg`: the mean of the known prices of each trade and the one before it, across days."""
-    return _along_trades(trades, Slicer.fit("event_tm", trades)).drop(*LAST_TRADE_VALUES)
+    return _along_trades(trades).drop(*LAST_TRADE_VALUES)
 
 
-def with_last_trade_of_each(quotes: DataFrame, trades: Mapping[str, DataFrame], slicer: Slicer) -> DataFrame:
-    """`with_last_trade` against several trade histories at once; their keys prefix the added columns."""
-    histories = [_History(prefix) for prefix in trades]
-    facts = union_all(history.mark(trades[history.prefix]) for history in histories)
-    tape = Tape(quotes, facts, SERIES, TRADE_ORDER, slicer, distinct=True)
-    window, columns, carried = tape.window, {}, []
-    for history in histories:
-        latest_pr, previous_pr = history.earlier_price(window, 1), history.earlier_price(window, 2)
-        columns |= history.last_values(window, latest_pr, previous_pr)
-        carried += history.carried
-    return tape.answer(columns, window.values_before(carried, depth=2))
+def with_last_trade_of_each(
+    quotes: DataFrame, trades: DataFrame, histories: Mapping[str, str], slicer: Slicer | None = None
+) -> DataFrame:
+    """`with_last_trade` against several trade histories at once.
+
+    `histories` maps a prefix for the added columns to the SQL condition that the history's trades meet.
+    """
+    tape = Tape(quotes, trades, SERIES, TRADE_ORDER, slicer, distinct=True)
+    window, columns = tape.window, {}
+    for prefix, condition in histories.items():
+        is_trade = f"{IS_FACT} AND ({condition})"
+        last_known_pr = last_known(F.expr(f"IF({is_trade}, trade_pr, NULL)")).over(window.so_far)
+        values = _last_values(last_known_pr, _earlier_price(window, 1, is_trade), _earlier_price(window, 2, is_trade))
+        columns |= {prefix + name: value for name, value in values.items()}
+    return tape.answer(columns, window.rows_before(_LOOK_BACK, IS_FACT, per=[_PRICED_OR_NOT, *histories.values()]))
 
 
 def with_last_trade(quotes: DataFrame, trades: DataFrame, slicer: Slicer | None = None) -> DataFrame:
@@ -85,13 +76,13 @@ def with_last_trade(quotes: DataFrame, trades: DataFrame, slicer: Slicer | None
 
     The averages are derived on the same tape as the match, so trades and quotes are shuffled once.
     """
-    return with_last_trade_of_each(quotes, {"": trades}, slicer or Slicer.fit("event_tm", trades, quotes))
+    return with_last_trade_of_each(quotes, trades, {"": "true"}, slicer)
 
 
 def closing_trades(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The few trades of each group that later ticks can depend on: its last two with and without a price."""
-    from_end = Window.partitionBy(*keys, F.isnull("trade_pr")).orderBy(*map(F.desc, TRADE_ORDER))
-    return trades.withColumn("_place", F.row_number().over(from_end)).where("_place <= 2").drop("_place")
+    from_end = Window.partitionBy(*keys, F.expr(_PRICED_OR_NOT)).orderBy(*map(F.desc, TRADE_ORDER))
+    return trades.withColumn("_place", F.row_number().over(from_end)).where(f"_place <= {_LOOK_BACK}").drop("_place")
 
 
 def merged_tape(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -99,7 +90,7 @@ def merged_tape(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
     Repeated trades count towards the averages before duplicates are removed.
     """
-    slicer = Slicer.fit("event_tm", trades, quotes)
+    slicer = Slicer.fit(SERIES, "event_tm", trades, quotes)
     rows = by_kind(_along_trades(trades, slicer).distinct(), with_last_trade(quotes, trades, slicer))
     return rows.select(*TRADE_COLUMNS, "moving_avg", *QUOTE_VALUES, "rec_type", *LAST_TRADE_VALUES)
 
@@ -107,7 +98,7 @@ def merged_tape(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def with_trade_age(quotes: DataFrame, trades: DataFrame) -> DataFrame:
     """The distinct quotes, with price, time and age of the last priced trade at or before each."""
     values = {"last_trade_pr": F.col("trade_pr"), "last_trade_tm": F.col("event_tm")}
-    slicer = Slicer.fit("event_tm", trades, quotes)
+    slicer = Slicer.fit(SERIES, "event_tm", trades, quotes)
     priced = trades.where("trade_pr IS NOT NULL")
     matched = asof_join(quotes, priced, SERIES, TRADE_ORDER, values, slicer, distinct=True)
     age = micros_between(F.col("last_trade_tm"), F.col("event_tm"))

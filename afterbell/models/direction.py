@@ -8,8 +8,9 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterbell.functions.prices import depth, has_depth, is_usable_quote
-from afterbell.operators.slices import SlicedWindow, Slicer
+from afterbell.functions.prices import depth, has_depth, is_usable_quote, twice_mid
+from afterbell.operators.skew import Slicer
+from afterbell.operators.slices import SlicedWindow, last_known
 from afterbell.schemas import QUOTE_ORDER, SERIES_DAY
 from afterbell.scratch import checkpoint
 from afterbell.settings import DEFAULT_HOLD_OUT_DATE
@@ -23,23 +24,20 @@ _MIN_SLOPE = 1e-3
 
 def mid_moves(quotes: DataFrame) -> DataFrame:
     """The last sound quote of each instant whose successor has another mid, with `imbalance` and `went_up`."""
-    sound, slicer = quotes.where(is_usable_quote() & has_depth()), Slicer.fit("event_tm", quotes)
+    sound, slicer = quotes.where(is_usable_quote() & has_depth()), Slicer.fit(SERIES_DAY, "event_tm", quotes)
     if slicer.crowded:
         # A crowded instant would be split between slices, so its last quote is picked beforehand.
         last = F.max(F.struct(*QUOTE_ORDER)).alias("last")
         sound = sound.groupBy("event_tm", *SERIES_DAY).agg(last).select("symbol", "exchange", "last.*")
-    imbalance = (F.col("bid_size") / depth()).alias("imbalance")
-    books = sound.withColumn("book", F.struct("event_tm", imbalance, F.expr("bid_pr + ask_pr AS twice_mid")))
-    window = SlicedWindow(books, SERIES_DAY, QUOTE_ORDER, slicer)
-
+    window = SlicedWindow(sound, SERIES_DAY, QUOTE_ORDER, slicer)
+    book = F.struct("event_tm", (F.col("bid_size") / depth()).alias("imbalance"), twice_mid().alias("twice_mid"))
     ends_instant = ~F.lead("event_tm").over(window.spec).eqNullSafe(F.col("event_tm"))
-    previous = F.last(F.when(ends_instant, F.col("book")), ignorenulls=True).over(window.until_here)
+    previous = last_known(F.when(ends_instant, book)).over(window.until_here)
+    mid_change = twice_mid() - F.col("previous.twice_mid")
     return (
-        window.evaluate({"ends_instant": ends_instant, "previous": previous}, window.values_before(["book"]))
-        .where("ends_instant AND book.twice_mid != previous.twice_mid")
-        .selectExpr(
-            *SERIES_DAY, "previous.event_tm", "previous.imbalance", "book.twice_mid > previous.twice_mid AS went_up"
-        )
+        window.evaluate({"ends_instant": ends_instant, "previous": previous}, window.rows_before())
+        .where(F.col("ends_instant") & (mid_change != 0))
+        .select(*SERIES_DAY, "previous.event_tm", "previous.imbalance", (mid_change > 0).alias("went_up"))
     )
 
 

@@ -9,16 +9,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.operators.slices import SlicedWindow, Slicer, last_known
+from afterbell.operators.skew import Slicer
+from afterbell.operators.slices import Context, SlicedWindow, last_known
+from afterbell.operators.unions import union_all
 
 _SIDE = "_side"
+# Tells the facts of a tape from its probes.
+IS_FACT = f"{_SIDE} != 0"
 
 
 class Tape:
     """Rows that ask (`probes`) and rows that answer (`facts`), merged in time order per key.
 
     `order` is the order of the facts and starts with the time column. A fact at a probe's own time comes
-    before the probe, unless `strict`. With `distinct`, exact copies of a probe are returned once.
+    before the probe, unless `strict`. With `distinct`, exact copies of a probe are returned once. Columns of the
+    same name share a column of the tape, so they must have the same type.
     """
 
     def __init__(
@@ -27,30 +32,28 @@ class Tape:
         facts: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        slicer: Slicer,
+        slicer: Slicer | None = None,
         *,
         strict: bool = False,
         distinct: bool = False,
     ):
+        slicer = slicer or Slicer.fit(keys, order[0], probes, facts)
         # Copies sort next to each other, which saves a shuffle, unless a crowded time splits them up.
+        self._skips_copies = distinct and not slicer.crowded
         if distinct and slicer.crowded:
-            probes, distinct = probes.distinct(), False
-        fact_side = 1 if strict else -1
-        rows = probes.withColumn(_SIDE, F.lit(0)).unionByName(
-            facts.withColumn(_SIDE, F.lit(fact_side)), allowMissingColumns=True
-        )
-        self._identity = [name for name in probes.columns if distinct and name not in keys]
-        tape_order = list(dict.fromkeys([order[0], _SIDE, *order, *self._identity]))
+            probes = probes.distinct()
+        rows = union_all([probes.withColumn(_SIDE, F.lit(0)), facts.withColumn(_SIDE, F.lit(1 if strict else -1))])
+        tie_breakers = [*order, *probes.columns] if self._skips_copies else order
+        tape_order = [name for name in dict.fromkeys([order[0], _SIDE, *tie_breakers]) if name not in keys]
         self.window = SlicedWindow(rows, keys, tape_order, slicer)
         self._probe_columns = probes.columns
 
-    def answer(self, columns: Mapping[str, Column], *context: DataFrame) -> DataFrame:
+    def answer(self, columns: Mapping[str, Column], *contexts: Context) -> DataFrame:
         """The probes with `columns`, which are window functions over `window`."""
         wanted = F.col(_SIDE) == 0
-        if self._identity:
-            identity = F.struct(_SIDE, *self._identity)
-            wanted &= ~F.lag(identity).over(self.window.spec).eqNullSafe(identity)
-        rows = self.window.evaluate({**columns, "_wanted": wanted}, *context)
+        if self._skips_copies:
+            wanted &= F.rank().over(self.window.spec) == F.row_number().over(self.window.spec)
+        rows = self.window.evaluate({**columns, "_wanted": wanted}, *contexts)
         return rows.where("_wanted").selectExpr(*self._probe_columns, *columns)
 
 
@@ -60,7 +63,7 @@ def asof_join(
     keys: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, Column],
-    slicer: Slicer,
+    slicer: Slicer | None = None,
     *,
     strict: bool = False,
     distinct: bool = False,
@@ -69,9 +72,8 @@ def asof_join(
 
     All values come from that one row, and are null if there is none. See `Tape` for the options.
     """
-    match = F.struct(*[value.alias(name) for name, value in values.items()])
-    facts = right.select(*dict.fromkeys([*keys, *order]), match.alias("_fact"))
-    tape = Tape(left, facts, keys, order, slicer, strict=strict, distinct=distinct)
-    latest = last_known("_fact").over(tape.window.so_far)
-    matched = tape.answer({"_match": latest}, tape.window.values_before(["_fact"]))
+    tape = Tape(left, right, keys, order, slicer, strict=strict, distinct=distinct)
+    match = F.when(F.expr(IS_FACT), F.struct(*[value.alias(name) for name, value in values.items()]))
+    latest = last_known(match).over(tape.window.so_far)
+    matched = tape.answer({"_match": latest}, tape.window.rows_before(where=IS_FACT))
     return matched.selectExpr(*left.columns, "_match.*")

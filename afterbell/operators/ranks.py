@@ -1,13 +1,12 @@
 """Row numbers and exact percentiles without gathering a group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.operators.joins import broadcast_if_small
-from afterbell.operators.slices import SLICE, Slicer
+from afterbell.operators.slices import SlicedWindow
 from afterbell.scratch import checkpoint
 
 # `monotonically_increasing_id` keeps the place within a partition in this many low bits.
@@ -28,38 +27,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return ordered.select((first_of_partition + F.col("_id") % (1 << _PLACE_BITS)).alias(name), *rows.columns)
 
 
-def values_at_places(
-    rows: DataFrame, keys: Sequence[str], slicer: Slicer, places: Mapping[str, Column]
-) -> DataFrame:
-    """Per group, its `row_count` and the values of the slicer's axis at the given places in ascending order.
+def with_cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add `rows_so_far` and `row_count` to a frequency table: one `count` per group and distinct `value`.
 
-    A place counts from 1 and is an expression over `row_count`. A first pass counts the rows per slice to
-    find the slice in which each place lies; a second pass sorts the distinct values of only those slices.
+    The table is computed once. Exact percentiles then follow from `value_at_place`.
     """
-    value = slicer.axis
-    sliced = slicer.by_value(rows.select(*keys, value))
+    window = SlicedWindow(checkpoint(counts), keys, [value])
+    whole_group = window.spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {"rows_so_far": F.sum("count").over(window.so_far), "row_count": F.sum("count").over(whole_group)}
+    return window.evaluate(columns, window.aggregate_before(count=F.sum), window.aggregate_after(count=F.sum))
 
-    def rows_before(window: Window) -> Column:
-        return F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
 
-    def holds(place: Column) -> Column:
-        return place.between(F.col("_before") + 1, F.col("_before") + F.col("count"))
-
-    group = Window.partitionBy(*keys)
-    wanted_slices = (
-        sliced.groupBy(*keys, SLICE)
-        .count()
-        .withColumns({"row_count": F.sum("count").over(group), "_before": rows_before(group.orderBy(SLICE))})
-        .where(F.array_contains(F.array(*map(holds, places.values())), True))
-        .drop("count")
-    )
-    within_slice = Window.partitionBy(*keys, SLICE).orderBy(value)
-    picks = [F.min(F.when(holds(place), F.col(value))).alias(name) for name, place in places.items()]
-    return (
-        sliced.join(broadcast_if_small(wanted_slices), [*keys, SLICE])
-        .groupBy(*wanted_slices.columns, value)
-        .count()
-        .withColumn("_before", F.col("_before") + rows_before(within_slice))
-        .groupBy(*keys, "row_count")
-        .agg(*picks)
-    )
+def value_at_place(value: str, place: Column) -> Column:
+    """Aggregate over `with_cumulative_counts`: the value at `place` in ascending order, counted from 1."""
+    return F.min(F.when(F.col("rows_so_far") >= place, F.col(value)))

@@ -1,115 +1,38 @@
 """Ordered windows over series of any length.
 
 `Window.partitionBy(series)` sends a series' whole history through one task, and one symbol can hold a third
-of all ticks. Here the time axis is cut into slices that each hold a small, equal share of all rows, and
-windows run per series and slice. What a slice has to know about its neighbours (the last price before it,
-a running total) is reduced before the shuffle to a few context rows, which are put at its edges. Ordinary
-window functions then give exactly the result of the uncut window.
+of all ticks. Here such a series is cut into slices of time, and windows run per series and slice. What a slice
+has to know about its neighbours (the last trade before it, a running total) is reduced before the shuffle to a
+few context rows, which are put at its edges. Ordinary window functions then give exactly the result of the
+uncut window. Series that are not hot stay whole and need no context.
 """
 
-import math
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
-from typing import Self
+from functools import partial
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
-from afterbell.functions.times import seconds_between
+from afterbell.operators.skew import SLICE, Slicer
 from afterbell.operators.unions import union_all
-from afterbell.scratch import checkpoint
 
-UNSLICED_ROWS_SETTING = "spark.afterbell.maxUnslicedRows"
-SLICE = "_slice"
-
-_DEFAULT_UNSLICED_ROWS = 400_000
-_SLICES_PER_SHUFFLE_PARTITION = 8
-_MAX_SLICES = 50_000
-_SAMPLE_ROWS_PER_SLICE = 20
-# Orders a slice: negative for context from earlier slices, 0 for its own rows, positive for later context.
+# Orders a slice: context from earlier slices, its own rows, context from later slices.
 _PLACE = "_place"
+_BEFORE, _OWN, _AFTER = -1, 0, 1
 
 Aggregate = Callable[[str], Column]
+# Builds context rows. It is only called if some series is cut.
 Context = Callable[[], DataFrame]
 
 
-def _coordinate(rows: DataFrame, axis: str) -> Column:
-    """The axis as a double. Rounding may merge close values, but never swaps them."""
-    if isinstance(rows.schema[axis].dataType, TimestampNTZType):
-        return seconds_between(F.expr("TIMESTAMP_NTZ '2000-01-01'"), F.col(axis)).cast("double")
-    return F.col(axis).cast("double")
-
-
-@dataclass(frozen=True)
-class Slicer:
-    """Cut points on a non-null time or number column. They decide the balance of work, never a result."""
-
-    axis: str
-    cuts: tuple[float, ...] = ()
-
-    @classmethod
-    def fit(cls, axis: str, *frames: DataFrame) -> Self:
-        """Cut at the quantiles of `axis`, into several slices per shuffle partition.
-
-        The frames are counted and sampled at once, so pass plain table scans rather than derived frames.
-        About 20 numbers per slice reach the application, a million at most. An input so small that one task
-        handles all of it in about a second is left as one slice.
-        """
-        points = reduce(DataFrame.union, [rows.select(_coordinate(rows, axis)) for rows in frames])
-        conf, total = points.sparkSession.conf, points.count()
-        if total <= int(conf.get(UNSLICED_ROWS_SETTING, str(_DEFAULT_UNSLICED_ROWS))):
-            return cls(axis)
-        wanted = _SLICES_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        count = min(wanted, _MAX_SLICES, total)
-        fraction = min(1.0, _SAMPLE_ROWS_PER_SLICE * count / total)
-        sample = sorted(point for (point,) in points.sample(fraction, seed=0).collect())
-        return cls(axis, tuple(sample[len(sample) * step // count] for step in range(1, count)))
-
-    @property
-    def narrowest(self) -> float:
-        """The width of the narrowest slice; in seconds on a time axis."""
-        return min((high - low for low, high in pairwise(self.cuts)), default=math.inf)
-
-    @property
-    def crowded(self) -> bool:
-        """Whether a single value of the axis holds more rows than a slice should."""
-        return self.narrowest == 0
-
-    def by_value(self, rows: DataFrame) -> DataFrame:
-        """Add `SLICE`, keeping rows with equal axis values together."""
-        if not self.cuts:
-            return rows.withColumn(SLICE, F.lit(0))
-        splits = [-math.inf, *sorted(set(self.cuts)), math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_point", outputCol="_bucket")
-        bucketed = bucketizer.transform(rows.withColumn("_point", _coordinate(rows, self.axis)))
-        return bucketed.selectExpr(*rows.columns, f"CAST(_bucket AS INT) AS {SLICE}")
-
-    def by_row(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add `SLICE`, rising along `order`, which starts with the axis.
-
-        A crowded value, such as one tick re-sent millions of times, has to be split too. That takes a range
-        partitioning on the whole order and a row id; checkpoints keep both the same when a task is retried.
-        """
-        if not self.crowded:
-            return self.by_value(rows)
-        numbered = checkpoint(rows.withColumn("_row_id", F.monotonically_increasing_id()))
-        ranged = numbered.repartitionByRange(len(self.cuts) + 1, *order, "_row_id")
-        return checkpoint(ranged.select(*rows.columns, F.spark_partition_id().alias(SLICE)))
-
-
-def known_before(column: str, steps: int = 1) -> Column:
-    """Window function: the `steps`-th non-null value of `column` before the current row."""
-    return F.expr(f"lag({column}, {steps}) IGNORE NULLS")
+def known_before(expression: str, steps: int = 1) -> Column:
+    """Window function: the `steps`-th non-null value of a SQL expression before the current row."""
+    return F.expr(f"lag({expression}, {steps}) IGNORE NULLS")
 
 
-def last_known(column: str) -> Column:
-    """Window function: the last non-null value of `column` in the frame."""
-    return F.last(column, ignorenulls=True)
+def last_known(value: str | Column) -> Column:
+    """Window function: the last non-null `value` in the frame."""
+    return F.last(value, ignorenulls=True)
 
 
 class SlicedWindow:
@@ -118,16 +41,17 @@ class SlicedWindow:
     Write window functions over `spec`, or over a running frame such as `so_far`, and hand them to `evaluate`
     with the context that they need:
 
-        window = SlicedWindow(trades, SERIES, TRADE_ORDER, Slicer.fit("event_tm", trades))
+        window = SlicedWindow(trades, SERIES, TRADE_ORDER)
         high = F.max("trade_pr").over(window.so_far)
         window.evaluate({"all_time_high": high}, window.aggregate_before(trade_pr=F.max))
+
+    If `rows` are costly to compute, pass a `slicer` that was fitted on the tables they come from.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicer: Slicer):
-        if order[0] != slicer.axis:
-            raise ValueError(f"the order must start with the slicer's axis, {slicer.axis}")
-        self._keys, self._order, self._is_cut = list(keys), list(order), bool(slicer.cuts)
-        self._rows = slicer.by_row(rows, order).withColumn(_PLACE, F.lit(0))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicer: Slicer | None = None):
+        self._keys, self._order = list(keys), list(order)
+        self._slicer = slicer or Slicer.fit(keys, order[0], rows)
+        self._rows = self._slicer.assign(rows, order).withColumn(_PLACE, F.lit(_OWN))
         self.spec = Window.partitionBy(SLICE, *keys).orderBy(_PLACE, *order)
         self.so_far = self.spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -141,59 +65,55 @@ class SlicedWindow:
         """The current row and all later ones. It runs backwards, as Spark would rescan a forward frame."""
         return self.so_far.orderBy(*map(F.desc, [_PLACE, *self._order]))
 
-    def values_before(self, columns: Sequence[str], depth: int = 1) -> Context:
-        """The last `depth` non-null values of each column before the slice, however far back."""
-        return partial(self._nearest_values, columns, depth, side=-1)
+    def rows_before(self, count: int = 1, where: str = "true", per: Sequence[str] = ()) -> Context:
+        """The last `count` rows before the slice that meet `where`, for each value of the expressions in `per`."""
+        return partial(self._nearest_rows, count, where, per, _BEFORE)
 
-    def values_after(self, columns: Sequence[str], depth: int = 1) -> Context:
-        """The first `depth` non-null values of each column after the slice."""
-        return partial(self._nearest_values, columns, depth, side=1)
+    def rows_after(self, count: int = 1, where: str = "true", per: Sequence[str] = ()) -> Context:
+        """The first `count` rows after the slice that meet `where`, for each value of the expressions in `per`."""
+        return partial(self._nearest_rows, count, where, per, _AFTER)
 
     def aggregate_before(self, **aggregates: Aggregate) -> Context:
         """The sum, minimum or maximum of each column over all earlier slices."""
-        return partial(self._aggregate, aggregates, side=-1)
+        return partial(self._aggregate, aggregates, _BEFORE)
 
     def aggregate_after(self, **aggregates: Aggregate) -> Context:
         """The sum, minimum or maximum of each column over all later slices."""
-        return partial(self._aggregate, aggregates, side=1)
+        return partial(self._aggregate, aggregates, _AFTER)
 
     def evaluate(self, columns: Mapping[str, Column], *contexts: Context) -> DataFrame:
-        """The rows with the window `columns` added. The rows are shuffled once."""
-        padded = union_all([self._rows, *(context() for context in contexts if self._is_cut)])
-        return padded.withColumns(dict(columns)).where(f"{_PLACE} = 0").drop(SLICE, _PLACE)
+        """The rows with the window `columns` added.
 
-    def _nearest_values(self, columns: Sequence[str], depth: int, side: int) -> DataFrame:
-        towards, away = (F.asc, F.desc) if side < 0 else (F.desc, F.asc)
-        present = [F.col(name).isNotNull() for name in columns]
+        The one shuffle is asked for outright, so that the functions' arguments are computed after it.
+        """
+        padded = union_all([self._rows, *(context() for context in contexts if self._slicer.cuts)])
+        evaluated = padded.repartition(SLICE, *self._keys).withColumns(dict(columns))
+        return evaluated.where(f"{_PLACE} = {_OWN}").drop(SLICE, _PLACE)
+
+    def _nearest_rows(self, count: int, where: str, per: Sequence[str], place: int) -> DataFrame:
+        """Copy the rows at each slice's edge into the slices beyond it, until `count` nearer ones replace them."""
+        onward, backward = (F.asc, F.desc) if place == _BEFORE else (F.desc, F.asc)
+        farthest_slice = len(self._slicer.cuts) if place == _BEFORE else 0
+        alike = [*self._keys, *map(F.expr, per)]
+        from_edge = Window.partitionBy(SLICE, *alike).orderBy(*map(backward, self._order))
+        across = Window.partitionBy(*alike).orderBy(onward(SLICE), F.desc("_from_edge"))
         # Spark applies a row-number limit on the map side too, so only the edges of a slice are shuffled.
-        from_edge = Window.partitionBy(SLICE, *self._keys, *present).orderBy(*map(away, self._order))
         edges = (
-            self._rows.where(reduce(operator.or_, present))
+            self._rows.where(self._slicer.is_hot() & F.expr(where))
             .withColumn("_from_edge", F.row_number().over(from_edge))
-            .where(f"_from_edge <= {depth}")
-            .selectExpr(*dict.fromkeys([SLICE, *self._keys, _PLACE, *self._order, *columns]))
+            .where(f"_from_edge <= {count}")
         )
-        heads = self._rows.select(SLICE, *self._keys).distinct().withColumn(_PLACE, F.lit(-1))
-        across = Window.partitionBy(*self._keys).orderBy(towards(SLICE), _PLACE, *map(towards, self._order))
-        context_rows = [
-            F.struct(
-                F.lit(side * step).alias(_PLACE),
-                *[known_before(name, step).over(across).alias(name) for name in columns],
-            )
-            for step in range(1, depth + 1)
-        ]
         return (
-            union_all([edges, heads])
-            .withColumn("_context", F.array(*context_rows))
-            .where(f"{_PLACE} < 0")
-            .select(SLICE, *self._keys, F.inline("_context"))
+            edges.withColumn("_reach", F.lead(SLICE, count, farthest_slice).over(across))
+            .where(f"_reach != {SLICE}")
+            .withColumns({SLICE: F.explode(F.sequence(F.col(SLICE) - place, "_reach")), _PLACE: F.lit(place)})
+            .drop("_from_edge", "_reach")
         )
 
-    def _aggregate(self, aggregates: Mapping[str, Aggregate], side: int) -> DataFrame:
-        towards = F.asc if side < 0 else F.desc
-        beyond = Window.partitionBy(*self._keys).orderBy(towards(SLICE))
-        beyond = beyond.rowsBetween(Window.unboundedPreceding, -1)
+    def _aggregate(self, aggregates: Mapping[str, Aggregate], place: int) -> DataFrame:
+        onward = F.asc if place == _BEFORE else F.desc
+        passed = Window.partitionBy(*self._keys).orderBy(onward(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
         per_slice = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
-        across = [aggregate(name).over(beyond).alias(name) for name, aggregate in aggregates.items()]
-        summary = self._rows.groupBy(SLICE, *self._keys).agg(*per_slice)
-        return summary.select(SLICE, *self._keys, F.lit(side).alias(_PLACE), *across)
+        across = [aggregate(name).over(passed).alias(name) for name, aggregate in aggregates.items()]
+        summary = self._rows.where(self._slicer.is_hot()).groupBy(SLICE, *self._keys).agg(*per_slice)
+        return summary.select(SLICE, *self._keys, F.lit(place).alias(_PLACE), *across)

@@ -1,41 +1,47 @@
-"""Choosing among the versions of an event.
-
-An event that was sent a billion times is no hot spot here: its copies are combined before any shuffle.
-"""
+"""Choosing among the versions of an event. Even an event that was sent a billion times is no hot spot here."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.operators.joins import broadcast_if_small
-from afterbell.operators.slices import Slicer
+from afterbell.operators.skew import has_hot_key
 from afterbell.schemas import EVENT_KEY
 
 
 def gather_versions(ticks: DataFrame) -> DataFrame:
     """Prepare `ticks` for a chain of aggregates whose keys all include the event key.
 
-    Normally events have few versions, and one shuffle by event serves the whole chain. A hot event shows as
-    a crowded event time; then nothing is gathered, and each aggregate combines rows before it shuffles.
+    Normally events have few versions, and one shuffle by event serves the whole chain. If an event is hot,
+    nothing is gathered, and each aggregate combines rows before it shuffles.
     """
-    return ticks if Slicer.fit("event_tm", ticks).crowded else ticks.repartition(*EVENT_KEY)
-
+    return ticks if has_hot_key(ticks, EVENT_KEY) else ticks.repartition(*EVENT_KEY)
 
-def newest_versions(ticks: DataFrame) -> DataFrame:
-    """The rows that hold their event's latest arrival time. Ties all stay, and null keys are equal.
 
-    Only the few events that were corrected take part in the join, which Spark splits if one is hot.
-    """
-    arrived = ticks.where("arrival_tm IS NOT NULL")
+def _without_superseded(ticks: DataFrame) -> DataFrame:
+    """Only the few events that were corrected take part in the join, which Spark splits where one is hot."""
     corrected = (
-        arrived.groupBy(*EVENT_KEY)
+        ticks.groupBy(*EVENT_KEY)
         .agg(F.min("arrival_tm").alias("first_tm"), F.max("arrival_tm").alias("newest_tm"))
         .where("first_tm < newest_tm")
     )
     same_event = " AND ".join(f"tick.{name} <=> corrected.{name}" for name in EVENT_KEY)
     superseded = F.expr(f"{same_event} AND arrival_tm < newest_tm")
-    return arrived.alias("tick").join(corrected.alias("corrected"), superseded, "left_anti")
+    return ticks.alias("tick").join(broadcast_if_small(corrected).alias("corrected"), superseded, "left_anti")
+
+
+def newest_versions(ticks: DataFrame) -> DataFrame:
+    """The rows that hold their event's latest arrival time. Ties all stay, and null keys are equal.
+
+    The result is arranged by trade date, so the one shuffle that finds the versions also serves a dated table.
+    """
+    arrived = ticks.where("arrival_tm IS NOT NULL")
+    if has_hot_key(ticks, EVENT_KEY):
+        return _without_superseded(arrived).hint("rebalance", "trade_dt")
+    newest_first = Window.partitionBy(*EVENT_KEY).orderBy(F.desc("arrival_tm"))
+    ranked = arrived.repartitionByRange(*EVENT_KEY).withColumn("_age", F.rank().over(newest_first))
+    return ranked.where("_age = 1").drop("_age")
 
 
 def single_version(ticks: DataFrame, values: Sequence[str]) -> DataFrame:

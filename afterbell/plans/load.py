@@ -40,32 +40,34 @@ def tick_tables(spark: SparkSession, settings: Settings) -> dict[str, DatedTable
 
 
 def merge_into(table: DatedTable, incoming: DataFrame, dates: Collection[date]) -> None:
-    """Upsert `incoming`, whose rows lie on `dates`. Dates without a change are not written."""
-    table.recover()
-    incoming = incoming.select(*table.schema.names)
-    if set(dates).isdisjoint(table.stored_dates()):
-        table.replace(newest_versions(incoming))
-        return
-    changes = checkpoint(accepted_versions(table.read_dates(dates), incoming))
-    if changed_dates := dates_of(changes):
-        table.rewrite(upsert(table.read_dates(changed_dates), changes, EVENT_KEY))
+    """Upsert `incoming`, whose rows lie on `dates`. Stored dates without a change are not written.
+
+    Most of a night's rows open a new date. Those need no comparison and go straight in.
+    """
+    incoming = incoming.selectExpr(*table.schema.names)
+    known_dates = sorted(set(dates).intersection(table.recover().stored_dates()))
+    is_known = F.col("trade_dt").isin(known_dates)
+    if known_dates:
+        changes = checkpoint(accepted_versions(table.read_dates(known_dates), incoming.where(is_known)))
+        if changed_dates := dates_of(changes):
+            table.rewrite(upsert(table.read_dates(changed_dates), changes, EVENT_KEY))
+    if len(known_dates) < len(dates):
+        table.replace(newest_versions(incoming.where(~is_known)), arranged=True)
 
 
 def run_load(spark: SparkSession, settings: Settings, mode: LoadMode = LoadMode.MERGE) -> None:
     """Store the newest version of every staged trade and quote by trade date, all dates in one write."""
-    status = StatusTable(spark, settings.status)
+    status, mode = StatusTable(spark, settings.status), LoadMode(mode)
     for kind, table in tick_tables(spark, settings).items():
         job = LOAD_JOBS[kind]
         with status.tracking(job) as dates:
             staged = of_kind(read_staging(spark, settings.staging), kind)
             dates += status.unfinished(job, dates_of(staged)) if mode == LoadMode.RESUME else dates_of(staged)
-            match LoadMode(mode):
+            match mode:
                 case LoadMode.APPEND:
-                    table.append(newest_versions(staged))
-                case LoadMode.REPLACE:
-                    table.replace(newest_versions(staged), dates)
-                case LoadMode.RESUME:
-                    table.replace(newest_versions(staged.where(F.col("trade_dt").isin(dates))), dates)
+                    table.append(newest_versions(staged), arranged=True)
+                case LoadMode.REPLACE | LoadMode.RESUME:
+                    table.replace(newest_versions(staged.where(F.col("trade_dt").isin(dates))), dates, arranged=True)
                 case LoadMode.MERGE:
                     merge_into(table, identified(staged, kind), dates)
 
@@ -91,6 +93,6 @@ def eod_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = _scratch_settings(spark, data_dir)
     StatusTable(spark, settings.status).append(read_job_runs(spark, data_dir))
     for table, ticks in zip(tick_tables(spark, settings).values(), read_ticks(spark, data_dir), strict=True):
-        table.append(ticks)
+        table.append(ticks, arranged=True)
     run_load(spark, settings, LoadMode.RESUME)
     return _stored_ticks(spark, settings)

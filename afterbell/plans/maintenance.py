@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from afterbell.operators.skew import has_hot_key
 from afterbell.operators.versions import single_version
 from afterbell.plans.load import merge_into
 from afterbell.schemas import EVENT_KEY, TRADE
@@ -17,15 +18,18 @@ from afterbell.sources.tables import QUOTES, TABLE_SCHEMAS, TRADES, read_staged,
 
 def compact(table: DatedTable, dates: Collection[date] | None = None) -> None:
     """Rewrite `dates`, by default all, with exactly one row per event: its newest."""
-    table.recover()
+    stored = table.recover().read() if dates is None else table.recover().read_dates(dates)
     values = [name for name in table.schema.names if name not in (*EVENT_KEY, "arrival_tm")]
-    table.rewrite(single_version(table.read() if dates is None else table.read_dates(dates), values))
+    if has_hot_key(stored, EVENT_KEY):
+        table.rewrite(single_version(stored, values))
+    else:
+        table.rewrite(single_version(stored.repartitionByRange(*EVENT_KEY), values), arranged=True)
 
 
 def working_copy(spark: SparkSession, data_dir: str, name: str) -> DatedTable:
-    """A copy of a tick table in the shared scratch folder, stored by trade date."""
+    """A copy of a tick table in the shared scratch folder, stored by trade date. Nothing is shuffled."""
     table = DatedTable(spark, scratch_folder(spark, name), TABLE_SCHEMAS[name])
-    table.append(read_table(spark, data_dir, name))
+    table.append(read_table(spark, data_dir, name), arranged=True)
     return table
 
 

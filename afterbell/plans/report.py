@@ -11,7 +11,7 @@ from afterbell.market.movement import base_prices, quote_movements, with_movemen
 from afterbell.market.tape import closing_trades, with_last_trade
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.operators.ranks import number_rows
-from afterbell.operators.slices import Slicer
+from afterbell.operators.skew import Slicer
 from afterbell.plans.load import tick_tables
 from afterbell.schemas import QUOTE, QUOTE_VALUES, REPORT_COLUMNS, SERIES, TRADE, schema_of
 from afterbell.scratch import checkpoint, scratch_folder
@@ -58,7 +58,7 @@ def _part_of_report(trades: DataFrame, quotes: DataFrame, settings: Settings) ->
     start, end = (F.lit(time).cast("timestamp_ntz") for time in span)
     opening = checkpoint(closing_trades(trades.where(F.col("event_tm") < start), SERIES))
     during = trades.where(F.col("event_tm").between(start, end))
-    enriched = with_last_trade(quotes, opening.unionByName(during), Slicer.fit("event_tm", during, quotes))
+    enriched = with_last_trade(quotes, opening.unionByName(during), Slicer.fit(SERIES, "event_tm", during, quotes))
     prices = base_prices(trades, settings.earlier_date, settings.base_price)
     return with_movement(enriched, prices, settings.keep_unmatched)
 
@@ -84,12 +84,9 @@ def run_report(spark: SparkSession, settings: Settings, report_date: date | None
             .observe(written, F.count("*").alias("rows"), F.collect_set("date").alias("dates"))
             .sortWithinPartitions("date", *_order_within_date())
         )
-        table = _report_table(spark, settings)
-        table.replace_as_arranged(arranged.selectExpr(*table.schema.names))
+        _report_table(spark, settings).replace(arranged, [report_date] if report_date else [], arranged=True)
         if not report_date:
             dates[:] = written.get["dates"]
-        elif not written.get["rows"]:
-            table.vacate(dates)
     logger.info("wrote %d report rows", written.get["rows"])
     return written.get["rows"]
 
@@ -125,7 +122,7 @@ def preview_report(spark: SparkSession, settings: Settings, size: int = PREVIEW_
         .withColumns({"row_nb": (F.monotonically_increasing_id() + 1).cast("int"), "report_rows": report_rows})
     )
     their_trades = trades.join(F.broadcast(shown), SERIES, "left_semi")
-    rows = _part_of_report(their_trades, shown, settings)
+    rows = _whole_report(their_trades, shown, settings)
     return rows.select("row_nb", *REPORT_COLUMNS, "report_rows").orderBy("row_nb").limit(size)
 
 

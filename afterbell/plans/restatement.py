@@ -10,41 +10,55 @@ from afterbell.functions.prices import movement_from
 from afterbell.market.movement import base_prices
 from afterbell.market.tape import with_last_trade_of_each
 from afterbell.operators.joins import broadcast_if_small
-from afterbell.operators.slices import Slicer
-from afterbell.operators.versions import accepted_versions, upsert
+from afterbell.operators.skew import Slicer
+from afterbell.operators.versions import accepted_versions
 from afterbell.schemas import EVENT_KEY, QUOTE_COLUMNS, REPORT_VALUES, SERIES, TRADE
 from afterbell.scratch import checkpoint
 from afterbell.settings import DEFAULT_EARLIER_DATE
 from afterbell.sources.staging import identified
 from afterbell.sources.tables import read_staged, read_ticks
 
+# The prefix of each report's values, and the trades that it is made from.
+_HISTORIES = {"old_": "is_stored", "new_": "is_merged"}
 
-def _affected_series(old: DataFrame, new: DataFrame, changes: DataFrame, earlier_date: date) -> DataFrame:
+
+def _both_histories(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored and the changed trades, flagged by whether they are in the table before and after the merge."""
+    replaced = broadcast_if_small(changes.selectExpr(*EVENT_KEY, "true AS is_replaced").distinct())
+    flagged = stored.join(replaced, EVENT_KEY, "left").selectExpr(
+        *stored.columns, "true AS is_stored", "is_replaced IS NULL AS is_merged"
+    )
+    return flagged.unionByName(changes.selectExpr("*", "false AS is_stored", "true AS is_merged"))
+
+
+def _affected_series(trades: DataFrame, changes: DataFrame, earlier_date: date) -> DataFrame:
     """The reported series that have changes, with both base prices and the time of the first change."""
-    old_prices = base_prices(old, earlier_date).selectExpr(*SERIES, "base_pr AS old_base_pr", "true AS in_old")
-    new_prices = base_prices(new, earlier_date).selectExpr(*SERIES, "base_pr AS new_base_pr")
-    first_changes = changes.groupBy(*SERIES).agg(F.min("event_tm").alias("first_change_tm"))
-    return first_changes.join(new_prices, SERIES).join(old_prices, SERIES, "left")
+    old, new = (base_prices(trades.where(condition), earlier_date) for condition in _HISTORIES.values())
+    return (
+        changes.groupBy(*SERIES)
+        .agg(F.min("event_tm").alias("first_change_tm"))
+        .join(new.selectExpr(*SERIES, "base_pr AS new_base_pr"), SERIES)
+        .join(old.selectExpr(*SERIES, "base_pr AS old_base_pr", "true AS in_old"), SERIES, "left")
+    )
 
 
-def restated_rows(trades: DataFrame, quotes: DataFrame, incoming: DataFrame, earlier_date: date) -> DataFrame:
-    """The report rows that merging `incoming` into `trades` adds or changes, with old and new values.
+def restated_rows(stored: DataFrame, quotes: DataFrame, incoming: DataFrame, earlier_date: date) -> DataFrame:
+    """The report rows that merging `incoming` into the `stored` trades adds or changes, with old and new values.
 
     Neither report is built. Only quotes that a change can reach are read onto a tape, where they meet the
     old and the new history at once, so no join of one report with the other is needed.
     """
-    changes = checkpoint(accepted_versions(trades, incoming))
-    merged = checkpoint(upsert(trades, changes, EVENT_KEY))
-    series = broadcast_if_small(_affected_series(trades, merged, changes, earlier_date))
+    changes = checkpoint(accepted_versions(stored, incoming))
+    trades = checkpoint(_both_histories(stored, changes))
+    series = broadcast_if_small(_affected_series(trades, changes, earlier_date))
     reachable = "event_tm >= first_change_tm OR in_old IS NULL OR NOT old_base_pr <=> new_base_pr"
     candidates = quotes.join(series, SERIES).where(reachable).selectExpr(*QUOTE_COLUMNS)
-    histories = {"old_": trades, "new_": merged}
-    histories = {prefix: rows.join(series, SERIES, "left_semi") for prefix, rows in histories.items()}
 
-    compared = with_last_trade_of_each(candidates, histories, Slicer.fit("event_tm", trades, quotes))
+    slicer = Slicer.fit(SERIES, "event_tm", stored, changes, quotes)
+    compared = with_last_trade_of_each(candidates, trades.join(series, SERIES, "left_semi"), _HISTORIES, slicer)
     movements = {
         f"{prefix}{name}": movement
-        for prefix in histories
+        for prefix in _HISTORIES
         for name, movement in movement_from(f"{prefix}base_pr").items()
     }
     unchanged = " AND ".join(f"old_{name} <=> new_{name}" for name in REPORT_VALUES)

@@ -1,11 +1,12 @@
 """Parquet tables with one folder per date. A table has one writer at a time."""
 
+import dataclasses
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,9 +22,13 @@ def dates_of(rows: DataFrame, column: str | Column = "trade_dt") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class DatedTable:
-    """A table stored as `<path>/<date_column>=<date>/`."""
+    """A table stored as `<path>/<date_column>=<date>/`.
+
+    Writes shuffle their rows by date, so that each date gets few files. Rows that are `arranged` that way
+    already are written as they are, and keep their order.
+    """
 
     spark: SparkSession
     path: str
@@ -58,67 +63,61 @@ class DatedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add `rows` to whatever their dates hold."""
         self.recover()
-        self._by_date(rows).write.parquet(self.path, mode="append", partitionBy=self.date_column)
+        self._writer(rows, arranged).parquet(self.path, mode="append")
 
-    def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
+    def replace(self, rows: DataFrame, dates: Collection[date] = (), *, arranged: bool = False) -> None:
         """Replace the dates that `rows` has, and empty those of `dates` that it lacks.
 
         `rows` must not come from this table; see `rewrite` for that.
         """
         self.recover()
-        overwritten = set(dates).intersection(self.stored_dates())
-        self.replace_as_arranged(self._by_date(rows))
-        if overwritten:
-            self.vacate(overwritten.difference(dates_of(rows, self.date_column)))
-
-    def vacate(self, dates: Collection[date]) -> None:
-        """Replace the rows of `dates` by none."""
-        for day in set(dates).intersection(self.stored_dates()):
-            nothing = empty_frame(self.spark, self.schema).drop(self.date_column)
-            nothing.write.parquet(self._folder(day), mode="overwrite")
-
-    def replace_as_arranged(self, rows: DataFrame) -> None:
-        """Replace the dates that `rows` has, keeping its partitions and their order as files."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.date_column)
-
-    def read_for_rewrite(self, dates: Collection[date]) -> DataFrame:
-        """The rows of `dates`, after finishing any rewrite that was interrupted."""
-        self.recover()
-        return self.read_dates(dates)
+        if set(dates).isdisjoint(self.stored_dates()):
+            self._overwrite(rows, arranged)
+            return
+        written = Observation()
+        self._overwrite(rows.observe(written, F.collect_set(self.date_column).alias("dates")), arranged)
+        self._vacate(set(dates).difference(written.get["dates"]))
 
-    def rewrite(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
-        """Like `replace`, but `rows` may be computed from the very dates that it replaces.
+    def rewrite(self, rows: DataFrame, dates: Collection[date] = (), *, arranged: bool = False) -> None:
+        """Like `replace`, but `rows` may be computed from the very dates that it replaces, read after `recover`.
 
         Spark swaps a folder by deleting it and then moving the new one in, so a stop in between would lose
         the only copy of that date. The new rows are therefore saved whole before any folder is touched.
         """
         if not self.stored_dates():
-            self.replace(rows)
+            self.replace(rows, arranged=arranged)
             return
         pending = self._root / _PENDING / uuid.uuid4().hex
-        self._by_date(rows).write.parquet(pending.uri, partitionBy=self.date_column)
+        saved = dataclasses.replace(self, path=pending.uri)
+        saved.append(rows, arranged=arranged)
         (pending / _READY).touch()
-        self._publish(pending)
-        self.vacate(set(dates).difference(replace(self, path=pending.uri).stored_dates()))
+        self._overwrite(saved.read(), arranged=True)
+        self._vacate(set(dates).difference(saved.stored_dates()))
         # The marker goes first: a half-removed copy must not look ready.
         (pending / _READY).remove()
         pending.remove()
 
-    def recover(self) -> None:
+    def recover(self) -> Self:
         """Publish what a stopped rewrite had saved. Its folder stays behind, marked as published."""
         for marker in self._root.glob(f"{_PENDING}/*/{_READY}"):
             pending = self._root / marker.removesuffix(_READY)
             if not (pending / _PUBLISHED).exists():
-                self._publish(pending)
+                self._overwrite(dataclasses.replace(self, path=pending.uri).read(), arranged=True)
                 (pending / _PUBLISHED).touch()
+        return self
+
+    def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
+        """Unlike `repartition`, the rebalance spreads a big date over many tasks."""
+        rows = rows.selectExpr(*self.schema.names)
+        return (rows if arranged else rows.hint("rebalance", self.date_column)).write.partitionBy(self.date_column)
 
-    def _publish(self, pending: StoragePath) -> None:
-        self.replace_as_arranged(self.spark.read.schema(self.schema).parquet(pending.uri))
+    def _overwrite(self, rows: DataFrame, arranged: bool) -> None:
+        self._writer(rows, arranged).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-    def _by_date(self, rows: DataFrame) -> DataFrame:
-        """Gather each date into few files. Unlike `repartition`, this spreads a big date over many tasks."""
-        return rows.selectExpr(*self.schema.names).hint("rebalance", self.date_column)
+    def _vacate(self, dates: set[date]) -> None:
+        for day in dates.intersection(self.stored_dates()):
+            nothing = empty_frame(self.spark, self.schema).drop(self.date_column)
+            nothing.write.parquet(self._folder(day), mode="overwrite")

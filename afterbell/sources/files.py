@@ -24,6 +24,10 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path below this folder matches `pattern`."""
+        return bool(self._files.globStatus((self / pattern)._path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match `pattern`, relative to it and sorted."""
         matches = self._files.globStatus((self / pattern)._path) or []

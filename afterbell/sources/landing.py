@@ -82,7 +82,7 @@ def read_deliveries(spark: SparkSession, landing: str, deliveries: Sequence[Deli
     frames = [empty_frame(spark, LABELLED_EVENT_SCHEMA)]
     for feed in FEEDS:
         patterns = [feed.pattern(escape_glob(each.folder)) for each in deliveries if each.feed == feed]
-        if paths := [f"{root.uri}/{pattern}" for pattern in patterns if root.glob(pattern)]:
+        if paths := [f"{root.uri}/{pattern}" for pattern in patterns if root.has_match(pattern)]:
             frames.append(feed.read(spark.read, paths))
     return reduce(DataFrame.unionByName, frames)
 

@@ -4,12 +4,13 @@ Each format only has to cut a `line` into `FIELDS`, a struct of untyped text und
 Typing, validation and quarantine are shared, so the same tick gets the same verdict in either format.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from afterbell.functions.json_text import values_as_text
+from afterbell.functions.json_text import JSON_NUMBER, values_as_text
 from afterbell.functions.text import strict_cast
 from afterbell.schemas import BAD, COLUMN_TYPES, HEADER_FIELDS, QUOTE_VALUES, TRADE_VALUES, VALUES_BY_KIND
 from afterbell.sources.tables import read_csv_lines, read_json_lines
@@ -26,30 +27,54 @@ JSON_KEYS = {name: name for name in FIELD_NAMES} | {
 }
 
 
+def usual_json_type(name: str) -> str:
+    """Whether the JSON feed writes a field as a 'number' or a 'string'."""
+    return "number" if isinstance(COLUMN_TYPES[name], NumericType) else "string"
+
+
+def _usual_members(names: Sequence[str]) -> str:
+    values = {"number": f"({JSON_NUMBER})", "string": r'"([\w .:-]+)"'}
+    return ", ?".join(f'"{JSON_KEYS[name]}": ?{values[usual_json_type(name)]}' for name in names)
+
+
+# A JSON line as the feed normally writes it: the known keys in order, no escapes. One group per field.
+USUAL_JSON_LINE = (
+    rf"\A\{{{_usual_members(HEADER_FIELDS)}, ?(?:{_usual_members(TRADE_VALUES)}|{_usual_members(QUOTE_VALUES)})\}}\z"
+)
+
+
+def _fields(texts: Iterable[str]) -> Column:
+    """The `FIELDS` struct, from one SQL expression per field."""
+    members = [f"{text} AS {name}" for text, name in zip(texts, FIELD_NAMES, strict=True)]
+    return F.expr(f"struct({', '.join(members)})")
+
+
 def split_csv(lines: DataFrame) -> DataFrame:
     """Add `FIELDS` from comma-separated lines. There is no quoting, and extra fields are ignored."""
     positions = {
-        name: position
-        for values in VALUES_BY_KIND.values()
-        for position, name in enumerate([*HEADER_FIELDS, *values])
+        name: position for values in VALUES_BY_KIND.values() for position, name in enumerate([*HEADER_FIELDS, *values])
     }
-    fields = F.struct(*[F.get("_parts", positions[name]).alias(name) for name in FIELD_NAMES])
-    return lines.withColumn("_parts", F.split("line", ",")).select(*lines.columns, fields.alias(FIELDS))
+    fields = _fields(f"get(_parts, {positions[name]})" for name in FIELD_NAMES)
+    return lines.withColumn("_parts", F.split("line", ",")).withColumn(FIELDS, fields).drop("_parts")
 
 
 def split_json(lines: DataFrame) -> DataFrame:
-    """Add `FIELDS` from JSON lines; it is null where the line is not one JSON object."""
-    document = F.col("_document")
-    fields = F.struct(*[document[key].alias(name) for name, key in JSON_KEYS.items()])
-    parsed = lines.withColumn("_document", values_as_text(F.col("line"), JSON_KEYS.values()))
-    return parsed.select(*lines.columns, F.when(document.isNotNull(), fields).alias(FIELDS))
+    """Add `FIELDS` from JSON lines; it is null where the line is not one JSON object.
+
+    Nearly all lines have the usual layout, and a pattern cuts those several times faster than the JSON parser.
+    """
+    groups = ",".join(f"${index + 1}" for index in range(len(FIELD_NAMES)))
+    usual_values = F.nullif(F.regexp_replace("line", USUAL_JSON_LINE, groups), F.col("line"))
+    matched = _fields(f"nullif(_parts[{index}], '')" for index in range(len(FIELD_NAMES)))
+    fields_type = f"struct<{', '.join(f'{name}: string' for name in FIELD_NAMES)}>"
+    parsed = values_as_text(F.col("line"), JSON_KEYS.values()).cast(fields_type)
+    fields = F.when(F.isnull("_parts"), parsed).otherwise(matched)
+    return lines.withColumn("_parts", F.split(usual_values, ",")).withColumn(FIELDS, fields).drop("_parts")
 
 
 def with_typed_fields(split_lines: DataFrame) -> DataFrame:
     """Add one typed column per field, null where the field is absent or breaks its notation."""
-    return split_lines.withColumns(
-        {name: strict_cast(F.col(f"{FIELDS}.{name}"), COLUMN_TYPES[name]) for name in FIELD_NAMES}
-    )
+    return split_lines.withColumns({name: strict_cast(f"{FIELDS}.{name}", COLUMN_TYPES[name]) for name in FIELD_NAMES})
 
 
 def first_null_field(prefix: str = "") -> Column:

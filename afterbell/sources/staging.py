@@ -15,7 +15,7 @@ _FOLDER_COLUMNS = ["partition", "source_label"]
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """All staged events; `source_label` is null if they were not staged by delivery."""
-    return spark.read.schema(LABELLED_EVENT_SCHEMA).parquet(path).select("source_label", *EVENT_SCHEMA.names)
+    return spark.read.schema(LABELLED_EVENT_SCHEMA).parquet(path).selectExpr("source_label", *EVENT_SCHEMA.names)
 
 
 def stage(events: DataFrame, path: str, only: Collection[str] | None = None) -> dict[str, int]:

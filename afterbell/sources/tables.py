@@ -5,7 +5,6 @@ declared, so opening a table reads no footers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterbell import schemas
@@ -31,8 +30,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that unions and joins with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(1).selectExpr(*columns).limit(0)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -38,7 +38,7 @@ def merge_into_bars(trades: DataFrame, batch_id: int, path: str) -> None:
     that bears this batch's id shows that the date has taken the batch already.
     """
     table = table_by_day(trades.sparkSession, path, _BAR_SCHEMA)
-    stored = table.read_for_rewrite(dates_of(trades, calendar_date()))
+    stored = table.recover().read_dates(dates_of(trades, calendar_date()))
     merged_already = F.col("day").isin(dates_of(stored.where(F.col("batch_id") == batch_id), "day"))
     single_trade_bars = trades.select(
         *SERIES,

@@ -90,7 +90,7 @@ def update_bursts(quotes: DataFrame, batch_id: int, path: str) -> None:
     overnight = _chain(midnight_runs.read_or_empty(), SERIES).where(is_burst)
 
     changed_days = _days_chained_to(days, overnight)
-    daytime = runs.unionByName(bursts.read_for_rewrite(changed_days.difference(days))).where(~at_midnight)
+    daytime = runs.unionByName(bursts.recover().read_dates(changed_days.difference(days))).where(~at_midnight)
     bursts.rewrite(daytime.unionByName(overnight.where(F.col("day").isin(changed_days))), changed_days)
 
 

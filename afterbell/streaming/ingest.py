@@ -36,7 +36,7 @@ def start_latest_trades(events: DataFrame, path: str, trigger: Trigger = None) -
 
     def merge(trades: DataFrame, _batch_id: int) -> None:
         table = latest_trade_table(trades.sparkSession, path)
-        stored = table.read_for_rewrite(dates_of(trades))
+        stored = table.recover().read_dates(dates_of(trades))
         table.rewrite(single_version(stored.unionByName(trades), TRADE_VALUES))
 
     return for_each_batch(identified(events, TRADE).select(*TRADE_COLUMNS, "trade_size"), path, merge, trigger)
