@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from afterbell.functions.json_text import key_types
 from afterbell.functions.text import path_segment
+from afterbell.operators.joins import broadcast_if_small
 from afterbell.operators.unions import union_all
 from afterbell.schemas import BAD, HEADER_FIELDS, QUOTE, QUOTE_VALUES, TRADE, TRADE_VALUES
-from afterbell.sources.landing import CSV_FEED, FEEDS, JSON_FEED, delivery_files
+from afterbell.scratch import checkpoint
+from afterbell.sources.landing import FEEDS, delivery_files, read_feed_lines, read_split_lines
 from afterbell.sources.parsing import JSON_KEYS, USUAL_JSON_LINE, to_events, usual_json_type
-from afterbell.sources.tables import read_csv_lines, read_json_lines, read_listing
-
-
-def read_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of both feeds cut into fields, each with its `source_format`."""
-    lines = {CSV_FEED: read_csv_lines(spark, data_dir), JSON_FEED: read_json_lines(spark, data_dir)}
-    return union_all(
-        feed.split(rows).withColumn("source_format", F.lit(feed.format)) for feed, rows in lines.items()
-    )
+from afterbell.sources.tables import read_json_lines, read_listing
 
 
 def summarize_deliveries(listing: DataFrame) -> DataFrame:
@@ -51,6 +45,26 @@ def account_for_files(listing: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def count_resent_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per file: its lines, how many repeat a line of the same file, and how many came in an earlier file.
+
+    Files are ordered by `modified_tm`, unlisted ones last, and then by path. Only digests of lines are shuffled.
+    """
+    copies = lines.groupBy("file_path", F.unhex(F.sha2("line", 256)).alias("digest")).count()
+    copies = checkpoint(copies.join(broadcast_if_small(listing), "file_path", "left"))
+    first_delivery = F.min(F.struct(F.isnull("modified_tm"), "modified_tm", "file_path", "count")).alias("first")
+    firsts = copies.groupBy("digest").agg(first_delivery).selectExpr("first.file_path", "first.count AS new_count")
+    return (
+        union_all([copies.select("file_path", "count"), firsts])
+        .groupBy("file_path")
+        .agg(
+            F.expr("sum(count) AS line_count"),
+            F.expr("sum(count - 1) AS repeated_count"),
+            F.expr("sum(count) - coalesce(sum(new_count), 0) AS resent_count"),
+        )
+    )
+
+
 def _usual_shape(values: Sequence[str]) -> str:
     """SQL for what `key_types` gives for a line in the usual layout that ends with the fields `values`."""
     entries = [
@@ -94,6 +108,12 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_files(read_listing(spark, data_dir), events)
 
 
+def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each extracted file had been delivered before. Repeated trades distort the moving average."""
+    picked_up = [rows.where(feed.owns(F.col("file_path"))) for feed, rows in read_feed_lines(spark, data_dir).items()]
+    return count_resent_lines(union_all(picked_up), read_listing(spark, data_dir))
+
+
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types of the JSON feed by delivery date, to spot changes in its schema."""
     return count_json_keys(read_json_lines(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from afterbell.functions.times import epoch_micros
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.operators.tallies import tally
-from afterbell.operators.unions import by_kind, union_all
+from afterbell.operators.unions import by_kind, kind_counts, union_all
 from afterbell.operators.versions import gather_versions
 from afterbell.schemas import EVENT_KEY, SERIES, SERIES_DAY
 from afterbell.settings import DEFAULT_EARLIER_DATE
@@ -103,6 +103,24 @@ def series_without_base_price(trades: DataFrame, quotes: DataFrame, earlier_date
     )
 
 
+def find_misspellings(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The series whose symbol or exchange is padded or not in upper case, with the series that was likely meant.
+
+    `meant_tick_count` is the number of ticks stored under that right spelling.
+    """
+    meant = {f"meant_{name}": F.upper(F.trim(name)) for name in SERIES}
+    is_right = F.expr("symbol = meant_symbol AND exchange = meant_exchange")
+    right_ticks = F.when(is_right, F.expr("trade_count + quote_count")).otherwise(0)
+    return (
+        by_kind(trades, quotes)
+        .groupBy(*SERIES)
+        .agg(*kind_counts())
+        .withColumns(meant)
+        .withColumn("meant_tick_count", F.sum(right_ticks).over(Window.partitionBy(*meant)))
+        .where(~is_right)
+    )
+
+
 def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and distinct values of every staged column by record kind, to check before a load."""
     return profile_columns(read_staged(spark, data_dir), by="partition")
@@ -118,6 +136,11 @@ def quote_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_quote_verdicts(read_quotes(spark, data_dir))
 
 
+def misspelt_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks that a slip of spelling splits off from their series, so that no average or report joins them up."""
+    return find_misspellings(*read_ticks(spark, data_dir))
+
+
 def unreported_quotes(
     spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE
 ) -> DataFrame:

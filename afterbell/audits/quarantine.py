@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterbell.audits.deliveries import read_split_lines
 from afterbell.functions.text import first_visible_character
 from afterbell.schemas import VALUES_BY_KIND
 from afterbell.scratch import scratch_folder
+from afterbell.sources.landing import read_split_lines
 from afterbell.sources.parsing import (
     FIELD_NAMES,
     FIELDS,

@@ -22,6 +22,20 @@ FROM landing_files FULL JOIN ({events(ALL_FIELDS, "file_path,")}) USING (file_pa
 GROUP BY file_path
 """
 
+RESENT_LINES = r"""
+SELECT file_path, count(*) AS line_count, count(*) - count(DISTINCT line) AS repeated_count,
+    count(*) FILTER (file_path != first_path) AS resent_count
+FROM (
+    SELECT *, first(file_path) OVER (PARTITION BY line ORDER BY modified_tm NULLS LAST, file_path) AS first_path
+    FROM (
+        FROM csv_lines WHERE regexp_full_match(file_path, 'csv/[^/]*/NYSE/[^/]*\.txt')
+        UNION ALL
+        FROM json_lines WHERE regexp_full_match(file_path, 'json/[^/]*/NASDAQ/[^/]*\.txt')
+    ) LEFT JOIN landing_files USING (file_path)
+)
+GROUP BY file_path
+"""
+
 JSON_KEY_DRIFT = """
 SELECT split_part(file_path, '/', 2) AS folder_date, key AS json_key,
     CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
@@ -109,6 +123,18 @@ FROM (
 GROUP BY ALL
 """
 
+MISSPELT_SERIES = f"""
+WITH ticks AS (FROM {STORED_TICKS})
+SELECT *, (SELECT count(*) FROM ticks WHERE symbol = s.meant_symbol AND exchange = s.meant_exchange) AS meant_tick_count
+FROM (
+    SELECT symbol, exchange, count(*) FILTER (rec_type = 'T') AS trade_count,
+        count(*) FILTER (rec_type = 'Q') AS quote_count,
+        upper(trim(symbol, ' ')) AS meant_symbol, upper(trim(exchange, ' ')) AS meant_exchange
+    FROM ticks GROUP BY symbol, exchange
+) s
+WHERE symbol != meant_symbol OR exchange != meant_exchange
+"""
+
 UNREPORTED_QUOTES = """
 WITH traded AS (SELECT symbol, exchange FROM eod_trades WHERE trade_dt = DATE '2020-08-05')
 SELECT symbol, exchange, count(*) AS dropped_quotes,

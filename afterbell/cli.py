@@ -15,12 +15,24 @@ from afterbell.plans.extract import run_extract
 from afterbell.plans.load import LoadMode, run_load, tick_tables
 from afterbell.plans.maintenance import compact
 from afterbell.plans.nightly import run_end_of_day
-from afterbell.plans.report import export_report, preview_report, run_report
+from afterbell.plans.report import export_report, preview_report, read_report, run_report
+from afterbell.schemas import QUOTE, TRADE
 from afterbell.settings import Settings
+from afterbell.sources.staging import bad_records, read_staging
 from afterbell.sources.status import StatusTable
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# The tables that the jobs write, by the name that `show` takes.
+_TABLES: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
+    "staging": lambda spark, settings: read_staging(spark, settings.staging),
+    "bad-records": lambda spark, settings: bad_records(read_staging(spark, settings.staging)),
+    "trades": lambda spark, settings: tick_tables(spark, settings)[TRADE].read(),
+    "quotes": lambda spark, settings: tick_tables(spark, settings)[QUOTE].read(),
+    "report": read_report,
+    "status": lambda spark, settings: StatusTable(spark, settings.status).read(),
+}
+
 
 def ready_made_queries() -> dict[str, Query]:
     """The library's public functions of `(spark, data_dir)`, other than the plain table readers."""
@@ -45,12 +57,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("settings", help="TOML file with the folders and the earlier date")
         return command
 
-    for command in (job("run", "extract, load and report"), job("extract", "stage the landed files")):
-        command.add_argument("--resume", action="store_true", help="skip deliveries with a recorded success")
+    run, extract = job("run", "extract, load and report"), job("extract", "stage the landed files")
     load = job("load", "store the staged trades and quotes by date")
+    report, compaction = job("report", "write the movement report"), job("compact", "keep one stored row per event")
+    for command in (run, extract):
+        command.add_argument("--resume", action="store_true", help="skip deliveries with a recorded success")
+    for command in (run, report, compaction):
+        command.add_argument("--date", type=date.fromisoformat, help="report or compact only this trade date")
     load.add_argument("--mode", type=LoadMode, choices=list(LoadMode), default=LoadMode.MERGE)
-    for command in (job("report", "write the movement report"), job("compact", "keep one stored row per event")):
-        command.add_argument("--date", type=date.fromisoformat, help="only this trade date")
+    job("show", "print a table's schema, first rows and row count").add_argument("table", choices=list(_TABLES))
     job("preview", "show the first report rows and the row count")
     job("export", "write the numbered report in published order").add_argument("output", help="a new folder")
     job("status", "show the newest status of a job").add_argument("job_id")
@@ -77,7 +92,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = Settings.from_toml(arguments.settings)
     match arguments.command:
         case "run":
-            run_end_of_day(spark, settings, arguments.resume)
+            run_end_of_day(spark, settings, arguments.resume, arguments.date)
         case "extract":
             run_extract(spark, settings, arguments.resume)
         case "load":
@@ -87,6 +102,11 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "compact":
             for table in tick_tables(spark, settings).values():
                 compact(table, [arguments.date] if arguments.date else None)
+        case "show":
+            rows = _TABLES[arguments.table](spark, settings)
+            rows.printSchema()
+            rows.show(truncate=False)
+            print(f"{rows.count()} rows")
         case "preview":
             preview_report(spark, settings).show(truncate=False)
         case "export":

@@ -34,7 +34,7 @@ def with_time_average(trades: DataFrame, span: timedelta = AVERAGE_SPAN) -> Data
         (time + interval(span + MICROSECOND)).alias("event_tm"), F.expr("-1L AS step"), F.expr("-trade_pr AS amount")
     )
     changes = trades.where("trade_pr IS NOT NULL").select(*SERIES, F.inline(F.array(enters, leaves)))
-    tape = Tape(trades, changes, SERIES, ["event_tm"], Slicer.fit(SERIES, "event_tm", trades))
+    tape = Tape(trades, changes, SERIES, ["event_tm"])
     count, total = F.sum("step").over(tape.window.so_far), F.sum("amount").over(tape.window.so_far)
     columns = {"trade_count": F.coalesce(count, F.lit(0)), "moving_avg": F.try_divide(total.cast("double"), count)}
     return tape.answer(columns, tape.window.aggregate_before(step=F.sum, amount=F.sum))

@@ -72,7 +72,7 @@ def mean_spreads(trades: DataFrame, quotes: DataFrame, horizon: timedelta = IMPA
         .withColumn("trade_tm", F.col("event_tm"))
         .select(*trade_key, F.posexplode(times).alias("is_later", "event_tm"))
     )
-    slicer, mid = Slicer.fit(SERIES_DAY, "event_tm", trades, quotes), {"twice_mid": twice_mid()}
+    slicer, mid = Slicer.fit(SERIES_DAY, "event_tm", probes, quotes), {"twice_mid": twice_mid()}
     per_trade = (
         asof_join(probes, quotes.where(is_usable_quote()), SERIES_DAY, QUOTE_ORDER, mid, slicer)
         .groupBy(*trade_key)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.times import slot_number
-from afterbell.operators.unions import by_kind
+from afterbell.operators.unions import by_kind, kind_counts
 from afterbell.operators.versions import single_version
-from afterbell.schemas import QUOTE, TRADE, TRADE_VALUES
+from afterbell.schemas import TRADE, TRADE_VALUES
 from afterbell.sources.staging import identified
 from afterbell.sources.tables import read_quotes, read_staged, read_ticks
 
@@ -63,15 +63,15 @@ def roll_up_activity(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
     The rollup copies each input row once per level, so it runs on the finest counts instead of the ticks.
     """
-    kinds = {"trade_count": TRADE, "quote_count": QUOTE}
+    counts = ["trade_count", "quote_count"]
     level = F.get(F.lit(_ROLLUP_LEVELS), F.bit_count(F.grouping_id()))
     return (
         by_kind(trades, quotes)
         .groupBy(*_ROLLUP_KEYS)
-        .agg(*[F.count_if(F.col("rec_type") == kind).alias(name) for name, kind in kinds.items()])
+        .agg(*kind_counts())
         .rollup(*_ROLLUP_KEYS)
-        .agg(level.alias("group_level"), *[F.sum(name).alias(name) for name in kinds])
-        .select("group_level", *_ROLLUP_KEYS, *kinds)
+        .agg(level.alias("group_level"), *[F.sum(name).alias(name) for name in counts])
+        .select("group_level", *_ROLLUP_KEYS, *counts)
         .withColumn("quotes_per_trade", F.try_divide("quote_count", "trade_count"))
     )
 

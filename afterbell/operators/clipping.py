@@ -40,6 +40,8 @@ def _is_settled(state: str) -> str:
 
 
 def _clip_in_one_row(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The final state of each group, from an array of its distinct values."""
+
     def state_of(entries: str, passes: str) -> str:
         centre = "kept[size(kept) div 2].value"
         offset = _offset("entry.value", centre)
@@ -50,18 +52,19 @@ def _clip_in_one_row(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             'squares', aggregate(kept, 0D, (sum, entry) -> sum + entry.count * pow({offset}, 2)),
             'low', kept[0].value,
             'high', element_at(kept, -1).value,
-            'passes', {passes},
-            'entries', kept))[0]"""
+            'passes', {passes}))[0]"""
 
-    survivors = f"filter(state.entries, entry -> {_stays('entry.value', 'state')})"
-    one_pass = f"IF({_is_settled('state')}, state, {state_of(survivors, 'state.passes + 1')})"
+    survives = f"entry.value >= state.low AND entry.value <= state.high AND {_stays('entry.value', 'state')}"
+    next_state = state_of(f"filter(entries, entry -> {survives})", "state.passes + 1")
+    one_pass = f"IF({_is_settled('state')}, state, {next_state})"
     # Each pass removes a distinct value, so one step per value is always enough.
     clipped = f"aggregate(entries, {state_of('entries', '0')}, (state, step) -> {one_pass})"
     groups = counts.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(value, count))) AS entries"))
-    return groups.select(*keys, F.expr(clipped).alias("state")).selectExpr(*keys, "state.*").drop("entries")
+    return groups.select(*keys, F.expr(clipped).alias("state")).selectExpr(*keys, "state.*")
 
 
 def _clip_pass_by_pass(counts: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """For each pass, the final states of the groups that it settles."""
     offset = _offset("value", "centre")
     for passes in count():
         counts = checkpoint(counts)

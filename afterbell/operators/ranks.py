@@ -23,6 +23,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     partition = F.shiftright("_id", _PLACE_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
+    # One text literal, because a list would be sent to Spark element by element.
     first_of_partition = F.get(F.from_json(F.lit(str(firsts)), "array<bigint>"), partition)
     return ordered.select((first_of_partition + F.col("_id") % (1 << _PLACE_BITS)).alias(name), *rows.columns)
 

@@ -81,7 +81,7 @@ class Slicer:
     def fit(cls, keys: Sequence[str], axis: str, *frames: DataFrame) -> Self:
         """Find the keys that are hot in `frames` together, and cut at the quantiles of their rows.
 
-        The frames are counted and sampled at once, so pass plain table scans rather than derived frames.
+        The frames are counted and sampled at once, so they should be cheap to compute: scans without a shuffle.
         """
         points = [rows.select(F.hash(*keys), _position(rows, axis)) for rows in frames]
         sample = _Sample.of(reduce(DataFrame.union, points))

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from afterbell.schemas import QUOTE, TRADE
 
@@ -17,3 +18,9 @@ def by_kind(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Trades and quotes in one frame, told apart by a leading `rec_type`."""
     kinds = {TRADE: trades, QUOTE: quotes}
     return union_all(rows.selectExpr(f"'{kind}' AS rec_type", "*") for kind, rows in kinds.items())
+
+
+def kind_counts(kind: str = "rec_type") -> list[Column]:
+    """Aggregates: `trade_count` and `quote_count`, going by the column `kind`."""
+    names = {TRADE: "trade_count", QUOTE: "quote_count"}
+    return [F.expr(f"count_if({kind} = '{value}') AS {name}") for value, name in names.items()]

@@ -51,7 +51,7 @@ def merge_into(table: DatedTable, incoming: DataFrame, dates: Collection[date])
         changes = checkpoint(accepted_versions(table.read_dates(known_dates), incoming.where(is_known)))
         if changed_dates := dates_of(changes):
             table.rewrite(upsert(table.read_dates(changed_dates), changes, EVENT_KEY))
-    if len(known_dates) < len(dates):
+    if len(known_dates) < len(dates) or table.is_new():
         table.replace(newest_versions(incoming.where(~is_known)), arranged=True)
 
 

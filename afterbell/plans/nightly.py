@@ -1,5 +1,7 @@
 """The whole end-of-day run."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from afterbell.plans.extract import run_extract
@@ -8,13 +10,16 @@ from afterbell.plans.report import run_report
 from afterbell.settings import Settings
 
 
-def run_end_of_day(spark: SparkSession, settings: Settings, resume: bool = False) -> int:
+def run_end_of_day(
+    spark: SparkSession, settings: Settings, resume: bool = False, report_date: date | None = None
+) -> int:
     """Extract, load and report, and return the report's row count.
 
     Each job reads what the one before it stored and records its own status. The first failure is recorded
     and raised, so later jobs do not start. Every job is safe to repeat: after a stop, just run again.
-    `resume` also spares the extract from reading deliveries that it has finished.
+    `resume` also spares the extract from reading deliveries that it has finished, and `report_date` limits the
+    report to that date.
     """
     run_extract(spark, settings, resume)
     run_load(spark, settings, LoadMode.MERGE)
-    return run_report(spark, settings)
+    return run_report(spark, settings, report_date)

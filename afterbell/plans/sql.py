@@ -105,3 +105,9 @@ SELECT * FROM job_runs QUALIFY 1 = row_number() OVER (
     PARTITION BY job_id ORDER BY execution_time DESC NULLS LAST, job_status DESC NULLS LAST
 )
 """
+
+OUTSTANDING_JOBS = f"""
+SELECT *, (SELECT count(*) FROM job_runs WHERE job_id = due.job_id) AS report_count
+FROM ({COVERED_JOB_IDS}) due LEFT JOIN ({JOB_STATUS_LOOKUP}) USING (job_id)
+WHERE job_status IS DISTINCT FROM 'succeeded'
+"""

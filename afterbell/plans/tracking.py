@@ -39,16 +39,30 @@ def covered_job_ids(
     )
 
 
-def job_status_record(
-    spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE
-) -> DataFrame:
+def without_current_success(job_ids: DataFrame, reports: DataFrame) -> DataFrame:
+    """Those of `job_ids` whose newest report is no success, with that report, if any, and their `report_count`."""
+    counts = reports.groupBy("job_id").agg(F.count("*").alias("report_count"))
+    current = job_ids.join(newest_reports(reports).join(counts, "job_id"), "job_id", "left")
+    return current.where(~F.col("job_status").eqNullSafe(SUCCEEDED)).fillna({"report_count": 0})
+
+
+def _due_job_ids(spark: SparkSession, data_dir: str, earlier_date: date) -> DataFrame:
+    listing, staged = read_listing(spark, data_dir), read_staged(spark, data_dir)
+    return covered_job_ids(listing, staged, *read_ticks(spark, data_dir), earlier_date)
+
+
+def job_status_record(spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE) -> DataFrame:
     """Record one success per job, target and date that the data folder covers, and return the new table."""
     status = StatusTable(spark, scratch_folder(spark, "status"))
-    listing, staged = read_listing(spark, data_dir), read_staged(spark, data_dir)
-    status.record_ids(covered_job_ids(listing, staged, *read_ticks(spark, data_dir), earlier_date), SUCCEEDED)
+    status.record_ids(_due_job_ids(spark, data_dir, earlier_date), SUCCEEDED)
     return status.read()
 
 
+def outstanding_jobs(spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE) -> DataFrame:
+    """The operator's to-do list: jobs that have input for a date, but never ran for it or last did not succeed."""
+    return without_current_success(_due_job_ids(spark, data_dir, earlier_date), read_job_runs(spark, data_dir))
+
+
 def job_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status table keyed by `job_id`: each job's first report, and how many later ones it refused."""
     status = StatusTable(spark, scratch_folder(spark, "status"))

@@ -42,6 +42,10 @@ class DatedTable:
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day}"
 
+    def is_new(self) -> bool:
+        """Whether no date has been written yet."""
+        return not self._root.has_match(f"{self.date_column}=*")
+
     def stored_dates(self) -> list[date]:
         """The dates that have a folder, from the listing alone."""
         folders = self._root.glob(f"{self.date_column}=[0-9]*")
@@ -66,7 +70,7 @@ class DatedTable:
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add `rows` to whatever their dates hold."""
         self.recover()
-        self._writer(rows, arranged).parquet(self.path, mode="append")
+        self._arrange(rows, arranged).write.parquet(self.path, mode="append", partitionBy=self.date_column)
 
     def replace(self, rows: DataFrame, dates: Collection[date] = (), *, arranged: bool = False) -> None:
         """Replace the dates that `rows` has, and empty those of `dates` that it lacks.
@@ -74,11 +78,12 @@ class DatedTable:
         `rows` must not come from this table; see `rewrite` for that.
         """
         self.recover()
-        if set(dates).isdisjoint(self.stored_dates()):
-            self._overwrite(rows, arranged)
+        rows = self._arrange(rows, arranged)
+        if not dates or set(dates).isdisjoint(self.stored_dates()):
+            self._overwrite(rows)
             return
         written = Observation()
-        self._overwrite(rows.observe(written, F.collect_set(self.date_column).alias("dates")), arranged)
+        self._overwrite(rows.observe(written, F.collect_set(self.date_column).alias("dates")))
         self._vacate(set(dates).difference(written.get["dates"]))
 
     def rewrite(self, rows: DataFrame, dates: Collection[date] = (), *, arranged: bool = False) -> None:
@@ -87,15 +92,16 @@ class DatedTable:
         Spark swaps a folder by deleting it and then moving the new one in, so a stop in between would lose
         the only copy of that date. The new rows are therefore saved whole before any folder is touched.
         """
-        if not self.stored_dates():
+        if self.is_new():
             self.replace(rows, arranged=arranged)
             return
         pending = self._root / _PENDING / uuid.uuid4().hex
         saved = dataclasses.replace(self, path=pending.uri)
         saved.append(rows, arranged=arranged)
         (pending / _READY).touch()
-        self._overwrite(saved.read(), arranged=True)
-        self._vacate(set(dates).difference(saved.stored_dates()))
+        self._overwrite(saved.read())
+        if dates:
+            self._vacate(set(dates).difference(saved.stored_dates()))
         # The marker goes first: a half-removed copy must not look ready.
         (pending / _READY).remove()
         pending.remove()
@@ -105,17 +111,18 @@ class DatedTable:
         for marker in self._root.glob(f"{_PENDING}/*/{_READY}"):
             pending = self._root / marker.removesuffix(_READY)
             if not (pending / _PUBLISHED).exists():
-                self._overwrite(dataclasses.replace(self, path=pending.uri).read(), arranged=True)
+                self._overwrite(dataclasses.replace(self, path=pending.uri).read())
                 (pending / _PUBLISHED).touch()
         return self
 
-    def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
+    def _arrange(self, rows: DataFrame, arranged: bool) -> DataFrame:
         """Unlike `repartition`, the rebalance spreads a big date over many tasks."""
         rows = rows.selectExpr(*self.schema.names)
-        return (rows if arranged else rows.hint("rebalance", self.date_column)).write.partitionBy(self.date_column)
+        return rows if arranged else rows.hint("rebalance", self.date_column)
 
-    def _overwrite(self, rows: DataFrame, arranged: bool) -> None:
-        self._writer(rows, arranged).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.date_column)
 
     def _vacate(self, dates: set[date]) -> None:
         for day in dates.intersection(self.stored_dates()):

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +9,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from afterbell.functions.text import path_segment
+from afterbell.operators.unions import union_all
 from afterbell.schemas import EVENT_COLUMNS, schema_of
 from afterbell.sources.files import StoragePath, escape_glob
 from afterbell.sources.parsing import split_csv, split_json, to_events
-from afterbell.sources.tables import empty_frame
+from afterbell.sources.tables import empty_frame, read_csv_lines, read_json_lines
 
 LABELLED_EVENT_SCHEMA = schema_of(EVENT_COLUMNS, source_label=T.StringType())
 
@@ -84,7 +84,20 @@ def read_deliveries(spark: SparkSession, landing: str, deliveries: Sequence[Deli
         patterns = [feed.pattern(escape_glob(each.folder)) for each in deliveries if each.feed == feed]
         if paths := [f"{root.uri}/{pattern}" for pattern in patterns if root.has_match(pattern)]:
             frames.append(feed.read(spark.read, paths))
-    return reduce(DataFrame.unionByName, frames)
+    return union_all(frames)
+
+
+def read_feed_lines(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """The table of landed lines of each feed in a data folder."""
+    return {CSV_FEED: read_csv_lines(spark, data_dir), JSON_FEED: read_json_lines(spark, data_dir)}
+
+
+def read_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines of both feeds cut into fields, each with its `source_format`."""
+    return union_all(
+        feed.split(lines).withColumn("source_format", F.lit(feed.format))
+        for feed, lines in read_feed_lines(spark, data_dir).items()
+    )
 
 
 def delivery_files(listing: DataFrame) -> DataFrame:

@@ -26,8 +26,7 @@ def start_extract(
     return writer.partitionBy("partition").format("parquet").start(staging)
 
 
-def latest_trade_table(spark: SparkSession, path: str) -> DatedTable:
-    """The table that `start_latest_trades` keeps."""
+def _trade_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, schema_of([*TRADE_COLUMNS, "trade_size"]))
 
 
@@ -35,15 +34,20 @@ def start_latest_trades(events: DataFrame, path: str, trigger: Trigger = None) -
     """Keep exactly one row per trade, its newest version, from a stream of staged events."""
 
     def merge(trades: DataFrame, _batch_id: int) -> None:
-        table = latest_trade_table(trades.sparkSession, path)
+        table = _trade_table(trades.sparkSession, path)
         stored = table.recover().read_dates(dates_of(trades))
         table.rewrite(single_version(stored.unionByName(trades), TRADE_VALUES))
 
     return for_each_batch(identified(events, TRADE).select(*TRADE_COLUMNS, "trade_size"), path, merge, trigger)
 
 
+def read_latest_trades(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of every trade so far."""
+    return _trade_table(spark, path).read_or_empty()
+
+
 def stream_latest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged events into a new trade table, and return that table."""
     path = scratch_folder(spark, "latest-trades")
     start_latest_trades(stream_table(spark, data_dir, STAGED_EVENTS), path).awaitTermination()
-    return latest_trade_table(spark, path).read_or_empty()
+    return read_latest_trades(spark, path)

@@ -13,12 +13,20 @@ from afterbell.functions.prices import is_usable_quote
 from afterbell.functions.times import micros_between
 from afterbell.market.daily import daily_closes
 from afterbell.operators.joins import join_lookup
+from afterbell.operators.unions import kind_counts
 from afterbell.schemas import PRICE, QUOTE, SERIES, SERIES_DAY, TRADE, schema_of
 from afterbell.scratch import checkpoint, scratch_folder
 from afterbell.sources.dated_table import DatedTable
 from afterbell.sources.staging import of_kind
 from afterbell.sources.tables import QUOTES, STAGED_EVENTS, read_trades
-from afterbell.streaming.runtime import Trigger, calendar_date, for_each_batch, stream_table, upsert_by_key
+from afterbell.streaming.runtime import (
+    Trigger,
+    calendar_date,
+    for_each_batch,
+    stream_table,
+    table_by_day,
+    upsert_by_key,
+)
 
 ALERT_PERCENT = 3
 PERIOD, PERIOD_STEP = "15 minutes", "5 minutes"
@@ -35,20 +43,9 @@ _PERIOD_SCHEMA = schema_of(
     ["exchange"],
     period_start=T.TimestampNTZType(),
     **dict.fromkeys(["trade_count", "quote_count", "delayed_count", "max_delay_us"], T.LongType()),
-    day=T.DateType(),
 )
 
 
-def alert_table(spark: SparkSession, path: str) -> DatedTable:
-    """The table that `start_movement_alerts` keeps."""
-    return DatedTable(spark, path, _ALERT_SCHEMA)
-
-
-def period_table(spark: SparkSession, path: str) -> DatedTable:
-    """The table that `start_feed_monitor` keeps."""
-    return DatedTable(spark, path, _PERIOD_SCHEMA, "day")
-
-
 def _with_previous_close(quotes: DataFrame, trades: DataFrame) -> DataFrame:
     """Add `closing_pr` to a stream, whose dates are not known beforehand, by two equality joins.
 
@@ -77,7 +74,7 @@ def start_movement_alerts(quotes: DataFrame, trades: DataFrame, path: str, trigg
     )
 
     def store(changes: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(alert_table(changes.sparkSession, path), changes, key)
+        upsert_by_key(DatedTable(changes.sparkSession, path, _ALERT_SCHEMA), changes, key)
 
     return for_each_batch(alerts, path, store, trigger)
 
@@ -90,8 +87,7 @@ def start_feed_monitor(events: DataFrame, path: str, trigger: Trigger = None) ->
         .withColumn("delay_us", micros_between(F.col("event_tm"), F.col("arrival_tm")))
         .groupBy("exchange", F.window("arrival_tm", PERIOD, PERIOD_STEP)["start"].alias("period_start"))
         .agg(
-            F.expr(f"count_if(partition = '{TRADE}') AS trade_count"),
-            F.expr(f"count_if(partition = '{QUOTE}') AS quote_count"),
+            *kind_counts("partition"),
             F.expr(f"count_if(delay_us > {MAX_NORMAL_DELAY_US}) AS delayed_count"),
             F.expr("max(delay_us) AS max_delay_us"),
         )
@@ -99,21 +95,31 @@ def start_feed_monitor(events: DataFrame, path: str, trigger: Trigger = None) ->
     )
 
     def store(changes: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(period_table(changes.sparkSession, path), changes, ["exchange", "period_start"])
+        upsert_by_key(table_by_day(changes.sparkSession, path, _PERIOD_SCHEMA), changes, ["exchange", "period_start"])
 
     return for_each_batch(periods, path, store, trigger)
 
 
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts so far."""
+    return DatedTable(spark, path, _ALERT_SCHEMA).read_or_empty()
+
+
+def read_periods(spark: SparkSession, path: str) -> DataFrame:
+    """The feed monitor's periods so far, including those that are still open."""
+    return table_by_day(spark, path, _PERIOD_SCHEMA).read_or_empty().drop("day")
+
+
 def stream_movement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored quotes past the stored closes, and return the alerts raised."""
     path = scratch_folder(spark, "alerts")
     quotes, trades = stream_table(spark, data_dir, QUOTES), read_trades(spark, data_dir)
     start_movement_alerts(quotes, trades, path).awaitTermination()
-    return alert_table(spark, path).read_or_empty()
+    return read_alerts(spark, path)
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged events through the feed monitor, and return all its periods."""
     path = scratch_folder(spark, "feed-monitor")
     start_feed_monitor(stream_table(spark, data_dir, STAGED_EVENTS), path).awaitTermination()
-    return period_table(spark, path).read_or_empty().drop("day")
+    return read_periods(spark, path)

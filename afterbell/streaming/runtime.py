@@ -50,8 +50,7 @@ def for_each_batch(
 
 def upsert_by_key(table: DatedTable, changes: DataFrame, key: list[str]) -> None:
     """Replace the table's rows for the keys in `changes`, rewriting only the dates that those lie on."""
-    table.recover()
-    if not table.stored_dates():
+    if table.recover().is_new():
         table.replace(changes)
         return
     changes = checkpoint(changes)
