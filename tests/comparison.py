@@ -1,5 +1,7 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, and reading Spark's plans."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,4 +37,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_rows(rows.toArrow(), run_sql(sql, data_dir))
+    """`rows` are the result of `sql`, which must have some: two empty results would prove nothing."""
+    expected = run_sql(sql, data_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(rows.toArrow(), expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of `rows`; the final one if they have been computed."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]

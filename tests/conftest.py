@@ -1,30 +1,33 @@
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from afterbell.operators.joins import MAX_BROADCAST_SETTING
-from afterbell.operators.slices import UNSLICED_ROWS_SETTING
+from afterbell.operators.skew import ROWS_PER_SLICE_SETTING
 from afterbell.settings import Settings
 from tests.awkward import awkward_tables
 from tests.ticks import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Tests run many tiny queries, for which the optimizing compiler never pays off.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A small session in a zone with daylight saving, on which no result may depend."""
     options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": _QUICK_START_JVM,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     with SparkSession.builder.master("local[4]").config(map=options).getOrCreate() as session:
@@ -32,23 +35,28 @@ def spark() -> Iterator[SparkSession]:
         yield session
 
 
-@contextmanager
-def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in options:
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes Spark settings until the test ends."""
+    before = {}
+
+    def change(options: dict[str, str]) -> None:
+        for name, value in options.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Take the paths for large inputs: slice every window and broadcast nothing."""
-    options = {UNSLICED_ROWS_SETTING: "0", MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, options):
-        yield
+def as_if_large(configure) -> None:
+    """Take the paths for large inputs: treat a key with over 32 rows as hot, and broadcast nothing."""
+    configure({ROWS_PER_SLICE_SETTING: "8", MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Builders for small hand-made tables. All symbols, prices and times are made up for the tests."""
 
+import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from afterbell.schemas import QUOTE_SCHEMA, TRADE_SCHEMA
+from afterbell.schemas import HEADER_FIELDS, QUOTE_SCHEMA, TRADE_SCHEMA, VALUES_BY_KIND
+from afterbell.sources.parsing import JSON_KEYS
 from afterbell.sources.tables import TABLE_SCHEMAS
 
 TUESDAY, WEDNESDAY, THURSDAY, FRIDAY = (date(2020, 8, day) for day in (4, 5, 6, 7))
@@ -82,3 +84,33 @@ def column(rows: DataFrame, name: str, by: str = "event_tm") -> list:
 def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns as sorted tuples, nulls first."""
     return [tuple(row) for row in rows.select(*names).orderBy(*names).collect()]
+
+
+def _feed_values(tick: dict) -> dict[str, object]:
+    event = staged(tick)
+    times = {name: f"{event[name]:%Y-%m-%d %H:%M:%S.%f}" for name in ("arrival_tm", "event_tm")}
+    values = event | times | {"trade_dt": str(event["trade_dt"])}
+    return {name: values[name] for name in (*HEADER_FIELDS, *VALUES_BY_KIND[event["rec_type"]])}
+
+
+def csv_line(tick: dict, **texts: str) -> str:
+    """The tick as the CSV feed sends it, with `texts` in place of the named fields."""
+    return ",".join(map(str, (_feed_values(tick) | texts).values()))
+
+
+def json_line(tick: dict, **texts: str) -> str:
+    """The tick as the JSON feed sends it, with the raw JSON `texts` in place of the named fields' values."""
+    values = {name: json.dumps(each) if isinstance(each, str) else each for name, each in _feed_values(tick).items()}
+    return "{" + ",".join(f'"{JSON_KEYS.get(name, name)}":{text}' for name, text in (values | texts).items()) + "}"
+
+
+def land(landing: str, path: str, *lines: str) -> None:
+    """Put a text file into a landing area."""
+    file = Path(landing, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def data_files(folder: str) -> list[Path]:
+    """The Parquet files below a folder, in name order. A file that is written anew gets a new name."""
+    return sorted(Path(folder).rglob("part-*.parquet"))
