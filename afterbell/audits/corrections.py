@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.times import micros_between
-from afterbell.operators.skew import has_hot_key
+from afterbell.operators.skew import gather_unless_hot, has_hot_key
 from afterbell.operators.slices import SlicedWindow
 from afterbell.operators.tallies import tally
-from afterbell.operators.versions import gather_versions
 from afterbell.schemas import EVENT_KEY, QUOTE, QUOTE_COLUMNS, TRADE, TRADE_COLUMNS, VALUES_BY_KIND
 from afterbell.scratch import checkpoint, scratch_folder
 from afterbell.settings import DEFAULT_CUT_OFF
@@ -71,7 +70,7 @@ def as_known_at(trades: DataFrame, cut_off: datetime) -> DataFrame:
     known_values = [F.when(is_known, F.col(name)).alias(name) for name in ("arrival_tm", "trade_pr")]
     newest_first = Window.partitionBy(*EVENT_KEY).orderBy(F.desc_nulls_first("arrival_tm"))
     return (
-        gather_versions(trades.select(*EVENT_KEY, *known_values))
+        gather_unless_hot(trades.select(*EVENT_KEY, *known_values), EVENT_KEY)
         .distinct()
         .withColumn("age", F.dense_rank().over(newest_first))
         .where("age <= 2")
@@ -83,7 +82,8 @@ def as_known_at(trades: DataFrame, cut_off: datetime) -> DataFrame:
 
 def summarize_corrections(events: DataFrame) -> DataFrame:
     """Per kind, day and exchange: how many staged events were corrected, and how late."""
-    arrivals = gather_versions(identified(events, TRADE, QUOTE)).groupBy(*_KIND_AND_KEY, "arrival_tm").count()
+    versions = gather_unless_hot(identified(events, TRADE, QUOTE), EVENT_KEY)
+    arrivals = versions.groupBy(*_KIND_AND_KEY, "arrival_tm").count()
     per_event = arrivals.groupBy(*_KIND_AND_KEY).agg(
         micros_between(F.min("arrival_tm"), F.max("arrival_tm")).alias("correction_us"),
         (F.sum("count") - F.max_by("count", "arrival_tm")).alias("superseded_rows"),
@@ -104,7 +104,7 @@ def find_conflicts(events: DataFrame) -> DataFrame:
         for name in names
     ]
     return (
-        gather_versions(identified(events, TRADE, QUOTE))
+        gather_unless_hot(identified(events, TRADE, QUOTE), EVENT_KEY)
         .groupBy(*_KIND_AND_KEY, "arrival_tm", *own_values)
         .count()
         .groupBy(*_KIND_AND_KEY, "arrival_tm")
@@ -126,7 +126,7 @@ def reconcile_quotes(staged: DataFrame, stored: DataFrame) -> DataFrame:
         stored.selectExpr(*QUOTE_COLUMNS, "false AS is_staged")
     )
     per_event = (
-        gather_versions(both)
+        gather_unless_hot(both, EVENT_KEY)
         .groupBy(*QUOTE_COLUMNS)
         .agg(F.expr("bool_or(is_staged) AS in_staged"), F.expr("bool_or(NOT is_staged) AS in_stored"))
         .groupBy(*EVENT_KEY)

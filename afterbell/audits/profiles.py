@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from afterbell.functions.times import epoch_micros
-from afterbell.operators.joins import broadcast_if_small
+from afterbell.operators.joins import join_lookup
+from afterbell.operators.skew import gather_unless_hot
 from afterbell.operators.tallies import tally
 from afterbell.operators.unions import by_kind, kind_counts, union_all
-from afterbell.operators.versions import gather_versions
 from afterbell.schemas import EVENT_KEY, SERIES, SERIES_DAY
 from afterbell.settings import DEFAULT_EARLIER_DATE
 from afterbell.sources.tables import read_quotes, read_staged, read_ticks
@@ -64,7 +64,7 @@ def profile_columns(rows: DataFrame, by: str) -> DataFrame:
 def count_by_date(ticks: DataFrame) -> DataFrame:
     """Per trade date: rows, distinct rows, events and series. Each count is rolled up from the one before."""
     totals = [F.sum("row_count").alias("row_count"), F.max("arrival_tm").alias("arrival_tm")]
-    counts = gather_versions(ticks).groupBy(*ticks.columns).agg(F.count("*").alias("row_count"))
+    counts = gather_unless_hot(ticks, EVENT_KEY).groupBy(*ticks.columns).agg(F.count("*").alias("row_count"))
     levels = {"distinct_rows": EVENT_KEY, "event_count": SERIES_DAY, "series_count": ["trade_dt"]}
     for name, keys in levels.items():
         counts = counts.groupBy(*keys).agg(*totals, F.count("*").alias(name))
@@ -95,7 +95,7 @@ def series_without_base_price(trades: DataFrame, quotes: DataFrame, earlier_date
         .where("NOT traded")
     )
     return (
-        quotes.join(broadcast_if_small(missing), SERIES)
+        join_lookup(quotes, missing, SERIES)
         .distinct()
         .groupBy(*missing.columns)
         .agg(F.count("*").alias("dropped_quotes"))

@@ -62,7 +62,7 @@ def _repaired_fields() -> Column:
 
 
 def replay_bad_records(events: DataFrame) -> DataFrame:
-    """Judge each quarantined line again after repairing its notation. Values are never guessed."""
+    """Validate each quarantined line again after repairing its notation. Values are never guessed."""
     lines = bad_records(events).toDF("line")
     is_json = first_visible_character(F.col("line")) == "{"
     split = split_json(lines.where(is_json)).unionByName(split_csv(lines.where(~is_json)))

@@ -27,7 +27,6 @@ MAX_QUOTE_AGE = timedelta(seconds=60)
 MAX_LANES = 16
 
 _SYMBOL_DAY = ["trade_dt", "symbol"]
-_PANEL = [*_SYMBOL_DAY, "panel"]
 _BEST_OF_COLUMNS = {"bid": F.greatest, "ask": F.least}
 _BEST_OF_ROWS = {"bid": F.max, "ask": F.min}
 
@@ -41,6 +40,7 @@ class _Lanes:
         most = self._venues.selectExpr("max(size(venues))").first()[0] or 1
         self._width = min(most, MAX_LANES)
         self.has_panels = most > MAX_LANES
+        self.keys = [*_SYMBOL_DAY, "panel"] if self.has_panels else _SYMBOL_DAY
 
     def assign(self, ticks: DataFrame) -> DataFrame:
         """Repeat each tick of a quoted symbol per `panel`, with the `lane` that its exchange has there."""
@@ -81,7 +81,7 @@ def _combine_panels(tops: DataFrame) -> DataFrame:
 def consolidate_quotes(quotes: DataFrame) -> DataFrame:
     """The best bid and ask over all exchanges, with the shares at each, whenever a symbol is quoted."""
     lanes = _Lanes(quotes)
-    window = SlicedWindow(lanes.assign(quotes), _PANEL, QUOTE_ORDER, Slicer.fit(_SYMBOL_DAY, "event_tm", quotes))
+    window = SlicedWindow(lanes.assign(quotes), lanes.keys, QUOTE_ORDER, Slicer.fit(_SYMBOL_DAY, "event_tm", quotes))
     standing, earlier_quotes = lanes.standing(window)
     next_tm = F.lead("event_tm").over(window.spec)
     ticks = window.evaluate({**standing, "next_tm": next_tm}, earlier_quotes, window.aggregate_after(event_tm=F.min))
@@ -107,7 +107,7 @@ def find_trade_throughs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     lanes = _Lanes(quotes)
     probes = lanes.assign(trades.where(is_priced_trade()))
     slicer = Slicer.fit(_SYMBOL_DAY, "event_tm", trades, quotes)
-    tape = Tape(probes, lanes.assign(quotes), _PANEL, QUOTE_ORDER, slicer, strict=True, distinct=True)
+    tape = Tape(probes, lanes.assign(quotes), lanes.keys, QUOTE_ORDER, slicer, strict=True, distinct=True)
     standing, earlier_quotes = lanes.standing(tape.window, IS_FACT)
 
     def away_prices(side: str) -> list[Column]:

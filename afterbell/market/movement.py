@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afterbell.functions.prices import is_usable_quote, last_by, movement_from
 from afterbell.market.daily import daily_closes
 from afterbell.market.tape import with_last_trade
-from afterbell.operators.joins import broadcast_if_small
+from afterbell.operators.joins import join_lookup
 from afterbell.schemas import REPORT_COLUMNS, SERIES, SERIES_DAY, TRADE_ORDER
 from afterbell.settings import DEFAULT_EARLIER_DATE, BasePrice
 from afterbell.sources.tables import read_ticks, read_trades
@@ -80,18 +80,14 @@ def previous_closes(trades: DataFrame, days: DataFrame) -> DataFrame:
 
 def with_previous_close(quotes: DataFrame, trades: DataFrame) -> DataFrame:
     """The distinct quotes with their movement from the close before their own trade date."""
-    closes = broadcast_if_small(previous_closes(trades, quotes))
-    joined = quotes.distinct().join(closes, SERIES_DAY, "left")
+    joined = join_lookup(quotes.distinct(), previous_closes(trades, quotes), SERIES_DAY, "left")
     return joined.withColumns(movement_from("closing_pr"))
 
 
 def summarize_movement(quotes: DataFrame, trades: DataFrame) -> DataFrame:
     """Per series and day, the range of usable quotes around the previous close and how many cleared it."""
-    closes = broadcast_if_small(previous_closes(trades, quotes))
     return (
-        quotes.where(is_usable_quote())
-        .distinct()
-        .join(closes, SERIES_DAY)
+        join_lookup(quotes.where(is_usable_quote()).distinct(), previous_closes(trades, quotes), SERIES_DAY)
         .groupBy(*SERIES_DAY, "closing_pr")
         .agg(
             F.count("*").alias("quote_count"),

@@ -59,8 +59,12 @@ def _clip_in_one_row(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     one_pass = f"IF({_is_settled('state')}, state, {next_state})"
     # Each pass removes a distinct value, so one step per value is always enough.
     clipped = f"aggregate(entries, {state_of('entries', '0')}, (state, step) -> {one_pass})"
-    groups = counts.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(value, count))) AS entries"))
-    return groups.select(*keys, F.expr(clipped).alias("state")).selectExpr(*keys, "state.*")
+    return (
+        counts.groupBy(*keys)
+        .agg(F.expr("sum(count) AS row_count"), F.expr("sort_array(collect_list(struct(value, count))) AS entries"))
+        .withColumn("state", F.expr(clipped))
+        .selectExpr(*keys, "row_count", "state.*")
+    )
 
 
 def _clip_pass_by_pass(counts: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
@@ -99,15 +103,14 @@ def sigma_clip(
     `high` of what is left.
     """
     counts = checkpoint(rows.groupBy(*keys, F.col(column).alias("value")).count())
-    sizes = counts.groupBy(*keys).agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("max_by(value, count) AS centre"),
-        F.expr(f"count(*) <= {max_values_in_one_row} AS is_small"),
+    large = broadcast_if_small(
+        counts.groupBy(*keys)
+        .agg(F.expr("sum(count) AS row_count"), F.expr("max_by(value, count) AS centre"), F.expr("count(*) AS values"))
+        .where(f"values > {max_values_in_one_row}")
     )
-    counts, keys_and_size = counts.join(broadcast_if_small(sizes), list(keys)), [*keys, "row_count"]
-    small = _clip_in_one_row(counts.where("is_small"), keys_and_size)
-    large = _clip_pass_by_pass(counts.where("NOT is_small"), keys_and_size)
-    return union_all([small, *large]).selectExpr(
+    small_states = _clip_in_one_row(counts.join(large, list(keys), "left_anti"), keys)
+    large_states = _clip_pass_by_pass(counts.join(large, list(keys)), [*keys, "row_count"])
+    return union_all([small_states, *large_states]).selectExpr(
         *keys,
         "size AS kept_count",
         "row_count - size AS removed_count",

@@ -1,4 +1,8 @@
-"""Joins that broadcast only behind a measured size."""
+"""Joins that broadcast only behind a measured size.
+
+Spark learns the size of an aggregate only after it has begun to shuffle the other side of the join. Computing
+and measuring the lookup table first saves that shuffle.
+"""
 
 from collections.abc import Sequence
 
@@ -20,22 +24,23 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup table once, measure it, and mark it for broadcast only if it is small.
+    """Compute a lookup table once, and mark it for broadcast if it is small.
 
-    Spark learns the size of an aggregate only after it has begun to shuffle the other side of the join.
-    Measuring first saves that shuffle. A larger table gets a shuffle join, in which Spark splits hot keys.
+    A larger one gets a shuffle join. Spark splits a hot key there, but not if a later aggregate or window
+    groups by the join's keys; use `join_lookup` for that.
     """
     lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup.hint("merge")
 
 
-def join_lookup(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a static table to a stream of ticks.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table or stream with a `lookup` that has far fewer rows, such as one per series and day.
 
-    Spark does not split hot keys in a stateful stream, so a table too large to broadcast is joined on a salt.
+    A lookup that is too large to broadcast is copied once per salt, so that a hot key meets it in many tasks.
     """
+    lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
-        return stream.join(F.broadcast(lookup), list(keys), "left")
-    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(_SALTS)))
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

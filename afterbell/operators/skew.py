@@ -7,7 +7,6 @@ import math
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from afterbell.functions.times import epoch_micros
+from afterbell.operators.unions import union_all
 from afterbell.scratch import checkpoint
 
 ROWS_PER_SLICE_SETTING = "spark.afterbell.rowsPerSlice"
@@ -39,15 +39,16 @@ class _Sample:
     per_slice: int = 1
 
     @classmethod
-    def of(cls, numbers: DataFrame) -> Self:
-        conf, total = numbers.sparkSession.conf, numbers.count()
+    def of(cls, rows: DataFrame, *numbers: Column) -> Self:
+        """The `numbers` of a sample of `rows`; none if there are too few rows for any key to be hot."""
+        conf, total = rows.sparkSession.conf, rows.count()
         even_share = total // (_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
         wanted = int(conf.get(ROWS_PER_SLICE_SETTING, None) or max(even_share, _MIN_ROWS_PER_SLICE))
         slice_rows = max(wanted, total // _MAX_SLICES, 1)
         if total <= _SLICES_OF_A_HOT_KEY * slice_rows:
             return cls()
         per_slice = min(_SAMPLE_ROWS_PER_SLICE, slice_rows)
-        return cls(numbers.sample(per_slice / slice_rows, seed=0).collect(), per_slice)
+        return cls(rows.sample(per_slice / slice_rows, seed=0).select(*numbers).collect(), per_slice)
 
     def hot[Value: Hashable](self, values: Iterable[Value]) -> set[Value]:
         """Those of the sampled `values` that are too frequent for one task."""
@@ -56,10 +57,19 @@ class _Sample:
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some value of `keys` has too many rows for one task."""
-    sample = _Sample.of(rows.select(F.hash(*keys)))
+    sample = _Sample.of(rows, F.hash(*keys))
     return bool(sample.hot(sample.rows))
 
 
+def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare `rows` for a chain of aggregates whose keys all include `keys`.
+
+    Normally one shuffle by `keys` serves the whole chain. If a key is hot, nothing is gathered, and each
+    aggregate combines rows before it shuffles.
+    """
+    return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
+
+
 def _position(rows: DataFrame, axis: str) -> Column:
     """The axis as a double. Rounding may merge close values, but never swaps them."""
     is_time = isinstance(rows.schema[axis].dataType, TimestampNTZType)
@@ -83,8 +93,8 @@ class Slicer:
 
         The frames are counted and sampled at once, so they should be cheap to compute: scans without a shuffle.
         """
-        points = [rows.select(F.hash(*keys), _position(rows, axis)) for rows in frames]
-        sample = _Sample.of(reduce(DataFrame.union, points))
+        points = union_all(rows.selectExpr(*keys, axis) for rows in frames)
+        sample = _Sample.of(points, F.hash(*keys), _position(points, axis))
         hot = sample.hot(key for key, _ in sample.rows)
         positions = sorted(position for key, position in sample.rows if key in hot)
         cuts = positions[sample.per_slice :: sample.per_slice]

@@ -51,6 +51,8 @@ class SlicedWindow:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slicer: Slicer | None = None):
         self._keys, self._order = list(keys), list(order)
         self._slicer = slicer or Slicer.fit(keys, order[0], rows)
+        if not set(self._slicer.keys) <= set(keys):
+            raise ValueError(f"the keys must include the slicer's, {self._slicer.keys}")
         self._rows = self._slicer.assign(rows, order).withColumn(_PLACE, F.lit(_OWN))
         self.spec = Window.partitionBy(SLICE, *keys).orderBy(_PLACE, *order)
         self.so_far = self.spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -10,15 +10,6 @@ from afterbell.operators.skew import has_hot_key
 from afterbell.schemas import EVENT_KEY
 
 
-def gather_versions(ticks: DataFrame) -> DataFrame:
-    """Prepare `ticks` for a chain of aggregates whose keys all include the event key.
-
-    Normally events have few versions, and one shuffle by event serves the whole chain. If an event is hot,
-    nothing is gathered, and each aggregate combines rows before it shuffles.
-    """
-    return ticks if has_hot_key(ticks, EVENT_KEY) else ticks.repartition(*EVENT_KEY)
-
-
 def _without_superseded(ticks: DataFrame) -> DataFrame:
     """Only the few events that were corrected take part in the join, which Spark splits where one is hot."""
     corrected = (

@@ -41,7 +41,8 @@ class Feed:
             return F.substring_index(F.substring_index("_metadata.file_path", "/", -place), "/", 1)
 
         # Only a line feed ends a line, so that noise holding a carriage return is quarantined in one piece.
-        line = F.expr("IF(endswith(value, chr(13)), left(value, length(value) - 1), value)")
+        without_last_byte = "string(substr(binary(value), 1, octet_length(value) - 1))"
+        line = F.expr(f"IF(endswith(value, chr(13)), {without_last_byte}, value)")
         folder = F.url_decode(F.replace(segment_from_end(3), F.lit("+"), F.lit("%2B")))
         lines = (
             reader.text(paths, lineSep="\n")

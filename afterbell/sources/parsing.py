@@ -96,7 +96,7 @@ def to_events(split_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     is_valid = F.col("rec_type").isin(*VALUES_BY_KIND) & first_null_field().isNull()
     verdict = F.when(is_valid, F.col("rec_type")).otherwise(BAD)
-    judged = with_typed_fields(split_lines).withColumn("partition", verdict)
+    routed = with_typed_fields(split_lines).withColumn("partition", verdict)
 
     header = [f"IF(partition = '{BAD}', NULL, {name}) AS {name}" for name in HEADER_FIELDS]
     values = [
@@ -106,7 +106,7 @@ def to_events(split_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         for name in names
     ]
     bad_rec = f"IF(partition = '{BAD}', line, '') AS bad_rec"
-    return judged.selectExpr(*keep, *header, *values, "partition", bad_rec)
+    return routed.selectExpr(*keep, *header, *values, "partition", bad_rec)
 
 
 def parse_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def typed_fields(fields: str) -> str:
 def events(fields: str, leading: str = "") -> str:
     """The events in `fields`, after the `leading` select items."""
     return f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, trade_dt IS NOT NULL AND arrival_tm IS NOT NULL AND symbol IS NOT NULL AND event_tm IS NOT NULL
         AND event_seq_nb IS NOT NULL AND exchange IS NOT NULL
         AND CASE rec_type
@@ -65,9 +65,9 @@ SELECT {leading} trade_dt, arrival_tm, rec_type, symbol, event_tm, event_seq_nb,
     if(rec_type = 'Q', bid_pr, 0) AS bid_pr, if(rec_type = 'Q', bid_size, 0) AS bid_size,
     if(rec_type = 'Q', ask_pr, 0) AS ask_pr, if(rec_type = 'Q', ask_size, 0) AS ask_size,
     rec_type AS partition, '' AS bad_rec
-FROM judged WHERE good
+FROM checked WHERE good
 UNION ALL BY NAME
-SELECT {leading} 'B' AS partition, line AS bad_rec FROM judged WHERE NOT good
+SELECT {leading} 'B' AS partition, line AS bad_rec FROM checked WHERE NOT good
 """
 
 

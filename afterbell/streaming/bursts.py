@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.functions.times import interval, slot_number
+from afterbell.operators.skew import gather_unless_hot
 from afterbell.schemas import EVENT_KEY, SERIES, schema_of
 from afterbell.scratch import checkpoint, scratch_folder
 from afterbell.sources.dated_table import dates_of
@@ -52,7 +53,7 @@ def _chain(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _runs_within_days(quotes: DataFrame) -> DataFrame:
     cells = (
-        quotes.select("day", *EVENT_KEY)
+        gather_unless_hot(quotes.select("day", *EVENT_KEY), ["day", *SERIES])
         .distinct()
         .groupBy("day", *SERIES, slot_number(F.col("event_tm"), MAX_GAP))
         .agg(

@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.functions.prices import is_priced_trade
 from afterbell.functions.times import interval, slot_number
-from afterbell.operators.unions import by_kind
+from afterbell.operators.joins import broadcast_if_small
+from afterbell.operators.skew import has_hot_key
+from afterbell.operators.unions import by_kind, union_all
 from afterbell.schemas import PRICE, SERIES, schema_of
 from afterbell.scratch import scratch_folder
 from afterbell.sources.tables import QUOTES, TRADES
-from afterbell.streaming.runtime import BatchLog, Trigger, for_each_batch, split_kinds, stream_table
+from afterbell.streaming.runtime import BatchLog, Trigger, calendar_date, for_each_batch, split_kinds, stream_table
 
 MAX_QUOTE_AGE = timedelta(seconds=2)
 
@@ -35,7 +37,8 @@ def match_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """The pairs of a trade and a quote at most two seconds older whose bid or ask is its price.
 
     The join key holds the price and a two-second cell, so a busy series is spread over many keys and nearly
-    every pair that meets is a match. Copies are removed first, so they cannot multiply.
+    every pair that meets is a match. Copies of trades are removed first, so that copies cannot multiply; a
+    repeated quote may repeat its matches.
     """
     cell = slot_number(F.col("event_tm"), MAX_QUOTE_AGE)
     asked = (
@@ -47,11 +50,10 @@ def match_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     sides = """inline(IF(bid_pr = ask_pr,
         array(struct(bid_pr AS trade_pr, 'both' AS side)),
         array(struct(bid_pr AS trade_pr, 'bid' AS side), struct(ask_pr AS trade_pr, 'ask' AS side))))"""
-    offered = (
-        quotes.select(*_QUOTE_SCHEMA.names)
-        .distinct()
-        .withColumn("cell", cell)
-        .selectExpr(*SERIES, "cell", "event_tm AS quote_tm", "event_seq_nb AS quote_seq_nb", sides)
+    if has_hot_key(quotes, [*SERIES, "event_tm"]):
+        quotes = quotes.select(*_QUOTE_SCHEMA.names).distinct()
+    offered = quotes.withColumn("cell", cell).selectExpr(
+        *SERIES, "cell", "event_tm AS quote_tm", "event_seq_nb AS quote_seq_nb", sides
     )
     is_recent = F.col("trade_tm").between(F.col("quote_tm"), F.col("quote_tm") + interval(MAX_QUOTE_AGE))
     pairs = asked.join(offered.hint("merge"), ["cell", *SERIES, "trade_pr"])
@@ -62,6 +64,26 @@ def _match_log(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, _MATCH_SCHEMA, time="trade_tm")
 
 
+def _with_minute(rows: DataFrame, time: str = "event_tm") -> DataFrame:
+    return rows.withColumn("minute", slot_number(F.col(time), timedelta(minutes=1)))
+
+
+def _new_matches(trades: DataFrame, quotes: DataFrame, matches: DataFrame, batch_id: int) -> DataFrame:
+    """The matches of logged ticks that involve a tick of this micro-batch, and that no earlier one has found.
+
+    Older rows are shuffled only if their series has a new tick within a minute or so.
+    """
+    is_new, minute = F.col("batch_id") == batch_id, F.col("minute")
+    new_minutes = _with_minute(union_all([trades, quotes]).where(is_new)).select(*SERIES, minute).distinct()
+    nearby = broadcast_if_small(new_minutes.withColumn("minute", F.explode(F.sequence(minute - 1, minute + 1))))
+    trades, quotes, matches = (
+        rows.join(nearby, nearby.columns, "left_semi")
+        for rows in (_with_minute(trades), _with_minute(quotes), _with_minute(matches, "trade_tm"))
+    )
+    found = match_trades(trades.where(is_new), quotes).union(match_trades(trades.where(~is_new), quotes.where(is_new)))
+    return found.join(matches.where(~is_new), _MATCH_SCHEMA.names, "left_anti")
+
+
 def append_matches(ticks: DataFrame, batch_id: int, path: str) -> None:
     """Store a micro-batch's ticks, and append the matches that they complete."""
     spark = ticks.sparkSession
@@ -73,13 +95,9 @@ def append_matches(ticks: DataFrame, batch_id: int, path: str) -> None:
     # A match can span midnight.
     days = {day + timedelta(days=step) for day in touched for step in (-1, 0, 1)}
 
-    is_new = F.col("batch_id") == batch_id
-    trades, quotes = trade_log.read_dates(days), quote_log.read_dates(days)
-    found = match_trades(trades.where(is_new), quotes)
-    if batch_id > 0:
-        found = found.union(match_trades(trades.where(~is_new), quotes.where(is_new)))
-        found = found.join(match_log.read_dates(days).where(~is_new), _MATCH_SCHEMA.names, "left_anti")
-    match_log.add(found.distinct(), batch_id)
+    trades, quotes, matches = (log.read_dates(days) for log in (trade_log, quote_log, match_log))
+    found = _new_matches(trades, quotes, matches, batch_id) if batch_id > 0 else match_trades(trades, quotes)
+    match_log.add(found.distinct().withColumn("day", calendar_date("trade_tm")).hint("rebalance", "day"), batch_id)
 
 
 def start_matching(trades: DataFrame, quotes: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:

@@ -56,7 +56,7 @@ def _with_previous_close(quotes: DataFrame, trades: DataFrame) -> DataFrame:
     closes = checkpoint(daily_closes(trades, SERIES).withColumn("next_dt", next_dt))
     by_date = closes.selectExpr(*SERIES, "explode(sequence(trade_dt + 1, next_dt)) AS trade_dt", "close_pr")
     last = closes.where("next_dt IS NULL").selectExpr(*SERIES, "trade_dt AS last_dt", "close_pr AS last_pr")
-    joined = join_lookup(join_lookup(quotes, by_date, SERIES_DAY), last, SERIES)
+    joined = join_lookup(join_lookup(quotes, by_date, SERIES_DAY, "left"), last, SERIES, "left")
     return joined.withColumn("closing_pr", F.expr("IF(trade_dt > last_dt, last_pr, close_pr)"))
 
 

@@ -49,9 +49,14 @@ def for_each_batch(
 
 
 def upsert_by_key(table: DatedTable, changes: DataFrame, key: list[str]) -> None:
-    """Replace the table's rows for the keys in `changes`, rewriting only the dates that those lie on."""
+    """Replace the table's rows for the keys in `changes`, the updates of a streaming aggregation.
+
+    Only the dates that those lie on are rewritten. Spark does not rebalance the output of a state store, which
+    would give each date one file per state partition, so a date's few rows are gathered outright.
+    """
+    changes = changes.repartition(table.date_column)
     if table.recover().is_new():
-        table.replace(changes)
+        table.replace(changes, arranged=True)
         return
     changes = checkpoint(changes)
     if dates := dates_of(changes, table.date_column):
@@ -82,9 +87,12 @@ class BatchLog:
         self._columns, self._time = schema.names, time
 
     def add(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Store the rows of a micro-batch, and return the dates that they lie on."""
+        """Store the rows of a micro-batch, and return the dates that they lie on.
+
+        Ticks come roughly in time order, so each task has few dates and nothing is shuffled.
+        """
         folders = {"day": calendar_date(self._time), "batch_id": F.lit(batch_id)}
-        writer = rows.selectExpr(*self._columns).withColumns(folders).hint("rebalance", "day").write
+        writer = rows.selectExpr(*self._columns).withColumns(folders).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._root.uri, "overwrite", list(folders))
         written = self._root.glob(f"day=*/batch_id={batch_id}")
         return [date.fromisoformat(partition_values(folder)[0]) for folder in written]

@@ -16,7 +16,7 @@ from afterbell.functions.prices import ratio_sort_keys
 from afterbell.functions.times import micros_between, slot_start
 from afterbell.operators.clipping import sigma_clip
 from afterbell.operators.components import connected_components
-from afterbell.operators.joins import MAX_BROADCAST_SETTING, broadcast_if_small
+from afterbell.operators.joins import MAX_BROADCAST_SETTING, broadcast_if_small, join_lookup
 from afterbell.operators.ranks import number_rows, value_at_place, with_cumulative_counts
 from afterbell.operators.versions import accepted_versions, newest_versions, single_version
 from tests.comparison import plan_of
@@ -55,12 +55,21 @@ def test_only_new_events_and_later_versions_are_accepted(spark):
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("100000", True), ("100", False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, limit, is_broadcast):
-    configure({MAX_BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({MAX_BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1" if is_broadcast else "1g"})
     joined = spark.range(1_000).join(broadcast_if_small(spark.range(100)), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
     assert joined.count() == 100
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_meets_a_large_lookup_in_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"})
+    rows, lookup = spark.range(8_000).selectExpr("id", "0L AS key"), spark.range(10).toDF("key")
+    sizes = column(join_lookup(rows, lookup, ["key"]).groupBy(F.spark_partition_id()).count(), "count", by="count")
+    assert sum(sizes) == 8_000
+    assert max(sizes) < 2_000
+
+
 def test_rows_are_numbered_across_partitions(spark, configure):
     configure({"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(spark.range(1_000).selectExpr("id % 300 AS v"), [F.desc("v")], "place")

@@ -87,9 +87,10 @@ def test_without_a_hot_key_the_window_is_a_single_shuffle(spark):
     assert plan.count("Exchange") == 1
 
 
-def test_the_order_must_follow_the_axis(spark):
-    with pytest.raises(ValueError, match="axis"):
-        SlicedWindow(skewed(spark, 9), ["key"], ["v", "t"], Slicer(("key",), "t"))
+@pytest.mark.parametrize(("keys", "order"), [(["key"], ["v", "t"]), (["v"], ["t"])])
+def test_a_slicer_for_another_window_is_refused(spark, keys, order):
+    with pytest.raises(ValueError, match="slicer's"):
+        SlicedWindow(skewed(spark, 9), keys, order, Slicer(("key",), "t"))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -83,6 +83,13 @@ def test_a_late_quote_joins_two_bursts_across_midnight(spark, tmp_path):
     assert tuples(joined, *values) == [(at("23:59:57"), 11)]
 
 
+def test_a_late_quote_is_matched_across_midnight_and_a_resent_one_adds_nothing(spark, tmp_path):
+    job, late = JOBS["matches"], quote("23:59:58", 10, 10)
+    assert job.feed(spark, tmp_path, 0, eod_trades=[trade("00:00", 10, day=THURSDAY)], eod_quotes=[]).isEmpty()
+    for part in (1, 2):
+        assert tuples(job.feed(spark, tmp_path, part, eod_quotes=[late]), "side") == [("both",)]
+
+
 def test_the_continuous_extract_stages_each_file_once(spark, settings):
     def catch_up():
         ingest.start_extract(spark, settings.landing, settings.staging).awaitTermination()
