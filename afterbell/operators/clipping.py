@@ -3,10 +3,18 @@
 Values are first counted, and what is left of a group is always a range of its distinct values. A group
 with few distinct values is clipped to the end inside one row. The others stay spread over the cluster and
 take one aggregation per pass.
+
+Both ways describe what is left by a struct named `state`:
+
+    low, high       the range of the values that are left
+    size            how many there are
+    centre          a value inside the range
+    total, squares  the sums of the values' offsets from `centre`, and of the squared offsets
+    passes          how many passes have removed something
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,80 +26,72 @@ from afterbell.scratch import checkpoint
 MAX_VALUES_IN_ONE_ROW = 10_000
 DEVIATIONS = 3
 
-# Sums are taken over offsets from a `centre` inside the group. The offsets are exact decimal differences,
-# so equal values have no deviation at all, and rounding stays far below this slack.
+# Offsets are exact decimal differences, so equal values have no deviation at all, and rounding stays far below
+# this slack.
 _ROUNDING_SLACK = 1e-12
 
 
-def _offset(value: str, centre: str) -> str:
-    return f"CAST({value} - {centre} AS DOUBLE)"
+def _within_limit(value: str) -> str:
+    """SQL: `value` is no more than `DEVIATIONS` sample deviations from the mean of `state`."""
+    mean = "state.total / state.size"
+    distance = f"pow(double({value} - state.centre) - {mean}, 2) * (state.size - 1)"
+    limit = f"(state.squares - state.total * {mean}) * {DEVIATIONS**2 * (1 + _ROUNDING_SLACK)}D"
+    return f"(state.low = state.high OR {distance} <= {limit})"
 
 
-def _stays(value: str, state: str) -> str:
-    """SQL: `value` is within the limit of a state, which holds `size`, `centre`, `total` and `squares`."""
-    mean = f"{state}.total / {state}.size"
-    distance = f"pow({_offset(value, f'{state}.centre')} - {mean}, 2) * ({state}.size - 1)"
-    limit = f"({state}.squares - {state}.total * {mean}) * {DEVIATIONS**2 * (1 + _ROUNDING_SLACK)}D"
-    return f"({state}.low = {state}.high OR {distance} <= {limit})"
+def _survives(value: str) -> str:
+    """SQL: `value` is still there after the next pass over `state`."""
+    return f"{value} >= state.low AND {value} <= state.high AND {_within_limit(value)}"
 
 
-def _is_settled(state: str) -> str:
-    return f"({_stays(f'{state}.low', state)} AND {_stays(f'{state}.high', state)})"
+_IS_SETTLED = f"({_within_limit('state.low')} AND {_within_limit('state.high')})"
 
 
 def _clip_in_one_row(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The final state of each group, from an array of its distinct values."""
+    """The final `state` of each group, from an array of its distinct values."""
 
     def state_of(entries: str, passes: str) -> str:
         centre = "kept[size(kept) div 2].value"
-        offset = _offset("entry.value", centre)
-        return f"""transform(array({entries}), kept -> named_struct(
-            'size', aggregate(kept, 0L, (sum, entry) -> sum + entry.count),
-            'centre', {centre},
-            'total', aggregate(kept, 0D, (sum, entry) -> sum + entry.count * {offset}),
-            'squares', aggregate(kept, 0D, (sum, entry) -> sum + entry.count * pow({offset}, 2)),
-            'low', kept[0].value,
-            'high', element_at(kept, -1).value,
-            'passes', {passes}))[0]"""
-
-    survives = f"entry.value >= state.low AND entry.value <= state.high AND {_stays('entry.value', 'state')}"
-    next_state = state_of(f"filter(entries, entry -> {survives})", "state.passes + 1")
-    one_pass = f"IF({_is_settled('state')}, state, {next_state})"
+        offset = f"double(entry.value - {centre})"
+        return f"""transform(array({entries}), kept -> struct(
+            kept[0].value AS low,
+            element_at(kept, -1).value AS high,
+            aggregate(kept, 0L, (sum, entry) -> sum + entry.count) AS size,
+            {centre} AS centre,
+            aggregate(kept, 0D, (sum, entry) -> sum + entry.count * {offset}) AS total,
+            aggregate(kept, 0D, (sum, entry) -> sum + entry.count * pow({offset}, 2)) AS squares,
+            {passes} AS passes))[0]"""
+
+    next_state = state_of(f"filter(entries, entry -> {_survives('entry.value')})", "state.passes + 1")
     # Each pass removes a distinct value, so one step per value is always enough.
-    clipped = f"aggregate(entries, {state_of('entries', '0')}, (state, step) -> {one_pass})"
+    clipped = f"aggregate(entries, {state_of('entries', '0')}, (state, step) -> IF({_IS_SETTLED}, state, {next_state}))"
     return (
         counts.groupBy(*keys)
         .agg(F.expr("sum(count) AS row_count"), F.expr("sort_array(collect_list(struct(value, count))) AS entries"))
-        .withColumn("state", F.expr(clipped))
-        .selectExpr(*keys, "row_count", "state.*")
+        .selectExpr(*keys, "row_count", f"{clipped} AS state")
     )
 
 
 def _clip_pass_by_pass(counts: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """For each pass, the final states of the groups that it settles."""
-    offset = _offset("value", "centre")
-    for passes in count():
-        counts = checkpoint(counts)
-        if counts.isEmpty():
+    """For each pass, the final `state` of the groups that it settles. `counts` come with a first `centre`."""
+    kept = counts = checkpoint(counts)
+    mean = f"CAST(state.centre + state.total / state.size AS {counts.schema['value'].dataType.simpleString()})"
+    for passes in itertools.count():
+        state = f"""struct(
+            min(value) AS low,
+            max(value) AS high,
+            sum(count) AS size,
+            centre,
+            sum(count * double(value - centre)) AS total,
+            sum(count * pow(double(value - centre), 2)) AS squares,
+            {passes} AS passes) AS state"""
+        states = checkpoint(kept.groupBy(*keys, "centre").agg(F.expr(state)).drop("centre"))
+        yield states.where(_IS_SETTLED)
+        unsettled = states.where(f"NOT {_IS_SETTLED}")
+        if unsettled.isEmpty():
             return
-        state = f"""named_struct(
-            'size', sum(count),
-            'centre', centre,
-            'total', sum(count * {offset}),
-            'squares', sum(count * pow({offset}, 2)),
-            'low', min(value),
-            'high', max(value),
-            'passes', {passes}) AS state"""
-        states = checkpoint(counts.groupBy(*keys, "centre").agg(F.expr(state)))
-        yield states.where(_is_settled("state")).selectExpr(*keys, "state.*")
-        unsettled = broadcast_if_small(states.where(f"NOT {_is_settled('state')}").selectExpr(*keys, "state.*"))
-        new_centre = f"CAST(centre + total / size AS {counts.schema['value'].dataType.simpleString()})"
-        counts = (
-            counts.drop("centre")
-            .join(unsettled.alias("state"), list(keys))
-            .where(_stays("value", "state"))
-            .selectExpr(*keys, "value", "count", f"{new_centre} AS centre")
-        )
+        survivors = counts.join(broadcast_if_small(unsettled), list(keys)).where(_survives("value"))
+        kept = survivors.withColumn("centre", F.expr(mean))
 
 
 def sigma_clip(
@@ -103,19 +103,20 @@ def sigma_clip(
     `high` of what is left.
     """
     counts = checkpoint(rows.groupBy(*keys, F.col(column).alias("value")).count())
-    large = broadcast_if_small(
+    large_groups = broadcast_if_small(
         counts.groupBy(*keys)
-        .agg(F.expr("sum(count) AS row_count"), F.expr("max_by(value, count) AS centre"), F.expr("count(*) AS values"))
-        .where(f"values > {max_values_in_one_row}")
+        .agg(F.expr("sum(count) AS row_count"), F.expr("max_by(value, count) AS centre"), F.expr("count(*) AS width"))
+        .where(f"width > {max_values_in_one_row}")
     )
-    small_states = _clip_in_one_row(counts.join(large, list(keys), "left_anti"), keys)
-    large_states = _clip_pass_by_pass(counts.join(large, list(keys)), [*keys, "row_count"])
-    return union_all([small_states, *large_states]).selectExpr(
+    states = [_clip_in_one_row(counts.join(large_groups, list(keys), "left_anti"), keys)]
+    if not large_groups.isEmpty():
+        states += _clip_pass_by_pass(counts.join(large_groups, list(keys)), [*keys, "row_count"])
+    return union_all(states).selectExpr(
         *keys,
-        "size AS kept_count",
-        "row_count - size AS removed_count",
-        "passes",
-        "centre + total / size AS mean",
-        "low",
-        "high",
+        "state.size AS kept_count",
+        "row_count - state.size AS removed_count",
+        "state.passes",
+        "state.centre + state.total / state.size AS mean",
+        "state.low",
+        "state.high",
     )
