@@ -9,7 +9,8 @@ from afterbell.functions.prices import is_usable_quote, last_by, movement_from
 from afterbell.market.daily import daily_closes
 from afterbell.market.tape import with_last_trade
 from afterbell.operators.joins import join_lookup
-from afterbell.schemas import REPORT_COLUMNS, SERIES, SERIES_DAY, TRADE_ORDER
+from afterbell.operators.skew import Slicer
+from afterbell.schemas import REPORT_COLUMNS, REPORT_VALUES, SERIES, SERIES_DAY, TRADE_ORDER
 from afterbell.settings import DEFAULT_EARLIER_DATE, BasePrice
 from afterbell.sources.tables import read_ticks, read_trades
 
@@ -38,15 +39,14 @@ def base_prices(trades: DataFrame, day: date, base: BasePrice = BasePrice.FIRST)
     return first_and_closing_trades(trades, day).selectExpr(*SERIES, f"{BasePrice(base)}_pr AS base_pr")
 
 
-def with_movement(quotes: DataFrame, prices: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """Add the movement from `base_prices` to quotes that already have their last trade.
+def measure_against(prices: DataFrame, trades: DataFrame, quotes: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    """The distinct quotes with their last trade, its moving average, and their movement from the `base_prices`.
 
-    The prices are ready long before the quotes, so adaptive execution measures them and broadcasts them if
-    they are small; otherwise it splits the hot series of a shuffle join.
+    The prices are joined first, so that quotes which drop out for lack of one are never shuffled.
     """
-    joined = quotes.join(prices, SERIES, "left" if keep_unmatched else "inner")
-    movement = movement_from("base_pr")
-    return joined.withColumns(movement).selectExpr(*quotes.columns, *movement)
+    based = join_lookup(quotes, prices, SERIES, "left" if keep_unmatched else "inner")
+    enriched = with_last_trade(based, trades, Slicer.fit(SERIES, "event_tm", trades, quotes))
+    return enriched.withColumns(movement_from("base_pr")).selectExpr(*quotes.columns, *REPORT_VALUES)
 
 
 def quote_movements(
@@ -57,8 +57,7 @@ def quote_movements(
     keep_unmatched: bool = False,
 ) -> DataFrame:
     """The rows of the movement report, still with the quote's `arrival_tm`, which makes each row unique."""
-    prices = base_prices(trades, earlier_date, base)
-    return with_movement(with_last_trade(quotes, trades), prices, keep_unmatched)
+    return measure_against(base_prices(trades, earlier_date, base), trades, quotes, keep_unmatched)
 
 
 def previous_closes(trades: DataFrame, days: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 A sample decides. It only ever affects how the work is spread, never a result.
 """
 
+import json
 import math
+from bisect import bisect
 from collections import Counter
-from collections.abc import Hashable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Hashable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer
@@ -76,51 +78,86 @@ def _position(rows: DataFrame, axis: str) -> Column:
     return (epoch_micros(F.col(axis)) if is_time else F.col(axis)).cast("double")
 
 
+def _with_bucket(rows: DataFrame, name: str, value: Column, bounds: Sequence[float]) -> DataFrame:
+    """Add `name`: how many of the rising `bounds` are at or below `value`, found by binary search."""
+    bucketizer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_value", outputCol="_bucket")
+    bucketed = bucketizer.transform(rows.withColumn("_value", value))
+    return bucketed.selectExpr(*rows.columns, f"int(_bucket) AS {name}")
+
+
 @dataclass(frozen=True)
 class Slicer:
-    """Cuts the hot values of `keys` into slices along `axis`, a non-null time or number column."""
+    """Cuts the hot values of `keys` into slices along `axis`, a non-null time or number column.
+
+    Keys are known by their hash. A collision only cuts a key that did not need it.
+    """
 
     keys: tuple[str, ...]
     axis: str
-    hot_hashes: frozenset[int] = frozenset()
-    cuts: tuple[float, ...] = ()
-    # Whether a key is hot even at a single point of the axis, where no cut can divide it.
-    crowded: bool = False
+    # The rising cut points of each hot key.
+    cuts: Mapping[int, Sequence[float]] = field(default_factory=dict)
+    # The keys that are hot even at a single point of the axis, where no cut can divide them.
+    crowded: Collection[int] = ()
 
     @classmethod
     def fit(cls, keys: Sequence[str], axis: str, *frames: DataFrame) -> Self:
-        """Find the keys that are hot in `frames` together, and cut at the quantiles of their rows.
+        """Find the keys that are hot in `frames` together, and cut each at the quantiles of its rows.
 
         The frames are counted and sampled at once, so they should be cheap to compute: scans without a shuffle.
         """
         points = union_all(rows.selectExpr(*keys, axis) for rows in frames)
         sample = _Sample.of(points, F.hash(*keys), _position(points, axis))
-        hot = sample.hot(key for key, _ in sample.rows)
-        positions = sorted(position for key, position in sample.rows if key in hot)
-        cuts = positions[sample.per_slice :: sample.per_slice]
-        return cls(tuple(keys), axis, frozenset(hot), tuple(cuts), crowded=bool(sample.hot(sample.rows)))
+        positions = {key: [] for key in sample.hot(key for key, _ in sample.rows)}
+        for key, position in sample.rows:
+            if key in positions:
+                positions[key].append(position)
+        cuts = {key: sorted(own)[sample.per_slice :: sample.per_slice] for key, own in positions.items()}
+        return cls(tuple(keys), axis, cuts, crowded={key for key, _ in sample.hot(sample.rows)})
 
     def is_hot(self) -> Column:
         """Whether the row's key is cut."""
-        return F.hash(*self.keys).isin(sorted(self.hot_hashes))
+        return self._is_among(self.cuts)
 
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add `SLICE`, which for a hot key rises from 0 to `len(cuts)` along `order`.
+        """Add `SLICE`, which for a hot key rises along `order`, within its `slice_range`.
 
         Any other key is one slice, numbered by its hash, so that sorts seldom have to compare its text.
         """
         if order[0] != self.axis:
             raise ValueError(f"the order must start with the slicer's axis, {self.axis}")
-        uncut = rows.withColumn(SLICE, F.hash(*self.keys))
         if not self.cuts:
-            return uncut
-        if self.crowded:
-            return uncut.where(~self.is_hot()).unionByName(self._cut_by_row(rows.where(self.is_hot()), order))
-        splits = [-math.inf, *sorted(set(self.cuts)), math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
-        bucketed = bucketizer.transform(uncut.withColumn("_position", _position(rows, self.axis)))
-        number = F.when(self.is_hot(), F.col("_bucket").cast("int")).otherwise(F.col(SLICE))
-        return bucketed.withColumn(SLICE, number).drop("_position", "_bucket")
+            return rows.withColumn(SLICE, F.hash(*self.keys))
+        if not self.crowded:
+            return self._cut_by_axis(rows)
+        is_crowded = self._is_among(self.crowded)
+        return union_all([self._cut_by_axis(rows.where(~is_crowded)), self._cut_by_row(rows.where(is_crowded), order)])
+
+    def slice_range(self) -> Column:
+        """An array of the first and the last slice of the row's hot key. It searches a list, so use it on few rows."""
+        ranges, first = {}, 0
+        for key in sorted(self.cuts):
+            last = first + len(set(self.cuts[key]))
+            ranges[key] = (0, self._crowded_slices() - 1) if key in self.crowded else (first, last)
+            first = last
+        return F.from_json(F.lit(json.dumps(ranges)), "map<string, array<int>>")[F.hash(*self.keys).cast("string")]
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"hash({', '.join(self.keys)}) IN ({', '.join(map(str, sorted(hashes)))})")
+
+    def _crowded_slices(self) -> int:
+        return sum(len(self.cuts[key]) + 1 for key in self.crowded)
+
+    def _cut_by_axis(self, rows: DataFrame) -> DataFrame:
+        """Number the slices of all hot keys in the order of (hash, axis).
+
+        The axis is first reduced to its rank among all cut points, so that the pair fits into one double.
+        """
+        points = sorted({cut for cuts in self.cuts.values() for cut in cuts})
+        ranks, key_hash = len(points) + 1, F.hash(*self.keys)
+        bounds = sorted({key * ranks + bisect(points, cut) for key, cuts in self.cuts.items() for cut in cuts})
+        ranked = _with_bucket(rows, "_rank", _position(rows, self.axis), points)
+        numbered = _with_bucket(ranked, SLICE, key_hash.cast("long") * ranks + F.col("_rank"), bounds)
+        return numbered.withColumn(SLICE, F.when(self.is_hot(), F.col(SLICE)).otherwise(key_hash)).drop("_rank")
 
     def _cut_by_row(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Divide even one tick that was re-sent millions of times, by ranges of the whole order and a row id.
@@ -128,5 +165,5 @@ class Slicer:
         The checkpoints keep the ids and the ranges the same when a task is retried.
         """
         numbered = checkpoint(rows.withColumn("_row_id", F.monotonically_increasing_id()))
-        ranged = numbered.repartitionByRange(len(self.cuts) + 1, *order, "_row_id")
+        ranged = numbered.repartitionByRange(self._crowded_slices(), *order, "_row_id")
         return checkpoint(ranged.select(*rows.columns, F.spark_partition_id().alias(SLICE)))

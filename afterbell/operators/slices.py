@@ -95,7 +95,7 @@ class SlicedWindow:
     def _nearest_rows(self, count: int, where: str, per: Sequence[str], place: int) -> DataFrame:
         """Copy the rows at each slice's edge into the slices beyond it, until `count` nearer ones replace them."""
         onward, backward = (F.asc, F.desc) if place == _BEFORE else (F.desc, F.asc)
-        farthest_slice = len(self._slicer.cuts) if place == _BEFORE else 0
+        farthest_slice = self._slicer.slice_range()[1 if place == _BEFORE else 0]
         alike = [*self._keys, *map(F.expr, per)]
         from_edge = Window.partitionBy(SLICE, *alike).orderBy(*map(backward, self._order))
         across = Window.partitionBy(*alike).orderBy(onward(SLICE), F.desc("_from_edge"))
@@ -106,7 +106,7 @@ class SlicedWindow:
             .where(f"_from_edge <= {count}")
         )
         return (
-            edges.withColumn("_reach", F.lead(SLICE, count, farthest_slice).over(across))
+            edges.withColumn("_reach", F.coalesce(F.lead(SLICE, count).over(across), farthest_slice))
             .where(f"_reach != {SLICE}")
             .withColumns({SLICE: F.explode(F.sequence(F.col(SLICE) - place, "_reach")), _PLACE: F.lit(place)})
             .drop("_from_edge", "_reach")

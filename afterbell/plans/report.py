@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from afterbell.market.movement import base_prices, quote_movements, with_movement
-from afterbell.market.tape import closing_trades, with_last_trade
+from afterbell.market.movement import base_prices, measure_against, quote_movements
+from afterbell.market.tape import closing_trades
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.operators.ranks import number_rows
-from afterbell.operators.skew import Slicer
 from afterbell.plans.load import tick_tables
 from afterbell.schemas import QUOTE, QUOTE_VALUES, REPORT_COLUMNS, SERIES, TRADE, schema_of
 from afterbell.scratch import checkpoint, scratch_folder
@@ -58,9 +57,8 @@ def _part_of_report(trades: DataFrame, quotes: DataFrame, settings: Settings) ->
     start, end = (F.lit(time).cast("timestamp_ntz") for time in span)
     opening = checkpoint(closing_trades(trades.where(F.col("event_tm") < start), SERIES))
     during = trades.where(F.col("event_tm").between(start, end))
-    enriched = with_last_trade(quotes, opening.unionByName(during), Slicer.fit(SERIES, "event_tm", during, quotes))
     prices = base_prices(trades, settings.earlier_date, settings.base_price)
-    return with_movement(enriched, prices, settings.keep_unmatched)
+    return measure_against(prices, opening.unionByName(during), quotes, settings.keep_unmatched)
 
 
 def run_report(spark: SparkSession, settings: Settings, report_date: date | None = None) -> int:

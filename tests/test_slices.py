@@ -38,6 +38,13 @@ def test_a_key_that_is_hot_at_one_instant_is_divided_too(spark, configure):
     assert max(sizes) < 2_000
 
 
+def test_each_hot_key_has_its_own_cuts_so_context_stays_small(spark, configure):
+    configure({ROWS_PER_SLICE_SETTING: "10"})
+    rows = spark.range(10_000).selectExpr("id % 100 AS key", "id AS t")
+    window = SlicedWindow(rows, ["key"], ["t"])
+    assert window.rows_before()().count() == window.rows_after()().count() == 100 * 9
+
+
 def test_a_hot_key_is_found_without_any_setting(spark, configure):
     configure({"spark.sql.shuffle.partitions": "200"})
     rows = skewed(spark, 3_000_000)
