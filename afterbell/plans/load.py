@@ -1,6 +1,6 @@
 """The end-of-day load: staged events to the dated trade and quote tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from enum import StrEnum
 
@@ -55,13 +55,20 @@ def merge_into(table: DatedTable, incoming: DataFrame, dates: Collection[date])
         table.replace(newest_versions(incoming.where(~is_known)), arranged=True)
 
 
-def run_load(spark: SparkSession, settings: Settings, mode: LoadMode = LoadMode.MERGE) -> None:
-    """Store the newest version of every staged trade and quote by trade date, all dates in one write."""
+def run_load(
+    spark: SparkSession, settings: Settings, mode: LoadMode = LoadMode.MERGE, only: Sequence[str] | None = None
+) -> None:
+    """Store the newest version of every staged trade and quote by trade date, all dates in one write.
+
+    `only` limits the load to the deliveries with these labels.
+    """
     status, mode = StatusTable(spark, settings.status), LoadMode(mode)
     for kind, table in tick_tables(spark, settings).items():
         job = LOAD_JOBS[kind]
         with status.tracking(job) as dates:
             staged = of_kind(read_staging(spark, settings.staging), kind)
+            if only is not None:
+                staged = staged.where(F.col("source_label").isin(*only))
             dates += status.unfinished(job, dates_of(staged)) if mode == LoadMode.RESUME else dates_of(staged)
             match mode:
                 case LoadMode.APPEND:

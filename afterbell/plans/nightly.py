@@ -8,6 +8,16 @@ from afterbell.plans.extract import run_extract
 from afterbell.plans.load import LoadMode, run_load
 from afterbell.plans.report import run_report
 from afterbell.settings import Settings
+from afterbell.sources.staging import staged_labels
+from afterbell.sources.status import DELIVERY_LOAD_JOB, StatusTable
+
+
+def _load_new_deliveries(spark: SparkSession, settings: Settings) -> None:
+    """A late line changes a date that was loaded before, so what is left to do is tracked by delivery."""
+    status = StatusTable(spark, settings.status)
+    with status.tracking(DELIVERY_LOAD_JOB) as labels:
+        labels += status.unfinished(DELIVERY_LOAD_JOB, staged_labels(spark, settings.staging))
+        run_load(spark, settings, LoadMode.MERGE, only=labels)
 
 
 def run_end_of_day(
@@ -17,9 +27,11 @@ def run_end_of_day(
 
     Each job reads what the one before it stored and records its own status. The first failure is recorded
     and raised, so later jobs do not start. Every job is safe to repeat: after a stop, just run again.
-    `resume` also spares the extract from reading deliveries that it has finished, and `report_date` limits the
-    report to that date.
+    With `resume`, deliveries are extracted and loaded only once, and `report_date` limits the report to that date.
     """
     run_extract(spark, settings, resume)
-    run_load(spark, settings, LoadMode.MERGE)
+    if resume:
+        _load_new_deliveries(spark, settings)
+    else:
+        run_load(spark, settings, LoadMode.MERGE)
     return run_report(spark, settings, report_date)

@@ -1,7 +1,6 @@
 """Parquet tables with one folder per date. A table has one writer at a time."""
 
 import dataclasses
-import uuid
 from collections.abc import Collection
 from datetime import date
 from typing import Self
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from afterbell.sources.files import StoragePath, partition_values
+from afterbell.sources.files import OwnFolder, StoragePath, partition_values
 from afterbell.sources.tables import empty_frame
 
 # Spark skips names that start with an underscore, so readers of the table never see these.
@@ -95,7 +94,7 @@ class DatedTable:
         if self.is_new():
             self.replace(rows, arranged=arranged)
             return
-        pending = self._root / _PENDING / uuid.uuid4().hex
+        pending = OwnFolder(self.spark, f"{self.path}/{_PENDING}")
         saved = dataclasses.replace(self, path=pending.uri)
         saved.append(rows, arranged=arranged)
         (pending / _READY).touch()
@@ -103,7 +102,7 @@ class DatedTable:
         if dates:
             self._vacate(set(dates).difference(saved.stored_dates()))
         # The marker goes first: a half-removed copy must not look ready.
-        (pending / _READY).remove()
+        pending.remove(_READY)
         pending.remove()
 
     def recover(self) -> Self:

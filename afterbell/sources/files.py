@@ -1,6 +1,6 @@
 """File-system calls through the session's Hadoop client, so that they work wherever Spark can read."""
 
-from typing import Self
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -15,8 +15,8 @@ class StoragePath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def __truediv__(self, name: str) -> Self:
-        return type(self)(self._spark, f"{self.uri}/{name}")
+    def __truediv__(self, name: str) -> "StoragePath":
+        return StoragePath(self._spark, f"{self.uri}/{name}")
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -38,8 +38,16 @@ class StoragePath:
         """Create an empty file, and its folder if need be."""
         self._files.create(self._path).close()
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+
+class OwnFolder(StoragePath):
+    """A new folder below `parent`, with a name that nothing else uses. No other path can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+
+    def remove(self, name: str = "") -> None:
+        """Remove the entry `name`, by default the whole folder."""
+        self._files.delete((self / name)._path, True)
 
 
 def partition_values(relative_path: str) -> tuple[str, ...]:

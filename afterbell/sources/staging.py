@@ -18,6 +18,17 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LABELLED_EVENT_SCHEMA).parquet(path).selectExpr("source_label", *EVENT_SCHEMA.names)
 
 
+def _folders(spark: SparkSession, path: str) -> dict[tuple[str, ...], str]:
+    """The table's folders by kind and delivery label."""
+    names = StoragePath(spark, path).glob("partition=*/source_label=*")
+    return {partition_values(name): f"{path}/{name}" for name in names}
+
+
+def staged_labels(spark: SparkSession, path: str) -> list[str]:
+    """The labels of the staged deliveries, from the listing alone."""
+    return sorted({label for _, label in _folders(spark, path)})
+
+
 def stage(events: DataFrame, path: str, only: Collection[str] | None = None) -> dict[str, int]:
     """Replace the staging table by `events`, or `only` the deliveries with these labels.
 
@@ -27,15 +38,14 @@ def stage(events: DataFrame, path: str, only: Collection[str] | None = None) ->
     written = Observation()
     counts = [F.count_if(F.col("source_label").startswith(feed.format)).alias(feed.format) for feed in FEEDS]
     observed = events.observe(written, F.collect_set(F.array(*_FOLDER_COLUMNS)).alias("folders"), *counts)
+    earlier = _folders(spark, path)
     writer = observed.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=_FOLDER_COLUMNS)
 
     metrics = written.get
-    fresh = {tuple(folder) for folder in metrics["folders"]}
-    for folder in StoragePath(spark, path).glob("partition=*/source_label=*"):
-        kind, label = partition_values(folder)
-        if (kind, label) not in fresh and (only is None or label in only):
-            empty_frame(spark, EVENT_SCHEMA).drop("partition").write.parquet(f"{path}/{folder}", "overwrite")
+    for kind, label in earlier.keys() - map(tuple, metrics["folders"]):
+        if only is None or label in only:
+            empty_frame(spark, EVENT_SCHEMA).drop("partition").write.parquet(earlier[kind, label], mode="overwrite")
     return {feed.format: metrics[feed.format] for feed in FEEDS}
 
 

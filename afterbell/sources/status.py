@@ -17,8 +17,9 @@ logger = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED = "succeeded", "failed"
 
-# A job id is one of these prefixes followed by a unit: a delivery label for the extract, else a date.
+# A job id is one of these prefixes followed by a unit: a delivery label for the first two, else a date.
 EXTRACT_JOB = "extract__"
+DELIVERY_LOAD_JOB = "delivery_load_"
 LOAD_JOBS = {TRADE: "EOD_load_trades_", QUOTE: "EOD_load_quotes_"}
 REPORT_JOB = "analytical_ETL_report_"
 # The unit of a job that failed before it knew its dates.

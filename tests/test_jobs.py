@@ -140,6 +140,17 @@ def test_the_run_stops_at_a_failure_and_can_be_started_again(spark, settings, mo
     assert ("analytical_ETL_report_2020-08-06", SUCCEEDED) in statuses(spark, settings)
 
 
+def test_a_resumed_run_loads_only_new_deliveries_with_their_late_corrections(spark, settings):
+    land(settings.landing, "csv/2020-08-05/NYSE/a.txt", csv_line(trade("10:00", 99)))
+    run_end_of_day(spark, settings, resume=True)
+    for file in data_files(settings.staging):
+        file.write_text("made unreadable for the test, which shows that it is not opened again")
+    correction, next_day = trade("10:00", 8, delay=86_400), quote("10:00", 10, day=THURSDAY)
+    land(settings.landing, "csv/2020-08-06/NYSE/a.txt", csv_line(correction), csv_line(next_day))
+    assert run_end_of_day(spark, settings, resume=True, report_date=THURSDAY) == 1
+    assert tuples(read_report(spark, settings), "last_trade_pr", "bid_pr_movement") == [(8, 2)]
+
+
 def test_a_night_without_good_lines_gives_an_empty_report(spark, settings):
     land(settings.landing, "csv/2020-08-05/NYSE/a.txt", "noise")
     assert run_end_of_day(spark, settings) == 0
