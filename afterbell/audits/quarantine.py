@@ -46,7 +46,7 @@ def explain_rejections(lines: DataFrame) -> DataFrame:
         .when(missing.isNotNull(), fault("missing_field", missing))
         .when(malformed.isNotNull(), fault("bad_value", malformed))
     )
-    # Good lines have no fault to unnest. A filter would be pushed down and parse each line many times over.
+    # Good lines have no fault to unnest. A filter would be pushed down and convert each field twice.
     return with_typed_fields(lines).select(*lines.drop(FIELDS).columns, F.inline(faults))
 
 

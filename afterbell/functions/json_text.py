@@ -18,20 +18,20 @@ _END_KEY = "_end_of_line"
 _TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def _read_object(line: Column, object_type: T.DataType, read: Callable[[Column], Column]) -> Column:
-    """`read` of the parsed `line` if that is exactly one JSON object, else null.
+def _read_object(line: Column, text: Column, object_type: T.DataType, read: Callable[[Column], Column]) -> Column:
+    """Parse `text`, a rewritten form of `line`, and `read` it; null unless it is exactly one JSON object.
 
-    `from_json` ignores whatever follows the first value. So the line is parsed as the first item of an
+    `from_json` ignores whatever follows the first value. So the text is parsed as the first item of an
     array whose second item, a checksum of the line, is only reached if nothing stands in between.
     """
     checksum = F.crc32(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_KEY}":'), checksum, F.lit("}]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":'), checksum, F.lit("}]"))
 
     def read_if_whole(items: Column) -> Column:
         first, second = F.get(items, 0), F.get(items, 1)
         return F.when(first.isNotNull() & (second[_END_KEY] == checksum), read(first))
 
-    # Going through an array of one gives the parsed value a name, so the line is parsed once.
+    # Going through an array of one gives the parsed value a name, so the text is parsed once.
     return F.transform(F.array(F.from_json(wrapped, T.ArrayType(object_type), _STRICT)), read_if_whole)[0]
 
 
@@ -42,13 +42,13 @@ def values_as_text(line: Column, keys: Iterable[str]) -> Column:
     """
     quoted = F.regexp_replace(line, _NEXT_BARE_NUMBER, '$1"$2"')
     fields = [T.StructField(key, T.StringType()) for key in (*keys, _END_KEY)]
-    return _read_object(quoted, T.StructType(fields), lambda document: document.dropFields(_END_KEY))
+    return _read_object(line, quoted, T.StructType(fields), lambda document: document.dropFields(_END_KEY))
 
 
 def key_types(line: Column) -> Column:
     """An array of (json_key, value_type) for the top-level keys; null unless the line is one JSON object."""
     marked = F.regexp_replace(line, f'"({_STRING_BODY})"', '"s$1"')
-    entries = _read_object(marked, T.MapType(T.StringType(), T.StringType()), F.map_entries)
+    entries = _read_object(line, marked, T.MapType(T.StringType(), T.StringType()), F.map_entries)
 
     def describe(entry: Column) -> Column:
         value_type = F.when(entry["value"].isNull(), "null")

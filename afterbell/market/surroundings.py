@@ -22,48 +22,53 @@ REACH = timedelta(seconds=5)
 
 # A trade puts three marks among the quotes: where its span starts, at its own time and just past the end.
 _START, _OWN, _PAST_END = range(3)
+_EXTREMES = {"bid_pr": F.min, "ask_pr": F.max}
 
 
-def _read_marks(marks_and_quotes: DataFrame, slicer: Slicer) -> DataFrame:
-    """Give each mark the quotes of its block before it, and the extremes on the span's side of it."""
-    window = SlicedWindow(marks_and_quotes, slicer.keys, ["at", "quotes"], slicer)
-    mark, extremes, columns = F.col("mark"), {"bid_pr": F.min, "ask_pr": F.max}, {}
-    for name, best in extremes.items():
-        from_start = F.when(mark == _START, best(name).over(window.from_here))
-        columns[f"best_{name}"] = from_start.when(mark == _PAST_END, best(name).over(window.so_far))
-    columns["earlier"] = F.coalesce(F.sum("quotes").over(window.so_far), F.lit(0))
-    columns["later"] = F.coalesce(F.sum("quotes").over(window.from_here), F.lit(0))
-    contexts = [side(quotes=F.sum, **extremes) for side in (window.aggregate_before, window.aggregate_after)]
-    return window.evaluate(columns, *contexts).where("mark IS NOT NULL")
+def _marks_among_quotes(trades: DataFrame, quotes: DataFrame, reach_us: int) -> DataFrame:
+    """One row per mark and per quote, with its time `at` in microseconds and the start of its `block`."""
+    at = epoch_micros(F.col("event_tm"))
+    times = f"array(at - {reach_us}, at, at + {reach_us} + 1)"
+    marks = trades.withColumn("at", at).selectExpr(*SERIES, "event_tm", f"posexplode({times}) AS (mark, at)")
+    prices = [f"IF({name} > 0, {name}, NULL) AS {name}" for name in _EXTREMES]
+    counted = quotes.withColumn("at", at).selectExpr(*SERIES, "at", "1L AS quotes", *prices)
+    return union_all([marks, counted]).withColumn("block", F.expr(f"at - pmod(at, {2 * reach_us + 1})"))
+
+
+def _read_marks(window: SlicedWindow, reach_us: int) -> DataFrame:
+    """The marks, seen from the one block boundary inside their span.
+
+    `place` is the number of quotes between boundary and mark, negative before the boundary. The two outer marks
+    also get the extreme prices of those quotes.
+    """
+    mark = F.col("mark")
+    before_boundary = F.expr(f"mark = {_START} OR (mark = {_OWN} AND at - block >= {reach_us})")
+    later, earlier = (F.sum("quotes").over(frame) for frame in (window.from_here, window.so_far))
+    columns = {"place": F.coalesce(F.when(before_boundary, -later).otherwise(earlier), F.lit(0))}
+    for name, best in _EXTREMES.items():
+        later, earlier = (best(name).over(frame) for frame in (window.from_here, window.so_far))
+        columns[f"best_{name}"] = F.when(mark == _START, later).when(mark == _PAST_END, earlier)
+    contexts = [side(quotes=F.sum, **_EXTREMES) for side in (window.aggregate_before, window.aggregate_after)]
+    return window.evaluate(columns, *contexts).where(mark.isNotNull())
 
 
 def with_surrounding_quotes(trades: DataFrame, quotes: DataFrame, reach: timedelta = REACH) -> DataFrame:
     """Add the quotes within `reach` before and from each trade, with their lowest bid and highest ask."""
-    reach_us = reach // MICROSECOND
-    block = F.expr(f"at - pmod(at, {2 * reach_us + 1})")
-    timed_trades, timed_quotes = (rows.withColumn("at", epoch_micros(F.col("event_tm"))) for rows in (trades, quotes))
-    offsets = f"array(at - {reach_us}, at, at + {reach_us} + 1)"
-    marks = timed_trades.selectExpr(*SERIES, "event_tm", f"posexplode({offsets}) AS (mark, at)")
-    prices = [f"IF({name} > 0, {name}, NULL) AS {name}" for name in ("bid_pr", "ask_pr")]
-    counted = timed_quotes.selectExpr(*SERIES, "at", "1L AS quotes", *prices)
-    rows = union_all([marks, counted]).withColumn("block", block)
-    slicer = Slicer.fit(["block", *SERIES], "at", rows)
-    read = _read_marks(rows, slicer)
-
-    # Marks are placed by the number of quotes between them and the block boundary inside their span.
-    in_first_block = f"mark = {_START} OR mark = {_OWN} AND at - block >= {reach_us}"
-    start, own, past_end = (F.max(F.when(F.col("mark") == mark, F.col("place"))) for mark in (_START, _OWN, _PAST_END))
-    spans = (
-        read.withColumn("place", F.expr(f"IF({in_first_block}, -later, earlier)"))
-        .groupBy(*SERIES, "event_tm")
-        .agg(
-            (own - start).alias("quotes_before"),
-            (past_end - own).alias("quotes_after"),
-            F.min("best_bid_pr").alias("low_bid_pr"),
-            F.max("best_ask_pr").alias("high_ask_pr"),
-        )
+    reach_us, keys = reach // MICROSECOND, ["block", *SERIES]
+    rows = _marks_among_quotes(trades, quotes, reach_us)
+    slicer = Slicer.fit(keys, "at", rows)
+    # A mark has no `quotes`, so it sorts before the quotes of its own time.
+    marks = _read_marks(SlicedWindow(rows, keys, ["at", "quotes"], slicer), reach_us)
+
+    start, own, past_end = (F.expr(f"max(IF(mark = {mark}, place, NULL))") for mark in (_START, _OWN, _PAST_END))
+    spans = marks.groupBy("event_tm", *SERIES).agg(
+        (own - start).alias("quotes_before"),
+        (past_end - own).alias("quotes_after"),
+        F.min("best_bid_pr").alias("low_bid_pr"),
+        F.max("best_ask_pr").alias("high_ask_pr"),
     )
-    joined = trades.join(broadcast_if_small(spans) if slicer.crowded else spans, [*SERIES, "event_tm"])
+    # Reusing the aggregate's shuffle is cheaper, but keeps Spark from splitting a crowded instant in the join.
+    joined = trades.join(broadcast_if_small(spans) if slicer.crowded else spans, ["event_tm", *SERIES])
     return joined.select(*trades.columns, "quotes_before", "quotes_after", "low_bid_pr", "high_ask_pr")
 
 

@@ -48,3 +48,17 @@ SELECT trade_dt, symbol, exchange, volatility,
     (SELECT exp(intercept + slope_a * a + slope_b * b) FROM model) AS forecast
 FROM examples WHERE trade_dt >= DATE '2020-08-03'
 """
+
+MINUTE_ACTIVITY = """
+WITH ticks AS (
+    SELECT *, 'T' AS rec_type, if(trade_pr > 0, trade_pr::DOUBLE, NULL) AS price FROM eod_trades
+    UNION ALL BY NAME
+    SELECT *, 'Q' AS rec_type, if(bid_pr > 0 AND bid_pr <= ask_pr, (bid_pr + ask_pr) / 2, NULL) AS price FROM eod_quotes
+)
+SELECT symbol, date_trunc('minute', event_tm) AS minute_start,
+    count(*) FILTER (rec_type = 'Q') AS quote_count, count(*) FILTER (rec_type = 'T') AS trade_count,
+    avg(1e4 * if(price > 0, (ask_pr - bid_pr) / ask_pr, NULL)) AS spread_bp,
+    avg(bid_size::BIGINT + ask_size) FILTER (bid_size > 0 AND ask_size > 0) AS depth,
+    1e4 * ln(max(price) / min(price)) AS range_bp
+FROM ticks GROUP BY ALL
+"""

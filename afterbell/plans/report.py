@@ -1,6 +1,7 @@
 """The report job: every quote with its last trade, moving average and movement from the earlier day."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,11 +49,12 @@ def _whole_report(trades: DataFrame, quotes: DataFrame, settings: Settings) -> D
     return quote_movements(trades, quotes, settings.earlier_date, settings.base_price, settings.keep_unmatched)
 
 
-def _part_of_report(trades: DataFrame, quotes: DataFrame, settings: Settings) -> DataFrame:
-    """The report rows of a short stretch of quotes.
+def _report_of_date(trades: DataFrame, quotes: DataFrame, settings: Settings, day: date) -> DataFrame:
+    """The report rows of one trade date.
 
-    The trade history before that stretch is cut to a few trades per series where it is read, not shuffled.
+    The trade history before its first quote is cut to a few trades per series where it is read, not shuffled.
     """
+    quotes = quotes.where(F.col("trade_dt") == day)
     span = quotes.agg(F.min("event_tm").cast("string"), F.max("event_tm").cast("string")).first()
     start, end = (F.lit(time).cast("timestamp_ntz") for time in span)
     opening = checkpoint(closing_trades(trades.where(F.col("event_tm") < start), SERIES))
@@ -61,32 +63,37 @@ def _part_of_report(trades: DataFrame, quotes: DataFrame, settings: Settings) ->
     return measure_against(prices, opening.unionByName(during), quotes, settings.keep_unmatched)
 
 
+def _publish(table: DatedTable, rows: DataFrame, dates: Collection[date] = ()) -> tuple[int, list[date]]:
+    """Store report rows in order, replacing their dates and `dates`. Returns the row count and the dates written."""
+    written, order = Observation(), ["date", *_order_within_date()]
+    arranged = (
+        rows.withColumn("date", F.col("trade_dt"))
+        .repartitionByRange(*order)
+        .observe(written, F.count("*").alias("rows"), F.collect_set("date").alias("dates"))
+        .sortWithinPartitions(*order)
+    )
+    table.replace(arranged, dates, arranged=True)
+    return written.get["rows"], written.get["dates"]
+
+
 def run_report(spark: SparkSession, settings: Settings, report_date: date | None = None) -> int:
     """Write the report for `report_date`, by default for all dates, and return its row count.
 
     Only the dates written are replaced. Read in name order, a date's files run by symbol and exchange,
     newest quote first.
     """
+    table = _report_table(spark, settings)
     with StatusTable(spark, settings.status).tracking(REPORT_JOB) as dates:
-        dates += [report_date] if report_date else tick_tables(spark, settings)[QUOTE].stored_dates()
-        trades, quotes = _read_ticks(spark, settings)
         if report_date:
-            rows = _part_of_report(trades, quotes.where(F.col("trade_dt") == report_date), settings)
+            dates.append(report_date)
+            trades, quotes = _read_ticks(spark, settings)
+            row_count, _ = _publish(table, _report_of_date(trades, quotes, settings, report_date), dates)
         else:
-            rows = _whole_report(trades, quotes, settings)
-
-        written = Observation()
-        arranged = (
-            rows.withColumn("date", F.col("trade_dt"))
-            .repartitionByRange("date", *_order_within_date())
-            .observe(written, F.count("*").alias("rows"), F.collect_set("date").alias("dates"))
-            .sortWithinPartitions("date", *_order_within_date())
-        )
-        _report_table(spark, settings).replace(arranged, [report_date] if report_date else [], arranged=True)
-        if not report_date:
-            dates[:] = written.get["dates"]
-    logger.info("wrote %d report rows", written.get["rows"])
-    return written.get["rows"]
+            # A failure counts against every stored date, a success for the dates that got rows.
+            dates += tick_tables(spark, settings)[QUOTE].stored_dates()
+            row_count, dates[:] = _publish(table, _whole_report(*_read_ticks(spark, settings), settings))
+    logger.info("wrote %d report rows", row_count)
+    return row_count
 
 
 def read_report(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -112,16 +119,12 @@ def preview_report(spark: SparkSession, settings: Settings, size: int = PREVIEW_
     if not settings.keep_unmatched:
         traded = trades.where(F.col("trade_dt") == settings.earlier_date).select(*SERIES).distinct()
         reported = reported.join(broadcast_if_small(traded), SERIES, "left_semi")
-    report_rows = reported.agg(F.count("*")).scalar()
-    shown = checkpoint(
-        reported.orderBy(*_published_order())
-        .limit(size)
-        .coalesce(1)
-        .withColumns({"row_nb": (F.monotonically_increasing_id() + 1).cast("int"), "report_rows": report_rows})
-    )
+    head = reported.orderBy(*_published_order()).limit(size)
+    counted = head.withColumn("report_rows", reported.agg(F.count("*")).scalar())
+    shown = number_rows(counted, _published_order(), "row_nb")
     their_trades = trades.join(F.broadcast(shown), SERIES, "left_semi")
     rows = _whole_report(their_trades, shown, settings)
-    return rows.select("row_nb", *REPORT_COLUMNS, "report_rows").orderBy("row_nb").limit(size)
+    return rows.selectExpr("int(row_nb) AS row_nb", *REPORT_COLUMNS, "report_rows").orderBy("row_nb").limit(size)
 
 
 def _scratch_settings(spark: SparkSession, data_dir: str, earlier_date: date) -> Settings:

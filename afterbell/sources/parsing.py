@@ -49,13 +49,21 @@ def _fields(texts: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(members)})")
 
 
+def _with_fields(lines: DataFrame, parts: Column, fields: Column) -> DataFrame:
+    """Add `fields`, which may refer to `parts` as `_parts`.
+
+    Spark pushes no filter below an `explode`. Without it, a later filter would cut each line dozens of times.
+    """
+    return lines.withColumn("_parts", parts).select(*lines.columns, F.explode(F.array(fields)).alias(FIELDS))
+
+
 def split_csv(lines: DataFrame) -> DataFrame:
     """Add `FIELDS` from comma-separated lines. There is no quoting, and extra fields are ignored."""
     positions = {
         name: position for values in VALUES_BY_KIND.values() for position, name in enumerate([*HEADER_FIELDS, *values])
     }
     fields = _fields(f"get(_parts, {positions[name]})" for name in FIELD_NAMES)
-    return lines.withColumn("_parts", F.split("line", ",")).withColumn(FIELDS, fields).drop("_parts")
+    return _with_fields(lines, F.split("line", ","), fields)
 
 
 def split_json(lines: DataFrame) -> DataFrame:
@@ -69,7 +77,7 @@ def split_json(lines: DataFrame) -> DataFrame:
     fields_type = f"struct<{', '.join(f'{name}: string' for name in FIELD_NAMES)}>"
     parsed = values_as_text(F.col("line"), JSON_KEYS.values()).cast(fields_type)
     fields = F.when(F.isnull("_parts"), parsed).otherwise(matched)
-    return lines.withColumn("_parts", F.split(usual_values, ",")).withColumn(FIELDS, fields).drop("_parts")
+    return _with_fields(lines, F.split(usual_values, ","), fields)
 
 
 def with_typed_fields(split_lines: DataFrame) -> DataFrame:

@@ -10,13 +10,15 @@ from afterbell.plans.extract import run_extract
 from afterbell.plans.load import LoadMode, run_load, tick_tables
 from afterbell.plans.nightly import run_end_of_day
 from afterbell.plans.report import read_report
-from afterbell.schemas import EVENT_SCHEMA, QUOTE, TRADE
+from afterbell.plans.tracking import job_status_record, outstanding_jobs
+from afterbell.schemas import EVENT_SCHEMA, QUOTE, STATUS_SCHEMA, TRADE
 from afterbell.sources.staging import bad_records, of_kind, read_staging
 from afterbell.sources.status import FAILED, LOAD_JOBS, SUCCEEDED, StatusTable
 from tests.ticks import (
     FRIDAY,
     THURSDAY,
     WEDNESDAY,
+    at,
     column,
     csv_line,
     data_files,
@@ -29,6 +31,7 @@ from tests.ticks import (
     trade,
     trade_frame,
     tuples,
+    write_tables,
 )
 
 
@@ -157,6 +160,27 @@ def test_a_night_without_good_lines_gives_an_empty_report(spark, settings):
     assert read_report(spark, settings).collect() == []
 
 
+def test_jobs_that_odd_inputs_call_for_and_which_of_them_are_outstanding(spark, tmp_path):
+    paths = ["csv/2020-08-05/NYSE/a.txt", "csv/2020-08-05/_SUCCESS", "json/README", "CSV/2020-08-06/a.txt", "csv"]
+    reports = [("extract__csv_2020-08-05", SUCCEEDED, at("20:00")), ("extract__csv_2020-08-05", FAILED, at("21:00"))]
+    reports += [("EOD_load_trades_2020-08-05", FAILED, None), ("EOD_load_trades_2020-08-05", SUCCEEDED, at("20:00"))]
+    data_dir = write_tables(
+        tmp_path,
+        landing_files=[{"file_path": path, "modified_tm": at("19:00")} for path in paths],
+        staged_events=[staged(trade("10:00", 1)), staged(quote("10:00", trade_dt=None)), {"partition": "B"}],
+        eod_trades=[trade("10:00", None)] * 2,
+        eod_quotes=[quote("10:00", day=THURSDAY), quote("10:00", day=FRIDAY, symbol="aaa")],
+        job_runs=[dict(zip(STATUS_SCHEMA.names, report, strict=True)) for report in reports],
+    )
+    never_run = ["analytical_ETL_report_2020-08-06", "extract__json_README"]
+    due = sorted([*never_run, "extract__csv_2020-08-05", "EOD_load_trades_2020-08-05"])
+    assert tuples(job_status_record(spark, data_dir), "job_id", "job_status") == [(job, SUCCEEDED) for job in due]
+    assert tuples(outstanding_jobs(spark, data_dir), "report_count", "job_id", "job_status") == [
+        *((0, job, None) for job in never_run),
+        (2, "extract__csv_2020-08-05", FAILED),
+    ]
+
+
 def test_a_missing_landing_area_is_a_failure(spark, settings):
     with pytest.raises(FileNotFoundError):
         run_end_of_day(spark, settings)

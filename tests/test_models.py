@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from afterbell.market.sketches import SPREAD_QUANTILES, estimate_distinct, spread_quantiles
 from afterbell.models import sql
-from afterbell.models.anomalies import minute_activity, score_minutes
+from afterbell.models.anomalies import minute_activity, quote_anomaly_scores, score_minutes
 from afterbell.models.comovement import correlated_groups
 from afterbell.models.direction import mid_moves, next_mid_direction, score_later_days
 from afterbell.models.forecast import forecast_later_days
@@ -160,6 +160,19 @@ def test_planted_anomalies_rank_first_against_their_own_symbol(spark):
     ]
 
 
+def test_anomaly_scores_equal_a_plain_computation_on_awkward_ticks(spark, awkward_dir):
+    scored = quote_anomaly_scores(spark, awkward_dir).toArrow()
+    activity = run_sql(sql.MINUTE_ACTIVITY, awkward_dir)
+    assert_same_rows(scored.select(activity.column_names), activity)
+
+    for _, minutes in scored.to_pandas().groupby("symbol"):
+        signals = np.log1p(minutes[["quote_count", "trade_count", "spread_bp", "range_bp"]])
+        signals = signals.assign(depth=np.log(minutes.depth), ratio=signals.quote_count - signals.trade_count)
+        low, middle, high = np.nanquantile(signals, [0.1, 0.5, 0.9], axis=0, method="inverted_cdf")
+        deviations = (signals - middle) / np.maximum((high - low) / 2.563, 0.25)
+        np.testing.assert_allclose(minutes.anomaly_score, np.sqrt((deviations**2).sum(axis=1)), atol=1e-9)
+
+
 @pytest.fixture(scope="module")
 def many_quotes(spark, awkward_dir):
     """The awkward quotes, and enough regular ones that the sketches have to approximate."""

@@ -97,11 +97,13 @@ def test_randomly_corrupted_lines(spark, feed, render):
 
 
 @pytest.mark.parametrize("feed", [CSV_FEED, JSON_FEED])
-def test_parsing_needs_no_shuffle_and_reads_each_line_once(spark, feed):
-    plan = plan_of(to_events(feed.split(spark.range(3).selectExpr("string(id) AS line"))))
+def test_parsing_needs_no_shuffle_and_cuts_each_line_once_even_below_a_filter(spark, feed):
+    events = to_events(feed.split(spark.range(3).selectExpr("string(id) AS line")))
+    plan = plan_of(events.where("partition = 'T'"))
     assert "Exchange" not in plan
     assert plan.count("split(") == 1
     assert plan.count("from_json(") <= 1
+    assert plan.count("regexp_replace(") <= 2
 
 
 def test_rejections_name_the_first_fault(spark):
