@@ -14,6 +14,7 @@ from afterbell.operators.unions import by_kind
 from afterbell.schemas import (
     AVERAGE_PRICE,
     LAST_TRADE_VALUES,
+    QUOTE,
     QUOTE_COLUMNS,
     QUOTE_VALUES,
     SERIES,
@@ -40,18 +41,11 @@ def _last_values(last_known_pr: Column, latest_pr: Column, previous_pr: Column)
     return {"last_trade_pr": last_known_pr, "last_moving_avg_pr": last_average}
 
 
-def _along_trades(trades: DataFrame, slicer: Slicer | None = None) -> DataFrame:
-    """The trades with their moving average, and the last price and average up to and including each."""
-    window = SlicedWindow(trades, SERIES, TRADE_ORDER, slicer)
-    own_pr, previous_pr = F.col("trade_pr"), F.lag("trade_pr").over(window.spec)
-    columns = {"moving_avg": mean_of_known(own_pr, previous_pr)}
-    columns |= _last_values(last_known(own_pr).over(window.so_far), own_pr, previous_pr)
-    return window.evaluate(columns, window.rows_before(per=[_PRICED_OR_NOT]))
-
-
 def with_moving_average(trades: DataFrame) -> DataFrame:
     """Add `moving_avg`: the mean of the known prices of each trade and the one before it, across days."""
-    return _along_trades(trades).drop(*LAST_TRADE_VALUES)
+    window = SlicedWindow(trades, SERIES, TRADE_ORDER)
+    average = mean_of_known(F.col("trade_pr"), F.lag("trade_pr").over(window.spec))
+    return window.evaluate({"moving_avg": average}, window.rows_before())
 
 
 def with_last_trade_of_each(
@@ -88,11 +82,28 @@ def closing_trades(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
 def merged_tape(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Trades and quotes in one table without duplicates, each with the last price and moving average.
 
-    Repeated trades count towards the averages before duplicates are removed.
+    Repeated trades count towards the averages before duplicates are removed. So of a run of copies the second
+    can differ from the first, as it is averaged with itself; all later ones equal the second.
     """
     slicer = Slicer.fit(SERIES, "event_tm", trades, quotes)
-    rows = by_kind(_along_trades(trades, slicer).distinct(), with_last_trade(quotes, trades, slicer))
-    return rows.select(*TRADE_COLUMNS, "moving_avg", *QUOTE_VALUES, "rec_type", *LAST_TRADE_VALUES)
+    ticks = by_kind(trades, quotes).withColumn("is_quote", F.col("rec_type") == QUOTE)
+    window = SlicedWindow(ticks, SERIES, ["event_tm", "is_quote", *TRADE_ORDER[1:], *QUOTE_VALUES], slicer)
+    is_trade, own_pr = ~F.col("is_quote"), F.col("trade_pr")
+    one_back, two_back = (_earlier_price(window, steps, "NOT is_quote") for steps in (1, 2))
+
+    columns = _last_values(
+        last_known_pr=last_known(own_pr).over(window.so_far),
+        latest_pr=F.when(is_trade, own_pr).otherwise(one_back),
+        previous_pr=F.when(is_trade, one_back).otherwise(two_back),
+    )
+    columns["moving_avg"] = F.when(is_trade, mean_of_known(own_pr, one_back))
+    differs_from_first = is_trade & ~mean_of_known(own_pr, two_back).eqNullSafe(own_pr)
+    columns["is_new"] = (window.ties_before == 0) | ((window.ties_before == 1) & differs_from_first)
+
+    rows = window.evaluate(columns, window.rows_before(_LOOK_BACK, "NOT is_quote", per=[_PRICED_OR_NOT]))
+    rows = rows.where("is_new").selectExpr(*TRADE_COLUMNS, "moving_avg", *QUOTE_VALUES, "rec_type", *LAST_TRADE_VALUES)
+    # Copies that were spread over several slices have left a row in each.
+    return rows.distinct() if slicer.crowded else rows
 
 
 def with_trade_age(quotes: DataFrame, trades: DataFrame) -> DataFrame:

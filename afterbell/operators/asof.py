@@ -52,7 +52,7 @@ class Tape:
         """The probes with `columns`, which are window functions over `window`."""
         wanted = F.col(_SIDE) == 0
         if self._skips_copies:
-            wanted &= F.rank().over(self.window.spec) == F.row_number().over(self.window.spec)
+            wanted &= self.window.ties_before == 0
         rows = self.window.evaluate({**columns, "_wanted": wanted}, *contexts)
         return rows.where("_wanted").selectExpr(*self._probe_columns, *columns)
 

@@ -67,6 +67,11 @@ class SlicedWindow:
         """The current row and all later ones. It runs backwards, as Spark would rescan a forward frame."""
         return self.so_far.orderBy(*map(F.desc, [_PLACE, *self._order]))
 
+    @property
+    def ties_before(self) -> Column:
+        """How many earlier rows of the slice tie with the current one. Only a crowded key has ties elsewhere."""
+        return F.row_number().over(self.spec) - F.rank().over(self.spec)
+
     def rows_before(self, count: int = 1, where: str = "true", per: Sequence[str] = ()) -> Context:
         """The last `count` rows before the slice that meet `where`, for each value of the expressions in `per`."""
         return partial(self._nearest_rows, count, where, per, _BEFORE)

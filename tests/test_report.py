@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from afterbell.market.movement import first_and_closing_trades, quote_movements
-from afterbell.market.tape import with_last_trade, with_moving_average
+from afterbell.market.tape import merged_tape, with_last_trade, with_moving_average
 from afterbell.plans.load import tick_tables
 from afterbell.plans.report import export_report, read_report, run_report
 from afterbell.plans.sql import QUOTE_MOVEMENT_REPORT
@@ -59,6 +59,13 @@ def test_a_quote_takes_the_last_trade_of_its_own_series_up_to_its_own_time(spark
     assert column(enriched, "last_moving_avg_pr") == prices(None, 11, 12)
 
 
+def test_copies_of_a_trade_count_in_the_average_before_the_tape_drops_them(spark):
+    trades = trade_frame(spark, *[trade("10:00", 10)] * 2, *[trade("11:00", 12)] * 3, *[trade("12:00", None)] * 3)
+    tape = merged_tape(trades, quote_frame(spark, *[quote("11:00")] * 3))
+    assert column(tape.where("rec_type = 'T'"), "moving_avg") == prices(10, 11, 12, None, 12)
+    assert column(tape.where("rec_type = 'Q'"), "last_moving_avg_pr") == prices(12)
+
+
 @pytest.mark.parametrize(
     ("base", "keep_unmatched", "expected"),
     [(BasePrice.FIRST, False, [("AAA", 9)]), (BasePrice.CLOSING, True, [("AAA", 8), ("BBB", None)])],
@@ -73,6 +80,7 @@ def test_report_options(spark, base, keep_unmatched, expected):
 def test_ticks_are_shuffled_once_and_the_earlier_date_reaches_the_scan(spark, awkward_dir):
     trades, quotes = read_ticks(spark, awkward_dir)
     assert plan_of(with_last_trade(quotes, trades)).count("Exchange") == 1
+    assert plan_of(merged_tape(trades, quotes)).count("Exchange") == 1
     assert "EqualTo(trade_dt,2020-08-05)" in plan_of(first_and_closing_trades(trades, WEDNESDAY))
 
 
