@@ -141,8 +141,6 @@ def misspelt_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_misspellings(*read_ticks(spark, data_dir))
 
 
-def unreported_quotes(
-    spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE
-) -> DataFrame:
+def unreported_quotes(spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE) -> DataFrame:
     """The series that silently drop out of the movement report."""
     return series_without_base_price(*read_ticks(spark, data_dir), earlier_date)

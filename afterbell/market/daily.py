@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.prices import first_by, is_priced_trade, last_by, ratio_sort_keys
+from afterbell.operators.joins import join_lookup
+from afterbell.operators.ranks import medians
 from afterbell.schemas import SERIES, SERIES_DAY, TICK_ORDER, TRADE_ORDER
 from afterbell.scratch import checkpoint
 from afterbell.sources.dated_table import dates_of
@@ -78,13 +80,10 @@ def daily_returns(trades: DataFrame) -> DataFrame:
 
 
 def betas(returns: DataFrame, min_days: int = MIN_DAYS_FOR_BETA) -> DataFrame:
-    """Beta and correlation of each symbol's `daily_returns` with the market's, which is their median.
-
-    The median takes one value per symbol and day, so its size does not grow with the number of ticks.
-    """
-    market = returns.groupBy("day").agg(F.median("value").alias("market"))
+    """Beta and correlation of each symbol's `daily_returns` with the market's, which is their median."""
+    market = medians(returns, ["day"], "value").withColumnRenamed("median", "market")
     return (
-        returns.join(market, "day")
+        join_lookup(returns, market, ["day"])
         .groupBy("symbol")
         .agg(
             F.expr("count(*) AS day_count"),

@@ -64,8 +64,6 @@ def score_later_days(quotes: DataFrame, hold_out_date: date) -> DataFrame:
     return mid_moves(quotes.where(~is_earlier)).withColumn("up_probability", probability)
 
 
-def next_mid_direction(
-    spark: SparkSession, data_dir: str, hold_out_date: date = DEFAULT_HOLD_OUT_DATE
-) -> DataFrame:
+def next_mid_direction(spark: SparkSession, data_dir: str, hold_out_date: date = DEFAULT_HOLD_OUT_DATE) -> DataFrame:
     """The held-out mid moves of the stored quotes, scored by a model of the days before."""
     return score_later_days(read_quotes(spark, data_dir), hold_out_date)

@@ -53,8 +53,6 @@ def forecast_later_days(daily: DataFrame, hold_out_date: date) -> DataFrame:
     return examples.where(~is_earlier).select(*SERIES_DAY, "volatility", forecast.alias("forecast"))
 
 
-def volatility_forecast(
-    spark: SparkSession, data_dir: str, hold_out_date: date = DEFAULT_HOLD_OUT_DATE
-) -> DataFrame:
+def volatility_forecast(spark: SparkSession, data_dir: str, hold_out_date: date = DEFAULT_HOLD_OUT_DATE) -> DataFrame:
     """Actual and forecast volatility of every series on the held-out days."""
     return forecast_later_days(daily_volatility(read_quotes(spark, data_dir)), hold_out_date)

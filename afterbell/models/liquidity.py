@@ -1,6 +1,9 @@
 """Liquidity tiers, learned by k-means from how often, how tightly and how deeply a series is quoted."""
 
-import numpy as np
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ FEATURES = ["log_quotes", "log_spread", "log_depth"]
 
 # Clustering stops once a pass moves no more than this share of the series.
 _SETTLED_SHARE = 0.005
+# Features that differ by less than this differ only by rounding.
+_NOISE = 1e-10
 
 
 def liquidity_features(quotes: DataFrame) -> DataFrame:
@@ -26,45 +31,53 @@ def liquidity_features(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(centres: np.ndarray) -> Column:
+@dataclass(frozen=True)
+class _Clustering:
+    """An assignment of the points to clusters, and the mean point of each cluster that has members."""
+
+    cluster: Column
+    means: dict[int, list[float]]
+    # How many points the previous assignment had elsewhere.
+    moved: int
+
+    @classmethod
+    def measure(cls, points: DataFrame, cluster: Column, previous: Column) -> Self:
+        """One aggregation, with one result row per cluster."""
+        mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))])
+        assigned = points.select("point", cluster.alias("cluster"), previous.alias("previous"))
+        rows = sorted(assigned.groupBy("cluster").agg(mean, F.expr("count_if(cluster != previous)")).collect())
+        return cls(cluster, {index: centre for index, centre, _ in rows}, sum(moved for _, _, moved in rows))
+
+
+def _nearest(centres: Sequence[list[float]]) -> Column:
     """The squared `distance` from `point` to the nearest of `centres`, and that centre's `cluster`."""
-    options = [
-        " + ".join(f"pow(point[{axis}] - ({float(value)!r}D), 2)" for axis, value in enumerate(centre))
-        for centre in centres
-    ]
-    structs = ", ".join(f"struct({distance} AS distance, {index} AS cluster)" for index, distance in enumerate(options))
-    return F.expr(f"array_min(array({structs}))")
 
+    def option(index: int, centre: list[float]) -> str:
+        distance = " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+        return f"struct({distance} AS distance, {index} AS cluster)"
 
-def _cluster_means(points: DataFrame, cluster: Column, previous: Column) -> tuple[dict[int, list[float]], int]:
-    """The mean point of each cluster that has members, and how many points `previous` put elsewhere."""
-    mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))])
-    assigned = points.select("point", cluster.alias("cluster"), previous.alias("previous"))
-    rows = assigned.groupBy("cluster").agg(mean, F.expr("count_if(cluster != previous)")).collect()
-    return {index: centre for index, centre, _ in sorted(rows)}, sum(moved for _, _, moved in rows)
+    return F.expr(f"array_min(array({', '.join(option(*each) for each in enumerate(centres))}))")
 
 
-def _refine(points: DataFrame, cluster: Column, count: int, tolerance: float) -> tuple[Column, dict[int, list[float]]]:
-    """Lloyd's passes from the assignment `cluster`. Returns the final assignment and its means.
+def _fill_empty_clusters(points: DataFrame, clustering: _Clustering, count: int) -> _Clustering:
+    """Start new clusters at the points farthest from any centre, while there are too few and such points exist."""
+    while len(clustering.means) < count:
+        centres = list(clustering.means.values())
+        distance, farthest = points.agg(F.max(F.struct(_nearest(centres)["distance"], "point"))).first()[0]
+        if distance < _NOISE**2:
+            break
+        clustering = _Clustering.measure(points, _nearest([*centres, farthest])["cluster"], clustering.cluster)
+    return clustering
 
-    A cluster that loses all members restarts at the point that is farthest from any centre.
-    """
-    means, _ = _cluster_means(points, cluster, cluster)
+
+def _k_means(points: DataFrame, start: Column, count: int, tolerance: float) -> _Clustering:
+    """Lloyd's passes from the assignment `start`, until a pass would move at most `tolerance` points."""
+    current = _Clustering.measure(points, start, start)
     while True:
-        centres = np.array(list(means.values()))
-        refined = _nearest(centres)["cluster"]
-        refined_means, moved = _cluster_means(points, refined, cluster)
-        if moved <= tolerance and len(refined_means) == len(means):
-            return cluster, means
-        while len(refined_means) < count:
-            centres = centres[list(refined_means)]
-            distance, point = points.agg(F.max(F.struct(_nearest(centres)["distance"], "point"))).first()[0]
-            if distance < 1e-20:
-                break
-            centres = np.vstack([centres, point])
-            refined = _nearest(centres)["cluster"]
-            refined_means, _ = _cluster_means(points, refined, refined)
-        cluster, means = refined, refined_means
+        refined = _Clustering.measure(points, _nearest(list(current.means.values()))["cluster"], current.cluster)
+        if refined.moved <= tolerance and len(refined.means) == len(current.means):
+            return current
+        current = _fill_empty_clusters(points, refined, count)
 
 
 def assign_tiers(features: DataFrame, count: int = TIER_COUNT) -> DataFrame:
@@ -79,14 +92,15 @@ def assign_tiers(features: DataFrame, count: int = TIER_COUNT) -> DataFrame:
     if not size:
         return features.withColumn("tier", F.lit(None).cast("int"))
     scaled = [
-        (F.col(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (F.col(name) - mean) / deviation if deviation > _NOISE else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, scales, strict=True)
     ]
     points = ranked.withColumn("point", F.array(*scaled))
     equal_groups = F.expr(f"CAST((rank - 1) * {min(count, size)} div {size} AS INT)")
-    cluster, means = _refine(points, equal_groups, count, tolerance=size * _SETTLED_SHARE)
-    busiest_first = sorted(means, key=means.get, reverse=True)
-    return points.select(*features.columns, F.array_position(F.lit(busiest_first), cluster).cast("int").alias("tier"))
+    clustering = _k_means(points, equal_groups, count, tolerance=size * _SETTLED_SHARE)
+    busiest_first = sorted(clustering.means, key=clustering.means.get, reverse=True)
+    tier = F.array_position(F.lit(busiest_first), clustering.cluster).cast("int")
+    return points.select(*features.columns, tier.alias("tier"))
 
 
 def liquidity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,10 @@ def with_cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str) -
 def value_at_place(value: str, place: Column) -> Column:
     """Aggregate over `with_cumulative_counts`: the value at `place` in ascending order, counted from 1."""
     return F.min(F.when(F.col("rows_so_far") >= place, F.col(value)))
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the exact `median` of a non-null column: the mean of the middle two if their number is even."""
+    lower, upper = (value_at_place(value, F.expr(f"(row_count + {step}) div 2")) for step in (1, 2))
+    counts = with_cumulative_counts(rows.groupBy(*keys, value).count(), keys, value)
+    return counts.groupBy(*keys).agg(((lower + upper) / 2).alias("median"))

@@ -132,9 +132,7 @@ def _scratch_settings(spark: SparkSession, data_dir: str, earlier_date: date) ->
     return Settings.under(scratch_folder(spark, "report"), earlier_date, **tables)
 
 
-def quote_movement_report(
-    spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE
-) -> DataFrame:
+def quote_movement_report(spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE) -> DataFrame:
     """Run the report job on the stored ticks and return what it wrote."""
     settings = _scratch_settings(spark, data_dir, earlier_date)
     run_report(spark, settings)
@@ -153,9 +151,7 @@ def report_refresh_date(
     return read_report(spark, settings)
 
 
-def report_ordered_export(
-    spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE
-) -> DataFrame:
+def report_ordered_export(spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE) -> DataFrame:
     """The whole report in published order, numbered so that it can be paged."""
     settings = _scratch_settings(spark, data_dir, earlier_date)
     return export_report(spark, settings, scratch_folder(spark, "export"))

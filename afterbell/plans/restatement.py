@@ -71,9 +71,7 @@ def restated_rows(stored: DataFrame, quotes: DataFrame, incoming: DataFrame, ear
     )
 
 
-def report_restatement(
-    spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE
-) -> DataFrame:
+def report_restatement(spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE) -> DataFrame:
     """The report rows that the staged trades would add or change."""
     incoming = identified(read_staged(spark, data_dir), TRADE)
     return restated_rows(*read_ticks(spark, data_dir), incoming, earlier_date)

@@ -17,7 +17,7 @@ from afterbell.functions.times import micros_between, slot_start
 from afterbell.operators.clipping import sigma_clip
 from afterbell.operators.components import connected_components
 from afterbell.operators.joins import MAX_BROADCAST_SETTING, broadcast_if_small, join_lookup
-from afterbell.operators.ranks import number_rows, value_at_place, with_cumulative_counts
+from afterbell.operators.ranks import medians, number_rows, value_at_place, with_cumulative_counts
 from afterbell.operators.versions import accepted_versions, newest_versions, single_version
 from tests.comparison import plan_of
 from tests.ticks import THURSDAY, column, prices, trade, trade_frame, tuples
@@ -87,6 +87,14 @@ def test_values_at_places_are_those_of_the_sorted_list(spark):
     assert row == [(1_000, *[sorted(values)[place - 1] for place in places])]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_medians_of_odd_even_and_hot_groups(spark):
+    groups = {size: random.Random(size).choices(range(1_000), k=size) for size in (1, 2, 3, 200, 201)}
+    keys, values = zip(*[(key, value) for key in groups for value in groups[key]], strict=True)
+    result = medians(table(spark, key=keys, value=values), ["key"], "value")
+    assert dict(result.collect()) == {key: statistics.median(group) for key, group in groups.items()}
+
+
 def test_missing_numbers_across_words_pages_and_the_whole_range(spark):
     numbers = [-(2**31), *range(-70, 64), 65, 127, 128, 2**20 - 1, 2**20, 2**21 + 1, 2**31 - 1]
     gaps = missing_numbers(table(spark, n=pa.array(numbers * 2, pa.int32())).withColumn("key", F.lit(0)), ["key"], "n")
