@@ -3,8 +3,13 @@
 import random
 from datetime import date, datetime, time, timedelta
 
+from afterbell.operators.joins import MAX_BROADCAST_SETTING
+from afterbell.operators.skew import ROWS_PER_SLICE_SETTING
 from tests.ticks import at, prices, staged
 
+# Sends small tables down the paths for large ones: a key with over 32 rows is hot, and nothing is broadcast.
+AS_IF_LARGE = {ROWS_PER_SLICE_SETTING: "8", MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 DAYS = [date(2020, 3, 8), date(2020, 8, 4), date(2020, 8, 5), date(2020, 8, 6)]
 SYMBOLS = ["AAA"] * 12 + ["BBB"] * 3 + ["aaa", "", "AAA ", "Ａ", "\U0001f4c8"]
 EXCHANGES = ["NYSE"] * 5 + ["NASDAQ"] * 4 + [""]

@@ -1,7 +1,5 @@
 """Comparing Spark results with DuckDB's, and reading Spark's plans."""
 
-import io
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,15 +34,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """`rows` are the result of `sql`, which must have some: two empty results would prove nothing."""
     expected = run_sql(sql, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(rows.toArrow(), expected)
+    assert_same_rows(rows if isinstance(rows, pa.Table) else rows.toArrow(), expected)
 
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan of `rows`; the final one if they have been computed."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

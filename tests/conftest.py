@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from afterbell.operators.joins import MAX_BROADCAST_SETTING
-from afterbell.operators.skew import ROWS_PER_SLICE_SETTING
 from afterbell.settings import Settings
-from tests.awkward import awkward_tables
+from afterbell.sources.tables import TABLE_SCHEMAS
+from tests.awkward import AS_IF_LARGE, awkward_tables
 from tests.ticks import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -32,7 +31,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    with SparkSession.builder.master("local[4]").config(map=options).getOrCreate() as session:
+    with SparkSession.builder.master("local[*]").config(map=options).getOrCreate() as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 
@@ -57,8 +56,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Take the paths for large inputs: treat a key with over 32 rows as hot, and broadcast nothing."""
-    configure({ROWS_PER_SLICE_SETTING: "8", MAX_BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -76,6 +74,11 @@ def crowded_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("crowded"), **awkward_tables(seed=2, hot_event_share=1 / 3))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLE_SCHEMAS})
+
+
 @pytest.fixture
 def settings(tmp_path) -> Settings:
     return Settings.under(str(tmp_path))

@@ -1,6 +1,8 @@
 """Every ready-made query with an exact result, against a plain SQL statement of the same rule."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -15,11 +17,10 @@ from afterbell.plans import load, maintenance, report, restatement, tracking
 from afterbell.plans import sql as plans_sql
 from afterbell.sources import parsing
 from afterbell.sources import sql as sources_sql
-from afterbell.sources.tables import TABLE_SCHEMAS
 from afterbell.streaming import bars, bursts, enrichment, ingest, matches, monitors
 from afterbell.streaming import sql as streaming_sql
+from tests.awkward import AS_IF_LARGE
 from tests.comparison import assert_matches_sql, plan_of
-from tests.ticks import write_tables
 
 # These take another path when one event holds much of the data.
 SENSITIVE_TO_HOT_EVENTS = {
@@ -105,26 +106,42 @@ EXACT = ON_TICKS | {
 }
 
 
-@pytest.mark.parametrize("query", EXACT)
-def test_on_the_sample(spark, sample_dir, query):
-    result = query(spark, sample_dir)
-    assert_matches_sql(result, EXACT[query], sample_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+def run(session, query, data_dir):
+    result = query(session, data_dir)
+    return result.toArrow(), plan_of(result)
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", ON_TICKS)
-def test_on_awkward_ticks_with_hot_series(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), EXACT[query], awkward_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The rows and plan of each selected case. Such small queries finish much sooner side by side."""
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
+    sessions = {"sample_dir": spark, "empty_dir": spark, "awkward_dir": as_if_large, "crowded_dir": as_if_large}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    pool, futures = ThreadPoolExecutor(6), {}
+    for tables, query in ((case["tables"], case["query"]) for case in selected):
+        futures[tables, query] = pool.submit(run, sessions[tables], query, request.getfixturevalue(tables))
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", SENSITIVE_TO_HOT_EVENTS)
-def test_when_one_event_holds_a_third_of_the_rows(spark, crowded_dir, query):
-    assert_matches_sql(query(spark, crowded_dir), EXACT[query], crowded_dir)
 
+@pytest.mark.parametrize(
+    ("tables", "query"),
+    [
+        *product(["sample_dir"], EXACT),
+        *product(["awkward_dir"], ON_TICKS),
+        *product(["crowded_dir"], SENSITIVE_TO_HOT_EVENTS),
+    ],
+)
+def test_query_matches_its_sql(request, runs, tables, query):
+    rows, plan = runs[tables, query].result()
+    assert_matches_sql(rows, EXACT[query], request.getfixturevalue(tables))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
-@pytest.mark.parametrize("query", ready_made_queries().values())
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    data_dir = write_tables(tmp_path, **{name: [] for name in TABLE_SCHEMAS})
-    assert query(spark, data_dir).collect() == []
+
+@pytest.mark.parametrize(("tables", "query"), list(product(["empty_dir"], ready_made_queries().values())))
+def test_empty_tables_give_no_rows(runs, tables, query):
+    rows, _ = runs[tables, query].result()
+    assert rows.num_rows == 0
