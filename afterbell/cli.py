@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,7 @@ from afterbell.sources.status import StatusTable
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_QUERY_PACKAGES = ("audits", "market", "models", "plans", "sources", "streaming")
 # The tables that the jobs write, by the name that `show` takes.
 _TABLES: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
     "staging": lambda spark, settings: read_staging(spark, settings.staging),
@@ -35,9 +37,10 @@ _TABLES: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """The library's public functions of `(spark, data_dir)`, other than the plain table readers."""
+    """The public functions of `(spark, data_dir)` on tick data, other than the plain table readers."""
+    packages = [importlib.import_module(f"afterbell.{name}") for name in _QUERY_PACKAGES]
     queries = {}
-    for found in pkgutil.walk_packages(afterbell.__path__, "afterbell."):
+    for found in chain.from_iterable(pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages):
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]

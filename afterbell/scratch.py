@@ -28,3 +28,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: it is compressed, and readers fetch only their columns."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -6,7 +6,12 @@ from collections.abc import Callable
 from pyspark import cloudpickle
 
 
+def ship(module: str) -> None:
+    """Send what a task uses of a module or package along with it, so executors need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def shipped[Function: Callable](function: Function) -> Function:
-    """Send `function` and its module's helpers along with the task, so executors need no copy of the library."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    """Ship `function` and its module's helpers."""
+    ship(function.__module__)
     return function

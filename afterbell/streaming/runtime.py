@@ -25,14 +25,18 @@ from afterbell.sources.tables import TABLE_SCHEMAS, table_path
 Trigger = dict[str, Any] | None
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The table `name` as a stream of its files. `options` go to the source, e.g. `maxBytesPerTrigger`."""
-    path = table_path(data_dir, name)
+def stream_files(spark: SparkSession, path: str, schema: T.StructType | str, **options: str) -> DataFrame:
+    """A Parquet file or folder as a stream. `options` go to the source, e.g. `maxBytesPerTrigger`."""
     if StoragePath(spark, path).is_file():
         # A file source takes a folder or a pattern, so a single file is given as a pattern of itself.
         path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """The table `name` as a stream of its files."""
     schema = TABLE_SCHEMAS[name]
-    return spark.readStream.schema(schema).options(**options).parquet(path).selectExpr(*schema.names)
+    return stream_files(spark, table_path(data_dir, name), schema, **options).selectExpr(*schema.names)
 
 
 def resumable_writer(stream: DataFrame, path: str, trigger: Trigger) -> DataStreamWriter:
