@@ -103,8 +103,8 @@ def start_dedup(
     texts = _located_texts(stream_files(spark, source, TEXT_SCHEMA, **options))
     # Both branches below read this one exchange, so each text is read and digested once.
     seen = texts.select(digest(ascii_lower(F.col("text"))).alias("digest"), "own").repartition("own")
-    earliest = F.min(F.struct(F.current_timestamp().alias("batch_time"), "own"))
-    entries = seen.groupBy("digest").agg(earliest["own"].alias("first"))
+    earliest = F.min(F.struct("batch_time", "own"))["own"]
+    entries = seen.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(earliest.alias("first"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         _decide(batch).write.parquet(f"{output}/batch_id={batch_id}", mode="overwrite")
