@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_ROWS = 2048
+_SLICE_ROWS = 2048
 _SLICE_BYTES = 1 << 19
+_BYTES_IN_CACHE = 1 << 14
 
 
 def cut(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
@@ -18,12 +19,15 @@ def cut(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = _SLICE_BYTES
+    batches: Iterable[pa.RecordBatch],
+    column: str = "text",
+    most_bytes: int = _SLICE_BYTES,
+    most_rows: int = _SLICE_ROWS,
 ) -> Iterator[pa.RecordBatch]:
-    """`batches` in pieces of at most `SLICE_ROWS` rows and about `most_bytes` of text, which bounds a task's memory."""
+    """`batches` in pieces of about `most_rows` rows or `most_bytes` in `column`, which bounds a task's memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in cut(np.maximum(sizes, most_bytes // SLICE_ROWS), most_bytes):
+        for start, end in cut(np.maximum(sizes, most_bytes // most_rows), most_bytes):
             yield batch.slice(start, end - start)
 
 
@@ -32,7 +36,7 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The ranges `start .. start + size`, one after the other."""
     offsets = offsets_of(sizes)
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
@@ -84,5 +88,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each non-empty string, the same in every task."""
     data, offsets = bytes_of(strings)
-    places = ranges(np.zeros(len(strings), np.int64), np.diff(offsets))
-    return np.add.reduceat(mix(places << 8 | data), offsets[:-1])
+    sizes, hashes = np.diff(offsets), np.empty(len(strings), np.uint64)
+    for start, end in cut(sizes, _BYTES_IN_CACHE):
+        placed = ranges(0, sizes[start:end]) << 8 | data[offsets[start] : offsets[end]]
+        hashes[start:end] = np.add.reduceat(mix(placed), offsets[start:end] - offsets[start])
+    return hashes
