@@ -3,17 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterbell.llm import decontamination, exact_dedup, language, pii
+from afterbell.llm import decontamination, exact_dedup, language, line_dedup, near_dedup, pieces, pii
 from afterbell.llm.corpus import DOCUMENTS, in_fold, read_benchmark, read_documents
 from afterbell.sources.tables import table_path
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that repeat earlier ones."""
+    return line_dedup.remove_repeated_runs(read_documents(spark, data_dir))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts, of which the largest id stays."""
     groups = exact_dedup.group_copies(spark, table_path(data_dir, DOCUMENTS))
     return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
+    return pieces.encode(read_documents(spark, data_dir), pieces.load_model(), round_trip=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def _as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
@@ -37,6 +52,11 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of texts whose four-word shingles are at least 80% alike."""
+    return near_dedup.group_near_copies(read_documents(spark, data_dir), near_dedup.Similarity(width=4))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by profiles from which a third of them is held out."""
     docs, held_out = read_documents(spark, data_dir), in_fold(1, folds=3)
