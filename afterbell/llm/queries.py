@@ -3,8 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterbell.llm import decontamination, exact_dedup, language, line_dedup, near_dedup, pieces, pii
-from afterbell.llm.corpus import DOCUMENTS, in_fold, read_benchmark, read_documents
+from afterbell.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language,
+    licenses,
+    line_dedup,
+    near_dedup,
+    pieces,
+    pii,
+    toxicity,
+)
+from afterbell.llm.corpus import DOCUMENTS, in_fold, read_benchmark, read_documents, read_labels, read_pages
 from afterbell.sources.tables import table_path
 
 
@@ -13,6 +24,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_runs(read_documents(spark, data_dir))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    pages = read_pages(spark, data_dir)
+    texts = html_extraction.extract_main_text(pages, html_extraction.learn_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts, of which the largest id stays."""
     groups = exact_dedup.group_copies(spark, table_path(data_dir, DOCUMENTS))
@@ -29,6 +47,18 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, by a model from which the labels of a fifth are held out."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, folds=5)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_model(docs, read_labels(spark, data_dir).where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence texts and notices in every document."""
+    return licenses.scan_licenses(read_documents(spark, data_dir))
+
+
 def _as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
