@@ -44,10 +44,9 @@ def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     # With letters numbered within these texts, a group and an n-gram fit into one number, which sorts quickly.
     base = len(alphabet)
     starts = np.repeat(groups.astype(np.int64) * base**3, np.diff(offsets))
-    unigrams, is_letter = starts + middle * base**2, middle != _BLANK
-    bigrams = (unigrams + right * base)[is_letter | (right != _BLANK)]
-    trigrams = (starts + (left * base + middle) * base + right)[is_letter]
-    keys = np.concatenate([unigrams[is_letter], bigrams, trigrams])
+    pairs, is_letter = starts + (left * base + middle) * base, middle != _BLANK
+    unigrams, trigrams = (starts + middle * base**2)[is_letter], (pairs + right)[is_letter]
+    keys = np.concatenate([unigrams, pairs[is_letter | (left != _BLANK)], trigrams])
     keys.sort()
     firsts = run_starts(keys)
     group, *symbols = np.unravel_index(keys[firsts], (groups.max() + 1, base, base, base))
