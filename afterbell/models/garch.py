@@ -1,4 +1,6 @@
-"""A GARCH(1,1) model of every symbol's five-minute returns (Bollerslev, 1986).
+"""A GARCH(1,1) model with Student-t shocks of every symbol's five-minute returns (Bollerslev, 1987).
+
+Every return counts. The heavy tails keep a crash or a mistyped quote from swamping the fit.
 
 Spark reduces the quotes to one return per symbol and five-minute slot. A fit therefore sees at most 288
 numbers per day, however heavily its symbol is quoted.
@@ -10,72 +12,84 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from afterbell.market.quoting import mid_returns
+from afterbell.operators.unions import union_all
 from afterbell.shipping import shipped
 from afterbell.sources.tables import read_quotes
 
-MIN_RETURNS = 30
+FITTED, THIN, NO_RETURNS, NO_MOVEMENT = "fitted", "thin", "no_returns", "no_movement"
+# A fit to fewer returns is given all the same, but marked as thin.
+RELIABLE_RETURNS = 30
 MAX_PERSISTENCE = 0.999
-# A price that doubles or halves within minutes is a mistyped quote, and would swamp all real variance.
-MAX_RETURN = math.log(2)
-
-_RESULTS = ["omega", "alpha", "beta", "log_likelihood", "long_run_volatility", "next_volatility"]
-_GRID_POINTS, _GRID_PASSES = 9, 8
-
-
-def _run_recursion(squares: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For squared returns with mean 1, each candidate's misfit and its variance for the next period."""
-    variances = np.ones((len(squares) + 1, len(alpha)))
-    variances[1:] = 1 - alpha - beta + np.outer(squares, alpha)
-    for previous, current in itertools.pairwise(variances):
-        current += beta * previous
-    fitted = variances[:-1]
-    return (np.log(fitted) + squares[:, None] / fitted).sum(axis=0), variances[-1]
-
-
-def fit_garch(returns: np.ndarray) -> dict[str, float]:
-    """Gaussian maximum likelihood with the long-run variance fixed at the sample's; empty if undefined.
 
-    That leaves two bounded parameters, alpha + beta and alpha's share of it. They are searched on a grid
-    that shrinks around its best point, with all points of a grid evaluated at once.
+_RESULTS = ["omega", "alpha", "beta", "degrees_of_freedom", "log_likelihood", "long_run_volatility", "next_volatility"]
+# The search runs over alpha + beta, alpha's share of it, the inverse degrees of freedom, and the logarithm of the
+# long-run variance in units of the median squared move.
+_LOWEST, _HIGHEST = np.array([0, 0, 1 / 200, -6]), np.array([MAX_PERSISTENCE, 1, 1 / 2.5, 6])
+_START = np.array([0.8, 0.2, 1 / 6, 1])
+_NEIGHBOURS = np.array(list(itertools.product([0, -1, 1], repeat=4))) * (_HIGHEST - _LOWEST)
+_FIRST_STEP, _LAST_STEP, _MAX_PASSES = 0.15, 0.002, 60
+_RETURNS_AT_ONCE = 4096
+
+
+def _parameters(points: np.ndarray) -> tuple[np.ndarray, ...]:
+    persistence, share, tail, level = points.T
+    return np.exp(level) * (1 - persistence), persistence * share, persistence * (1 - share), 1 / tail, np.exp(level)
+
+
+def _run_recursion(squares: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each candidate's log-likelihood and its variance for the next period, in memory that no history enlarges."""
+    omega, alpha, beta, freedom, variance = _parameters(points)
+    constants = [math.lgamma((nu + 1) / 2) - math.lgamma(nu / 2) - math.log(math.pi * (nu - 2)) / 2 for nu in freedom]
+    likelihood = len(squares) * np.array(constants)
+    for start in range(0, len(squares), _RETURNS_AT_ONCE):
+        part = squares[start : start + _RETURNS_AT_ONCE, None]
+        variances = np.vstack([variance, omega + alpha * part])
+        for previous, current in itertools.pairwise(variances):
+            current += beta * previous
+        fitted, variance = variances[:-1], variances[-1]
+        likelihood -= (np.log(fitted) + (freedom + 1) * np.log1p(part / fitted / (freedom - 2))).sum(axis=0) / 2
+    return likelihood, variance
+
+
+def fit_garch(returns: np.ndarray) -> dict[str, float | str]:
+    """The maximum-likelihood fit and its `fit_status`; only the status if no return differs from zero.
+
+    A pattern search moves to the best of a point's neighbours, all evaluated at once, and halves its step when
+    none is better.
     """
-    variance = float(np.mean(returns**2)) if len(returns) >= MIN_RETURNS else 0.0
-    if variance == 0:
-        return {}
-    best, reach = np.array([0.5, 0.5]), 0.5
-    offsets = np.array(list(itertools.product(np.linspace(-1, 1, _GRID_POINTS), repeat=2)))
-    for _ in range(_GRID_PASSES):
-        grid = np.clip(best + reach * offsets, 0, 1)
-        persistence = grid[:, 0] * MAX_PERSISTENCE
-        alpha, beta = persistence * grid[:, 1], persistence * (1 - grid[:, 1])
-        misfit, next_variance = _run_recursion(returns**2 / variance, alpha, beta)
-        winner = misfit.argmin()
-        best, reach = grid[winner], reach * 0.4
-    return {
-        "omega": variance * (1 - persistence[winner]),
-        "alpha": alpha[winner],
-        "beta": beta[winner],
-        "log_likelihood": -0.5 * (misfit[winner] + len(returns) * math.log(2 * math.pi * variance)),
-        "long_run_volatility": math.sqrt(variance),
-        "next_volatility": math.sqrt(variance * next_variance[winner]),
-    }
+    if not returns.any():
+        return {"fit_status": NO_MOVEMENT if len(returns) else NO_RETURNS}
+    unit = float(np.median(returns[returns != 0] ** 2))
+    best, step = _START, _FIRST_STEP
+    for _ in range(_MAX_PASSES):
+        points = np.clip(best + step * _NEIGHBOURS, _LOWEST, _HIGHEST)
+        likelihood, next_variance = _run_recursion(returns**2 / unit, points)
+        winner = likelihood.round(6).argmax()
+        best, step = points[winner], step if winner else step / 2
+        if step < _LAST_STEP:
+            break
+    omega, alpha, beta, freedom, level = _parameters(best)
+    volatilities = math.sqrt(unit * level), math.sqrt(unit * next_variance[winner])
+    values = unit * omega, alpha, beta, freedom, likelihood[winner] - len(returns) * math.log(unit) / 2, *volatilities
+    return {"fit_status": FITTED if len(returns) >= RELIABLE_RETURNS else THIN, **dict(zip(_RESULTS, values))}
 
 
 def _fit_symbol(returns: pd.DataFrame) -> pd.DataFrame:
-    fit = fit_garch(returns.sort_values(["slot", "value"])["value"].to_numpy())
-    row = {"symbol": returns["symbol"].iloc[0], "return_count": len(returns)}
-    return pd.DataFrame([row | dict.fromkeys(_RESULTS, math.nan) | fit])
+    values = returns.sort_values(["slot", "value"])["value"].dropna().to_numpy()
+    row = {"symbol": returns["symbol"].iloc[0], "return_count": len(values)}
+    return pd.DataFrame([row | dict.fromkeys(_RESULTS, math.nan) | fit_garch(values)])
 
 
 def garch_by_symbol(quotes: DataFrame) -> DataFrame:
-    """Per symbol, the fitted parameters and the volatility of the next five minutes.
+    """For every quoted symbol, the fitted parameters and the volatility of the next five minutes.
 
-    They are null for a symbol with fewer than 30 returns or without any price change.
+    `fit_status` is "fitted", or "thin" below 30 returns. It is "no_returns" or "no_movement", and the values are
+    null, where no fit is defined.
     """
-    returns = mid_returns(quotes, ["symbol"]).where(F.abs("value") < MAX_RETURN).select("symbol", "slot", "value")
-    schema = ", ".join(["symbol string", "return_count bigint", *(f"{name} double" for name in _RESULTS)])
+    returns = union_all([mid_returns(quotes, ["symbol"]).drop("trade_dt"), quotes.select("symbol").distinct()])
+    schema = ", ".join(["symbol string, return_count bigint, fit_status string", *(f"{each} double" for each in _RESULTS)])
     # Fits are light in bytes but heavy in work, so their partitions must not be coalesced.
     partitions = int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return returns.repartition(partitions, "symbol").groupBy("symbol").applyInPandas(shipped(_fit_symbol), schema)
