@@ -44,14 +44,16 @@ def with_trade_side(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     slicer = Slicer.fit(SERIES_DAY, "event_tm", trades, quotes)
     window = SlicedWindow(trades.where(is_priced_trade()), SERIES_DAY, TRADE_ORDER, slicer)
     change = _direction(F.col("trade_pr"), F.lag("trade_pr").over(window.spec))
-    changes = window.evaluate({"change": change}, window.rows_before())
+    changes = window.evaluate({"change": change}, window.rows_before()).withColumn("no_change", F.isnull("change"))
 
-    tape = Tape(changes, quotes.where(is_usable_quote()), SERIES_DAY, [*QUOTE_ORDER, "trade_pr"], slicer, strict=True)
+    # Of exact copies only the first has a change, and it must stay the first when they are sorted again.
+    order = [*QUOTE_ORDER, "trade_pr", "no_change"]
+    tape = Tape(changes, quotes.where(is_usable_quote()), SERIES_DAY, order, slicer, strict=True)
     so_far = tape.window.so_far
     by_quote = _direction(F.expr("trade_pr * 2"), last_known(twice_mid()).over(so_far))
     side = F.coalesce(by_quote, last_known("change").over(so_far))
     context = tape.window.rows_before(where=f"{IS_FACT} OR change IS NOT NULL", per=[IS_FACT])
-    return tape.answer({"side": side}, context).drop("change")
+    return tape.answer({"side": side}, context).drop("change", "no_change")
 
 
 def count_order_flow(trades: DataFrame, quotes: DataFrame) -> DataFrame:
