@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from afterbell.functions.prices import is_priced_trade
 from afterbell.functions.times import interval
 from afterbell.operators.asof import IS_FACT, Tape
-from afterbell.operators.joins import broadcast_if_small
+from afterbell.operators.joins import Lookup
 from afterbell.operators.skew import Slicer
 from afterbell.operators.slices import Context, SlicedWindow, last_known
 from afterbell.schemas import QUOTE_ORDER, QUOTE_VALUES, TRADE_COLUMNS
@@ -36,8 +36,8 @@ class _Lanes:
 
     def __init__(self, quotes: DataFrame):
         venues = quotes.select(*_SYMBOL_DAY, "exchange").distinct().groupBy(*_SYMBOL_DAY)
-        self._venues = broadcast_if_small(venues.agg(F.collect_list("exchange").alias("venues")))
-        most = self._venues.selectExpr("max(size(venues))").first()[0] or 1
+        self._venues = Lookup(venues.agg(F.collect_list("exchange").alias("venues")), _SYMBOL_DAY)
+        most = self._venues.rows.selectExpr("max(size(venues))").first()[0] or 1
         self._width = min(most, MAX_LANES)
         self.has_panels = most > MAX_LANES
         self.keys = [*_SYMBOL_DAY, "panel"] if self.has_panels else _SYMBOL_DAY
@@ -46,7 +46,7 @@ class _Lanes:
         """Repeat each tick of a quoted symbol per `panel`, with the `lane` that its exchange has there."""
         panels = f"explode(sequence(0, (size(venues) - 1) div {self._width}))" if self.has_panels else "0"
         lane = f"array_position(venues, exchange) - 1 - panel * {self._width}"
-        repeated = ticks.join(self._venues, _SYMBOL_DAY).selectExpr("*", f"{panels} AS panel")
+        repeated = self._venues.join(ticks).selectExpr("*", f"{panels} AS panel")
         return repeated.selectExpr(*ticks.columns, "panel", f"{lane} AS lane")
 
     def standing(self, window: SlicedWindow, is_quote: str = "true") -> tuple[dict[str, Column], Context]:

@@ -79,14 +79,15 @@ def previous_closes(trades: DataFrame, days: DataFrame) -> DataFrame:
 
 def with_previous_close(quotes: DataFrame, trades: DataFrame) -> DataFrame:
     """The distinct quotes with their movement from the close before their own trade date."""
-    joined = join_lookup(quotes.distinct(), previous_closes(trades, quotes), SERIES_DAY, "left")
+    joined = join_lookup(quotes.distinct(), previous_closes(trades, quotes), SERIES_DAY, "left", like=quotes)
     return joined.withColumns(movement_from("closing_pr"))
 
 
 def summarize_movement(quotes: DataFrame, trades: DataFrame) -> DataFrame:
     """Per series and day, the range of usable quotes around the previous close and how many cleared it."""
+    usable = quotes.where(is_usable_quote())
     return (
-        join_lookup(quotes.where(is_usable_quote()).distinct(), previous_closes(trades, quotes), SERIES_DAY)
+        join_lookup(usable.distinct(), previous_closes(trades, quotes), SERIES_DAY, like=usable)
         .groupBy(*SERIES_DAY, "closing_pr")
         .agg(
             F.count("*").alias("quote_count"),

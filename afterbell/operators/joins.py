@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.operators.skew import hot_key_filter
 from afterbell.scratch import checkpoint
 
 MAX_BROADCAST_SETTING = "spark.afterbell.maxBroadcastBytes"
 
 _DEFAULT_MAX_BYTES = 64 << 20
-_SALTS = 64
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
@@ -33,14 +33,30 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup.hint("merge")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a table or stream with a `lookup` that has far fewer rows, such as one per series and day.
+class Lookup:
+    """A table with one row per value of `keys`, computed and measured once for any number of joins."""
 
-    A lookup that is too large to broadcast is copied once per salt, so that a hot key meets it in many tasks.
-    """
-    lookup = checkpoint(lookup)
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.rows, self._keys = checkpoint(rows), list(keys)
+        self._is_small = _fits_broadcast(self.rows)
+
+    def join(self, rows: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+        """Join `rows`, of which one key may have a large share, with this table.
+
+        If it is too large to broadcast, only its rows for the hot keys are, and the other keys get a shuffle join.
+        The hot keys are sampled from `like`, a cheap scan that `rows` come from, or else from `rows`.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), self._keys, how)
+        is_hot = hot_key_filter(rows if like is None else like, self._keys)
+        if is_hot is None:
+            return rows.join(self.rows.hint("merge"), self._keys, how)
+        hot = rows.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self._keys, how)
+        return hot.union(rows.where(~is_hot).join(self.rows.hint("merge"), self._keys, how))
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """A single `Lookup.join`."""
+    return Lookup(lookup, keys).join(rows, how, like)

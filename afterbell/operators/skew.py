@@ -41,9 +41,9 @@ class _Sample:
     per_slice: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, *numbers: Column) -> Self:
+    def of(cls, rows: DataFrame, *numbers: Column, total: int | None = None) -> Self:
         """The `numbers` of a sample of `rows`; none if there are too few rows for any key to be hot."""
-        conf, total = rows.sparkSession.conf, rows.count()
+        conf, total = rows.sparkSession.conf, rows.count() if total is None else total
         even_share = total // (_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
         wanted = int(conf.get(ROWS_PER_SLICE_SETTING, None) or max(even_share, _MIN_ROWS_PER_SLICE))
         slice_rows = max(wanted, total // _MAX_SLICES, 1)
@@ -57,10 +57,23 @@ class _Sample:
         return {value for value, count in Counter(values).items() if count > _SLICES_OF_A_HOT_KEY * self.per_slice}
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"hash({', '.join(keys)}) IN ({', '.join(map(str, sorted(hashes)))})")
+
+
+def hot_key_filter(rows: DataFrame, keys: Sequence[str], total: int | None = None) -> Column | None:
+    """A condition that holds for the at most 12,500 values of `keys` that are too large for one task, if any are.
+
+    Keys are known by their hash, so it holds for a rare other one too. A known `total` saves counting the rows.
+    """
+    sample = _Sample.of(rows, F.hash(*keys), total=total)
+    hashes = sample.hot(key for (key,) in sample.rows)
+    return _is_among(keys, hashes) if hashes else None
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str], total: int | None = None) -> bool:
     """Whether some value of `keys` has too many rows for one task."""
-    sample = _Sample.of(rows, F.hash(*keys))
-    return bool(sample.hot(sample.rows))
+    return hot_key_filter(rows, keys, total) is not None
 
 
 def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,7 +129,7 @@ class Slicer:
 
     def is_hot(self) -> Column:
         """Whether the row's key is cut."""
-        return self._is_among(self.cuts)
+        return _is_among(self.keys, self.cuts)
 
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add `SLICE`, which for a hot key rises along `order`, within its `slice_range`.
@@ -129,7 +142,7 @@ class Slicer:
             return rows.withColumn(SLICE, F.hash(*self.keys))
         if not self.crowded:
             return self._cut_by_axis(rows)
-        is_crowded = self._is_among(self.crowded)
+        is_crowded = _is_among(self.keys, self.crowded)
         return union_all([self._cut_by_axis(rows.where(~is_crowded)), self._cut_by_row(rows.where(is_crowded), order)])
 
     def slice_range(self) -> Column:
@@ -141,9 +154,6 @@ class Slicer:
             first = last
         return F.from_json(F.lit(json.dumps(ranges)), "map<string, array<int>>")[F.hash(*self.keys).cast("string")]
 
-    def _is_among(self, hashes: Iterable[int]) -> Column:
-        return F.expr(f"hash({', '.join(self.keys)}) IN ({', '.join(map(str, sorted(hashes)))})")
-
     def _crowded_slices(self) -> int:
         return sum(len(self.cuts[key]) + 1 for key in self.crowded)
 

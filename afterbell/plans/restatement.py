@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from afterbell.functions.prices import movement_from
 from afterbell.market.movement import base_prices
 from afterbell.market.tape import with_last_trade_of_each
-from afterbell.operators.joins import broadcast_if_small
+from afterbell.operators.joins import Lookup, broadcast_if_small
 from afterbell.operators.skew import Slicer
 from afterbell.operators.versions import accepted_versions
 from afterbell.schemas import EVENT_KEY, QUOTE_COLUMNS, REPORT_VALUES, SERIES, TRADE
@@ -50,12 +50,12 @@ def restated_rows(stored: DataFrame, quotes: DataFrame, incoming: DataFrame, ear
     """
     changes = checkpoint(accepted_versions(stored, incoming))
     trades = checkpoint(_both_histories(stored, changes))
-    series = broadcast_if_small(_affected_series(trades, changes, earlier_date))
+    series = Lookup(_affected_series(trades, changes, earlier_date), SERIES)
     reachable = "event_tm >= first_change_tm OR in_old IS NULL OR NOT old_base_pr <=> new_base_pr"
-    candidates = quotes.join(series, SERIES).where(reachable).selectExpr(*QUOTE_COLUMNS)
+    candidates = series.join(quotes).where(reachable).selectExpr(*QUOTE_COLUMNS)
 
     slicer = Slicer.fit(SERIES, "event_tm", stored, changes, quotes)
-    compared = with_last_trade_of_each(candidates, trades.join(series, SERIES, "left_semi"), _HISTORIES, slicer)
+    compared = with_last_trade_of_each(candidates, series.join(trades, "left_semi"), _HISTORIES, slicer)
     movements = {
         f"{prefix}{name}": movement
         for prefix in _HISTORIES
@@ -64,7 +64,7 @@ def restated_rows(stored: DataFrame, quotes: DataFrame, incoming: DataFrame, ear
     unchanged = " AND ".join(f"old_{name} <=> new_{name}" for name in REPORT_VALUES)
     value_pairs = [(f"IF(in_old, old_{name}, NULL) AS old_{name}", f"new_{name}") for name in REPORT_VALUES]
     return (
-        compared.join(series, SERIES)
+        series.join(compared, like=quotes)
         .withColumns(movements)
         .where(f"in_old IS NULL OR NOT ({unchanged})")
         .selectExpr(*QUOTE_COLUMNS, "IF(in_old, 'changed', 'added') AS change_type", *chain(*value_pairs))
