@@ -1,6 +1,8 @@
 """Parquet tables with one folder per date. A table has one writer at a time."""
 
 import dataclasses
+import hashlib
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 from typing import Self
@@ -9,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from afterbell.operators.unions import union_all
 from afterbell.sources.files import OwnFolder, StoragePath, partition_values
 from afterbell.sources.tables import empty_frame
 
@@ -41,18 +44,45 @@ class DatedTable:
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day}"
 
+    def _own_dates(self) -> list[date]:
+        folders = self._root.glob(f"{self.date_column}=[0-9]*")
+        return [date.fromisoformat(partition_values(folder)[0]) for folder in folders]
+
+    def _unpublished(self) -> list[Self]:
+        """What a stopped rewrite had saved whole. Readers take its dates from there, as theirs may be half swapped."""
+        saved = [self._root / marker.removesuffix(_READY) for marker in self._root.glob(f"{_PENDING}/*/{_READY}")]
+        return [dataclasses.replace(self, path=each.uri) for each in saved if not (each / _PUBLISHED).exists()]
+
+    def _holders(self) -> dict[date, Self]:
+        return {day: table for table in (self, *self._unpublished()) for day in table._own_dates()}
+
     def is_new(self) -> bool:
         """Whether no date has been written yet."""
-        return not self._root.has_match(f"{self.date_column}=*")
+        return not self._root.has_match(f"{self.date_column}=*") and not self._unpublished()
+
+    def folders(self) -> dict[date, str]:
+        """Where each date's rows lie, from the listing alone."""
+        return {day: table._folder(day) for day, table in self._holders().items()}
 
     def stored_dates(self) -> list[date]:
-        """The dates that have a folder, from the listing alone."""
-        folders = self._root.glob(f"{self.date_column}=[0-9]*")
-        return [date.fromisoformat(partition_values(folder)[0]) for folder in folders]
+        """The dates that have a folder, oldest first."""
+        return sorted(self._holders())
+
+    def versions(self) -> dict[date, str]:
+        """For each date a digest of the names of its files, which changes with every write."""
+        names = defaultdict(list)
+        for file in sorted(self.read_dates(self.stored_dates()).inputFiles()):
+            *_, folder, name = file.split("/")
+            names[date.fromisoformat(partition_values(folder)[0])].append(name)
+        return {day: hashlib.sha256("/".join(own).encode()).hexdigest()[:16] for day, own in names.items()}
 
     def read(self) -> DataFrame:
         """The whole table, which must exist."""
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+        for saved in self._unpublished():
+            is_replaced = F.col(self.date_column).isin(saved._own_dates()).eqNullSafe(True)
+            rows = rows.where(~is_replaced).union(saved.read())
+        return rows
 
     def read_or_empty(self) -> DataFrame:
         """The whole table, or no rows if nothing has been written yet."""
@@ -60,11 +90,16 @@ class DatedTable:
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of `dates`, without listing or opening any other date's folder."""
-        folders = [self._folder(day) for day in self.stored_dates() if day in dates]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        folders = defaultdict(list)
+        for day, table in self._holders().items():
+            if day in dates:
+                folders[table.path].append(table._folder(day))
+        parts = [self.spark.read.schema(self.schema).option("basePath", base).parquet(*folders[base]) for base in folders]
+        return union_all(parts or [empty_frame(self.spark, self.schema)]).selectExpr(*self.schema.names)
+
+    def read_where(self, dates: Collection[date]) -> DataFrame:
+        """Like `read_dates`, for a table that must exist but may be stored without date folders."""
+        return self.read().where(F.col(self.date_column).isin(*dates)) if self.is_new() else self.read_dates(dates)
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add `rows` to whatever their dates hold."""
@@ -107,11 +142,9 @@ class DatedTable:
 
     def recover(self) -> Self:
         """Publish what a stopped rewrite had saved. Its folder stays behind, marked as published."""
-        for marker in self._root.glob(f"{_PENDING}/*/{_READY}"):
-            pending = self._root / marker.removesuffix(_READY)
-            if not (pending / _PUBLISHED).exists():
-                self._overwrite(dataclasses.replace(self, path=pending.uri).read())
-                (pending / _PUBLISHED).touch()
+        for saved in self._unpublished():
+            self._overwrite(saved.read())
+            (saved._root / _PUBLISHED).touch()
         return self
 
     def _arrange(self, rows: DataFrame, arranged: bool) -> DataFrame:

@@ -34,6 +34,10 @@ class StoragePath:
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self, pattern: str) -> int:
+        """The bytes of the files below this folder that match `pattern`."""
+        return sum(match.getLen() for match in self._files.globStatus((self / pattern)._path) or [])
+
     def touch(self) -> None:
         """Create an empty file, and its folder if need be."""
         self._files.create(self._path).close()

@@ -77,12 +77,20 @@ def list_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     return [Delivery(feed, folder) for feed in FEEDS for folder in (root / feed.format).glob("*")]
 
 
+def refuse_hidden_files(spark: SparkSession, landing: str, patterns: Sequence[str]) -> None:
+    """Spark silently skips names that start with `_` or `.`, so a tick file with such a name is an error."""
+    root = StoragePath(spark, landing)
+    if hidden := [name for pattern in patterns for name in root.glob("/[_.]".join(pattern.rsplit("/", 1)))]:
+        raise ValueError(f"Spark cannot read files whose names start with _ or .; rename {', '.join(hidden)}")
+
+
 def read_deliveries(spark: SparkSession, landing: str, deliveries: Sequence[Delivery]) -> DataFrame:
     """The labelled events of `deliveries`. No other folder is opened."""
     root = StoragePath(spark, landing)
     frames = [empty_frame(spark, LABELLED_EVENT_SCHEMA)]
     for feed in FEEDS:
         patterns = [feed.pattern(escape_glob(each.folder)) for each in deliveries if each.feed == feed]
+        refuse_hidden_files(spark, landing, patterns)
         if paths := [f"{root.uri}/{pattern}" for pattern in patterns if root.has_match(pattern)]:
             frames.append(feed.read(spark.read, paths))
     return union_all(frames)

@@ -69,6 +69,15 @@ def test_a_second_extract_replaces_the_staging_table(spark, settings):
     assert column(read_staging(spark, settings.staging), "trade_pr") == prices(2)
 
 
+@pytest.mark.parametrize("name", ["_b.txt", ".c.txt"])
+def test_a_tick_file_that_spark_would_skip_fails_its_delivery(spark, settings, name):
+    for file in ("a.txt", name):
+        land(settings.landing, f"csv/2020-08-05/NYSE/{file}", csv_line(trade("10:00", 1)))
+    with pytest.raises(ValueError, match=f"rename csv/2020-08-05/NYSE/{name}"):
+        run_extract(spark, settings)
+    assert statuses(spark, settings) == [("extract__csv_2020-08-05", FAILED)]
+
+
 def test_resumed_extract_redoes_only_unfinished_deliveries(spark, settings, monkeypatch):
     land(settings.landing, "csv/2020-08-05/NYSE/a.txt", csv_line(trade("10:00", 1)))
     run_extract(spark, settings)

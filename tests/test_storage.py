@@ -8,11 +8,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterbell.plans.maintenance import compact
-from afterbell.schemas import STATUS_SCHEMA, TRADE_SCHEMA
+from afterbell.plans.report import run_report
+from afterbell.schemas import QUOTE_SCHEMA, STATUS_SCHEMA, TRADE_SCHEMA
 from afterbell.scratch import scratch_folder, shared_folder
 from afterbell.sources.dated_table import DatedTable
 from afterbell.sources.status import FAILED, SUCCEEDED, StatusTable
-from tests.ticks import FRIDAY, THURSDAY, WEDNESDAY, at, column, data_files, frame, prices, trade, trade_frame, tuples
+from tests.ticks import (
+    FRIDAY,
+    THURSDAY,
+    WEDNESDAY,
+    at,
+    column,
+    data_files,
+    frame,
+    prices,
+    quote,
+    quote_frame,
+    trade,
+    trade_frame,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -61,7 +76,7 @@ def test_a_rewrite_that_fails_while_computing_changes_nothing(trades):
     assert column(trades.recover().read(), "trade_pr") == prices(1, 2)
 
 
-def test_a_stop_between_deleting_and_moving_a_folder_loses_nothing(spark, trades, monkeypatch):
+def test_a_stop_between_deleting_and_moving_a_folder_loses_nothing(spark, settings, trades, monkeypatch):
     def stop_midway(table, _rows):
         shutil.rmtree(f"{table.path}/trade_dt={WEDNESDAY}")
         raise InterruptedError
@@ -71,6 +86,12 @@ def test_a_stop_between_deleting_and_moving_a_folder_loses_nothing(spark, trades
         patch.setattr(DatedTable, "_overwrite", stop_midway)
         compact(trades)
 
+    assert trades.stored_dates() == [WEDNESDAY, THURSDAY]
+    assert column(trades.read(), "trade_pr") == prices(3, 2)
+    assert column(trades.read_dates([WEDNESDAY]), "trade_pr") == prices(3)
+    DatedTable(spark, settings.quotes, QUOTE_SCHEMA).append(quote_frame(spark, quote("10:00")))
+    assert run_report(spark, settings) == 1
+
     trades.append(trade_frame(spark, trade("11:00", 4)))
     compact(trades)
     assert column(trades.read(), "trade_pr") == prices(3, 4, 2)
