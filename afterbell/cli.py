@@ -16,7 +16,8 @@ from afterbell.plans.extract import run_extract
 from afterbell.plans.load import LoadMode, run_load, tick_tables
 from afterbell.plans.maintenance import compact
 from afterbell.plans.nightly import run_end_of_day
-from afterbell.plans.report import export_report, preview_report, read_report, run_report
+from afterbell.plans.report import export_report, preview_report, read_report, refresh_report, run_report
+from afterbell.plans.withdrawal import withdraw
 from afterbell.schemas import QUOTE, TRADE
 from afterbell.settings import Settings
 from afterbell.sources.staging import bad_records, read_staging
@@ -66,8 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (run, extract):
         command.add_argument("--resume", action="store_true", help="skip deliveries with a recorded success")
     for command in (run, report, compaction):
-        command.add_argument("--date", type=date.fromisoformat, help="report or compact only this trade date")
+        command.add_argument("--date", type=date.fromisoformat, help="the trade date to report or compact")
     load.add_argument("--mode", type=LoadMode, choices=list(LoadMode), default=LoadMode.MERGE)
+    job("refresh", "rebuild the report dates that changed ticks have outdated")
+    job("withdraw", "back a faulty delivery out of all tables").add_argument("label", help="such as csv_2020-08-06")
     job("show", "print a table's schema, first rows and row count").add_argument("table", choices=list(_TABLES))
     job("preview", "show the first report rows and the row count")
     job("export", "write the numbered report in published order").add_argument("output", help="a new folder")
@@ -102,6 +105,10 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
             run_load(spark, settings, arguments.mode)
         case "report":
             run_report(spark, settings, arguments.date)
+        case "refresh":
+            refresh_report(spark, settings)
+        case "withdraw":
+            withdraw(spark, settings, arguments.label).show(truncate=False)
         case "compact":
             for table in tick_tables(spark, settings).values():
                 compact(table, [arguments.date] if arguments.date else None)

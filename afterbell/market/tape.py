@@ -1,16 +1,17 @@
 """Trades and quotes on one tape: what the last trade was when each quote was made."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.prices import halfway, mean_of_known
-from afterbell.functions.times import micros_between
+from afterbell.functions.times import micros_between, slot_number
 from afterbell.operators.asof import IS_FACT, Tape, asof_join
 from afterbell.operators.skew import Slicer
 from afterbell.operators.slices import SlicedWindow, known_before, last_known
-from afterbell.operators.unions import by_kind
+from afterbell.operators.unions import by_kind, union_all
 from afterbell.schemas import (
     AVERAGE_PRICE,
     LAST_TRADE_VALUES,
@@ -73,12 +74,27 @@ def with_last_trade(quotes: DataFrame, trades: DataFrame, slicer: Slicer | None
     return with_last_trade_of_each(quotes, trades, {"": "true"}, slicer)
 
 
-def closing_trades(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
+def closing_trades(trades: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """The few trades of each group that later ticks can depend on: its last two with and without a price."""
     from_end = Window.partitionBy(*keys, F.expr(_PRICED_OR_NOT)).orderBy(*map(F.desc, TRADE_ORDER))
     return trades.withColumn("_place", F.row_number().over(from_end)).where(f"_place <= {_LOOK_BACK}").drop("_place")
 
 
+def reach_of_changes(changes: DataFrame, trades: DataFrame) -> DataFrame:
+    """For trades of a series that changed from `first_tm` to `last_tm`, the times of the quotes that can change.
+
+    Those are `from_tm` to `until_tm`: a trade has no more effect once two priced trades have followed it. `trades`
+    need not be complete, as a missing one only lengthens the reach.
+    """
+    minute = slot_number(F.col("event_tm"), timedelta(minutes=1))
+    followers = closing_trades(trades.where("trade_pr IS NOT NULL"), [*SERIES, minute]).select(*SERIES, "event_tm")
+    asking = changes.selectExpr(*SERIES, "last_tm AS event_tm", "first_tm AS from_tm")
+    backwards = Window.partitionBy(*SERIES).orderBy(F.desc("event_tm"), F.desc_nulls_last("from_tm"))
+    second_follower = known_before("IF(from_tm IS NULL, event_tm, NULL)", _LOOK_BACK).over(backwards)
+    until_tm = F.coalesce(second_follower, F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"))
+    return union_all([followers, asking]).select(*SERIES, "from_tm", until_tm.alias("until_tm")).dropna(subset="from_tm")
+
+
 def merged_tape(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Trades and quotes in one table without duplicates, each with the last price and moving average.
 

@@ -22,13 +22,14 @@ def _without_superseded(ticks: DataFrame) -> DataFrame:
     return ticks.alias("tick").join(broadcast_if_small(corrected).alias("corrected"), superseded, "left_anti")
 
 
-def newest_versions(ticks: DataFrame) -> DataFrame:
+def newest_versions(ticks: DataFrame, total: int | None = None) -> DataFrame:
     """The rows that hold their event's latest arrival time. Ties all stay, and null keys are equal.
 
     The result is arranged by trade date, so the one shuffle that finds the versions also serves a dated table.
+    A known `total` saves counting the rows.
     """
     arrived = ticks.where("arrival_tm IS NOT NULL")
-    if has_hot_key(ticks, EVENT_KEY):
+    if has_hot_key(ticks, EVENT_KEY, total):
         return _without_superseded(arrived).hint("rebalance", "trade_dt")
     newest_first = Window.partitionBy(*EVENT_KEY).orderBy(F.desc("arrival_tm"))
     ranked = arrived.repartitionByRange(*EVENT_KEY).withColumn("_age", F.rank().over(newest_first))

@@ -1,9 +1,11 @@
 """The end-of-day load: staged events to the dated trade and quote tables."""
 
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from enum import StrEnum
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from afterbell.schemas import EVENT_KEY, QUOTE, QUOTE_SCHEMA, TRADE, TRADE_SCHEM
 from afterbell.scratch import checkpoint, scratch_folder
 from afterbell.settings import Settings
 from afterbell.sources.dated_table import DatedTable, dates_of
-from afterbell.sources.staging import identified, of_kind, read_staging
-from afterbell.sources.status import LOAD_JOBS, StatusTable
+from afterbell.sources.staging import identified, of_kind, read_staging, staged_deliveries
+from afterbell.sources.status import DELIVERY_LOAD_JOB, LOAD_JOBS, StatusTable
 from afterbell.sources.tables import STAGED_EVENTS, read_job_runs, read_ticks, table_path
 
 
@@ -55,35 +57,59 @@ def merge_into(table: DatedTable, incoming: DataFrame, dates: Collection[date])
         table.replace(newest_versions(incoming.where(~is_known)), arranged=True)
 
 
+def _load_kind(table: DatedTable, kind: str, settings: Settings, mode: LoadMode, only: Sequence[str] | None) -> None:
+    status, job = StatusTable(table.spark, settings.status), LOAD_JOBS[kind]
+    with status.tracking(job) as dates:
+        staged = of_kind(read_staging(table.spark, settings.staging), kind)
+        delivered = staged if only is None else staged.where(F.col("source_label").isin(*only))
+        counts = dict(delivered.groupBy("trade_dt").count().collect())
+        staged_dates = sorted(counts.keys() - {None})
+        dates += status.unfinished(job, staged_dates) if mode == LoadMode.RESUME else staged_dates
+        match mode:
+            case LoadMode.APPEND:
+                table.append(newest_versions(delivered, sum(counts.values())), arranged=True)
+            case LoadMode.REPLACE | LoadMode.RESUME:
+                table.replace(newest_versions(staged.where(F.col("trade_dt").isin(dates))), dates, arranged=True)
+            case LoadMode.MERGE:
+                merge_into(table, identified(delivered, kind), dates)
+
+
 def run_load(
     spark: SparkSession, settings: Settings, mode: LoadMode = LoadMode.MERGE, only: Sequence[str] | None = None
 ) -> None:
     """Store the newest version of every staged trade and quote by trade date, all dates in one write.
 
-    `only` limits the load to the deliveries with these labels.
+    `only` limits the load to the deliveries with these labels; a mode that replaces dates then rebuilds those that
+    they touch, from all staged rows. The two tables are independent and are loaded side by side.
+    """
+    tables = tick_tables(spark, settings)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        loads = [
+            pool.submit(inheritable_thread_target(spark)(_load_kind), table, kind, settings, LoadMode(mode), only)
+            for kind, table in tables.items()
+        ]
+    for load in loads:
+        load.result()
+
+
+def load_new_deliveries(spark: SparkSession, settings: Settings, mode: LoadMode = LoadMode.MERGE) -> None:
+    """Load the staged deliveries that have not been loaded, or have grown since.
+
+    A late line changes a date that was loaded before, so what is left to do is tracked by delivery.
     """
-    status, mode = StatusTable(spark, settings.status), LoadMode(mode)
-    for kind, table in tick_tables(spark, settings).items():
-        job = LOAD_JOBS[kind]
-        with status.tracking(job) as dates:
-            staged = of_kind(read_staging(spark, settings.staging), kind)
-            if only is not None:
-                staged = staged.where(F.col("source_label").isin(*only))
-            dates += status.unfinished(job, dates_of(staged)) if mode == LoadMode.RESUME else dates_of(staged)
-            match mode:
-                case LoadMode.APPEND:
-                    table.append(newest_versions(staged), arranged=True)
-                case LoadMode.REPLACE | LoadMode.RESUME:
-                    table.replace(newest_versions(staged.where(F.col("trade_dt").isin(dates))), dates, arranged=True)
-                case LoadMode.MERGE:
-                    merge_into(table, identified(staged, kind), dates)
+    status = StatusTable(spark, settings.status)
+    with status.tracking(DELIVERY_LOAD_JOB) as names:
+        deliveries = staged_deliveries(spark, settings.staging)
+        names += status.unfinished(DELIVERY_LOAD_JOB, deliveries)
+        run_load(spark, settings, mode, only=[deliveries[name] for name in names])
 
 
 def _scratch_settings(spark: SparkSession, data_dir: str) -> Settings:
     return Settings.under(scratch_folder(spark, "load"), staging=table_path(data_dir, STAGED_EVENTS))
 
 
-def _stored_ticks(spark: SparkSession, settings: Settings) -> DataFrame:
+def read_stored_ticks(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The trade and the quote table in one frame."""
     tables = tick_tables(spark, settings)
     return by_kind(tables[TRADE].read(), tables[QUOTE].read())
 
@@ -92,7 +118,7 @@ def eod_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged events into new trade and quote tables, and return both."""
     settings = _scratch_settings(spark, data_dir)
     run_load(spark, settings, LoadMode.APPEND)
-    return _stored_ticks(spark, settings)
+    return read_stored_ticks(spark, settings)
 
 
 def eod_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +128,4 @@ def eod_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, ticks in zip(tick_tables(spark, settings).values(), read_ticks(spark, data_dir), strict=True):
         table.append(ticks, arranged=True)
     run_load(spark, settings, LoadMode.RESUME)
-    return _stored_ticks(spark, settings)
+    return read_stored_ticks(spark, settings)

@@ -2,36 +2,46 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.plans.extract import run_extract
-from afterbell.plans.load import LoadMode, run_load
-from afterbell.plans.report import run_report
-from afterbell.settings import Settings
-from afterbell.sources.staging import staged_labels
-from afterbell.sources.status import DELIVERY_LOAD_JOB, StatusTable
-
-
-def _load_new_deliveries(spark: SparkSession, settings: Settings) -> None:
-    """A late line changes a date that was loaded before, so what is left to do is tracked by delivery."""
-    status = StatusTable(spark, settings.status)
-    with status.tracking(DELIVERY_LOAD_JOB) as labels:
-        labels += status.unfinished(DELIVERY_LOAD_JOB, staged_labels(spark, settings.staging))
-        run_load(spark, settings, LoadMode.MERGE, only=labels)
+from afterbell.plans.load import LoadMode, load_new_deliveries, run_load
+from afterbell.plans.maintenance import working_copy
+from afterbell.plans.report import read_report, refresh_report, run_report
+from afterbell.scratch import scratch_folder
+from afterbell.settings import DEFAULT_EARLIER_DATE, Settings
+from afterbell.sources.staging import is_streamed
+from afterbell.sources.tables import QUOTES, STAGED_EVENTS, TRADES, table_path
 
 
 def run_end_of_day(
     spark: SparkSession, settings: Settings, resume: bool = False, report_date: date | None = None
 ) -> int:
-    """Extract, load and report, and return the report's row count.
+    """Extract, load and report, and return the number of report rows written.
 
     Each job reads what the one before it stored and records its own status. The first failure is recorded
     and raised, so later jobs do not start. Every job is safe to repeat: after a stop, just run again.
-    With `resume`, deliveries are extracted and loaded only once, and `report_date` limits the report to that date.
+
+    With `resume`, deliveries are extracted and loaded only once, and a staging table that a stream fills is left to
+    that stream. With `resume` or a `report_date`, only that date and those that the load has outdated are reported.
     """
-    run_extract(spark, settings, resume)
+    if not (resume and is_streamed(spark, settings.staging)):
+        run_extract(spark, settings, resume)
     if resume:
-        _load_new_deliveries(spark, settings)
+        load_new_deliveries(spark, settings)
     else:
         run_load(spark, settings, LoadMode.MERGE)
-    return run_report(spark, settings, report_date)
+    if resume or report_date:
+        return refresh_report(spark, settings, [report_date] if report_date else [])
+    return run_report(spark, settings)
+
+
+def nightly_catch_up(spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE) -> DataFrame:
+    """Merge the staged events into a working copy of the store and its report, and return the refreshed report."""
+    copies = {"trades": working_copy(spark, data_dir, TRADES).path, "quotes": working_copy(spark, data_dir, QUOTES).path}
+    staging = table_path(data_dir, STAGED_EVENTS)
+    settings = Settings.under(scratch_folder(spark, "catch-up"), earlier_date, staging=staging, **copies)
+    refresh_report(spark, settings)
+    run_load(spark, settings, LoadMode.MERGE)
+    refresh_report(spark, settings)
+    return read_report(spark, settings)

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from afterbell.functions.times import calendar_date
 from afterbell.market.movement import base_prices, measure_against, quote_movements
 from afterbell.market.tape import closing_trades
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.operators.ranks import number_rows
 from afterbell.plans.load import tick_tables
+from afterbell.plans.outlines import Outlines
 from afterbell.schemas import QUOTE, QUOTE_VALUES, REPORT_COLUMNS, SERIES, TRADE, schema_of
 from afterbell.scratch import checkpoint, scratch_folder
 from afterbell.settings import DEFAULT_EARLIER_DATE, DEFAULT_REPORT_DATE, Settings
-from afterbell.sources.dated_table import DatedTable
+from afterbell.sources.dated_table import DatedTable, dates_of
 from afterbell.sources.status import REPORT_JOB, StatusTable
 from afterbell.sources.tables import QUOTES, TRADES, table_path
 
@@ -49,18 +51,21 @@ def _whole_report(trades: DataFrame, quotes: DataFrame, settings: Settings) -> D
     return quote_movements(trades, quotes, settings.earlier_date, settings.base_price, settings.keep_unmatched)
 
 
-def _report_of_date(trades: DataFrame, quotes: DataFrame, settings: Settings, day: date) -> DataFrame:
-    """The report rows of one trade date.
+def _report_of_dates(spark: SparkSession, settings: Settings, dates: Collection[date], outlines: Outlines) -> DataFrame:
+    """The report rows of some trade dates.
 
-    The trade history before its first quote is cut to a few trades per series where it is read, not shuffled.
+    Trades are needed in full only on the calendar dates of those quotes. All others are cut to a few per series where
+    they are read, so a quote with a stray time adds one day of trades, not all the time in between.
     """
-    quotes = quotes.where(F.col("trade_dt") == day)
-    span = quotes.agg(F.min("event_tm").cast("string"), F.max("event_tm").cast("string")).first()
-    start, end = (F.lit(time).cast("timestamp_ntz") for time in span)
-    opening = checkpoint(closing_trades(trades.where(F.col("event_tm") < start), SERIES))
-    during = trades.where(F.col("event_tm").between(start, end))
-    prices = base_prices(trades, settings.earlier_date, settings.base_price)
-    return measure_against(prices, opening.unionByName(during), quotes, settings.keep_unmatched)
+    trade_table, quote_table = tick_tables(spark, settings).values()
+    quotes = quote_table.read_where(dates)
+    trades, quoted_days = outlines.trades_for(quotes), dates_of(quotes, calendar_date())
+    is_quoted = calendar_date().isin(quoted_days)
+    days_after = F.size(F.filter(F.lit(quoted_days).cast("array<date>"), lambda day: day > calendar_date()))
+    between = trades.where(~is_quoted).withColumn("days_after", days_after).where("days_after > 0")
+    opening = checkpoint(closing_trades(between, [*SERIES, "days_after"]).drop("days_after"))
+    prices = base_prices(trade_table.read_where([settings.earlier_date]), settings.earlier_date, settings.base_price)
+    return measure_against(prices, opening.unionByName(trades.where(is_quoted)), quotes, settings.keep_unmatched)
 
 
 def _publish(table: DatedTable, rows: DataFrame, dates: Collection[date] = ()) -> tuple[int, list[date]]:
@@ -86,8 +91,7 @@ def run_report(spark: SparkSession, settings: Settings, report_date: date | None
     with StatusTable(spark, settings.status).tracking(REPORT_JOB) as dates:
         if report_date:
             dates.append(report_date)
-            trades, quotes = _read_ticks(spark, settings)
-            row_count, _ = _publish(table, _report_of_date(trades, quotes, settings, report_date), dates)
+            row_count, _ = _publish(table, _report_of_dates(spark, settings, dates, Outlines(spark, settings)), dates)
         else:
             # A failure counts against every stored date, a success for the dates that got rows.
             dates += tick_tables(spark, settings)[QUOTE].stored_dates()
@@ -96,9 +100,27 @@ def run_report(spark: SparkSession, settings: Settings, report_date: date | None
     return row_count
 
 
+def refresh_report(spark: SparkSession, settings: Settings, also: Collection[date] = ()) -> int:
+    """Rebuild the dates that changes to the ticks can have affected since the last refresh, and `also` these.
+
+    Returns the rows written. What has changed is recorded only at the end, so a stopped refresh is done again. The
+    first one builds every date.
+    """
+    row_count = 0
+    with StatusTable(spark, settings.status).tracking(REPORT_JOB) as dates:
+        outlines = Outlines(spark, settings)
+        dates += sorted({*outlines.stale_dates(), *also})
+        if dates:
+            rows = _report_of_dates(spark, settings, dates, outlines)
+            row_count, _ = _publish(_report_table(spark, settings), rows, dates)
+    outlines.store()
+    logger.info("refreshed %d report dates with %d rows", len(dates), row_count)
+    return row_count
+
+
 def read_report(spark: SparkSession, settings: Settings) -> DataFrame:
     """The stored report."""
-    return _report_table(spark, settings).read().drop("date")
+    return _report_table(spark, settings).read_or_empty().drop("date")
 
 
 def export_report(spark: SparkSession, settings: Settings, path: str) -> DataFrame:

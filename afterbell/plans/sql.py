@@ -39,13 +39,23 @@ UNION ALL
 SELECT * FROM ({EOD_LOAD}) SEMI JOIN unfinished USING (rec_type, trade_dt)
 """
 
-MERGE_TRADE_CORRECTIONS = f"""
+
+def _merged(table: str, kind: str, columns: str) -> str:
+    return f"""
 WITH accepted AS (
-    SELECT {TRADE_COLUMNS} FROM ({loaded_ticks(IDENTIFIED_EVENTS)})
-    LEFT JOIN (SELECT {EVENT_KEY}, max(arrival_tm) AS stored_tm FROM eod_trades GROUP BY ALL) USING ({EVENT_KEY})
-    WHERE rec_type = 'T' AND (stored_tm IS NULL OR arrival_tm > stored_tm)
+    SELECT {columns} FROM ({loaded_ticks(IDENTIFIED_EVENTS)})
+    LEFT JOIN (SELECT {EVENT_KEY}, max(arrival_tm) AS stored_tm FROM {table} GROUP BY ALL) USING ({EVENT_KEY})
+    WHERE rec_type = '{kind}' AND (stored_tm IS NULL OR arrival_tm > stored_tm)
 )
-SELECT * FROM eod_trades ANTI JOIN accepted USING ({EVENT_KEY}) UNION ALL SELECT * FROM accepted
+SELECT * FROM {table} ANTI JOIN accepted USING ({EVENT_KEY}) UNION ALL SELECT * FROM accepted
+"""
+
+
+MERGE_TRADE_CORRECTIONS = _merged("eod_trades", "T", TRADE_COLUMNS)
+
+NIGHTLY_CATCH_UP = f"""
+WITH trades AS ({MERGE_TRADE_CORRECTIONS}), quotes AS ({_merged("eod_quotes", "Q", QUOTE_COLUMNS)})
+SELECT {REPORT_COLUMNS} FROM {quote_movements("trades", "quotes")}
 """
 
 COMPACT_QUOTE_STORE = f"""

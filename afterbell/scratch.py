@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from afterbell.sources.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -21,11 +28,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's checkpoints and scratch tables in a new folder, which is removed when the block ends."""
+    folder = OwnFolder(spark, shared_folder(spark))
+    token = _temporary_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
+    if _temporary_folder.get():
+        return saved(rows, "checkpoint")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

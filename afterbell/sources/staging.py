@@ -1,6 +1,8 @@
 """The staging table: events in one folder per kind, and below it one per delivery."""
 
+from collections import Counter
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from afterbell.sources.files import StoragePath, partition_values
 from afterbell.sources.landing import FEEDS, LABELLED_EVENT_SCHEMA
 from afterbell.sources.tables import empty_frame
 
-_FOLDER_COLUMNS = ["partition", "source_label"]
+FOLDER_COLUMNS = ["partition", "source_label"]
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
@@ -24,31 +26,55 @@ def _folders(spark: SparkSession, path: str) -> dict[tuple[str, ...], str]:
     return {partition_values(name): f"{path}/{name}" for name in names}
 
 
-def staged_labels(spark: SparkSession, path: str) -> list[str]:
-    """The labels of the staged deliveries, from the listing alone."""
-    return sorted({label for _, label in _folders(spark, path)})
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether the continuous extract owns the table. Readers then see only the files in its commit log."""
+    return (StoragePath(spark, path) / "_spark_metadata").exists()
+
+
+def staged_deliveries(spark: SparkSession, path: str) -> dict[str, str]:
+    """The label of each staged delivery, under a name for its present state. No staged file is opened.
+
+    A streamed delivery can grow, so its name also has the number of its files.
+    """
+    if not is_streamed(spark, path):
+        return {label: label for _, label in _folders(spark, path)}
+    folders = (unquote(file.split("/")[-2]) for file in read_staging(spark, path).inputFiles())
+    sizes = Counter(partition_values(folder)[0] for folder in folders)
+    return {f"{label}#{files}": label for label, files in sorted(sizes.items())}
 
 
 def stage(events: DataFrame, path: str, only: Collection[str] | None = None) -> dict[str, int]:
     """Replace the staging table by `events`, or `only` the deliveries with these labels.
 
-    The old rows stay in place until the new ones are written. Returns the rows staged per format.
+    The old rows stay in place until the new ones are written. Returns the rows staged per format. A table that a
+    stream owns, or that is not stored by delivery, is refused: readers would not see what was written.
     """
     spark = events.sparkSession
+    if is_streamed(spark, path) or StoragePath(spark, path).has_match("{*.parquet,partition=*/*.parquet}"):
+        raise ValueError(f"{path} belongs to a stream or is not stored by delivery; stage into another folder")
     written = Observation()
     counts = [F.count_if(F.col("source_label").startswith(feed.format)).alias(feed.format) for feed in FEEDS]
-    observed = events.observe(written, F.collect_set(F.array(*_FOLDER_COLUMNS)).alias("folders"), *counts)
+    observed = events.observe(written, F.collect_set(F.array(*FOLDER_COLUMNS)).alias("folders"), *counts)
     earlier = _folders(spark, path)
     writer = observed.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=_FOLDER_COLUMNS)
+    writer.parquet(path, mode="overwrite", partitionBy=FOLDER_COLUMNS)
 
     metrics = written.get
-    for kind, label in earlier.keys() - map(tuple, metrics["folders"]):
-        if only is None or label in only:
-            empty_frame(spark, EVENT_SCHEMA).drop("partition").write.parquet(earlier[kind, label], mode="overwrite")
+    left_over = earlier.keys() - map(tuple, metrics["folders"])
+    _vacate(spark, [earlier[kind, label] for kind, label in left_over if only is None or label in only])
     return {feed.format: metrics[feed.format] for feed in FEEDS}
 
 
+def unstage(spark: SparkSession, path: str, label: str) -> None:
+    """Empty the delivery with this label, bad records included, in a table that no stream owns."""
+    _vacate(spark, [folder for (_, own), folder in _folders(spark, path).items() if own == label])
+
+
+def _vacate(spark: SparkSession, folders: Collection[str]) -> None:
+    for folder in folders:
+        empty_frame(spark, EVENT_SCHEMA).drop("partition").write.parquet(folder, mode="overwrite")
+
+
 def of_kind(events: DataFrame, *kinds: str) -> DataFrame:
     """The events in the folders of `kinds`; the other folders are not read."""
     return events.where(F.col("partition").isin(*kinds))

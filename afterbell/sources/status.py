@@ -1,6 +1,7 @@
 """The job status table: one report per job, target and date, appended to Parquet."""
 
 import logging
+import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,9 +18,10 @@ logger = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED = "succeeded", "failed"
 
-# A job id is one of these prefixes followed by a unit: a delivery label for the first two, else a date.
+# A job id is one of these prefixes followed by a unit: a delivery label for the first three, else a date.
 EXTRACT_JOB = "extract__"
 DELIVERY_LOAD_JOB = "delivery_load_"
+WITHDRAWAL_JOB = "withdrawal_"
 LOAD_JOBS = {TRADE: "EOD_load_trades_", QUOTE: "EOD_load_quotes_"}
 REPORT_JOB = "analytical_ETL_report_"
 # The unit of a job that failed before it knew its dates.
@@ -27,6 +29,9 @@ UNDATED = "undated"
 
 Unit = str | date
 
+# Two appends to one folder would share Spark's temporary folder, so jobs that run side by side take turns.
+_APPENDING = threading.Lock()
+
 
 def job_id(job: str, unit: Column) -> Column:
     """The `job_id` column for a column of units."""
@@ -61,7 +66,8 @@ class StatusTable:
 
     def append(self, reports: DataFrame) -> None:
         """Add reports, keeping all earlier ones."""
-        reports.select(*STATUS_SCHEMA.names).write.parquet(self.path, mode="append")
+        with _APPENDING:
+            reports.select(*STATUS_SCHEMA.names).write.parquet(self.path, mode="append")
 
     def insert_new(self, reports: DataFrame) -> None:
         """Treat `job_id` as a primary key: add the first report of each absent job and refuse the rest."""

@@ -12,9 +12,9 @@ from afterbell.functions.prices import is_priced_trade
 from afterbell.functions.times import slot_start
 from afterbell.schemas import PRICE, SERIES, TRADE_ORDER, schema_of
 from afterbell.scratch import scratch_folder
-from afterbell.sources.dated_table import dates_of
 from afterbell.sources.tables import TRADES
-from afterbell.streaming.runtime import Trigger, calendar_date, for_each_batch, stream_table, table_by_day
+from afterbell.streaming.log import BatchLog
+from afterbell.streaming.runtime import Trigger, for_each_batch, stream_table
 
 BAR_LENGTH = timedelta(minutes=1)
 
@@ -27,47 +27,39 @@ _BAR_SCHEMA = schema_of(
     low_pr=PRICE,
     last=schema_of(TRADE_ORDER),
     trade_count=T.LongType(),
-    batch_id=T.LongType(),
 )
 
 
-def merge_into_bars(trades: DataFrame, batch_id: int, path: str) -> None:
-    """Fold a micro-batch of priced trades into the stored bars.
+def _merge_bars(parts: DataFrame) -> DataFrame:
+    merges = {"first": F.min, "high_pr": F.max, "low_pr": F.min, "last": F.max, "trade_count": F.sum}
+    return parts.groupBy("bar_start", *SERIES).agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
-    Counts must not be added twice when a micro-batch is repeated. A date is replaced as a whole, so one bar
-    that bears this batch's id shows that the date has taken the batch already.
-    """
-    table = table_by_day(trades.sparkSession, path, _BAR_SCHEMA)
-    stored = table.recover().read_dates(dates_of(trades, calendar_date()))
-    merged_already = F.col("day").isin(dates_of(stored.where(F.col("batch_id") == batch_id), "day"))
+
+def _bar_log(spark: SparkSession, path: str) -> BatchLog:
+    return BatchLog(spark, path, _BAR_SCHEMA, _merge_bars, time="bar_start")
+
+
+def add_to_bars(trades: DataFrame, batch_id: int, path: str) -> None:
+    """Store the bars of a micro-batch of priced trades, which are merged with other parts of the same minute."""
     single_trade_bars = trades.select(
         *SERIES,
         slot_start(F.col("event_tm"), BAR_LENGTH).alias("bar_start"),
         *[F.struct(*TRADE_ORDER).alias(name) for name in ("first", "last")],
         *[F.col("trade_pr").alias(name) for name in ("high_pr", "low_pr")],
         F.lit(1).cast("long").alias("trade_count"),
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        calendar_date().alias("day"),
-    )
-    merges = {"first": F.min, "high_pr": F.max, "low_pr": F.min, "last": F.max, "trade_count": F.sum, "batch_id": F.max}
-    table.rewrite(
-        stored.unionByName(single_trade_bars)
-        .where(~merged_already)
-        .groupBy("bar_start", "day", *SERIES)
-        .agg(*[merge(name).alias(name) for name, merge in merges.items()])
     )
+    _bar_log(trades.sparkSession, path).add(_merge_bars(single_trade_bars), batch_id)
 
 
 def start_minute_bars(trades: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep open, high, low and close per series and minute. A late trade counts in its own minute."""
-    return for_each_batch(trades.where(is_priced_trade()), path, partial(merge_into_bars, path=path), trigger)
+    return for_each_batch(trades.where(is_priced_trade()), path, partial(add_to_bars, path=path), trigger)
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """The bars so far."""
     prices = ["first.trade_pr AS open_pr", "high_pr", "low_pr", "last.trade_pr AS close_pr"]
-    bars = table_by_day(spark, path, _BAR_SCHEMA).read_or_empty()
-    return bars.selectExpr(*SERIES, "bar_start", *prices, "trade_count")
+    return _bar_log(spark, path).read().selectExpr(*SERIES, "bar_start", *prices, "trade_count")
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:

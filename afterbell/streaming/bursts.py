@@ -1,12 +1,12 @@
 """Bursts of rapid quoting in the quote stream.
 
-Spark's session windows need a watermark and put a whole series into one task. Here events are counted per
-two-second cell, whose events are all in one burst, so a series has at most 43,200 rows a day however fast
-it is quoted. Each touched day's cells are chained into runs, and the few runs at midnight across days.
+Spark's session windows need a watermark and put a whole series into one task. Here a micro-batch counts its new
+events per two-second cell, whose events are all in one burst, so a series has at most 43,200 rows a day however
+fast it is quoted. The cells are chained into runs, and runs that meet are merged, whichever batch they came in.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,20 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.functions.times import interval, slot_number
-from afterbell.operators.skew import gather_unless_hot
+from afterbell.functions.times import calendar_date, interval, slot_number
 from afterbell.schemas import EVENT_KEY, SERIES, schema_of
 from afterbell.scratch import checkpoint, scratch_folder
-from afterbell.sources.dated_table import dates_of
 from afterbell.sources.tables import QUOTES
-from afterbell.streaming.runtime import (
-    BatchLog,
-    Trigger,
-    calendar_date,
-    for_each_batch,
-    stream_table,
-    table_by_day,
-)
+from afterbell.streaming.log import BatchLog, Spans
+from afterbell.streaming.runtime import Trigger, for_each_batch, stream_table
 
 MAX_GAP = timedelta(seconds=2)
 MIN_EVENTS = 5
@@ -38,31 +30,25 @@ _RUN_SCHEMA = schema_of(
 
 
 def _chain(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the disjoint runs of each group that are at most `MAX_GAP` apart."""
+    """Join the runs of each group that overlap or are at most `MAX_GAP` apart."""
     by_start = Window.partitionBy(*keys).orderBy("burst_start")
-    follows_gap = F.col("burst_start") - F.lag("burst_end").over(by_start) > interval(MAX_GAP)
+    reached = F.max("burst_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     merges = {"burst_start": F.min, "burst_end": F.max, "event_count": F.sum}
     return (
-        runs.withColumn("follows_gap", follows_gap)
+        runs.withColumn("follows_gap", F.col("burst_start") - reached > interval(MAX_GAP))
         .withColumn("run", F.count_if("follows_gap").over(by_start))
         .groupBy(*keys, "run")
         .agg(*[merge(name).alias(name) for name, merge in merges.items()])
-        .select(*_RUN_SCHEMA.names, calendar_date("burst_start").alias("day"))
+        .select(*_RUN_SCHEMA.names)
     )
 
 
-def _runs_within_days(quotes: DataFrame) -> DataFrame:
-    cells = (
-        gather_unless_hot(quotes.select("day", *EVENT_KEY), ["day", *SERIES])
-        .distinct()
-        .groupBy("day", *SERIES, slot_number(F.col("event_tm"), MAX_GAP))
-        .agg(
-            F.min("event_tm").alias("burst_start"),
-            F.max("event_tm").alias("burst_end"),
-            F.count("*").alias("event_count"),
-        )
-    )
-    return _chain(cells, ["day", *SERIES])
+def _chain_within_days(runs: DataFrame) -> DataFrame:
+    return _chain(runs.withColumn("day", calendar_date("burst_start")), ["day", *SERIES])
+
+
+def _run_log(spark: SparkSession, path: str) -> BatchLog:
+    return BatchLog(spark, path, _RUN_SCHEMA, _chain_within_days, time="burst_start")
 
 
 def _reaches_another_day() -> Column:
@@ -70,29 +56,20 @@ def _reaches_another_day() -> Column:
     return earliest.cast("date") != latest.cast("date")
 
 
-def _days_chained_to(days: list[date], bursts: DataFrame) -> set[date]:
-    """`days`, and all days of those `bursts` that touch one of them."""
-    spans = bursts.select(F.sequence("day", calendar_date("burst_end")).alias("days"))
-    return {*days, *dates_of(spans.where(F.arrays_overlap("days", F.lit(days))), F.explode("days"))}
-
-
 def update_bursts(quotes: DataFrame, batch_id: int, path: str) -> None:
-    """Store a micro-batch's events and find the bursts of the days that they lie on anew."""
-    spark = quotes.sparkSession
-    event_log = BatchLog(spark, f"{path}/_state/events", schema_of(EVENT_KEY))
-    midnight_runs = table_by_day(spark, f"{path}/_state/midnight-runs", _RUN_SCHEMA)
-    bursts = table_by_day(spark, path, _RUN_SCHEMA)
-    if not (days := event_log.add(quotes, batch_id)):
-        return
-
-    is_burst, at_midnight = F.col("event_count") >= MIN_EVENTS, _reaches_another_day()
-    runs = checkpoint(_runs_within_days(event_log.read_dates(days)).where(is_burst | at_midnight))
-    midnight_runs.replace(runs.where(at_midnight))
-    overnight = _chain(midnight_runs.read_or_empty(), SERIES).where(is_burst)
-
-    changed_days = _days_chained_to(days, overnight)
-    daytime = runs.unionByName(bursts.recover().read_dates(changed_days.difference(days))).where(~at_midnight)
-    bursts.rewrite(daytime.unionByName(overnight.where(F.col("day").isin(changed_days))), changed_days)
+    """Store the events of a micro-batch that the minutes around them do not hold yet, and the runs of those."""
+    event_log = BatchLog(quotes.sparkSession, f"{path}/_state/events", schema_of(EVENT_KEY))
+    known = event_log.entries(Spans.of(quotes)).where(F.col("batch_id") < batch_id)
+    cells = (
+        event_log.add(quotes.distinct().join(known, EVENT_KEY, "left_anti"), batch_id)
+        .groupBy(*SERIES, slot_number(F.col("event_tm"), MAX_GAP))
+        .agg(
+            F.min("event_tm").alias("burst_start"),
+            F.max("event_tm").alias("burst_end"),
+            F.count("*").alias("event_count"),
+        )
+    )
+    _run_log(quotes.sparkSession, path).add(_chain_within_days(cells), batch_id)
 
 
 def start_quote_bursts(quotes: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:
@@ -102,7 +79,9 @@ def start_quote_bursts(quotes: DataFrame, path: str, trigger: Trigger = None) ->
 
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:
     """The bursts so far, including those that are still open."""
-    return table_by_day(spark, path, _RUN_SCHEMA).read_or_empty().drop("day")
+    is_burst, at_midnight = F.col("event_count") >= MIN_EVENTS, _reaches_another_day()
+    runs = checkpoint(_run_log(spark, path).read().where(is_burst | at_midnight))
+    return runs.where(~at_midnight).union(_chain(runs.where(at_midnight), SERIES)).where(is_burst)
 
 
 def stream_quote_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

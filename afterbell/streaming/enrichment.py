@@ -1,79 +1,82 @@
 """The report's live form: streaming quotes with the last trade price and moving average.
 
-Beside the enriched quotes, the job keeps all trades by day and the few closing trades of each series and
-day. A micro-batch reads the trades of the days that it touches, and only the closing trades of all others.
+Beside the enriched quotes, the job keeps all trades, and each series' few closing trades of every minute, half
+hour, day and 64 days. A micro-batch reads the trades of the minutes that it touches. Of the time around those it
+reads only closing trades, the coarser the farther away, so its work grows neither with the day nor the history.
 """
 
-from datetime import date
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.market.tape import closing_trades, with_last_trade
+from afterbell.functions.times import calendar_date, slot_number
+from afterbell.market.tape import closing_trades, reach_of_changes, with_last_trade
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.operators.unions import by_kind, union_all
 from afterbell.schemas import LAST_TRADE_VALUES, QUOTE_COLUMNS, SERIES, TRADE_COLUMNS, TRADE_SCHEMA, schema_of
-from afterbell.scratch import scratch_folder
-from afterbell.sources.dated_table import DatedTable, dates_of
+from afterbell.scratch import checkpoint, scratch_folder
 from afterbell.sources.tables import QUOTES, TRADES
-from afterbell.streaming.runtime import (
-    BatchLog,
-    Trigger,
-    calendar_date,
-    for_each_batch,
-    split_kinds,
-    stream_table,
-    table_by_day,
-)
+from afterbell.streaming.log import DAY, MINUTE, BatchLog, Spans, newest_by
+from afterbell.streaming.runtime import Trigger, for_each_batch, split_kinds, stream_table
 
 _ENRICHED_SCHEMA = schema_of([*QUOTE_COLUMNS, *LAST_TRADE_VALUES])
+# Each is a multiple of the one before.
+_SLOT_WIDTHS = (MINUTE, 30 * MINUTE, DAY, 64 * DAY)
 
 
-def _reach_of(new_trades: DataFrame, closing: DataFrame) -> DataFrame:
-    """Per series, the span of time in which `new_trades` can change a quote; `until_tm` is null if open.
+class _TradeHistory:
+    """All trades so far, and their closing trades for each of the slot widths."""
 
-    A trade has no more effect once two priced trades have followed it.
-    """
-    spans = new_trades.groupBy(*SERIES).agg(F.expr("min(event_tm) AS from_tm"), F.expr("max(event_tm) AS last_tm"))
-    second_follower = (
-        closing.join(spans, SERIES)
-        .where("trade_pr IS NOT NULL AND event_tm > last_tm")
-        .withColumn("place", F.row_number().over(Window.partitionBy(*SERIES).orderBy("event_tm")))
-        .where("place = 2")
-        .selectExpr(*SERIES, "event_tm AS until_tm")
-    )
-    return spans.join(second_follower, SERIES, "left")
+    def __init__(self, spark: SparkSession, path: str):
+        self._trades = BatchLog(spark, f"{path}/trades", TRADE_SCHEMA)
+        self._closing = {width: self._closing_log(spark, path, width) for width in _SLOT_WIDTHS}
 
+    @staticmethod
+    def _closing_log(spark: SparkSession, path: str, width: timedelta) -> BatchLog:
+        merge = partial(closing_trades, keys=[*SERIES, slot_number(F.col("event_tm"), width)])
+        period = DAY if width < DAY else _SLOT_WIDTHS[-1]
+        return BatchLog(spark, f"{path}/closing-{width // MINUTE}", TRADE_SCHEMA, merge, period=period)
 
-def _outdated_days(enriched: DatedTable, new_trades: DataFrame, first_day: date, closing: DataFrame) -> list[date]:
-    """The stored days that hold a quote within reach of the new trades, which start on `first_day`."""
-    candidates = [day for day in enriched.stored_dates() if day >= first_day]
-    if not candidates:
-        return []
-    quotes = enriched.read_dates(candidates).join(broadcast_if_small(_reach_of(new_trades, closing)), SERIES)
-    return dates_of(quotes.where("event_tm BETWEEN from_tm AND coalesce(until_tm, event_tm)"), "day")
+    def add(self, trades: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch's trades, and return them as stored."""
+        finer = trades = self._trades.add(trades, batch_id)
+        for log in self._closing.values():
+            finer = log.add(log.merge(finer), batch_id)
+        return trades
 
+    def around(self, spans: Spans) -> DataFrame:
+        """The trades within `spans`, and of all other time those that a tick within them can depend on."""
+        parts, within = [self._trades.entries(spans)], spans
+        for log, wider in zip(self._closing.values(), [*_SLOT_WIDTHS[1:], None], strict=True):
+            covered, within = within, wider and within.widened(wider)
+            parts.append(log.entries(within).where(~covered.hold()))
+        return union_all(parts).select(*TRADE_COLUMNS)
 
-def enrich_batch(ticks: DataFrame, batch_id: int, path: str) -> None:
-    """Store a micro-batch's trades, then rebuild the days that get new quotes or that its trades outdate."""
-    spark = ticks.sparkSession
-    enriched = table_by_day(spark, path, _ENRICHED_SCHEMA)
-    trade_log = BatchLog(spark, f"{path}/_state/trades", TRADE_SCHEMA)
-    closing = table_by_day(spark, f"{path}/_state/closing", TRADE_SCHEMA)
-    new_trades, new_quotes = split_kinds(ticks)
 
-    enriched.recover()
-    days = set(dates_of(new_quotes, calendar_date()))
-    if trade_days := trade_log.add(new_trades, batch_id):
-        closing.replace(closing_trades(trade_log.read_dates(trade_days), ["day", *SERIES]))
-        days.update(_outdated_days(enriched, new_trades, min(trade_days), closing.read()))
+def _enriched_log(spark: SparkSession, path: str) -> BatchLog:
+    return BatchLog(spark, path, _ENRICHED_SCHEMA, newest_by(*QUOTE_COLUMNS))
 
-    other_days = closing.read_dates(set(closing.stored_dates()) - days)
-    trades = union_all([trade_log.read_dates(days), other_days]).selectExpr(*TRADE_COLUMNS)
-    quotes = union_all([enriched.read_dates(days), new_quotes]).selectExpr(*QUOTE_COLUMNS)
-    enriched.rewrite(with_last_trade(quotes, trades).withColumn("day", calendar_date()))
+
+def _outdated_quotes(enriched: BatchLog, history: _TradeHistory, new_trades: DataFrame) -> DataFrame:
+    changes = new_trades.groupBy(*SERIES, calendar_date()).agg(
+        F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm")
+    )
+    reach = broadcast_if_small(reach_of_changes(changes, history.around(Spans.of(new_trades))))
+    stored = enriched.entries(Spans.of(reach, "from_tm", "until_tm")).join(reach, SERIES)
+    return stored.where("event_tm BETWEEN from_tm AND until_tm")
+
+
+def enrich_batch(ticks: DataFrame, batch_id: int, path: str) -> None:
+    """Store a micro-batch's trades, then enrich its quotes and those earlier ones that its trades outdate."""
+    enriched, history = _enriched_log(ticks.sparkSession, path), _TradeHistory(ticks.sparkSession, f"{path}/_state")
+    new_trades, quotes = split_kinds(ticks)
+    new_trades, quotes = history.add(new_trades, batch_id), quotes.select(*QUOTE_COLUMNS)
+    if batch_id > 0:
+        quotes = checkpoint(quotes.union(_outdated_quotes(enriched, history, new_trades).select(*QUOTE_COLUMNS)))
+    enriched.add(with_last_trade(quotes, history.around(Spans.of(quotes))), batch_id)
 
 
 def start_enrichment(trades: DataFrame, quotes: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:
@@ -83,7 +86,7 @@ def start_enrichment(trades: DataFrame, quotes: DataFrame, path: str, trigger: T
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     """The enriched quotes so far."""
-    return table_by_day(spark, path, _ENRICHED_SCHEMA).read_or_empty().drop("day")
+    return _enriched_log(spark, path).read()
 
 
 def stream_quotes_with_last_trade(spark: SparkSession, data_dir: str) -> DataFrame:

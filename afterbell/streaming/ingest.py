@@ -1,5 +1,7 @@
 """The extract and the trade load, run continuously."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,43 +9,43 @@ from afterbell.operators.unions import union_all
 from afterbell.operators.versions import single_version
 from afterbell.schemas import TRADE, TRADE_COLUMNS, TRADE_VALUES, schema_of
 from afterbell.scratch import scratch_folder
-from afterbell.sources.dated_table import DatedTable, dates_of
-from afterbell.sources.landing import FEEDS
-from afterbell.sources.staging import identified
+from afterbell.sources.landing import FEEDS, refuse_hidden_files
+from afterbell.sources.staging import FOLDER_COLUMNS, identified
 from afterbell.sources.tables import STAGED_EVENTS
+from afterbell.streaming.log import BatchLog
 from afterbell.streaming.runtime import Trigger, for_each_batch, resumable_writer, stream_table
 
 
 def start_extract(
     spark: SparkSession, landing: str, staging: str, trigger: Trigger = None, **options: str
 ) -> StreamingQuery:
-    """Validate the files of both feeds as they land, and append them to a staging table by kind.
+    """Validate the files of both feeds as they land, and append them to a staging table by kind and delivery.
 
     The file sink's commit log makes each file count once. `options` go to the sources.
     """
+    refuse_hidden_files(spark, landing, [feed.pattern() for feed in FEEDS])
     feeds = [feed.read(spark.readStream.options(**options), f"{landing}/{feed.pattern()}") for feed in FEEDS]
-    writer = resumable_writer(union_all(feeds).drop("source_label"), staging, trigger)
-    return writer.partitionBy("partition").format("parquet").start(staging)
+    writer = resumable_writer(union_all(feeds), staging, trigger)
+    return writer.partitionBy(*FOLDER_COLUMNS).format("parquet").start(staging)
 
 
-def _trade_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, schema_of([*TRADE_COLUMNS, "trade_size"]))
+def _trade_log(spark: SparkSession, path: str) -> BatchLog:
+    newest = partial(single_version, values=TRADE_VALUES)
+    return BatchLog(spark, path, schema_of([*TRADE_COLUMNS, "trade_size"]), newest, date_column="trade_dt")
 
 
 def start_latest_trades(events: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:
-    """Keep exactly one row per trade, its newest version, from a stream of staged events."""
+    """Keep a table by trade date that reads as one row per trade, its newest version, from staged events."""
 
-    def merge(trades: DataFrame, _batch_id: int) -> None:
-        table = _trade_table(trades.sparkSession, path)
-        stored = table.recover().read_dates(dates_of(trades))
-        table.rewrite(single_version(stored.unionByName(trades), TRADE_VALUES))
+    def upsert(trades: DataFrame, batch_id: int) -> None:
+        _trade_log(trades.sparkSession, path).add(trades, batch_id)
 
-    return for_each_batch(identified(events, TRADE).select(*TRADE_COLUMNS, "trade_size"), path, merge, trigger)
+    return for_each_batch(identified(events, TRADE).select(*TRADE_COLUMNS, "trade_size"), path, upsert, trigger)
 
 
 def read_latest_trades(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of every trade so far."""
-    return _trade_table(spark, path).read_or_empty()
+    return _trade_log(spark, path).read()
 
 
 def stream_latest_trades(spark: SparkSession, data_dir: str) -> DataFrame:

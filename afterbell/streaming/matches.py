@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.functions.prices import is_priced_trade
 from afterbell.functions.times import interval, slot_number
-from afterbell.operators.joins import broadcast_if_small
 from afterbell.operators.skew import has_hot_key
 from afterbell.operators.unions import by_kind, union_all
 from afterbell.schemas import PRICE, SERIES, schema_of
 from afterbell.scratch import scratch_folder
 from afterbell.sources.tables import QUOTES, TRADES
-from afterbell.streaming.runtime import BatchLog, Trigger, calendar_date, for_each_batch, split_kinds, stream_table
+from afterbell.streaming.log import BatchLog, Spans
+from afterbell.streaming.runtime import Trigger, for_each_batch, split_kinds, stream_table
 
 MAX_QUOTE_AGE = timedelta(seconds=2)
 
@@ -64,40 +64,24 @@ def _match_log(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, _MATCH_SCHEMA, time="trade_tm")
 
 
-def _with_minute(rows: DataFrame, time: str = "event_tm") -> DataFrame:
-    return rows.withColumn("minute", slot_number(F.col(time), timedelta(minutes=1)))
-
-
-def _new_matches(trades: DataFrame, quotes: DataFrame, matches: DataFrame, batch_id: int) -> DataFrame:
-    """The matches of logged ticks that involve a tick of this micro-batch, and that no earlier one has found.
+def append_matches(ticks: DataFrame, batch_id: int, path: str) -> None:
+    """Store a micro-batch's ticks, and append the matches that they complete and no earlier one has found.
 
-    Older rows are shuffled only if their series has a new tick within a minute or so.
+    Older rows are read only from the minutes around the new ticks.
     """
-    is_new, minute = F.col("batch_id") == batch_id, F.col("minute")
-    new_minutes = _with_minute(union_all([trades, quotes]).where(is_new)).select(*SERIES, minute).distinct()
-    nearby = broadcast_if_small(new_minutes.withColumn("minute", F.explode(F.sequence(minute - 1, minute + 1))))
-    trades, quotes, matches = (
-        rows.join(nearby, nearby.columns, "left_semi")
-        for rows in (_with_minute(trades), _with_minute(quotes), _with_minute(matches, "trade_tm"))
-    )
-    found = match_trades(trades.where(is_new), quotes).union(match_trades(trades.where(~is_new), quotes.where(is_new)))
-    return found.join(matches.where(~is_new), _MATCH_SCHEMA.names, "left_anti")
-
-
-def append_matches(ticks: DataFrame, batch_id: int, path: str) -> None:
-    """Store a micro-batch's ticks, and append the matches that they complete."""
     spark = ticks.sparkSession
     trade_log = BatchLog(spark, f"{path}/_state/trades", _TRADE_SCHEMA)
     quote_log = BatchLog(spark, f"{path}/_state/quotes", _QUOTE_SCHEMA)
     match_log = _match_log(spark, path)
     new_trades, new_quotes = split_kinds(ticks)
-    touched = {*trade_log.add(new_trades, batch_id), *quote_log.add(new_quotes, batch_id)}
-    # A match can span midnight.
-    days = {day + timedelta(days=step) for day in touched for step in (-1, 0, 1)}
+    new_trades, new_quotes = trade_log.add(new_trades, batch_id), quote_log.add(new_quotes, batch_id)
 
-    trades, quotes, matches = (log.read_dates(days) for log in (trade_log, quote_log, match_log))
-    found = _new_matches(trades, quotes, matches, batch_id) if batch_id > 0 else match_trades(trades, quotes)
-    match_log.add(found.distinct().withColumn("day", calendar_date("trade_tm")).hint("rebalance", "day"), batch_id)
+    nearby = Spans.of(union_all([new_trades, new_quotes]), margin=1)
+    old_trades, old_quotes, old_matches = (
+        log.entries(nearby).where(F.col("batch_id") < batch_id) for log in (trade_log, quote_log, match_log)
+    )
+    found = match_trades(new_trades, new_quotes.union(old_quotes)).union(match_trades(old_trades, new_quotes))
+    match_log.add(found.distinct().join(old_matches, _MATCH_SCHEMA.names, "left_anti"), batch_id)
 
 
 def start_matching(trades: DataFrame, quotes: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:

@@ -1,7 +1,7 @@
 """Live alerts and feed statistics.
 
-Both are streaming aggregations in Spark's state store: their state has one row per result row, a few per
-series and day or a few hundred per exchange and day, whatever the traffic.
+The feed's periods are a streaming aggregation in Spark's state store, a few hundred rows per exchange and day
+whatever the traffic. Alerts grow with the symbols, so each micro-batch stores its own counts, which add up.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,20 +13,14 @@ from afterbell.functions.prices import is_usable_quote
 from afterbell.functions.times import micros_between
 from afterbell.market.daily import daily_closes
 from afterbell.operators.joins import join_lookup
-from afterbell.operators.unions import kind_counts
+from afterbell.operators.unions import kind_counts, union_all
 from afterbell.schemas import PRICE, QUOTE, SERIES, SERIES_DAY, TRADE, schema_of
 from afterbell.scratch import checkpoint, scratch_folder
-from afterbell.sources.dated_table import DatedTable
+from afterbell.sources.dated_table import DatedTable, dates_of
 from afterbell.sources.staging import of_kind
 from afterbell.sources.tables import QUOTES, STAGED_EVENTS, read_trades
-from afterbell.streaming.runtime import (
-    Trigger,
-    calendar_date,
-    for_each_batch,
-    stream_table,
-    table_by_day,
-    upsert_by_key,
-)
+from afterbell.streaming.log import BatchLog, newest_by
+from afterbell.streaming.runtime import Trigger, for_each_batch, stream_table
 
 ALERT_PERCENT = 3
 PERIOD, PERIOD_STEP = "15 minutes", "5 minutes"
@@ -46,37 +40,53 @@ _PERIOD_SCHEMA = schema_of(
 )
 
 
-def _with_previous_close(quotes: DataFrame, trades: DataFrame) -> DataFrame:
-    """Add `closing_pr` to a stream, whose dates are not known beforehand, by two equality joins.
+class _PreviousCloses:
+    """The close before any trade date, prepared once for a stream whose dates are not known beforehand.
 
-    One lookup lists each close under the dates up to the next close. The other has each series' last close,
-    which holds for all later dates.
+    A dated table lists each close under the dates up to the next close. Each series' last close holds for all later
+    dates.
     """
-    next_dt = F.lead("trade_dt").over(Window.partitionBy(*SERIES).orderBy("trade_dt"))
-    closes = checkpoint(daily_closes(trades, SERIES).withColumn("next_dt", next_dt))
-    by_date = closes.selectExpr(*SERIES, "explode(sequence(trade_dt + 1, next_dt)) AS trade_dt", "close_pr")
-    last = closes.where("next_dt IS NULL").selectExpr(*SERIES, "trade_dt AS last_dt", "close_pr AS last_pr")
-    joined = join_lookup(join_lookup(quotes, by_date, SERIES_DAY, "left"), last, SERIES, "left")
-    return joined.withColumn("closing_pr", F.expr("IF(trade_dt > last_dt, last_pr, close_pr)"))
+
+    def __init__(self, trades: DataFrame):
+        spark, next_dt = trades.sparkSession, F.lead("trade_dt").over(Window.partitionBy(*SERIES).orderBy("trade_dt"))
+        closes = checkpoint(daily_closes(trades, SERIES).withColumn("next_dt", next_dt))
+        self._by_date = DatedTable(spark, scratch_folder(spark, "closes"), schema_of(SERIES_DAY, close_pr=PRICE))
+        self._by_date.append(closes.withColumn("trade_dt", F.expr("explode(sequence(trade_dt + 1, next_dt))")))
+        self._last = checkpoint(closes.where("next_dt IS NULL").withColumnRenamed("trade_dt", "last_dt"))
+
+    def join(self, quotes: DataFrame) -> DataFrame:
+        """The `quotes` that have a previous close, with it as `closing_pr`. Only their dates' closes are read."""
+        dates = dates_of(quotes)
+        later = self._last.withColumn("trade_dt", F.explode(F.lit(dates).cast("array<date>"))).where("trade_dt > last_dt")
+        closes = union_all([self._by_date.read_dates(dates), later]).selectExpr(*SERIES_DAY, "close_pr AS closing_pr")
+        return join_lookup(quotes, closes, SERIES_DAY)
+
+
+def _merge_alerts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SERIES_DAY, "direction", "closing_pr").agg(
+        F.min("first_breach_tm").alias("first_breach_tm"), F.sum("breach_count").alias("breach_count")
+    )
+
+
+def _alert_log(spark: SparkSession, path: str) -> BatchLog:
+    return BatchLog(spark, path, _ALERT_SCHEMA, _merge_alerts, time="first_breach_tm", date_column="trade_dt")
+
+
+def _period_log(spark: SparkSession, path: str) -> BatchLog:
+    return BatchLog(spark, path, _PERIOD_SCHEMA, newest_by("exchange", "period_start"), time="period_start")
 
 
 def start_movement_alerts(quotes: DataFrame, trades: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep one alert per series, day and direction in which a quote stood over 3% from the previous close."""
     direction = f"""CASE WHEN bid_pr * 100 > closing_pr * {100 + ALERT_PERCENT} THEN 'up'
-        WHEN ask_pr * 100 < closing_pr * {100 - ALERT_PERCENT} THEN 'down' END"""
-    key = [*SERIES_DAY, "direction"]
-    alerts = (
-        _with_previous_close(quotes.where(is_usable_quote()), trades)
-        .withColumn("direction", F.expr(direction))
-        .where("direction IS NOT NULL")
-        .groupBy(*key, "closing_pr")
-        .agg(F.min("event_tm").alias("first_breach_tm"), F.count("*").alias("breach_count"))
-    )
+        WHEN ask_pr * 100 < closing_pr * {100 - ALERT_PERCENT} THEN 'down' END AS direction"""
+    closes = _PreviousCloses(trades)
 
-    def store(changes: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(DatedTable(changes.sparkSession, path, _ALERT_SCHEMA), changes, key)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        breaches = closes.join(batch).selectExpr("*", direction, "event_tm AS first_breach_tm", "1L AS breach_count")
+        _alert_log(batch.sparkSession, path).add(_merge_alerts(breaches.where("direction IS NOT NULL")), batch_id)
 
-    return for_each_batch(alerts, path, store, trigger)
+    return for_each_batch(quotes.where(is_usable_quote()), path, store, trigger)
 
 
 def start_feed_monitor(events: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:
@@ -91,23 +101,22 @@ def start_feed_monitor(events: DataFrame, path: str, trigger: Trigger = None) ->
             F.expr(f"count_if(delay_us > {MAX_NORMAL_DELAY_US}) AS delayed_count"),
             F.expr("max(delay_us) AS max_delay_us"),
         )
-        .withColumn("day", calendar_date("period_start"))
     )
 
-    def store(changes: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(table_by_day(changes.sparkSession, path, _PERIOD_SCHEMA), changes, ["exchange", "period_start"])
+    def store(changes: DataFrame, batch_id: int) -> None:
+        _period_log(changes.sparkSession, path).add(changes, batch_id)
 
     return for_each_batch(periods, path, store, trigger)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """The alerts so far."""
-    return DatedTable(spark, path, _ALERT_SCHEMA).read_or_empty()
+    return _alert_log(spark, path).read()
 
 
 def read_periods(spark: SparkSession, path: str) -> DataFrame:
     """The feed monitor's periods so far, including those that are still open."""
-    return table_by_day(spark, path, _PERIOD_SCHEMA).read_or_empty().drop("day")
+    return _period_log(spark, path).read()
 
 
 def stream_movement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,19 @@
-"""Sources, sinks and state that the streaming jobs share.
+"""Sources and sinks that the streaming jobs share.
 
-A correction may come weeks late, so no watermark can bound the state. Jobs whose state would grow with the
-traffic therefore keep it in dated Parquet tables, and each micro-batch reads only the dates it touches.
 Every step of a micro-batch can be repeated, which together with the checkpoint gives exactly-once results.
 """
 
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from afterbell.operators.versions import upsert
 from afterbell.schemas import QUOTE, TRADE
-from afterbell.scratch import checkpoint
-from afterbell.sources.dated_table import DatedTable, dates_of
-from afterbell.sources.files import StoragePath, partition_values
+from afterbell.scratch import temporary_scratch
+from afterbell.sources.files import StoragePath
 from afterbell.sources.tables import TABLE_SCHEMAS, table_path
 
 # Arguments of `DataStreamWriter.trigger`, such as {"processingTime": "1 minute"}. None drains and stops.
@@ -49,62 +44,14 @@ def for_each_batch(
     stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
     """Start calling `apply` with the new or changed rows of each micro-batch, and its id."""
-    return resumable_writer(stream, path, trigger).outputMode("update").foreachBatch(apply).start()
 
+    def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            apply(batch, batch_id)
 
-def upsert_by_key(table: DatedTable, changes: DataFrame, key: list[str]) -> None:
-    """Replace the table's rows for the keys in `changes`, the updates of a streaming aggregation.
-
-    Only the dates that those lie on are rewritten. Spark does not rebalance the output of a state store, which
-    would give each date one file per state partition, so a date's few rows are gathered outright.
-    """
-    changes = changes.repartition(table.date_column)
-    if table.recover().is_new():
-        table.replace(changes, arranged=True)
-        return
-    changes = checkpoint(changes)
-    if dates := dates_of(changes, table.date_column):
-        table.rewrite(upsert(table.read_dates(dates), changes, key))
-
-
-def calendar_date(time: str = "event_tm") -> Column:
-    """The calendar date of a time column, which for an event need not be its trade date."""
-    return F.col(time).cast("date")
-
-
-def table_by_day(spark: SparkSession, path: str, schema: T.StructType) -> DatedTable:
-    """A table of `schema` that is stored by an added calendar date, `day`."""
-    return DatedTable(spark, path, T.StructType([*schema, T.StructField("day", T.DateType())]), "day")
+    return resumable_writer(stream, path, trigger).outputMode("update").foreachBatch(apply_and_tidy_up).start()
 
 
 def split_kinds(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The trades and the quotes of a micro-batch that holds both."""
     return ticks.where(F.col("rec_type") == TRADE), ticks.where(F.col("rec_type") == QUOTE)
-
-
-class BatchLog:
-    """Rows appended by calendar date and micro-batch. A repeated micro-batch replaces its own folders."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, time: str = "event_tm"):
-        self._table = table_by_day(spark, path, T.StructType([*schema, T.StructField("batch_id", T.LongType())]))
-        self._root = StoragePath(spark, path)
-        self._columns, self._time = schema.names, time
-
-    def add(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Store the rows of a micro-batch, and return the dates that they lie on.
-
-        Ticks come roughly in time order, so each task has few dates and nothing is shuffled.
-        """
-        folders = {"day": calendar_date(self._time), "batch_id": F.lit(batch_id)}
-        writer = rows.selectExpr(*self._columns).withColumns(folders).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._root.uri, "overwrite", list(folders))
-        written = self._root.glob(f"day=*/batch_id={batch_id}")
-        return [date.fromisoformat(partition_values(folder)[0]) for folder in written]
-
-    def read_dates(self, dates: Collection[date]) -> DataFrame:
-        """The rows of `dates`, with their `day` and `batch_id`."""
-        return self._table.read_dates(dates)
-
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self._table.read_or_empty().selectExpr(*self._columns)

@@ -3,19 +3,43 @@
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from afterbell.plans.extract import run_extract
+from afterbell.plans.load import LoadMode, load_new_deliveries, tick_tables
+from afterbell.plans.nightly import run_end_of_day
+from afterbell.schemas import TRADE, TRADE_SCHEMA
+from afterbell.scratch import shared_folder
 from afterbell.sources.staging import read_staging
 from afterbell.sources.tables import QUOTES, STAGED_EVENTS, TRADES, read_table
 from afterbell.streaming import bars, bursts, enrichment, ingest, matches, monitors, sql
+from afterbell.streaming.log import BatchLog, Spans
 from afterbell.streaming.runtime import stream_table
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.ticks import FRIDAY, THURSDAY, TUESDAY, at, csv_line, json_line, land, quote, trade, tuples, write_tables
+from tests.ticks import (
+    FRIDAY,
+    THURSDAY,
+    TUESDAY,
+    at,
+    csv_line,
+    data_files,
+    json_line,
+    land,
+    quote,
+    staged,
+    trade,
+    trade_frame,
+    tuples,
+    write_tables,
+)
 
 
 @dataclass(frozen=True)
@@ -28,12 +52,16 @@ class Job:
     streamed: tuple[str, ...]
     static: tuple[str, ...] = ()
 
-    def feed(self, spark: SparkSession, folder: Path, part: int, **tables: list[dict]) -> DataFrame:
-        """Deliver more rows, run until all are taken in, and return the result so far."""
+    def take_in(self, spark: SparkSession, folder: Path, part: int, **tables: list[dict]) -> None:
+        """Deliver more rows, and run until all are taken in."""
         data_dir = write_tables(folder / "data", part, **tables)
         streams = [stream_table(spark, data_dir, name) for name in self.streamed]
         lookups = [read_table(spark, data_dir, name) for name in self.static]
         self.start(*streams, *lookups, str(folder / "result")).awaitTermination()
+
+    def feed(self, spark: SparkSession, folder: Path, part: int, **tables: list[dict]) -> DataFrame:
+        """Take in more rows, and return the result so far."""
+        self.take_in(spark, folder, part, **tables)
         return self.read(spark, str(folder / "result"))
 
 
@@ -101,3 +129,64 @@ def test_the_continuous_extract_stages_each_file_once(spark, settings):
     forget_commit(Path(settings.staging), 0)
     land(settings.landing, "json/2020-08-04/NASDAQ/a.txt", json_line(trade("10:00", 2)))
     assert catch_up() == [("B", None), ("T", 1), ("T", 2)]
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        run_extract(spark, settings)
+
+
+def test_a_streamed_delivery_is_loaded_again_when_it_has_grown(spark, settings):
+    trades = tick_tables(spark, settings)[TRADE]
+    for count, name in enumerate(["a.txt", "b.txt"], 1):
+        land(settings.landing, f"csv/odd 100%/NYSE/{name}", csv_line(trade("10:00", 1)))
+        ingest.start_extract(spark, settings.landing, settings.staging).awaitTermination()
+        load_new_deliveries(spark, settings, LoadMode.REPLACE)
+        assert trades.read().count() == count
+    files = data_files(settings.trades)
+    run_end_of_day(spark, settings, resume=True)
+    assert data_files(settings.trades) == files
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows Parquet hands over for `rows`, before Spark filters them."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("name", ["latest", "enriched", "bars", "bursts", "matches"])
+def test_a_late_row_costs_a_few_pages_however_large_its_day(spark, tmp_path, monkeypatch, name):
+    def tables(times):
+        trades = [trade(f"{time:%X}", 10) for time in times]
+        ticks = {TRADES: trades, QUOTES: [quote(f"{time:%X}") for time in times], STAGED_EVENTS: map(staged, trades)}
+        return {table: list(ticks[table]) for table in JOBS[name].streamed}
+
+    def recording(log, within=None, entries=BatchLog.entries):
+        scanned.append(rows_scanned(entries(log, within)))
+        return entries(log, within)
+
+    day, scanned = [at("00:00") + timedelta(seconds=3 * step) for step in range(28_000)], []
+    JOBS[name].feed(spark, tmp_path, 0, **tables(random.Random(0).sample(day, len(day))))
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    files, scratch_entries = data_files(tmp_path / "result"), set(scratch.iterdir())
+    monkeypatch.setattr(BatchLog, "entries", recording)
+    JOBS[name].take_in(spark, tmp_path, 1, **tables([at("12:00:01")]))
+
+    assert max(scanned, default=0) <= 4_000
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in set(data_files(tmp_path / "result")) - set(files)) < 50
+    assert set(scratch.iterdir()) <= scratch_entries
+
+
+def test_a_log_is_compacted_without_losing_or_doubling_a_repeated_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("afterbell.streaming.log.MIN_ADDITIONS", 2)
+    log = BatchLog(spark, str(tmp_path), TRADE_SCHEMA)
+    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+        log.add(trade_frame(spark, trade(f"1{batch_id}:00", batch_id)), batch_id)
+    assert tuples(log.read(), "trade_pr") == [(number,) for number in range(5)]
+    assert len(data_files(tmp_path)) <= 3
+
+
+def test_spans_cover_their_ranges_with_a_bounded_filter():
+    assert Spans.covering([(5, 6), (1, 4), (2, 3), (4, 5), (70, 71)]).ranges == [(1, 6), (70, 71)]
+    assert Spans.covering([(1, 6), (70, 71)]).widened(timedelta(minutes=30)).ranges == [(0, 30), (60, 90)]
+    spans = Spans.covering((start**2, start**2 + 1) for start in range(100))
+    assert len(spans.ranges) == 32
+    assert all(any(first <= start**2 < end for first, end in spans.ranges) for start in range(100))
