@@ -1,11 +1,16 @@
 """Groups of symbols whose daily returns move together.
 
-Each pair is correlated over the days that it shares, so no index can rule pairs out exactly. But the ticks
-are first reduced to one short vector per symbol, and pairs never become rows: the correlation matrix is
+The ticks are first reduced to one short vector per symbol, and pairs never become rows: the correlation matrix is
 cut into tiles, a task computes one tile by matrix products, and it emits at most one link per symbol.
+
+Between symbols with the same days, the correlation is the cosine of the angle between their centred returns. Such
+symbols are sorted into blocks that point the same way, and the triangle inequality rules out the tiles of blocks
+that point far apart. Symbols with different days are correlated over those they share, so their tiles all stay.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,6 +19,7 @@ from pyspark.sql import functions as F
 
 from afterbell.market.daily import daily_returns
 from afterbell.operators.components import connected_components
+from afterbell.operators.ranks import number_rows
 from afterbell.scratch import checkpoint
 from afterbell.shipping import shipped
 from afterbell.sources.tables import read_trades
@@ -24,6 +30,8 @@ SYMBOLS_PER_BLOCK = 1_000
 
 # A variance this small against the sum of squares is rounding noise: the returns are constant.
 _RELATIVE_NOISE = 1e-12
+_ANGLE_NOISE = 1e-6
+_SAMPLED_SYMBOLS = 2_000
 
 
 def _linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,11 +46,57 @@ def _linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (days >= MIN_SHARED_DAYS) & defined & (days * (x @ y.T) - sum_x * sum_y >= needed)
 
 
+def _returns(symbols: pd.DataFrame, days: int) -> np.ndarray:
+    returns = np.full((len(symbols), days), np.nan)
+    for row, own_days, values in zip(returns, symbols["days"], symbols["values"], strict=True):
+        row[own_days] = values
+    return returns
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), np.finfo(float).tiny)
+
+
+def _directions(symbols: pd.DataFrame, days: int) -> np.ndarray:
+    returns = _returns(symbols, days)
+    return _unit(np.nan_to_num(returns - np.nanmean(returns, axis=1, keepdims=True)))
+
+
+def _spread_out(directions: np.ndarray, count: int) -> np.ndarray:
+    """`count` of the `directions`, each as far as can be from those before it."""
+    chosen, nearest = [], np.full(len(directions), -np.inf)
+    for _ in range(min(count, len(directions))):
+        chosen.append(nearest.argmin())
+        nearest = np.maximum(nearest, directions @ directions[chosen[-1]])
+    return directions[chosen]
+
+
+def _with_nearest_pivot(pivots: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for symbols in batches:
+        yield symbols.assign(pivot=(_directions(symbols, pivots.shape[1]) @ pivots.T).argmax(axis=1))
+
+
+def _cone(days: int, block: pd.DataFrame) -> pd.DataFrame:
+    """A cone that holds the block's directions, and the `calendar` of its symbols if they all have the same."""
+    directions = _directions(block, days)
+    axis, calendars = _unit(directions.sum(axis=0)), {tuple(own.tolist()) for own in block["days"]}
+    radius = np.arccos(np.clip((directions @ axis).min(), -1, 1))
+    calendar = str(*calendars) if len(calendars) == 1 else None
+    return pd.DataFrame([{"block": block["block"].iloc[0], "calendar": calendar, "axis": axis, "radius": radius}])
+
+
+def _partners(cones: pd.DataFrame, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each block, the blocks whose symbols may be linked with its own."""
+    for block in (block for batch in batches for block in batch.itertuples()):
+        angles = np.arccos(np.clip(np.stack(cones["axis"]) @ block.axis, -1, 1))
+        is_far = angles - cones["radius"] - block.radius > math.acos(MIN_CORRELATION) + _ANGLE_NOISE
+        partners = cones["block"][~(is_far & (cones["calendar"] == block.calendar))]
+        yield pd.DataFrame({"block": block.block, "partner": partners})
+
+
 def _tile_links(tile: pd.DataFrame) -> pd.DataFrame:
     """Links that connect the same symbols as all correlated pairs of the tile do."""
-    returns = np.full((len(tile), max(days.max() for days in tile["days"]) + 1), np.nan)
-    for row, days, values in zip(returns, tile["days"], tile["values"], strict=True):
-        row[days] = values
+    returns = _returns(tile, max(days.max() for days in tile["days"]) + 1)
     left, right = (np.flatnonzero(tile["block"] == tile[side]) for side in ("left_block", "right_block"))
     rows, columns = np.nonzero(_linked(returns[left], returns[right]))
     first, second, root = left[rows], right[columns], np.arange(len(tile))
@@ -54,25 +108,41 @@ def _tile_links(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"symbol": symbols, "peer": symbols[root]})[root != np.arange(len(tile))]
 
 
-def correlated_groups(returns: DataFrame, symbols_per_block: int = SYMBOLS_PER_BLOCK) -> DataFrame:
-    """Each symbol with enough `daily_returns`, with the least symbol and the size of its group."""
-    vectors = checkpoint(
+def return_vectors(returns: DataFrame) -> DataFrame:
+    """Each symbol with enough `daily_returns`, with its `days` in order and their `values`."""
+    return checkpoint(
         returns.groupBy("symbol")
-        .agg(F.expr("collect_list(struct(day, value)) AS returns"))
+        .agg(F.expr("sort_array(collect_list(struct(day, value))) AS returns"))
         .where(f"size(returns) >= {MIN_SHARED_DAYS}")
         .selectExpr("symbol", "returns.day AS days", "returns.value AS values")
     )
-    blocks = max(1, math.ceil(vectors.count() / symbols_per_block))
-    tile = ["left_block", "right_block"]
-    links = (
-        vectors.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
-        .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS partner")
-        .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
-        # Tiles are light in bytes but heavy in work, so their partitions must not be coalesced.
-        .repartition(blocks * (blocks + 1) // 2, *tile)
-        .groupBy(*tile)
-        .applyInPandas(shipped(_tile_links), "symbol string, peer string")
-    )
+
+
+def in_tiles(vectors: DataFrame, symbols_per_block: int = SYMBOLS_PER_BLOCK) -> DataFrame:
+    """The `vectors` with their `block`, once for each tile (`left_block`, `right_block`) that may hold a link.
+
+    A bounded sample gives the directions by which symbols are sorted. It decides only how many tiles are ruled out.
+    """
+    symbols, days = vectors.selectExpr("count(*)", "coalesce(max(array_max(days)), 0) + 1").first()
+    sample = vectors.orderBy(F.xxhash64("symbol")).limit(_SAMPLED_SYMBOLS).toArrow().to_pandas()
+    pivots = _spread_out(_directions(sample, days), math.ceil(symbols / symbols_per_block))
+    pointed = vectors.mapInPandas(partial(shipped(_with_nearest_pivot), pivots), f"{vectors.schema.toDDL()}, pivot int")
+    numbered = number_rows(pointed, [F.xxhash64("days"), F.col("pivot"), F.col("symbol")], "place")
+    blocks = numbered.selectExpr(*vectors.columns, f"(place - 1) div {symbols_per_block} AS block")
+    schema = "block long, calendar string, axis array<double>, radius double"
+    cones = checkpoint(blocks.groupBy("block").applyInPandas(lambda block: _cone(days, block), schema))
+    tiles = cones.mapInPandas(partial(_partners, cones.toArrow().to_pandas()), "block long, partner long")
+    sides = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
+    return blocks.join(tiles, "block").withColumns(sides)
+
+
+def correlated_groups(returns: DataFrame, symbols_per_block: int = SYMBOLS_PER_BLOCK) -> DataFrame:
+    """Each symbol with enough `daily_returns`, with the least symbol and the size of its group."""
+    vectors, tile = return_vectors(returns), ["left_block", "right_block"]
+    # Tiles are light in bytes but heavy in work, so their partitions must not be coalesced.
+    partitions = int(returns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = in_tiles(vectors, symbols_per_block).repartition(partitions, *tile)
+    links = tiles.groupBy(*tile).applyInPandas(shipped(_tile_links), "symbol string, peer string")
     roots = connected_components(links).withColumnRenamed("node", "symbol")
     members = vectors.join(roots, "symbol", "left").selectExpr("symbol", "coalesce(root, symbol) AS group_symbol")
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
