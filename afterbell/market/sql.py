@@ -334,3 +334,45 @@ SELECT {EVENT_KEY}, arrival_tm, trade_pr, max(bid) AS away_bid_pr, min(ask) AS a
 FROM {_standing_sides(PRICED_TRADES, ">")} WHERE venue != exchange
 GROUP BY {EVENT_KEY}, arrival_tm, trade_pr HAVING shortfall > 0
 """
+
+_TRADABLE_QUOTES = f"(FROM {USABLE_QUOTES} WHERE bid_size > 0 AND ask_size > 0 AND ask_pr <= bid_pr + bid_pr)"
+
+MOVING_AVERAGE_BACKTEST = f"""
+WITH holdings AS (
+    SELECT *, row_number() OVER w AS place, if(lead(event_tm) OVER w IS NULL, 0, coalesce(last_value(
+        CASE WHEN last_trade_pr > last_moving_avg_pr THEN 1 WHEN last_trade_pr < last_moving_avg_pr THEN -1 END
+        IGNORE NULLS) OVER w, 0)) AS holding
+    FROM ({enriched_quotes("eod_trades", _TRADABLE_QUOTES)})
+    WINDOW w AS (PARTITION BY trade_dt, symbol, exchange ORDER BY {QUOTE_ORDER})
+), orders AS (
+    SELECT *, holding - lag(holding, 1, 0) OVER (PARTITION BY trade_dt, symbol, exchange ORDER BY place) AS bought
+    FROM holdings
+), days AS (
+    SELECT trade_dt, symbol, exchange, count(*) FILTER (bought != 0) AS order_count,
+        sum(-bought * if(bought > 0, ask_pr, bid_pr)::DECIMAL(28,14)) AS profit
+    FROM orders GROUP BY ALL
+)
+SELECT *, greatest(max(total_profit) OVER (PARTITION BY symbol, exchange ORDER BY trade_dt), 0) - total_profit AS drawdown
+FROM (SELECT *, sum(profit) OVER (PARTITION BY symbol, exchange ORDER BY trade_dt) AS total_profit FROM days)
+"""
+
+MARKET_INDEX = f"""
+WITH members AS (FROM ({DAILY_PRICE_BARS}) WHERE previous_close_pr IS NOT NULL),
+bases AS (
+    SELECT trade_dt, exchange, 100 * coalesce(product(geomean(close_pr / previous_close_pr)) OVER (
+        PARTITION BY exchange ORDER BY trade_dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS base
+    FROM members GROUP BY trade_dt, exchange
+), priced AS (
+    SELECT m.*, coalesce(price, previous_close_pr) AS price
+    FROM (SELECT *, trade_dt + TIME '09:30:00' + to_minutes(unnest(range(391))) AS mark_tm FROM members) m
+    ASOF LEFT JOIN (
+        SELECT trade_dt, symbol, exchange, event_tm AS mark_tm, last(trade_pr ORDER BY {TRADE_ORDER}) AS price
+        FROM {PRICED_TRADES} GROUP BY ALL
+    ) USING (trade_dt, symbol, exchange, mark_tm)
+)
+SELECT trade_dt, exchange, mark_tm, count(*) AS member_count,
+    count(*) FILTER (price > previous_close_pr) AS advancing_count,
+    count(*) FILTER (price < previous_close_pr) AS declining_count,
+    base * geomean(price / previous_close_pr) AS index_level
+FROM priced JOIN bases USING (trade_dt, exchange) GROUP BY trade_dt, exchange, mark_tm, base
+"""

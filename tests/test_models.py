@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterbell.market.sketches import SPREAD_QUANTILES, estimate_distinct, spread_quantiles
+from afterbell.market.sql import DAILY_RETURNS
 from afterbell.models import sql
 from afterbell.models.anomalies import minute_activity, quote_anomaly_scores, score_minutes
-from afterbell.models.comovement import correlated_groups
+from afterbell.models.comovement import correlated_groups, in_tiles, return_vectors
 from afterbell.models.direction import mid_moves, next_mid_direction, score_later_days
+from afterbell.models.factors import return_risk_factors
 from afterbell.models.forecast import forecast_later_days
 from afterbell.models.garch import fit_garch, garch_by_symbol
 from afterbell.models.liquidity import FEATURES, assign_tiers, liquidity_tiers
@@ -40,22 +42,38 @@ def test_garch_recovers_the_parameters_of_a_simulated_series():
     fit = fit_garch(returns)
     assert (fit["alpha"], fit["beta"]) == pytest.approx((0.1, 0.85), abs=0.03)
 
-    likelihood, variance = 0, fit["long_run_volatility"] ** 2
+    likelihood, variance, nu = 0, fit["long_run_volatility"] ** 2, fit["degrees_of_freedom"]
     for value in returns:
-        likelihood -= (math.log(2 * math.pi * variance) + value**2 / variance) / 2
+        scale = math.gamma((nu + 1) / 2) / math.gamma(nu / 2) / math.sqrt(math.pi * (nu - 2) * variance)
+        likelihood += math.log(scale * (1 + value**2 / (variance * (nu - 2))) ** (-(nu + 1) / 2))
         variance = fit["omega"] + fit["alpha"] * value**2 + fit["beta"] * variance
     assert (fit["log_likelihood"], fit["next_volatility"]) == pytest.approx((likelihood, math.sqrt(variance)))
 
 
+def test_mistyped_quotes_count_but_do_not_swamp_the_garch_fit():
+    returns = simulate_garch(alpha=0.05, beta=0.5, size=2_000)
+    returns[[500, 501]] = math.log(10), -math.log(10)
+    assert fit_garch(returns)["next_volatility"] == pytest.approx(0.001, rel=0.4)
+
+
 def test_garch_is_fitted_to_five_minute_mids_and_null_where_undefined(spark):
     mids = np.round(100 * np.exp(np.cumsum(simulate_garch(alpha=0.3, beta=0.6, size=70))), 4)
     quotes = [quote(clock(5 * slot + 4), mid, mid) for slot, mid in enumerate(mids)]
     quotes += [quote(clock(5 * slot), 50, 51, symbol=name) for slot in range(70) for name in ("AAA", "FLAT")]
     quotes += [quote(clock(4.5), None, 1), quote(clock(0), symbol="THIN"), quote(clock(5), 9, symbol="THIN")]
+    quotes += [quote(clock(0), symbol="ONE"), quote(clock(0), None, symbol="UNUSABLE")]
+    quotes += [quote(clock(5 * slot), *[100 if slot < 39 else 40] * 2, symbol="CRASH") for slot in range(40)]
     fits = {row.symbol: row.asDict() for row in garch_by_symbol(quote_frame(spark, *quotes)).collect()}
     expected = fit_garch(np.diff(np.log(mids)))
     assert {name: fits["AAA"][name] for name in expected} == pytest.approx(expected)
-    assert [(fits[name]["return_count"], fits[name]["alpha"]) for name in ("FLAT", "THIN")] == [(69, None), (1, None)]
+    assert {name: (fit["return_count"], fit["fit_status"], fit["alpha"] is None) for name, fit in fits.items()} == {
+        "AAA": (69, "fitted", False),
+        "CRASH": (39, "fitted", False),
+        "THIN": (1, "thin", False),
+        "FLAT": (69, "no_movement", True),
+        "ONE": (0, "no_returns", True),
+        "UNUSABLE": (0, "no_returns", True),
+    }
 
 
 def area_under_roc(scores, outcomes):
@@ -117,6 +135,29 @@ def test_comovement_over_many_tiles_equals_all_pairs(spark):
     assert tuples(groups, "symbol", "group_symbol", "group_size") == expected
 
 
+def test_tiles_of_symbols_that_point_apart_are_skipped(spark):
+    chance = np.random.default_rng(3)
+    returns = chance.standard_normal((22, 6))[:, np.arange(120) % 6] + 0.1 * chance.standard_normal((22, 120))
+    wide = pd.DataFrame(returns, columns=[f"S{number:03}" for number in range(120)])
+    long = spark.createDataFrame(pa.Table.from_pandas(wide.reset_index(names="day").melt("day", var_name="symbol")))
+    assert in_tiles(return_vectors(long), symbols_per_block=10).select("left_block", "right_block").distinct().count() == 6 * 3
+    expected = wide.columns[(wide.corr().to_numpy() >= 0.8).argmax(axis=1)]
+    assert tuples(correlated_groups(long, symbols_per_block=10), "symbol", "group_symbol") == list(zip(wide, expected))
+
+
+def test_risk_factors_are_the_singular_vectors_of_the_returns(spark, sample_dir):
+    wide = run_sql(DAILY_RETURNS, sample_dir).to_pandas().pivot(index="symbol", columns="day_nb", values="log_return")
+    wide = wide[(wide.count(axis=1) >= 15) & (wide.nunique(axis=1) > 1)]
+    centred = wide.sub(wide.mean(axis=1), axis=0).fillna(0).to_numpy()
+    left, strengths, _ = np.linalg.svd(centred / np.linalg.norm(centred, axis=1, keepdims=True))
+    loadings = left[:, :3] * strengths[:3] * np.sign(left[:, :3].sum(axis=0))
+
+    found = return_risk_factors(spark, sample_dir).toArrow().to_pandas().pivot(index="symbol", columns="factor_nb")
+    assert list(found.index) == list(wide.index)
+    np.testing.assert_allclose(found["loading"], loadings, atol=1e-9)
+    np.testing.assert_allclose(found["explained_share"].iloc[0], (loadings**2).mean(axis=0))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_tiers_are_settled_clusters_ordered_by_activity(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

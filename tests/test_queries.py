@@ -1,19 +1,34 @@
 """Every ready-made query with an exact result, against a plain SQL statement of the same rule."""
 
 import re
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from afterbell.audits import arrivals, corrections, deliveries, gaps, outliers, profiles, quarantine
 from afterbell.audits import sql as audits_sql
 from afterbell.cli import ready_made_queries
-from afterbell.market import averages, consolidated, daily, execution, movement, quoting, surroundings, tape, volume
+from afterbell.market import (
+    averages,
+    backtest,
+    consolidated,
+    daily,
+    execution,
+    index,
+    movement,
+    quoting,
+    surroundings,
+    tape,
+    volume,
+)
 from afterbell.market import sql as market_sql
 from afterbell.models import comovement, forecast
 from afterbell.models import sql as models_sql
-from afterbell.plans import load, maintenance, report, restatement, tracking
+from afterbell.plans import load, maintenance, nightly, report, restatement, tracking
 from afterbell.plans import sql as plans_sql
 from afterbell.sources import parsing
 from afterbell.sources import sql as sources_sql
@@ -32,6 +47,7 @@ SENSITIVE_TO_HOT_EVENTS = {
     tape.quotes_with_last_trade: market_sql.QUOTES_WITH_LAST_TRADE,
     averages.trade_moving_average_30min: market_sql.TRADE_MOVING_AVERAGE_30MIN,
     averages.trade_price_ema: market_sql.TRADE_PRICE_EMA,
+    backtest.moving_average_backtest: market_sql.MOVING_AVERAGE_BACKTEST,
     consolidated.best_bid_offer: market_sql.BEST_BID_OFFER,
     consolidated.trade_throughs: market_sql.TRADE_THROUGHS,
     execution.trade_side_flow: market_sql.TRADE_SIDE_FLOW,
@@ -54,6 +70,7 @@ ON_TICKS = SENSITIVE_TO_HOT_EVENTS | {
     load.eod_load_resume: plans_sql.EOD_LOAD_RESUME,
     maintenance.merge_trade_corrections: plans_sql.MERGE_TRADE_CORRECTIONS,
     maintenance.trade_date_slice: plans_sql.TRADE_DATE_SLICE,
+    nightly.nightly_catch_up: plans_sql.NIGHTLY_CATCH_UP,
     report.report_refresh_date: plans_sql.REPORT_REFRESH_DATE,
     report.report_ordered_export: plans_sql.REPORT_ORDERED_EXPORT,
     report.report_preview: plans_sql.REPORT_PREVIEW,
@@ -66,6 +83,7 @@ ON_TICKS = SENSITIVE_TO_HOT_EVENTS | {
     movement.daily_movement_summary: market_sql.DAILY_MOVEMENT_SUMMARY,
     daily.daily_price_bars: market_sql.DAILY_PRICE_BARS,
     daily.top_daily_movers: market_sql.TOP_DAILY_MOVERS,
+    index.market_index: market_sql.MARKET_INDEX,
     execution.trades_with_prevailing_quote: market_sql.TRADES_WITH_PREVAILING_QUOTE,
     quoting.quote_snapshots: market_sql.QUOTE_SNAPSHOTS,
     quoting.realized_volatility: market_sql.REALIZED_VOLATILITY,
@@ -105,15 +123,30 @@ EXACT = ON_TICKS | {
     bars.stream_minute_bars: streaming_sql.MINUTE_BARS,
 }
 
+RUNNING = threading.local()
+
 
 def run(session, query, data_dir):
+    RUNNING.plans = []
     result = query(session, data_dir)
-    return result.toArrow(), plan_of(result)
+    return result.toArrow(), "".join([*RUNNING.plans, plan_of(result)])
+
+
+def recording_its_plan(store):
+    def record(target, *arguments, **options):
+        if hasattr(RUNNING, "plans"):
+            RUNNING.plans.append(plan_of(target if isinstance(target, DataFrame) else target._df))
+        return store(target, *arguments, **options)
+
+    return record
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark):
-    """The rows and plan of each selected case. Such small queries finish much sooner side by side."""
+    """The rows of each selected case, and the plans of its result and of what it wrote on the way.
+
+    Such small queries finish much sooner side by side.
+    """
     as_if_large = spark.newSession()
     for name, value in AS_IF_LARGE.items():
         as_if_large.conf.set(name, value)
@@ -121,10 +154,13 @@ def runs(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     pool, futures = ThreadPoolExecutor(6), {}
-    for tables, query in ((case["tables"], case["query"]) for case in selected):
-        futures[tables, query] = pool.submit(run, sessions[tables], query, request.getfixturevalue(tables))
-    yield futures
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording_its_plan(DataFrameWriter.parquet))
+        patch.setattr(DataFrame, "checkpoint", recording_its_plan(DataFrame.checkpoint))
+        for tables, query in ((case["tables"], case["query"]) for case in selected):
+            futures[tables, query] = pool.submit(run, sessions[tables], query, request.getfixturevalue(tables))
+        yield futures
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(
