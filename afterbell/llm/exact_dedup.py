@@ -82,7 +82,6 @@ def _fetch(rows: DataFrame) -> DataFrame:
 
 def _decide(batch: DataFrame) -> DataFrame:
     """The decisions of a micro-batch, which holds its documents and the state entry of each of their digests."""
-    batch = checkpoint(batch)
     entries = batch.select("digest", "first").dropna()
     seen = checkpoint(batch.select("digest", "own").dropna().join(entries, "digest"))
     hits = seen.where("own != first")
@@ -107,7 +106,11 @@ def start_dedup(
     entries = seen.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(earliest.alias("first"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _decide(batch).write.parquet(f"{output}/batch_id={batch_id}", mode="overwrite")
+        # The stream's own session has adaptive execution off, and would not split a hot digest in the joins.
+        folder = scratch_folder(spark, "batch")
+        batch.write.parquet(folder)
+        decisions = _decide(spark.read.schema(batch.schema).parquet(folder))
+        decisions.write.parquet(f"{output}/batch_id={batch_id}", mode="overwrite")
 
     with _state_on_disk(spark):
         return for_each_batch(seen.unionByName(entries, allowMissingColumns=True), output, store, trigger)
