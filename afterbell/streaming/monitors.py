@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.functions.prices import is_usable_quote
-from afterbell.functions.times import micros_between
+from afterbell.functions.times import calendar_date, micros_between
 from afterbell.market.daily import daily_closes
 from afterbell.operators.joins import join_lookup
 from afterbell.operators.unions import kind_counts, union_all
@@ -104,7 +104,9 @@ def start_feed_monitor(events: DataFrame, path: str, trigger: Trigger = None) ->
     )
 
     def store(changes: DataFrame, batch_id: int) -> None:
-        _period_log(changes.sparkSession, path).add(changes, batch_id)
+        # Spark does not rebalance the output of a state store. An exchange has at most 288 periods a day.
+        gathered = changes.repartition("exchange", calendar_date("period_start"))
+        _period_log(changes.sparkSession, path).add(gathered, batch_id)
 
     return for_each_batch(periods, path, store, trigger)
 
