@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import slices
 from afterbell.llm.corpus import whole_text
-from afterbell.llm.html_tokens import BLOCK_TAGS, FURNITURE, INSIDE, LINK, OUTSIDE, TAG, UNMARKED, Token, tokens_of
+from afterbell.llm.html_tokens import BLOCK_TAGS, FURNITURE, INSIDE, LINK, TAG, UNMARKED, Token, views_of
 
 TRAINING_PAGES = 5_000
 MAX_FEATURES = 20_000
@@ -36,7 +36,7 @@ def _prior_share(features: Sequence[str]) -> float:
     """What is assumed of tokens that no labelled page has."""
     kind, zone, role, name, _ = features
     if zone != UNMARKED:
-        return 0.01 if zone == OUTSIDE else 0.99
+        return 0.99 if zone == INSIDE else 0.01
     if role == FURNITURE:
         return 0.05
     if kind == TAG:
@@ -61,14 +61,21 @@ class Weights:
         return min(log_odds, -_LEAST_WEIGHT) if features[0] == TAG else max(log_odds, _LEAST_WEIGHT)
 
 
+def _examples(page: str) -> Iterator[tuple[tuple[str, ...], bool, int]]:
+    """The features, label and count of each token of a labelled page, in every zone that it could be seen in."""
+    marked, *hidden = views_of(page)
+    for view in hidden:
+        for ((kind, zone, *rest), count, _), token in zip(marked, view):
+            for seen_in in {zone, token.features[1], UNMARKED}:
+                yield (kind, seen_in, *rest), zone == INSIDE, count
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         counts = Counter()
         for page in batch["html"].to_pylist():
-            for (kind, zone, *rest), count, _ in tokens_of(page):
-                if zone != UNMARKED:
-                    counts[(kind, zone, *rest), zone == INSIDE] += count
-                    counts[(kind, UNMARKED, *rest), zone == INSIDE] += count
+            for features, is_content, count in _examples(page):
+                counts[features, is_content] += count
         if counts:
             yield pa.record_batch([*zip(*counts), list(counts.values())], ["features", "is_content", "count"])
 
@@ -118,7 +125,7 @@ def _extract(weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     weight = lru_cache(MAX_FEATURES)(weights.of)
 
     def main_text(page: str) -> str:
-        tokens = tokens_of(page)
+        tokens = next(views_of(page))
         return _as_text(tokens[best_region(weight(features) * count for features, count, _ in tokens)])
 
     for batch in slices(batches, "html"):

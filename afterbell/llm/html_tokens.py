@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 TAG, WORD = "tag", "word"
-# Where a token lies, if the page marks its article by an element.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# Zones: where a token lies if the page marks its article by an element. If not, it may still be known to lie beside
+# the element that holds the headline and its text.
+INSIDE, OUTSIDE, UNMARKED, BESIDE = "inside", "outside", "unmarked", "beside"
 # Furniture is what the markup declares to be no part of an article.
 PLAIN, LINK, FURNITURE = "plain", "link", "furniture"
 
@@ -62,10 +63,15 @@ class _Element:
     holds_main: bool = False
     holds_headline: bool = False
     words: int = 0
+    plain_words: int = 0
     zone: str = UNMARKED
     role: str = PLAIN
 
 
+# A tag (None) or a text, with its element and its number of words.
+_Event = tuple[_Element, str | None, int]
+
+
 def _element(name: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(name, parent, parent.label, _FURNITURE_TAGS & {name}, name == "main")
     element.holds_headline = name == "h1"
@@ -82,8 +88,8 @@ def _element(name: str, attributes: str, parent: _Element) -> _Element:
     return element
 
 
-def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str | None, int]]]:
-    """The elements, parents first, and in page order each tag (None) or text with its element and word count."""
+def _parse(page: str) -> tuple[list[_Element], list[_Event]]:
+    """The elements, parents first, and the tags and texts in page order."""
     elements = [_Element("html")]
     stack, open_names, events, position = elements[:], Counter(), [], 0
 
@@ -151,28 +157,55 @@ def _assign_roles(elements: list[_Element]) -> None:
             element.role = LINK
 
 
-def _assign_zones(elements: list[_Element], plain_words: int) -> None:
-    """The mark is an article element, or else the main one, unless it is only a teaser beside the real text."""
+def _count_plain_words(elements: list[_Element], events: list[_Event]) -> None:
+    for element, text, count in events:
+        if text and element.role == PLAIN and element.name != "h1":
+            element.plain_words += count
+    for element in reversed(elements[1:]):
+        element.parent.plain_words += element.plain_words
+
+
+def _is_substantial(element: _Element, root: _Element) -> bool:
+    return 3 * element.plain_words > root.plain_words
+
+
+def _mark(elements: list[_Element]) -> _Element | None:
+    """An article element, or else the main one, unless it is only a teaser beside the real text."""
     marks = [
         each
         for each in elements
         if (each.name == "article" or each.is_main)
         and each.role != FURNITURE
-        and (each.holds_headline or 3 * each.words > plain_words)
+        and (each.holds_headline or _is_substantial(each, elements[0]))
     ]
-    if marks:
-        mark = max(marks, key=lambda each: (each.holds_headline, each.name == "article", each.words))
-        elements[0].zone = OUTSIDE
-        for element in elements[1:]:
-            element.zone = INSIDE if element is mark else element.parent.zone
+    return max(marks, key=lambda each: (each.holds_headline, each.name == "article", each.plain_words), default=None)
 
 
-def tokens_of(page: str) -> list[Token]:
-    """The tokens of a page, with character references decoded, and without comments, scripts, styles and title."""
-    elements, events = _parse(page)
-    _assign_roles(elements)
-    _assign_zones(elements, sum(count for element, text, count in events if text and element.role == PLAIN))
+def _headlined(elements: list[_Element]) -> _Element:
+    """The smallest element with a headline and a good part of the page's text, or else the whole page."""
+    holders = [each for each in elements if each.holds_headline and _is_substantial(each, elements[0])]
+    headlines = sum(each.name == "h1" and each.role != FURNITURE for each in elements)
+    return holders[-1] if holders and headlines == 1 else elements[0]
+
+
+def _tokens(elements: list[_Element], events: list[_Event], core: _Element, zones: tuple[str, str]) -> list[Token]:
+    """The tokens, with the first of `zones` for those within `core` and the second for the others."""
+    for element in elements:
+        element.zone = zones[0] if element is core else element.parent.zone if element.parent else zones[1]
     return [
         Token((TAG if text is None else WORD, each.zone, each.role, each.name, each.label), count, text or "")
         for each, text, count in events
     ]
+
+
+def views_of(page: str) -> Iterator[list[Token]]:
+    """The tokens of a page, and if it marks its article, then also the same tokens as if it did not.
+
+    Character references are decoded. Comments, scripts, styles and the title are left out.
+    """
+    elements, events = _parse(page)
+    _assign_roles(elements)
+    _count_plain_words(elements, events)
+    if mark := _mark(elements):
+        yield _tokens(elements, events, mark, (INSIDE, OUTSIDE))
+    yield _tokens(elements, events, _headlined(elements), (UNMARKED, BESIDE))

@@ -8,13 +8,14 @@ from hypothesis import strategies as st
 from afterbell.llm import queries
 from afterbell.llm.corpus import read_pages
 from afterbell.llm.html_extraction import Weights, best_region, extract_main_text, learn_weights
-from afterbell.llm.html_tokens import TAG, tokens_of
+from afterbell.llm.html_tokens import TAG, views_of
 from tests.llm.documents import ODD_ROWS, documents, prose, tally
 
 MENU = "<ul>" + "<li><a href='/'>Home</a></li>" * 6 + "</ul>"
 FIRST, SECOND, CHATTER = prose(40, 1), prose(30, 2), prose(90, 3)
 BODY = f"<h1>A title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 TEXT = f"A title\n{FIRST}\n{SECOND}\nEnd."
+SCRAPS = [*"<>/='\" &#;x", "<p>", "</p>", "<article>", "<nav>", "<!--", "<script>", "<a ", "<h1>"]
 
 
 def pages(spark, rows):
@@ -38,9 +39,9 @@ def test_the_scan_finds_the_best_sum(scores):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &#;x", "<p>", "</p>", "<article>", "<nav>", "<!--", "<script>", "<a ", "<h1>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_in_any_markup_words_score_above_zero_and_tags_below(parts):
-    for token in tokens_of("".join(parts)):
+    for token in next(views_of("".join(parts))):
         assert (Weights().of(token.features) < 0) == (token.features[0] == TAG)
 
 
@@ -49,6 +50,7 @@ def test_furniture_goes_in_every_layout(spark, sample_dir):
         f"<header>{MENU}</header><article>{BODY}</article><div><p>{CHATTER}</p></div><footer>{CHATTER}</footer>",
         f"<div class='cookie-notice'>{CHATTER}</div><main>{BODY}<section id=comments><p>{CHATTER}</section></main>",
         f"{MENU}<div class=post>{BODY}</div><div class=sidebar><p>{CHATTER}</p></div>{MENU}",
+        f"<div>{prose(9, 4)}</div><div>{BODY}</div><div><div><p>{CHATTER}</p></div></div>",
         f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table>",
         f"<body class=sidebar><form><nav>{MENU}</nav><div>{BODY}</div><input value='a > b'></form>",
         f"<main><article>{BODY}<article>{CHATTER}</article></article><article><a>{CHATTER}</a></article></main>",
@@ -62,21 +64,23 @@ def test_furniture_goes_in_every_layout(spark, sample_dir):
 
 
 def test_what_labelled_pages_teach_carries_over_to_pages_without_a_mark(spark):
-    page = "<{0} class=c1>" + BODY + "</{0}><div class=c2><p>" + CHATTER + "</p></div>"
+    page = "<{0} class=c1>" + BODY + "</{0}><div class=c2>" + f"<p>{CHATTER}</p>" * 2 + "</div>"
     weights = learn_weights(pages(spark, enumerate([page.format("article")] * 60)), training_pages=40)
-    assert extracted(spark, [page.format("div")], Weights()) == [f"{TEXT}\n{CHATTER}"]
+    assert extracted(spark, [page.format("div")], Weights()) == [f"{TEXT}\n{CHATTER}\n{CHATTER}"]
     assert extracted(spark, [page.format("div")], weights) == [TEXT]
 
 
 def test_references_blanks_and_blocks(spark):
-    page = f"<article><P> a\n\t<b>b</b>c&nbsp;&lt;p&gt; &#x1F600;<br>1 < 2<ul><li><a>d</a><li>&#{'9' * 5000};</ul><p>cut <a hr"
+    page = "<article><P> a\n\t<b>b</b>c&nbsp;&lt;p&gt; &#x1F600;<br>1 < 2"
+    page += f"<ul><li><a>d</a><li>&#{'9' * 5000};</ul><p>cut <a hr"
     assert extracted(spark, [page], Weights()) == ["a bc <p> 😀\n1 < 2\nd\n�\ncut"]
 
 
 def test_odd_pages(spark):
     rows = [*ODD_ROWS, (1, "<div>" * 50_000 + "deep"), (2, "<nav>only furniture</nav>"), (3, "<a b='" * 50_000)]
     odd = pages(spark, rows)
-    expected = [*((page_id, " ".join((page or "").split())) for page_id, page in ODD_ROWS), (1, "deep"), (2, ""), (3, "")]
+    expected = [(page_id, " ".join((page or "").split())) for page_id, page in ODD_ROWS]
+    expected += [(1, "deep"), (2, ""), (3, "")]
     assert tally(extract_main_text(odd, learn_weights(odd)), "page_id", "text") == Counter(expected)
     assert extract_main_text(pages(spark, []), learn_weights(pages(spark, []))).isEmpty()
 
