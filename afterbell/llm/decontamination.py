@@ -85,10 +85,12 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _window_seeds(windows: DataFrame, overlap: Overlap) -> DataFrame:
     """Each `seed` of a window, with its `offset` there. A window that many items share is seeded once."""
-    seeds = [
-        F.struct(_seed(mask, F.lit(offset)).alias("seed"), F.lit(offset).alias("offset"), F.lit(len(mask)).alias("span"))
-        for mask, offset in overlap.placements()
-    ]
+
+    def placed(mask: str, offset: int) -> Column:
+        fields = {"seed": _seed(mask, F.lit(offset)), "offset": F.lit(offset), "span": F.lit(len(mask))}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    seeds = [placed(mask, offset) for mask, offset in overlap.placements()]
     hashed = windows.select("window").distinct().withColumn("hashes", _hashes("window"))
     return hashed.select("window", F.inline(F.array(*seeds))).where("offset + span <= size(window)").drop("span")
 
@@ -138,10 +140,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     one that is null or shorter than every mask is too common a phrase to count. An item without an id contaminates
     but is not listed, and repeated items count once.
     """
-    found = (
-        _overlaps(docs, benchmark, overlap)
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.size(F.collect_set("start")).alias("n_windows"))
+    found = _overlaps(docs, benchmark, overlap).groupBy(*KEY).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.size(F.collect_set("start")).alias("n_windows")
     )
     rows = docs.select(F.col("doc_id").cast("long"), *document_key(docs)).join(found, KEY, "left")
     return rows.selectExpr(

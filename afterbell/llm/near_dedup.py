@@ -94,7 +94,8 @@ def _verify_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
         sets = ShingleSets.of(pa.concat_arrays([batch["text"], batch["leader_text"]]), similarity.width)
         members = np.sort(np.repeat(np.tile(np.arange(pairs), 2), sets.sizes) << 32 | sets.members)
         shared = np.bincount(members[1:][members[1:] == members[:-1]] >> 32, minlength=pairs)
-        yield batch.select(["doc_id", "leader"]).filter(similarity.holds(shared, sets.sizes[:pairs] + sets.sizes[pairs:]))
+        is_similar = similarity.holds(shared, sets.sizes[:pairs] + sets.sizes[pairs:])
+        yield batch.select(["doc_id", "leader"]).filter(is_similar)
 
 
 def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -131,7 +132,8 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
     raise that bound.
     """
     labelled = texts.join(broadcast_if_small(members.select("doc_id", "label").distinct()), "doc_id")
-    sets = labelled.mapInArrow(partial(_shingle_hashes, similarity.width), "doc_id long, label long, shingles array<long>")
+    schema = "doc_id long, label long, shingles array<long>"
+    sets = labelled.mapInArrow(partial(_shingle_hashes, similarity.width), schema)
     shingles = sets.select("doc_id", "label", F.explode("shingles").alias("shingle"))
     crossing = shingles.groupBy("shingle").agg(F.expr("min(label) != max(label) AS crosses")).where("crosses")
     shared = shingles.join(broadcast_if_small(crossing.select("shingle")), "shingle").groupBy("doc_id").count()

@@ -157,8 +157,11 @@ def _total(numbers: Column) -> Column:
 def _running_totals(numbers: Column) -> Column:
     """The sum of a non-empty array up to each element. Appending copies an array, so this works in blocks."""
 
+    def extended(sums: Column, value: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + value)
+
     def scan(values: Column, start: Column) -> Column:
-        return F.aggregate(values, F.array(start), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
+        return F.aggregate(values, F.array(start), extended)
 
     def of_blocks(blocks: Column) -> Column:
         def continued(starts: Column) -> Column:
@@ -193,7 +196,8 @@ def _spans_of(text: Column, recognizer: Recognizer, rank: int) -> Column:
         def span(end: Column, index: Column) -> Column:
             score = _score(recognizer, gaps[index], gaps[index + 1])
             fields = [end - F.length(matches[index]), F.lit(rank), end, F.lit(recognizer.kind), score]
-            return F.when(recognizer.confirms(matches[index]), F.struct(*fields, F.lit(recognizer.base)).cast(SPAN_TYPE))
+            proposed = F.struct(*fields, F.lit(recognizer.base)).cast(SPAN_TYPE)
+            return F.when(recognizer.confirms(matches[index]), proposed)
 
         steps = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
         return F.when(F.size(matches) > 0, F.array_compact(F.transform(_running_totals(steps), span)))

@@ -60,7 +60,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_text(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

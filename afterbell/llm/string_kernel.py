@@ -42,7 +42,9 @@ def _occurrences(words: pa.Array) -> np.ndarray:
     data, offsets = bytes_of(words)
     letters = np.insert(data.view(np.uint32), np.repeat(offsets // 4, 2)[1:-1], 0)
     owner = np.repeat(np.arange(len(words), dtype=np.uint32) << _WORD_SHIFT, np.diff(offsets) // 4 + 2)
-    in_slot = [(mix(letters + (slot << 21)) % COORDINATES << _GAP_BITS).astype(np.uint32) for slot in range(max(LENGTHS))]
+    # A letter has another hash in each slot of a subsequence, whose coordinate is the exclusive or of those.
+    slots = np.arange(max(LENGTHS))[:, None]
+    in_slot = (mix(letters + (slots << 32)) % COORDINATES << _GAP_BITS).astype(np.uint32)
     keys = []
     for length, gaps in product(LENGTHS, range(MAX_GAPS + 1)):
         last = length + gaps - 1
@@ -80,7 +82,8 @@ def _all_features(words: pa.Array) -> Features:
 def kernel_matrix(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
     """The kernel of every non-empty word with every landmark."""
     index, matrix = _all_features(landmarks), np.zeros((len(words), len(landmarks)), np.float32)
-    by_coordinate, firsts = np.argsort(index.coordinate), offsets_of(np.bincount(index.coordinate, minlength=COORDINATES))
+    by_coordinate = np.argsort(index.coordinate)
+    firsts = offsets_of(np.bincount(index.coordinate, minlength=COORDINATES))
     for rows, part in _in_parts(words):
         sharing = firsts[part.coordinate + 1] - firsts[part.coordinate]
         theirs = by_coordinate[ranges(firsts[part.coordinate], sharing)]
@@ -111,7 +114,7 @@ class KernelMachine:
 
 
 def _fit_linear_svm(points: np.ndarray, targets: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss by Newton's method in the primal (Chapelle, 2007), halving steps that overshoot."""
+    """Minimise the squared hinge loss by Newton's method in the primal (Chapelle, 2007), with a line search."""
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
         return np.maximum(np.sign(targets) * (targets - points @ weights), 0)

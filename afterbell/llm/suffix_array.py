@@ -36,7 +36,7 @@ Position = tuple[int, int, int]
 
 
 def _first_ranks(symbols: DataFrame) -> DataFrame:
-    """Each position of a repeated symbol: its `rank` by that symbol, the size of its `stretch`, and how much is `left`."""
+    """Each position of a repeated symbol: its `rank` by it, the size of its `stretch`, and how much is `left`."""
     shard = F.pmod(F.xxhash64("symbol"), F.lit(_SHARDS))
     before = F.sum("count").over(Window.partitionBy(shard).orderBy("symbol")) - F.col("count")
     repeated = symbols.groupBy("symbol").count().where("count > 1")
@@ -84,7 +84,8 @@ def _rank_suffixes(symbols: DataFrame) -> tuple[DataFrame, dict[int, DataFrame]]
         # The short suffixes of a long stretch are finished too, but the longer ones still look ahead to them.
         waiting = suffixes.where(~is_open & (F.col("stretch") >= step))
         suffixes, step = refined.select(*waiting.columns).union(waiting), 2 * step
-    return saved(union_all([*finished, suffixes]).select(*POSITION, "rank", "left").hint("rebalance"), "suffixes"), refinements
+    ranked = union_all([*finished, suffixes]).select(*POSITION, "rank", "left")
+    return saved(ranked.hint("rebalance"), "suffixes"), refinements
 
 
 def _common_prefixes(refinements: dict[int, DataFrame]) -> DataFrame:

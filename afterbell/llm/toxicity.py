@@ -92,12 +92,13 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _worst(margins: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The place of the greatest margin in each run of `groups`, the first if several tie."""
     starts = run_starts(groups)
-    places = np.flatnonzero(margins == np.repeat(np.maximum.reduceat(margins, starts), np.diff(starts, append=len(groups))))
+    greatest = np.repeat(np.maximum.reduceat(margins, starts), np.diff(starts, append=len(groups)))
+    places = np.flatnonzero(margins == greatest)
     return places[run_starts(groups[places])]
 
 
 def _evidence(words: _Words, margins: np.ndarray, n_texts: int) -> np.ndarray:
-    """Per text: 1, the margins of its two worst words, and how dense suspect words are in its worst passage and in all."""
+    """Per text: 1, its two greatest margins, and the density of suspect words in its worst passage and overall."""
     margins = np.clip(margins, -1, 1)
     # In whole thousandths, so that a sum does not depend on which texts came before.
     suspect = (1000 * ((margins + 1) / 2) ** 4).astype(np.int32)[words.word]
@@ -142,7 +143,7 @@ def _top(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
 
 
 def _suspicion(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
-    """A first guess at the witnesses: how much commoner a word, or a stem of it, is in toxic sentences than in clean."""
+    """A first guess at the witnesses: how much commoner a word, or a stem of it, is in toxic texts than in clean."""
     in_toxic = is_toxic[words.text]
     toxic, clean = (np.bincount(words.word[side], minlength=len(words.distinct)) for side in (in_toxic, ~in_toxic))
     pairs = np.unique(words.word[in_toxic].astype(np.int64) << 32 | words.text[in_toxic])
@@ -188,8 +189,8 @@ def _train(words: _Words, is_toxic: np.ndarray, training: Training) -> tuple[Ker
         padded, origins = _padded(words.distinct.take(repeated))
         examples = pa.concat_arrays([padded, words.distinct.take(np.concatenate([positives, negatives]))])
         targets = np.repeat([_PADDED_MARGIN, 1, -1], [len(padded), len(positives), len(negatives)])
-        sentences = np.concatenate([toxic[repeated[origins]] * _PADDED_SHARE, toxic[positives], clean[negatives].clip(1)])
-        machine = fit_machine(examples, targets, training.cost * np.sqrt(sentences), words.distinct.take(landmarks))
+        counts = np.concatenate([toxic[repeated[origins]] * _PADDED_SHARE, toxic[positives], clean[negatives].clip(1)])
+        machine = fit_machine(examples, targets, training.cost * np.sqrt(counts), words.distinct.take(landmarks))
         margins = machine.margins(words.distinct)
     return machine, margins
 

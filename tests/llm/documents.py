@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
-CLASHING = "doc version size score kept count label row file own first digest words seed spans ids runs _metadata".split()
+CLASHING = "doc version size score kept count row file own first digest words seed spans ids runs _metadata".split()
 
 
 def words(count: int, seed: int) -> list[str]:

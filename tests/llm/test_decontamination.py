@@ -61,7 +61,8 @@ def test_odd_documents_and_items(spark):
     docs = documents(spark, leaks + clean)
 
     found = find_contamination(docs, items).collect()
-    assert Counter((row.doc_id, *row.item_ids) for row in found if row.contaminated) == Counter([(1, 1), (None, 1), (906,)])
+    leaked = Counter((row.doc_id, *row.item_ids) for row in found if row.contaminated)
+    assert leaked == Counter([(1, 1), (None, 1), (906,)])
     assert Counter(row.doc_id for row in found if not row.contaminated) == ids_of(clean)
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns

@@ -38,8 +38,9 @@ def test_the_state_outlives_a_restart_and_hits_are_compared_in_full(spark, tmp_p
     stream.awaitTermination()
 
     alpha = [(5, 5, 3, True), (1, 5, 3, False), (None, 5, 3, False)]
-    others = [(2, 7, 2, False), (7, 7, 2, True), (8, 8, 1, True), (3, 3, 1, True), (4, 4, 1, True), (None, None, 1, True)]
-    assert groups(read_groups(spark, output)) == Counter(alpha + others)
+    omega = [(2, 7, 2, False), (7, 7, 2, True)]
+    others = [(8, 8, 1, True), (3, 3, 1, True), (4, 4, 1, True), (None, None, 1, True)]
+    assert groups(read_groups(spark, output)) == Counter(alpha + omega + others)
     (batch,) = stream.recentProgress
     assert batch.numInputRows == 5
     assert any("rocksdb" in metric for metric in batch.stateOperators[0].customMetrics)

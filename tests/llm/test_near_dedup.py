@@ -36,7 +36,8 @@ def test_shingle_sets_have_exact_sizes_and_intersections(texts, width):
     sets = ShingleSets.of(pa.array(texts), width)
     assert len(set(sets.hashes())) == len(set(sets.members))
     for one, other in np.ndindex(len(texts), len(texts)):
-        assert len(np.intersect1d(sets[one], sets[other])) == len(shingles(texts[one], width) & shingles(texts[other], width))
+        shared = shingles(texts[one], width) & shingles(texts[other], width)
+        assert len(np.intersect1d(sets[one], sets[other])) == len(shared)
 
 
 def test_every_coordinate_comes_from_a_circular_shift_of_the_second_permutation():
@@ -61,7 +62,8 @@ def test_hot_groups_chains_and_shared_passages_match_brute_force(spark, as_if_la
     chain = [ribbon[start : start + 100] for start in range(0, 400, 10)]
     quoting = [words(100, 3) + words(generator.randint(8, 30), seed) for seed in range(100, 160)]
     at_the_threshold = [words(103, 4), words(83, 4), words(103, 5), words(82, 5)]
-    texts = [" ".join(each) for each in mutated + chain + quoting + at_the_threshold] + ["a b", "A\tB ", "a b c", " ", " "]
+    texts = [" ".join(each) for each in mutated + chain + quoting + at_the_threshold]
+    texts += ["a b", "A\tB ", "a b c", " ", " "]
     rows = list(zip(generator.sample(range(1000), len(texts)), texts))
 
     found = group_near_copies(documents(spark, rows), Similarity(width=4, tile_shingles=2000))

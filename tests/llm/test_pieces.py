@@ -22,7 +22,8 @@ def library(model):
 
 @pytest.mark.parametrize("sizes", [{}, {"block_bytes": 2000, "shard_chunks": 5000}])
 def test_ids_are_the_librarys_whatever_the_blanks(spark, model, library, sizes):
-    generator, parts = random.Random(0), [" ", " ", " ", " " * 19, "▁", "\n", "\t", "the", "a", "1", "é", "😀", "</s>", "\xa0"]
+    generator = random.Random(0)
+    parts = [" ", " ", " ", " " * 19, "▁", "\n", "\t", "the", "a", "1", "é", "😀", "</s>", "\xa0"]
     rows = [(index, "".join(generator.choices(parts, k=index % 12))) for index in range(900)] + ODD_ROWS
     encoded = pieces.encode(documents(spark, rows), model, round_trip=True, **sizes).collect()
 

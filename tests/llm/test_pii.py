@@ -44,12 +44,13 @@ def plain_spans(text):
 
 def found_in(spark, texts):
     rows = sorted(find_personal_data(documents(spark, enumerate(texts))).collect())
-    return [[(span.kind, text[span.start : span.end], span.score) for span in row.spans] for row, text in zip(rows, texts)]
+    return [[(each.kind, texts[row.doc_id][each.start : each.end], each.score) for each in row.spans] for row in rows]
 
 
 def test_base_spans_match_the_plain_patterns(spark):
     generator = random.Random(0)
-    parts = [*"@.. -+(a1😀\n", "a@b.c", "1.2", ".255", ".256", "0007", CARD, "+1 (017) 555-7713", "+4912345678", "99999999999"]
+    parts = [*"@.. -+(a1😀\n", "a@b.c", "1.2", ".255", ".256", "0007", "99999999999"]
+    parts += [CARD, "+1 (017) 555-7713", "+4912345678"]
     rows = [(index, "".join(generator.choices(parts, k=index % 30))) for index in range(900)] + ODD_ROWS
     found = find_personal_data(documents(spark, rows)).collect()
     assert Counter((row.doc_id, *((s.kind, s.start, s.end) for s in row.spans if s.base)) for row in found) == Counter(
@@ -88,10 +89,13 @@ def test_long_runs_and_many_spans_take_neither_the_stack_nor_ages(spark):
 def test_the_sample_matches_the_plain_patterns_without_python_or_a_shuffle(spark, sample_dir):
     def summary(spans):
         joined = ",".join(":".join(map(str, span)) for span in spans)
-        return *(sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS), hashlib.sha256(joined.encode()).hexdigest()
+        counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS]
+        return *counts, hashlib.sha256(joined.encode()).hexdigest()
 
-    result, docs = queries.personal_data(spark, sample_dir), pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
-    assert {row[0]: row[1:6] for row in result.collect()} == {doc["doc_id"]: summary(plain_spans(doc["text"])) for doc in docs}
+    result = queries.personal_data(spark, sample_dir)
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    expected = {doc["doc_id"]: summary(plain_spans(doc["text"])) for doc in docs}
+    assert {row[0]: row[1:6] for row in result.collect()} == expected
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(result))
 
 

@@ -15,7 +15,8 @@ from afterbell.llm.string_kernel import DECAY, LENGTHS, MAX_GAPS, fit_machine, k
 from afterbell.llm.toxicity import Training, fit_model, score_toxicity
 from tests.llm.documents import ODD_ROWS, documents, ids_of, tally
 
-HARMLESS = "you are such a kind friend the radio studio is open today more closer morning people worth less study".split()
+HARMLESS = """you are such a kind friend the radio studio is open today more closer morning people worth less
+study""".split()
 INSULTS = ["idiot", "stupid", "moron", "worthless"]
 
 
@@ -47,7 +48,7 @@ def model(spark):
 def test_the_kernel_counts_common_subsequences():
     words = ["idiot", "idxiot", "banana", "ananas", "a", "aaaaaaaa", "größe", "笨蛋"]
     features = [plain_features(word) for word in words]
-    expected = [[sum(value * other.get(key, 0) for key, value in one.items()) for other in features] for one in features]
+    expected = [[sum(one[key] * other.get(key, 0) for key in one) for other in features] for one in features]
     np.testing.assert_allclose(kernel_matrix(as_words(words), as_words(words)), expected, atol=1e-5)
 
 
@@ -69,14 +70,15 @@ def test_gapped_and_padded_insults_are_recognised(spark, model):
 
 
 def test_held_out_documents_are_judged_rightly(spark, sample_dir):
-    held_out = queries.toxicity_scores(spark, sample_dir).where("held_out").join(read_labels(spark, sample_dir), "doc_id")
-    outcomes = tally(held_out, "toxic", "predicted")
+    held_out = queries.toxicity_scores(spark, sample_dir).where("held_out")
+    outcomes = tally(held_out.join(read_labels(spark, sample_dir), "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] > outcomes[1, 0] + outcomes[0, 1]
     assert outcomes[0, 0] + outcomes[1, 1] >= 0.95 * outcomes.total()
 
 
 def test_odd_rows_are_harmless_and_no_rows_give_none(spark, model):
-    assert tally(score_toxicity(documents(spark, ODD_ROWS), model).where("score BETWEEN 0 AND 1"), "doc_id") == ids_of(ODD_ROWS)
+    scores = score_toxicity(documents(spark, ODD_ROWS), model)
+    assert tally(scores.where("score BETWEEN 0 AND 1"), "doc_id") == ids_of(ODD_ROWS)
     assert score_toxicity(documents(spark, [(1, None)]), model).first().score < 0.1
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
