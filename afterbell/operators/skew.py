@@ -9,12 +9,13 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Collection, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import ArrayType, TimestampNTZType
 
 from afterbell.functions.times import epoch_micros
 from afterbell.operators.unions import union_all
@@ -85,6 +86,30 @@ def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
 
 
+def ranges_like(rows: DataFrame, like: DataFrame, key: Column) -> DataFrame | None:
+    """`rows` partitioned by ranges of the struct `key`, with bounds from a sample of `like`, a cheap scan of them.
+
+    Spark's own range partitioning computes `rows` a second time for its sample. There is no result if that costs
+    next to nothing, or if one value of the key fills a whole range.
+    """
+    conf, total = rows.sparkSession.conf, like.count()
+    if total <= int(conf.get(ROWS_PER_SLICE_SETTING, None) or _MIN_ROWS_PER_SLICE):
+        return None
+    partitions = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    sampled = like.sample(min(_SAMPLE_ROWS_PER_SLICE * partitions / total, 1.0), seed=0).select(key.alias("key"))
+    every_range = f"(key, index) -> (index + 1) % {_SAMPLE_ROWS_PER_SLICE} = 0"
+    (listed,) = sampled.selectExpr(f"to_json(filter(sort_array(collect_list(key)), {every_range}))").first()
+    bounds = json.loads(listed)
+    if any(one == other for one, other in pairwise(bounds)):
+        return None
+    array = F.from_json(F.lit(listed), ArrayType(sampled.schema["key"].dataType))
+    ranged, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
+    for bit in reversed(range(len(bounds).bit_length())):
+        further = found + (1 << bit)
+        ranged = ranged.withColumn("_range", F.when(key >= F.get(array, further - 1), further).otherwise(found))
+    return ranged.repartitionById(len(bounds) + 1, "_range").drop("_range")
+
+
 def _position(rows: DataFrame, axis: str) -> Column:
     """The axis as a double. Rounding may merge close values, but never swaps them."""
     is_time = isinstance(rows.schema[axis].dataType, TimestampNTZType)

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from afterbell.functions.times import calendar_date
+from afterbell.functions.times import calendar_date, epoch_micros
 from afterbell.market.movement import base_prices, measure_against, quote_movements
 from afterbell.market.tape import closing_trades
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.operators.ranks import number_rows
+from afterbell.operators.skew import ranges_like
 from afterbell.plans.load import tick_tables
 from afterbell.plans.outlines import Outlines
 from afterbell.schemas import QUOTE, QUOTE_VALUES, REPORT_COLUMNS, SERIES, TRADE, schema_of
@@ -51,8 +52,8 @@ def _whole_report(trades: DataFrame, quotes: DataFrame, settings: Settings) -> D
     return quote_movements(trades, quotes, settings.earlier_date, settings.base_price, settings.keep_unmatched)
 
 
-def _report_of_dates(spark: SparkSession, settings: Settings, dates: Collection[date], outlines: Outlines) -> DataFrame:
-    """The report rows of some trade dates.
+def _rebuild(spark: SparkSession, settings: Settings, dates: Collection[date], outlines: Outlines) -> int:
+    """Replace the report of some trade dates, and return its row count.
 
     Trades are needed in full only on the calendar dates of those quotes. All others are cut to a few per series where
     they are read, so a quote with a stray time adds one day of trades, not all the time in between.
@@ -65,15 +66,22 @@ def _report_of_dates(spark: SparkSession, settings: Settings, dates: Collection[
     between = trades.where(~is_quoted).withColumn("days_after", days_after).where("days_after > 0")
     opening = checkpoint(closing_trades(between, [*SERIES, "days_after"]).drop("days_after"))
     prices = base_prices(trade_table.read_where([settings.earlier_date]), settings.earlier_date, settings.base_price)
-    return measure_against(prices, opening.unionByName(trades.where(is_quoted)), quotes, settings.keep_unmatched)
+    rows = measure_against(prices, opening.unionByName(trades.where(is_quoted)), quotes, settings.keep_unmatched)
+    return _publish(_report_table(spark, settings), rows, quotes, dates)[0]
 
 
-def _publish(table: DatedTable, rows: DataFrame, dates: Collection[date] = ()) -> tuple[int, list[date]]:
-    """Store report rows in order, replacing their dates and `dates`. Returns the row count and the dates written."""
+def _publish(
+    table: DatedTable, rows: DataFrame, quotes: DataFrame, dates: Collection[date] = ()
+) -> tuple[int, list[date]]:
+    """Store the report rows of `quotes` in order, replacing their dates and `dates`.
+
+    Returns the row count and the dates written.
+    """
     written, order = Observation(), ["date", *_order_within_date()]
+    key = F.struct("trade_dt", *SERIES, (-epoch_micros(F.col("event_tm"))).alias("age"))
+    rows = rows.withColumn("date", F.col("trade_dt"))
     arranged = (
-        rows.withColumn("date", F.col("trade_dt"))
-        .repartitionByRange(*order)
+        (ranges_like(rows, quotes, key) or rows.repartitionByRange(*order))
         .observe(written, F.count("*").alias("rows"), F.collect_set("date").alias("dates"))
         .sortWithinPartitions(*order)
     )
@@ -91,11 +99,12 @@ def run_report(spark: SparkSession, settings: Settings, report_date: date | None
     with StatusTable(spark, settings.status).tracking(REPORT_JOB) as dates:
         if report_date:
             dates.append(report_date)
-            row_count, _ = _publish(table, _report_of_dates(spark, settings, dates, Outlines(spark, settings)), dates)
+            row_count = _rebuild(spark, settings, dates, Outlines(spark, settings))
         else:
             # A failure counts against every stored date, a success for the dates that got rows.
             dates += tick_tables(spark, settings)[QUOTE].stored_dates()
-            row_count, dates[:] = _publish(table, _whole_report(*_read_ticks(spark, settings), settings))
+            trades, quotes = _read_ticks(spark, settings)
+            row_count, dates[:] = _publish(table, _whole_report(trades, quotes, settings), quotes)
     logger.info("wrote %d report rows", row_count)
     return row_count
 
@@ -106,13 +115,10 @@ def refresh_report(spark: SparkSession, settings: Settings, also: Collection[dat
     Returns the rows written. What has changed is recorded only at the end, so a stopped refresh is done again. The
     first one builds every date.
     """
-    row_count = 0
     with StatusTable(spark, settings.status).tracking(REPORT_JOB) as dates:
         outlines = Outlines(spark, settings)
         dates += sorted({*outlines.stale_dates(), *also})
-        if dates:
-            rows = _report_of_dates(spark, settings, dates, outlines)
-            row_count, _ = _publish(_report_table(spark, settings), rows, dates)
+        row_count = _rebuild(spark, settings, dates, outlines) if dates else 0
     outlines.store()
     logger.info("refreshed %d report dates with %d rows", len(dates), row_count)
     return row_count

@@ -16,7 +16,7 @@ from afterbell.schemas import QUOTE, TRADE
 from afterbell.settings import BasePrice
 from afterbell.sources.status import FAILED, StatusTable
 from afterbell.sources.tables import QUOTES, TRADES, read_ticks, table_path
-from tests.awkward import DAYS
+from tests.awkward import AS_IF_LARGE, DAYS
 from tests.comparison import assert_matches_sql, plan_of
 from tests.ticks import (
     THURSDAY,
@@ -84,8 +84,9 @@ def test_ticks_are_shuffled_once_and_the_earlier_date_reaches_the_scan(spark, aw
     assert "EqualTo(trade_dt,2020-08-05)" in plan_of(first_and_closing_trades(trades, WEDNESDAY))
 
 
-def test_files_run_by_series_and_newest_quote_first(spark, awkward_settings, configure):
-    configure(MANY_FILES)
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_files_run_by_series_and_newest_quote_first(spark, awkward_settings, configure, size):
+    configure(MANY_FILES | size)
     row_count = run_report(spark, awkward_settings)
     stored = read_in_name_order(awkward_settings.report)
     order = [*((name, "ascending") for name in ("trade_dt", "symbol", "exchange")), ("event_tm", "descending")]
