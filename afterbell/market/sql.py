@@ -352,7 +352,8 @@ WITH holdings AS (
         sum(-bought * if(bought > 0, ask_pr, bid_pr)::DECIMAL(28,14)) AS profit
     FROM orders GROUP BY ALL
 )
-SELECT *, greatest(max(total_profit) OVER (PARTITION BY symbol, exchange ORDER BY trade_dt), 0) - total_profit AS drawdown
+SELECT *,
+    greatest(max(total_profit) OVER (PARTITION BY symbol, exchange ORDER BY trade_dt), 0) - total_profit AS drawdown
 FROM (SELECT *, sum(profit) OVER (PARTITION BY symbol, exchange ORDER BY trade_dt) AS total_profit FROM days)
 """
 

@@ -92,7 +92,8 @@ def reach_of_changes(changes: DataFrame, trades: DataFrame) -> DataFrame:
     backwards = Window.partitionBy(*SERIES).orderBy(F.desc("event_tm"), F.desc_nulls_last("from_tm"))
     second_follower = known_before("IF(from_tm IS NULL, event_tm, NULL)", _LOOK_BACK).over(backwards)
     until_tm = F.coalesce(second_follower, F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"))
-    return union_all([followers, asking]).select(*SERIES, "from_tm", until_tm.alias("until_tm")).dropna(subset="from_tm")
+    reaches = union_all([followers, asking]).select(*SERIES, "from_tm", until_tm.alias("until_tm"))
+    return reaches.where("from_tm IS NOT NULL")
 
 
 def merged_tape(trades: DataFrame, quotes: DataFrame) -> DataFrame:

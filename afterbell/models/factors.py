@@ -67,7 +67,7 @@ def factor_loadings(returns: DataFrame, factors: int = FACTORS) -> DataFrame:
         if shares[-number] >= MIN_EXPLAINED_SHARE
     ]
     schema = "array<struct<factor_nb int, explained_share double, direction array<double>>>"
-    loading = "aggregate(zip_with(days, values, (day, x) -> x * direction[day]), 0D, (total, x) -> total + x) AS loading"
+    loading = "aggregate(zip_with(days, values, (day, x) -> x * direction[day]), 0D, (a, b) -> a + b) AS loading"
     with_factors = vectors.select("*", F.inline(F.from_json(F.lit(json.dumps(strongest)), schema)))
     return with_factors.selectExpr("symbol", "factor_nb", loading, "explained_share")
 

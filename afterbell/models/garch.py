@@ -89,7 +89,7 @@ def garch_by_symbol(quotes: DataFrame) -> DataFrame:
     null, where no fit is defined.
     """
     returns = union_all([mid_returns(quotes, ["symbol"]).drop("trade_dt"), quotes.select("symbol").distinct()])
-    schema = ", ".join(["symbol string, return_count bigint, fit_status string", *(f"{each} double" for each in _RESULTS)])
+    schema = "symbol string, return_count long, fit_status string" + "".join(f", {name} double" for name in _RESULTS)
     # Fits are light in bytes but heavy in work, so their partitions must not be coalesced.
     partitions = int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return returns.repartition(partitions, "symbol").groupBy("symbol").applyInPandas(shipped(_fit_symbol), schema)

@@ -38,9 +38,9 @@ def run_end_of_day(
 
 def nightly_catch_up(spark: SparkSession, data_dir: str, earlier_date: date = DEFAULT_EARLIER_DATE) -> DataFrame:
     """Merge the staged events into a working copy of the store and its report, and return the refreshed report."""
-    copies = {"trades": working_copy(spark, data_dir, TRADES).path, "quotes": working_copy(spark, data_dir, QUOTES).path}
-    staging = table_path(data_dir, STAGED_EVENTS)
-    settings = Settings.under(scratch_folder(spark, "catch-up"), earlier_date, staging=staging, **copies)
+    trades, quotes = (working_copy(spark, data_dir, name).path for name in (TRADES, QUOTES))
+    folders = {"staging": table_path(data_dir, STAGED_EVENTS), "trades": trades, "quotes": quotes}
+    settings = Settings.under(scratch_folder(spark, "catch-up"), earlier_date, **folders)
     refresh_report(spark, settings)
     run_load(spark, settings, LoadMode.MERGE)
     refresh_report(spark, settings)

@@ -94,7 +94,9 @@ class DatedTable:
         for day, table in self._holders().items():
             if day in dates:
                 folders[table.path].append(table._folder(day))
-        parts = [self.spark.read.schema(self.schema).option("basePath", base).parquet(*folders[base]) for base in folders]
+        parts = [
+            self.spark.read.schema(self.schema).option("basePath", base).parquet(*own) for base, own in folders.items()
+        ]
         return union_all(parts or [empty_frame(self.spark, self.schema)]).selectExpr(*self.schema.names)
 
     def read_where(self, dates: Collection[date]) -> DataFrame:

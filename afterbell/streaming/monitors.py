@@ -57,7 +57,8 @@ class _PreviousCloses:
     def join(self, quotes: DataFrame) -> DataFrame:
         """The `quotes` that have a previous close, with it as `closing_pr`. Only their dates' closes are read."""
         dates = dates_of(quotes)
-        later = self._last.withColumn("trade_dt", F.explode(F.lit(dates).cast("array<date>"))).where("trade_dt > last_dt")
+        each_date = F.explode(F.lit(dates).cast("array<date>"))
+        later = self._last.withColumn("trade_dt", each_date).where("trade_dt > last_dt")
         closes = union_all([self._by_date.read_dates(dates), later]).selectExpr(*SERIES_DAY, "close_pr AS closing_pr")
         return join_lookup(quotes, closes, SERIES_DAY)
 

@@ -106,7 +106,8 @@ def test_quotes_exactly_five_seconds_from_a_trade_are_near_it(run):
     too_far = [quote("09:59:54.999999", 1, 99), quote("10:00:05.000001", 1, 99), quote("10:00", 1, 99, **AWAY)]
     near = [quote("09:59:55", 9, 11), *[quote("10:00", None, 0)] * 2, quote("10:00:05", 0, 13)]
     around = run(quotes_around_trades, [trade("10:00", None), trade("11:00", 10)], too_far + near)
-    assert tuples(around, "quotes_before", "quotes_after", "low_bid_pr", "high_ask_pr") == [(0, 0, None, None), (1, 3, 9, 13)]
+    values = tuples(around, "quotes_before", "quotes_after", "low_bid_pr", "high_ask_pr")
+    assert values == [(0, 0, None, None), (1, 3, 9, 13)]
 
 
 def test_the_exponential_average_steps_once_for_each_priced_trade(run):
@@ -150,16 +151,18 @@ def test_a_silence_is_longer_than_thirty_minutes(run):
 
 def test_a_spike_is_over_ten_percent_from_at_least_four_distinct_neighbours(run):
     series = {"AT": [10, 10, 11, 10, 10], "OVER": [10, 10, 11.01, None, 10, 10], "FEW": [10, 10, 99, 10]}
-    trades = [trade(f"10:0{at}", value, symbol=name) for name, values in series.items() for at, value in enumerate(values)]
+    trades = [trade(f"10:0{step}", value, symbol=name) for name in series for step, value in enumerate(series[name])]
     assert tuples(run(price_spikes, trades * 2), "symbol", "median_pr", "neighbour_count") == [("OVER", 10, 4)]
 
 
 def test_the_backtest_buys_at_the_ask_sells_at_the_bid_and_closes_each_day(run):
     trades = [trade("09:30", 10), trade("10:00", 12), trade("11:00", 12), trade("12:00", 8)]
-    no_signal, buys_one, holds, sells_two = quote("09:45"), quote("10:00", 10, 11), quote("11:00"), quote("12:00", 15, 16)
+    no_signal, buys_one = quote("09:45"), quote("10:00", 10, 11)
+    holds, sells_two = quote("11:00"), quote("12:00", 15, 16)
     quotes = [no_signal, buys_one, holds, sells_two, quote("13:00", 12, 13), quote("14:00", 1, 3)]
     quotes += [quote("10:00", 10, 11, day=THURSDAY), quote("11:00", 18, 20, day=THURSDAY)]
-    days = tuples(run(moving_average_backtest, trades, quotes), "trade_dt", "order_count", "profit", "total_profit", "drawdown")
+    result = run(moving_average_backtest, trades, quotes)
+    days = tuples(result, "trade_dt", "order_count", "profit", "total_profit", "drawdown")
     assert days == [(WEDNESDAY, 3, 6, 6, 0), (THURSDAY, 2, -10, -4, 10)]
 
 

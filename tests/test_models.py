@@ -140,7 +140,8 @@ def test_tiles_of_symbols_that_point_apart_are_skipped(spark):
     returns = chance.standard_normal((22, 6))[:, np.arange(120) % 6] + 0.1 * chance.standard_normal((22, 120))
     wide = pd.DataFrame(returns, columns=[f"S{number:03}" for number in range(120)])
     long = spark.createDataFrame(pa.Table.from_pandas(wide.reset_index(names="day").melt("day", var_name="symbol")))
-    assert in_tiles(return_vectors(long), symbols_per_block=10).select("left_block", "right_block").distinct().count() == 6 * 3
+    tiled = in_tiles(return_vectors(long), symbols_per_block=10)
+    assert tiled.select("left_block", "right_block").distinct().count() == 6 * 3
     expected = wide.columns[(wide.corr().to_numpy() >= 0.8).argmax(axis=1)]
     assert tuples(correlated_groups(long, symbols_per_block=10), "symbol", "group_symbol") == list(zip(wide, expected))
 

@@ -64,7 +64,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, limit, is
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_meets_a_large_lookup_in_many_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"})
-    rows, lookup = spark.range(8_000, numPartitions=8).selectExpr("id * (id % 2) AS key"), spark.range(8_000).toDF("key")
+    rows = spark.range(8_000, numPartitions=8).selectExpr("id * (id % 2) AS key")
+    lookup = spark.range(8_000).toDF("key")
     sizes = column(join_lookup(rows, lookup, ["key"]).groupBy(F.spark_partition_id()).count(), "count", by="count")
     assert sum(sizes) == 8_000
     assert max(sizes) < 2_000
