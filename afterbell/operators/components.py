@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.scratch import checkpoint
+from afterbell.scratch import checkpoint, saved
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
@@ -33,5 +33,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = _with_least_neighbour(_both_ways(edges)).where("other > node")
         small = _with_least_neighbour(large.selectExpr("other AS node", "least AS other"))
         attached = small.selectExpr("explode(array(node, other)) AS node", "least AS other")
-        edges = checkpoint(attached.where("node != other").distinct())
+        # A checkpoint would keep Spark's size estimate, whose number of digits multiplies with every pass.
+        edges = saved(attached.where("node != other").distinct(), "edges")
     return edges.toDF("node", "root")
