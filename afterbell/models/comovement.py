@@ -63,11 +63,12 @@ def _directions(symbols: pd.DataFrame, days: int) -> np.ndarray:
 
 
 def _spread_out(directions: np.ndarray, count: int) -> np.ndarray:
-    """`count` of the `directions`, each as far as can be from those before it."""
+    """`count` of the `directions`, each chosen as far as can be from the others, and listed after its nearest."""
     chosen, nearest = [], np.full(len(directions), -np.inf)
     for _ in range(min(count, len(directions))):
-        chosen.append(nearest.argmin())
-        nearest = np.maximum(nearest, directions @ directions[chosen[-1]])
+        cosines = directions @ directions[nearest.argmin()]
+        chosen.insert(cosines[chosen].argmax() + 1 if chosen else 0, nearest.argmin())
+        nearest = np.maximum(nearest, cosines)
     return directions[chosen]
 
 
