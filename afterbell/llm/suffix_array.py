@@ -76,7 +76,8 @@ def _rank_suffixes(symbols: DataFrame) -> tuple[DataFrame, dict[int, DataFrame]]
     step, finished, refinements = 1, [], {}
     while step < longest:
         if step > 1:
-            suffixes = checkpoint(_with_next(suffixes, step))
+            # A checkpoint would keep Spark's size estimate, whose number of digits doubles with every step.
+            suffixes = saved(_with_next(suffixes, step), "suffixes")
         is_open = F.col("left") >= step
         refinements[step] = checkpoint(_refine(suffixes.where(is_open)))
         finished.append(suffixes.where(F.col("stretch") < step))

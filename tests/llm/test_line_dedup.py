@@ -60,5 +60,10 @@ def test_later_copies_of_substantial_runs_go_and_odd_rows_stay(spark):
     assert (second.n_lines, second.n_removed_lines, second.removed_runs) == (5, 3, [(1, 3, 1, 0)])
 
 
+def test_one_line_repeated_many_thousand_times_stays_once(spark):
+    docs = documents(spark, [(doc_id, "\n".join(["again"] * 20_000)) for doc_id in (1, 2)])
+    assert tally(remove_repeated_runs(docs), "doc_id", "text") == Counter([(1, "again"), (2, "")])
+
+
 def test_no_documents_give_no_rows(spark):
     assert not tally(remove_repeated_runs(documents(spark, [])), "doc_id")
