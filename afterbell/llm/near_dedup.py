@@ -10,6 +10,9 @@ those of verifying every candidate pair, but a bucket's pairs are never listed:
 4. In the others, a text is set aside if it shares too few shingles with other labels to be similar to any of them.
    That ends the neighbourhoods that come from a passage which many different texts quote.
 5. What is left is verified in tiles of bounded size, each of which returns only a spanning forest.
+6. A neighbourhood that would need many tiles is first verified within small blocks, which connects it if its links
+   are dense. If they are sparse, it is then split by the prefix filter (Chaudhuri et al., 2006): two similar texts
+   must share one of the rarest shingles of each.
 """
 
 import hashlib
@@ -20,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import mix, slices
@@ -30,6 +33,10 @@ from afterbell.operators.components import connected_components
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.scratch import checkpoint, saved
 
+# Up to this many tiles, verifying a neighbourhood outright is cheaper than splitting it.
+_MAX_TILES = 16
+_BLOCKS_PER_TILE = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -125,20 +132,37 @@ def _shingle_hashes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield batch.select(["doc_id", "label"]).append_column("shingles", hashes)
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those unsettled `members` that may be similar to one with another label.
+def _shared_shingles(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Each `shingle` of a `doc_id` that a member with another `label` has too, with its `frequency` among members.
 
-    Two such texts have no more in common than either shares with other labels at all. A hash collision can only
-    raise that bound.
+    Texts with different labels have only such shingles in common. A hash collision can only add some.
     """
     labelled = texts.join(broadcast_if_small(members.select("doc_id", "label").distinct()), "doc_id")
-    schema = "doc_id long, label long, shingles array<long>"
-    sets = labelled.mapInArrow(partial(_shingle_hashes, similarity.width), schema)
+    sets = labelled.mapInArrow(partial(_shingle_hashes, width), "doc_id long, label long, shingles array<long>")
     shingles = sets.select("doc_id", "label", F.explode("shingles").alias("shingle"))
-    crossing = shingles.groupBy("shingle").agg(F.expr("min(label) != max(label) AS crosses")).where("crosses")
-    shared = shingles.join(broadcast_if_small(crossing.select("shingle")), "shingle").groupBy("doc_id").count()
+    frequency = F.expr("IF(min(label) != max(label), count(*), NULL) AS frequency")
+    return shingles.join(broadcast_if_small(shingles.groupBy("shingle").agg(frequency).dropna()), "shingle")
+
+
+def _may_be_linked(similarity: Similarity) -> Column:
+    """Whether a member can be similar to one of its neighbours if they have at most `count` shingles in common."""
     least_union = F.col("size") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
-    return checkpoint(members.join(shared, "doc_id").where(100 * F.col("count") >= similarity.percent * least_union))
+    return 100 * F.col("count") >= similarity.percent * least_union
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those unsettled `members` that may be similar to one with another label."""
+    shared = _shared_shingles(members, texts, similarity.width).groupBy("doc_id").count()
+    return checkpoint(members.join(shared, "doc_id").where(_may_be_linked(similarity)))
+
+
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Unsettled `members` regrouped under each shingle that could be the rarest they share with a similar text."""
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
+    shingles = _shared_shingles(members, texts, similarity.width)
+    docs = members.groupBy("doc_id", "size").agg(F.min("smallest").alias("smallest"))
+    entries = shingles.withColumn("count", F.row_number().over(commonest_first)).join(docs, "doc_id")
+    return checkpoint(entries.where(_may_be_linked(similarity)).withColumnRenamed("shingle", "leader"))
 
 
 def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
@@ -150,9 +174,9 @@ def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
         in_probe[sets[probe]] = 1
         shared = np.add.reduceat(in_probe[sets.members], sets.offsets[:-1])
         in_probe[sets[probe]] = 0
-        joined = np.setdiff1d(labels[similarity.holds(shared, sizes + sizes[probe])], labels[probe])
-        links += [{"doc_id": other, "label": labels[probe]} for other in joined]
-        labels[np.isin(labels, joined)] = labels[probe]
+        for other in set(labels[similarity.holds(shared, sizes + sizes[probe]) & (labels != labels[probe])]):
+            links.append({"doc_id": other, "label": labels[probe]})
+            labels[labels == other] = labels[probe]
     return pa.Table.from_pylist(links, pa.schema({"doc_id": pa.int64(), "label": pa.int64()}))
 
 
@@ -174,6 +198,15 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity
     return tiles.applyInArrow(lambda tile: _verify_tile(similarity, tile), "doc_id long, label long")
 
 
+def _links_in_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    blocks = F.ceil(F.col("volume") * _BLOCKS_PER_TILE / similarity.tile_shingles)
+    in_blocks = members.withColumn("leader", F.xxhash64("leader", F.pmod(F.xxhash64("leader", "doc_id"), blocks)))
+    roots = connected_components(_links_in_tiles(_unsettled(in_blocks), texts, similarity)).toDF("label", "root")
+    relabelled = checkpoint(members.join(roots, "label", "left").withColumn("label", F.coalesce("root", "label")))
+    split = _unsettled(_by_rare_shingles(_unsettled(relabelled), texts, similarity))
+    return roots.union(_links_in_tiles(split, texts, similarity))
+
+
 def _links(representatives: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = _neighbourhoods(representatives)
     candidates = texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
@@ -181,7 +214,10 @@ def _links(representatives: DataFrame, texts: DataFrame, similarity: Similarity)
     to_leaders = _links_to_leaders(members, texts, similarity)
     labelled = members.join(to_leaders, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     remaining = _unsettled(_within_reach(_unsettled(checkpoint(labelled)), texts, similarity))
-    return to_leaders.union(_links_in_tiles(remaining, texts, similarity))
+    is_crowd = F.col("minor_volume").cast("double") * F.col("volume") > _MAX_TILES * similarity.tile_shingles**2
+    links = to_leaders.union(_links_in_tiles(remaining.where(~is_crowd), texts, similarity))
+    crowds = remaining.where(is_crowd)
+    return links if crowds.isEmpty() else links.union(_links_in_crowds(crowds, texts, similarity))
 
 
 def group_near_copies(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,7 +57,9 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_matches_sql(queries.near_copies(spark, sample_dir), sql.NEAR_COPIES, sample_dir)
 
 
-def test_hot_groups_chains_and_shared_passages_match_brute_force(spark, as_if_large):
+@pytest.mark.parametrize("max_tiles", [0, 1000], ids=["split", "tiled"])
+def test_hot_groups_chains_and_shared_passages_match_brute_force(spark, as_if_large, monkeypatch, max_tiles):
+    monkeypatch.setattr("afterbell.llm.near_dedup._MAX_TILES", max_tiles)
     generator, base, ribbon = random.Random(0), words(120, 1), words(500, 2)
     mutated = [[word if generator.random() > rate / 1500 else "x" for word in base] for rate in range(90)]
     chain = [ribbon[start : start + 100] for start in range(0, 400, 10)]
