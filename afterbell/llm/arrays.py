@@ -19,15 +19,12 @@ def cut(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch],
-    column: str = "text",
-    most_bytes: int = _SLICE_BYTES,
-    most_rows: int = _SLICE_ROWS,
+    batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """`batches` in pieces of about `most_rows` rows or `most_bytes` in `column`, which bounds a task's memory."""
+    """`batches` in pieces of at most 2048 rows and about `most_bytes` in `column`, which bounds a task's memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in cut(np.maximum(sizes, most_bytes // most_rows), most_bytes):
+        for start, end in cut(np.maximum(sizes, -(-most_bytes // _SLICE_ROWS)), most_bytes):
             yield batch.slice(start, end - start)
 
 

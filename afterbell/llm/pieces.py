@@ -15,8 +15,10 @@ block and shard: a row for every word would shuffle ten times the corpus.
 import math
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,11 +31,17 @@ from sentencepiece import SentencePieceProcessor
 
 from afterbell.llm.arrays import bytes_of, cut, hash_strings, offsets_of, pieces_of, run_starts, slices
 from afterbell.llm.corpus import texts_of
-from afterbell.scratch import saved
+from afterbell.scratch import scratch_folder
 
 BLOCK_BYTES = 16 << 20
 SHARD_CHUNKS = 400_000
 
+# More shards would leave too few of a block's chunks in each row to be worth packing.
+_MAX_SHARDS = 4096
+# A shard starts a new table at this size, which takes a corpus of 16 billion distinct chunks. No result changes.
+_MAX_TABLE_CHUNKS = 4_000_000
+_REQUEST_BYTES = 4 << 20
+_NO_VALUES = pa.array([], pa.large_binary())
 _MARKER = "▁"
 _BLOCK_SCHEMA = "doc_ids array<long>, lengths binary, layout binary, n_chunks long, sizes binary, chunks binary"
 _AT_ONCE = 50_000
@@ -83,9 +91,21 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces_of(data, starts), np.diff(np.searchsorted(starts, offsets))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    gathered, size = [], 0
+    for batch in slices(batches, most_bytes=block_bytes // 32 + 1):
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= block_bytes:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
 def _to_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, most_bytes=block_bytes, most_rows=block_bytes // 64 + 1):
-        parts, lengths = zip(*(_chunks(part["text"]) for part in slices([batch])))
+    for rows in _gathered(batches, block_bytes):
+        parts, lengths = zip(*(_chunks(batch["text"]) for batch in rows))
         encoded = pa.chunked_array(parts).dictionary_encode()
         distinct = encoded.chunk(0).dictionary if len(encoded) else parts[0]
         indices = np.concatenate([np.zeros(0, np.int32), *(part.indices for part in encoded.chunks)])
@@ -93,10 +113,33 @@ def _to_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         magnitudes = pa.table({"frequency": np.log2(np.bincount(indices)).astype(np.int8) // 2, "chunk": distinct})
         order = pc.sort_indices(magnitudes, [("frequency", "descending"), ("chunk", "ascending")]).to_numpy()
         layout = np.argsort(order).astype(np.int32)[indices]
-        block = [_pack(np.concatenate(lengths)), _pack(layout), len(order), *_pack_values(distinct.take(order))]
-        doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
-        names = ["doc_ids", "lengths", "layout", "n_chunks", "sizes", "chunks"]
-        yield pa.record_batch([doc_ids, *([value] for value in block)], names)
+        doc_ids = pa.concat_arrays([batch["doc_id"] for batch in rows])
+        sizes, chunks = _pack_values(distinct.take(order))
+        yield pa.record_batch(
+            {
+                "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                "lengths": [_pack(np.concatenate(lengths))],
+                "layout": [_pack(layout)],
+                "n_chunks": [len(order)],
+                "sizes": [sizes],
+                "chunks": [chunks],
+            }
+        )
+
+
+def _stored(blocks: DataFrame) -> DataFrame:
+    """The blocks in the shared folder, so that each is the same when it asks and when it is answered.
+
+    They are bucketed, so the answers come to them and the positions, the bulk of the data, are never shuffled. Spark
+    knows buckets only from the catalog; the entry is dropped once it has been read, and the files stay.
+    """
+    spark, name = blocks.sparkSession, f"afterbell_blocks_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    blocks.write.bucketBy(buckets, "block").saveAsTable(name, "parquet", path=scratch_folder(spark, "blocks"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def _to_shards(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,23 +158,27 @@ def _id_type(processor: SentencePieceProcessor) -> np.dtype:
     return np.min_scalar_type(len(processor)).newbyteorder("<")
 
 
-def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
+def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> Iterator[pa.Array]:
     """The ids of each chunk, as bytes. The marker that the model puts before a text stands for the first blank."""
-    parts = []
     for start in range(0, len(chunks), _AT_ONCE):
         texts = [chunk[1:] for chunk in chunks.slice(start, _AT_ONCE).to_numpy(zero_copy_only=False)]
         ids = pa.array(processor.encode(texts, num_threads=1), pa.list_(pa.int32()))
-        parts.append(pieces_of(ids.values.to_numpy().astype(_id_type(processor)), ids.offsets.to_numpy()))
-    return pa.concat_arrays(parts)
+        yield pieces_of(ids.values.to_numpy().astype(_id_type(processor)), ids.offsets.to_numpy())
 
 
-def _answer(model: bytes, shard: pa.Table) -> pa.Table:
-    sizes = shard["sizes"].to_pylist()
-    asked = _unpack_values(sizes, shard["chunks"].to_pylist()).dictionary_encode()
-    table = _segment(SentencePieceProcessor(model_proto=model), asked.dictionary)
-    of_blocks = np.split(asked.indices.to_numpy(), np.cumsum([len(_unpack(each)) for each in sizes[:-1]], dtype=int))
-    sizes, ids = zip(*(_pack_values(table.take(rows)) for rows in of_blocks))
-    return pa.table({"block": shard["block"], "slots": shard["slots"], "sizes": sizes, "ids": ids})
+def _answer(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One shard of the chunk table, which grows as requests for new chunks stream through it."""
+    processor, known, table = SentencePieceProcessor(model_proto=model), _NO_VALUES, _NO_VALUES
+    for requests in slices(batches, "chunks", _REQUEST_BYTES):
+        if len(known) > _MAX_TABLE_CHUNKS:
+            known = table = _NO_VALUES
+        sizes = requests["sizes"].to_pylist()
+        asked = pa.concat_arrays([known, _unpack_values(sizes, requests["chunks"].to_pylist())]).dictionary_encode()
+        rows, known = asked.indices.to_numpy()[len(known) :], asked.dictionary
+        table = pa.concat_arrays([table, *_segment(processor, known[len(table) :])])
+        bounds = offsets_of(np.array([len(_unpack(each)) for each in sizes]))
+        sizes, ids = zip(*(_pack_values(table.take(rows[start:end])) for start, end in pairwise(bounds)))
+        yield pa.record_batch({"block": requests["block"], "slots": requests["slots"], "sizes": sizes, "ids": ids})
 
 
 def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
@@ -166,21 +213,21 @@ def encode(
     """For each row, also one with a null or repeated id: `doc_id` and the `ids` of its text, then the end id.
 
     An empty text has only the end id. With `round_trip`, `decoded` is what `decode` makes of the ids, at no further
-    transfer to Python. The two sizes bound a task's memory and never change a result.
+    transfer to Python. The two sizes only divide the work, and never change a result.
     """
     _check_chunks_are_independent(SentencePieceProcessor(model_proto=model))
     marked = texts_of(docs).withColumn("text", F.expr("IF(text = '', '', ' ' || text)"))
     blocks = marked.mapInArrow(partial(_to_blocks, block_bytes), _BLOCK_SCHEMA)
-    # Stored, so that a block is the same when it asks and when it is answered, also if tasks are run again.
-    blocks = saved(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = _stored(blocks.withColumn("block", F.monotonically_increasing_id()))
     (n_chunks,) = blocks.select(F.sum("n_chunks")).first()
-    shards = max(math.ceil((n_chunks or 0) / shard_chunks), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shards = min(max(math.ceil((n_chunks or 0) / shard_chunks), cores), _MAX_SHARDS)
     answers = (
         blocks.where("n_chunks > 0")
         .select("block", "sizes", "chunks")
         .mapInArrow(partial(_to_shards, shards), "block long, shard int, slots binary, sizes binary, chunks binary")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _answer(model, shard), "block long, slots binary, sizes binary, ids binary")
+        .repartitionById(shards, "shard")
+        .mapInArrow(partial(_answer, model), "block long, slots binary, sizes binary, ids binary")
     )
     joined = blocks.select("block", "doc_ids", "lengths", "layout").groupBy("block").cogroup(answers.groupBy("block"))
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
