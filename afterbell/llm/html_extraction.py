@@ -22,7 +22,7 @@ from afterbell.llm.arrays import slices
 from afterbell.llm.corpus import whole_text
 from afterbell.llm.html_tokens import BLOCK_TAGS, FURNITURE, INSIDE, LINK, TAG, UNMARKED, Token, views_of
 
-TRAINING_PAGES = 5_000
+TRAINING_PAGES = 10_000
 MAX_FEATURES = 20_000
 
 # The size of a weight whose log-odds have the wrong sign: a word in a footer, a tag in an article.
@@ -81,14 +81,14 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def learn_weights(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Weights:
-    """Weights from the labelled ones among `pages`, or from a sample of about `training_pages` of them.
+    """Weights from the labelled pages in a sample of about `training_pages`, or in all `pages` if they are fewer.
 
     The sample goes by the hash of the id and the page, so it is the same in every run.
     """
-    labelled = pages.select("page_id", whole_text("html").alias("html")).where("html RLIKE '(?i)<(article|main)'")
-    stride = max(math.ceil(labelled.count() / training_pages), 1)
+    stride = max(math.ceil(pages.count() / training_pages), 1)
     tokens = (
-        labelled.where(F.pmod(F.xxhash64("page_id", "html"), F.lit(stride)) == 0)
+        pages.where(F.pmod(F.xxhash64("page_id", "html"), F.lit(stride)) == 0)
+        .select(whole_text("html").alias("html"))
         .mapInArrow(_count_tokens, "features array<string>, is_content boolean, count long")
         .selectExpr("*", f"explode(sequence({_GENERAL_FEATURES}, size(features))) AS size")
     )
