@@ -14,10 +14,12 @@ from afterbell.sources.dated_table import dates_of
 from afterbell.sources.staging import identified, is_streamed, read_staging, unstage
 from afterbell.sources.status import WITHDRAWAL_JOB, StatusTable
 
+_COPIES = ["copies_before", "copies_after"]
+
 
 def _changed_copies(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = union_all([before.withColumn("copies_before", F.lit(1)), after.withColumn("copies_after", F.lit(1))])
-    counts = [F.count(name).alias(name) for name in ("copies_before", "copies_after")]
+    counts = [F.count(name).alias(name) for name in _COPIES]
     return sides.groupBy(*before.columns).agg(*counts).where("copies_before != copies_after")
 
 
@@ -42,4 +44,5 @@ def withdraw(spark: SparkSession, settings: Settings, label: str) -> DataFrame:
             table.replace(restored, dates, arranged=True)
         refresh_report(spark, settings)
         unstage(spark, settings.staging, label)
-    return by_kind(changes[TRADE], changes[QUOTE])
+    both = by_kind(changes[TRADE], changes[QUOTE])
+    return both.select(*both.drop(*_COPIES).columns, *_COPIES)
