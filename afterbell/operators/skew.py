@@ -9,7 +9,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Collection, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer
@@ -58,6 +58,11 @@ class _Sample:
         return {value for value, count in Counter(values).items() if count > _SLICES_OF_A_HOT_KEY * self.per_slice}
 
 
+def _literal(value: object, schema: str | ArrayType) -> Column:
+    """A list or dictionary as one constant; `lit` would send it to Spark element by element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"hash({', '.join(keys)}) IN ({', '.join(map(str, sorted(hashes)))})")
 
@@ -102,7 +107,7 @@ def ranges_like(rows: DataFrame, like: DataFrame, key: Column) -> DataFrame | No
     bounds = json.loads(listed)
     if any(one == other for one, other in pairwise(bounds)):
         return None
-    array = F.from_json(F.lit(listed), ArrayType(sampled.schema["key"].dataType))
+    array = _literal(bounds, ArrayType(sampled.schema["key"].dataType))
     ranged, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
     for bit in reversed(range(len(bounds).bit_length())):
         further = found + (1 << bit)
@@ -132,10 +137,10 @@ class Slicer:
 
     keys: tuple[str, ...]
     axis: str
-    # The rising cut points of each hot key.
+    # The rising cut points of each hot key. A point with the rows of several slices is there several times.
     cuts: Mapping[int, Sequence[float]] = field(default_factory=dict)
-    # The keys that are hot even at a single point of the axis, where no cut can divide them.
-    crowded: Collection[int] = ()
+    # The keys and single points of the axis that are hot, which no cut can divide.
+    crowded: Collection[tuple[int, float]] = ()
 
     @classmethod
     def fit(cls, keys: Sequence[str], axis: str, *frames: DataFrame) -> Self:
@@ -150,7 +155,7 @@ class Slicer:
             if key in positions:
                 positions[key].append(position)
         cuts = {key: sorted(own)[sample.per_slice :: sample.per_slice] for key, own in positions.items()}
-        return cls(tuple(keys), axis, cuts, crowded={key for key, _ in sample.hot(sample.rows)})
+        return cls(tuple(keys), axis, cuts, crowded=sample.hot(map(tuple, sample.rows)))
 
     def is_hot(self) -> Column:
         """Whether the row's key is cut."""
@@ -165,22 +170,16 @@ class Slicer:
             raise ValueError(f"the order must start with the slicer's axis, {self.axis}")
         if not self.cuts:
             return rows.withColumn(SLICE, F.hash(*self.keys))
-        if not self.crowded:
-            return self._cut_by_axis(rows)
-        is_crowded = _is_among(self.keys, self.crowded)
-        return union_all([self._cut_by_axis(rows.where(~is_crowded)), self._cut_by_row(rows.where(is_crowded), order)])
+        sliced = self._cut_by_axis(rows)
+        return self._spread_crowded_points(sliced, order) if self.crowded else sliced
 
     def slice_range(self) -> Column:
         """An array of the first and the last slice of the row's hot key. It searches a list, so use it on few rows."""
         ranges, first = {}, 0
         for key in sorted(self.cuts):
-            last = first + len(set(self.cuts[key]))
-            ranges[key] = (0, self._crowded_slices() - 1) if key in self.crowded else (first, last)
-            first = last
-        return F.from_json(F.lit(json.dumps(ranges)), "map<string, array<int>>")[F.hash(*self.keys).cast("string")]
-
-    def _crowded_slices(self) -> int:
-        return sum(len(self.cuts[key]) + 1 for key in self.crowded)
+            ranges[key] = (first, first + len(self.cuts[key]))
+            first += len(self.cuts[key])
+        return _literal(ranges, "map<string, array<int>>")[F.hash(*self.keys).cast("string")]
 
     def _cut_by_axis(self, rows: DataFrame) -> DataFrame:
         """Number the slices of all hot keys in the order of (hash, axis).
@@ -189,16 +188,28 @@ class Slicer:
         """
         points = sorted({cut for cuts in self.cuts.values() for cut in cuts})
         ranks, key_hash = len(points) + 1, F.hash(*self.keys)
-        bounds = sorted({key * ranks + bisect(points, cut) for key, cuts in self.cuts.items() for cut in cuts})
+        bounds = Counter(sorted(key * ranks + bisect(points, cut) for key in self.cuts for cut in self.cuts[key]))
         ranked = _with_bucket(rows, "_rank", _position(rows, self.axis), points)
-        numbered = _with_bucket(ranked, SLICE, key_hash.cast("long") * ranks + F.col("_rank"), bounds)
-        return numbered.withColumn(SLICE, F.when(self.is_hot(), F.col(SLICE)).otherwise(key_hash)).drop("_rank")
+        numbered = _with_bucket(ranked, SLICE, key_hash.cast("long") * ranks + F.col("_rank"), list(bounds))
+        cuts_passed = F.get(_literal(list(accumulate(bounds.values(), initial=0)), "array<int>"), SLICE)
+        return numbered.withColumn(SLICE, F.when(self.is_hot(), cuts_passed).otherwise(key_hash)).drop("_rank")
 
-    def _cut_by_row(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def _spread_crowded_points(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Divide even one tick that was re-sent millions of times, by ranges of the whole order and a row id.
 
-        The checkpoints keep the ids and the ranges the same when a task is retried.
+        The rows of such a point move back into the slices between its repeated cuts, which are empty. Only they are
+        checkpointed, which keeps their ids and ranges the same when a task is retried.
         """
-        numbered = checkpoint(rows.withColumn("_row_id", F.monotonically_increasing_id()))
-        ranged = numbered.repartitionByRange(self._crowded_slices(), *order, "_row_id")
-        return checkpoint(ranged.select(*rows.columns, F.spark_partition_id().alias(SLICE)))
+        cuts = sorted((key, cut) for key in self.cuts for cut in self.cuts[key])
+        repeats = Counter(cuts)
+        by_slice = [{"point": cut[1], "room": repeats[cut]} if cut in self.crowded else None for cut in cuts]
+        start = F.get(_literal([None, *by_slice], "array<struct<point double, room long>>"), SLICE)
+        is_crowded = self.is_hot() & start["point"].eqNullSafe(_position(rows, self.axis))
+
+        numbered = checkpoint(rows.where(is_crowded).withColumn("_row_id", F.monotonically_increasing_id()))
+        ranged = numbered.repartitionByRange(sum(repeats[cut] for cut in self.crowded), SLICE, *order, "_row_id")
+        ranged = checkpoint(ranged.withColumn("_part", F.spark_partition_id()))
+        parts = ranged.groupBy(SLICE).agg(F.expr("max(_part) AS _last"), F.expr("max(_part) - min(_part) AS _width"))
+        steps_back = ((F.col("_last") - F.col("_part")) * start["room"] / (F.col("_width") + 1)).cast("int")
+        spread = ranged.join(F.broadcast(parts), SLICE).withColumn(SLICE, F.col(SLICE) - steps_back)
+        return rows.where(~is_crowded).union(spread.select(*rows.columns))
