@@ -1,9 +1,8 @@
 """Toxicity scores from a subsequence-kernel support vector machine that is trained on labelled sentences.
 
 A sentence is as toxic as its worst word, its witness (Andrews et al., 2002). The kernel lets the machine recognise
-an insult with letters inserted or left out; punctuation inside a word, and blanks between single letters, are closed
-up before. Labels may be given for longer texts: every sentence of a clean text is clean, and of a toxic text the
-sentences with the worst witnesses are taken as toxic, chosen anew in every pass of the training.
+an insult with letters inserted or left out. Labels may be given for longer texts: every sentence of a clean text is
+clean, and of a toxic text the sentences with the worst witnesses are taken as toxic, anew in every training pass.
 
 The machine is fitted on a bounded sample. Scoring is one pass over all texts without a shuffle.
 """
@@ -11,7 +10,6 @@ The machine is fitted on a bounded sample. Scoring is one pass over all texts wi
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.llm.arrays import code_points, lower_letters, offsets_of, pieces_of, run_starts, slices
+from afterbell.llm.arrays import offsets_of, run_starts, slices
 from afterbell.llm.corpus import texts_of
+from afterbell.llm.sentences import MAX_WORD_LETTERS, Words
 from afterbell.llm.string_kernel import KernelMachine, fit_machine
 from afterbell.operators.unions import union_all
 
 _BYTES_AT_ONCE = 4 << 20
 _REMEMBERED_WORDS = 500_000
-# A longer run of letters is read as several words.
-_MAX_WORD_LETTERS = 64
+_STEM_LETTERS = (4, 5, 6, 8, MAX_WORD_LETTERS)
 # Suspect words are also counted within this many words, where harmless text around them does not dilute them.
 _PASSAGE_WORDS = 200
 # A padded spelling of a witness counts less than the witness itself, and needs less of a margin.
@@ -41,8 +39,8 @@ class Training:
     max_texts: int = 2_500
     max_characters: int = 4_000_000
     landmarks: int = 512
-    # The clean witnesses that are added in each pass; the others are too far from the boundary to move it.
-    hard_negatives: int = 1_500
+    # The witnesses of each label that a pass takes: the commonest toxic ones, and the clean ones that score worst.
+    witnesses: int = 1_500
     passes: int = 3
     cost: float = 3.0
 
@@ -50,45 +48,6 @@ class Training:
 DEFAULT_TRAINING = Training()
 
 
-@dataclass(frozen=True)
-class _Words:
-    """The words of some texts in order: each one's place in `distinct`, and its `sentence` and `text`."""
-
-    distinct: pa.Array
-    word: np.ndarray
-    sentence: np.ndarray
-    text: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> Self:
-        words, ends_sentence, counts = zip(*(_split(part["text"]) for part in slices([batch])))
-        encoded = pa.concat_arrays(words).dictionary_encode()
-        ends_sentence, counts = np.concatenate(ends_sentence), np.concatenate(counts)
-        sentence = np.cumsum(ends_sentence, dtype=np.int32) - ends_sentence
-        text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), sentence, text)
-
-
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words as lower-case letters only, whether each ends a sentence, and their number in each text."""
-    points, offsets = code_points(texts)
-    letters = lower_letters(points).astype(np.uint32)[points]
-    letters_so_far = np.cumsum(letters > 0, dtype=np.int32)
-    blanks = np.flatnonzero(points <= ord(" "))
-    stops = blanks[(points[blanks] == ord("\n")) | np.isin(points[blanks - 1], list(b".!?"))]
-    is_end, is_stop = np.zeros((2, letters_so_far[-1] + 1), bool)
-    is_end[0] = is_end[letters_so_far[blanks]] = is_stop[letters_so_far[stops]] = True
-
-    bounds = np.flatnonzero(is_end)
-    sizes = np.diff(bounds)
-    is_end[bounds[1:-1][(sizes[:-1] == 1) & (sizes[1:] == 1)]] = False
-    for word in np.flatnonzero(sizes > _MAX_WORD_LETTERS):
-        is_end[bounds[word] : bounds[word + 1] : _MAX_WORD_LETTERS] = True
-    bounds = np.flatnonzero(is_end | is_stop)
-    counts = np.diff(np.searchsorted(bounds, letters_so_far[offsets[1:] - 1]), prepend=0)
-    return pieces_of(letters[letters > 0], bounds), is_stop[bounds[1:]], counts
-
-
 def _worst(margins: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The place of the greatest margin in each run of `groups`, the first if several tie."""
     starts = run_starts(groups)
@@ -97,10 +56,10 @@ def _worst(margins: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return places[run_starts(groups[places])]
 
 
-def _evidence(words: _Words, margins: np.ndarray, n_texts: int) -> np.ndarray:
+def _evidence(words: Words, margins: np.ndarray, n_texts: int) -> np.ndarray:
     """Per text: 1, its two greatest margins, and the density of suspect words in its worst passage and overall."""
     margins = np.clip(margins, -1, 1)
-    # In whole thousandths, so that a sum does not depend on which texts came before.
+    # Steeply rising from 0 to 1 across the margin, in whole thousandths so that a sum is the same in any batch.
     suspect = (1000 * ((margins + 1) / 2) ** 4).astype(np.int32)[words.word]
     so_far, margins = offsets_of(suspect), margins[words.word]
     firsts, lengths = run_starts(words.text), np.bincount(words.text, minlength=n_texts)
@@ -142,16 +101,17 @@ def _top(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     return among[np.argsort(-values[among], kind="stable")[:count]]
 
 
-def _suspicion(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
+def _suspicion(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     """A first guess at the witnesses: how much commoner a word, or a stem of it, is in toxic texts than in clean."""
     in_toxic = is_toxic[words.text]
     toxic, clean = (np.bincount(words.word[side], minlength=len(words.distinct)) for side in (in_toxic, ~in_toxic))
     pairs = np.unique(words.word[in_toxic].astype(np.int64) << 32 | words.text[in_toxic])
     suspicion = np.zeros(len(words.distinct))
-    for letters in (4, 5, 6, 8, _MAX_WORD_LETTERS):
+    for letters in _STEM_LETTERS:
         stem = pc.binary_slice(words.distinct, 0, 4 * letters).dictionary_encode().indices.to_numpy().astype(np.int64)
         texts = np.bincount(np.unique(stem[pairs >> 32] << 32 | pairs & 0xFFFFFFFF) >> 32, minlength=stem.max() + 1)
         expected = np.bincount(stem, clean) * toxic.sum() / clean.sum()
+        # Many occurrences in a single text prove little.
         suspicion = np.maximum(suspicion, (np.minimum(np.bincount(stem, toxic), texts**2) / (expected + 2))[stem])
     return suspicion
 
@@ -164,7 +124,7 @@ def _padded(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return padded, np.array([index for index, _, _ in places], np.int64)
 
 
-def _train(words: _Words, is_toxic: np.ndarray, training: Training) -> tuple[KernelMachine, np.ndarray]:
+def _train(words: Words, is_toxic: np.ndarray, training: Training) -> tuple[KernelMachine, np.ndarray]:
     """The machine and its margins of the distinct words.
 
     Sentences with the same witness are one weighted example. Toxic witnesses are also shown with a letter inserted,
@@ -180,8 +140,8 @@ def _train(words: _Words, is_toxic: np.ndarray, training: Training) -> tuple[Ker
         toxic = np.bincount(word[is_suspect & is_toxic[text]], minlength=len(margins))
         clean = np.bincount(word[~is_toxic[text]], minlength=len(margins))
 
-        positives = _top(toxic, np.flatnonzero(toxic), training.hard_negatives)
-        harder = _top(margins, np.setdiff1d(np.flatnonzero(clean), negatives), training.hard_negatives)
+        positives = _top(toxic, np.flatnonzero(toxic), training.witnesses)
+        harder = _top(margins, np.setdiff1d(np.flatnonzero(clean), negatives), training.witnesses)
         negatives = np.union1d(negatives, harder)
         landmarks = positives[: training.landmarks // 2]
         landmarks = np.union1d(landmarks, _top(margins, negatives, training.landmarks - len(landmarks)))
@@ -225,7 +185,7 @@ def fit_model(docs: DataFrame, labels: DataFrame, training: Training = DEFAULT_T
     """
     sample = _sample(docs, labels, training)
     is_toxic = sample["toxic"].to_numpy()
-    words = _Words.of(sample.combine_chunks().to_batches()[0]) if len(sample) else None
+    words = Words.of(sample.combine_chunks().to_batches()[0]) if len(sample) else None
     if words is None or len(np.unique(is_toxic[words.text])) < 2:
         log_odds = np.log((is_toxic.sum() + 0.1) / ((~is_toxic).sum() + 0.9))
         return ToxicityModel(KernelMachine(np.zeros(1, np.int64), np.zeros(1), -1.0), np.array([log_odds, 0, 0, 0, 0]))
@@ -236,7 +196,7 @@ def fit_model(docs: DataFrame, labels: DataFrame, training: Training = DEFAULT_T
 def _score(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, known_margins = pa.array([], pa.large_binary()), np.zeros(0)
     for batch in slices(batches, most_bytes=_BYTES_AT_ONCE):
-        words = _Words.of(batch)
+        words = Words.of(batch)
         places = pc.index_in(words.distinct, known).fill_null(-1).to_numpy().copy()
         new = words.distinct.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new))
