@@ -2,14 +2,15 @@
 
 An outline has one row for each series, trade date and calendar date of its events. That is enough to tell which
 report dates a change can reach and which trade dates a report date needs, without opening the ticks. Each row bears
-the version of its date's folder, so a change is noticed whichever job made it, and however it was interrupted.
+the version of its date's folder, and for quotes also of the report's. So a change is noticed whichever job made it,
+and however it was interrupted.
 """
 
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.times import calendar_date
@@ -27,6 +28,8 @@ from afterbell.sources.files import StoragePath
 _GRAIN = [*SERIES_DAY, "day"]
 _OWN_TRADE_COLUMNS = [name for name in TRADE_COLUMNS if name not in SERIES_DAY]
 
+_Outliner = Callable[[DataFrame], DataFrame]
+
 
 def _outline_quotes(quotes: DataFrame) -> DataFrame:
     days = quotes.withColumn("day", calendar_date()).groupBy(*_GRAIN)
@@ -47,9 +50,8 @@ def _outline_trades(trades: DataFrame, settings: Settings) -> DataFrame:
 class _Outline:
     """The stored outline of one tick table, and that of the dates which have `changed` since."""
 
-    def __init__(self, ticks: DatedTable, path: str, outline: Callable[[DataFrame], DataFrame], options: str):
-        self._ticks, self._outline = ticks, outline
-        self._versions = {day: f"{version} {options}" for day, version in ticks.versions().items()}
+    def __init__(self, ticks: DatedTable, path: str, outline: _Outliner, versions: dict[date, str]):
+        self._ticks, self._outline, self._versions = ticks, outline, versions
         schema = outline(ticks.read_dates([])).withColumn("version", F.lit("")).schema
         self.stored = DatedTable(ticks.spark, path, schema).recover()
         seen = dict(self.stored.read_or_empty().select("trade_dt", "version").distinct().collect())
@@ -77,35 +79,36 @@ class _Outline:
 class Outlines:
     """What the report knows of the trade and quote tables. It is kept inside the report's folder."""
 
-    def __init__(self, spark: SparkSession, settings: Settings):
-        self._tables, self._settings = tick_tables(spark, settings), settings
-        self._path = f"{settings.report}/_outlines"
+    def __init__(self, report: DatedTable, settings: Settings):
+        self._report, self._tables, self._settings = report, tick_tables(report.spark, settings), settings
+        self._path = f"{report.path}/_outlines"
 
-    def _of(self, kind: str, outline: Callable[[DataFrame], DataFrame]) -> _Outline:
-        settings = self._settings
+    def _of(self, kind: str, outline: _Outliner, reported: dict[date, str]) -> _Outline:
+        ticks, settings = self._tables[kind], self._settings
         options = f"{settings.earlier_date} {settings.base_price} {settings.keep_unmatched}"
-        return _Outline(self._tables[kind], f"{self._path}/{kind}", outline, options)
+        versions = {day: f"{version} {reported.get(day)} {options}" for day, version in ticks.versions().items()}
+        return _Outline(ticks, f"{self._path}/{kind}", outline, versions)
 
     @cached_property
     def _trades(self) -> _Outline:
-        return self._of(TRADE, lambda trades: _outline_trades(trades, self._settings))
+        return self._of(TRADE, lambda trades: _outline_trades(trades, self._settings), {})
 
-    @cached_property
     def _quotes(self) -> _Outline:
-        return self._of(QUOTE, _outline_quotes)
+        return self._of(QUOTE, _outline_quotes, self._report.versions())
 
     def stale_dates(self) -> list[date]:
-        """The dates whose quotes have changed, or lie within reach of a changed trade or base price."""
-        if not self._trades.changed or self._quotes.stored.is_new():
-            return sorted(self._quotes.changed)
+        """The dates whose quotes or report have changed, or that a changed trade or base price can reach."""
+        quotes = self._quotes()
+        if not self._trades.changed or quotes.stored.is_new():
+            return sorted(quotes.changed)
         before, after = self._trades.stored.read_dates(self._trades.changed), self._trades.fresh
         on_earlier_date = F.col("trade_dt") == self._settings.earlier_date
         changes = _unlike(before, after, [*_GRAIN, "first_tm", "last_tm", "digest"])
         rebased = _unlike(before.where(on_earlier_date), after.where(on_earlier_date), [*SERIES, "base_pr"])
         followers = _closing(self._trades.current.join(changes, SERIES, "left_semi"))
-        reached = self._quotes.kept.join(union_all([reach_of_changes(changes, followers), rebased]), SERIES)
+        reached = quotes.kept.join(union_all([reach_of_changes(changes, followers), rebased]), SERIES)
         stale = reached.where("from_tm IS NULL OR (first_tm <= until_tm AND last_tm >= from_tm)")
-        return sorted(self._quotes.changed.union(dates_of(stale)))
+        return sorted(quotes.changed.union(dates_of(stale)))
 
     def trades_for(self, quotes: DataFrame) -> DataFrame:
         """The trades that `quotes` can depend on, among others.
@@ -121,8 +124,8 @@ class Outlines:
         return table.read_dates(opened).unionByName(_closing(self._trades.kept.where(~F.col("trade_dt").isin(opened))))
 
     def store(self) -> None:
-        """Record that the report is up to date with the ticks as they were first seen by this object."""
-        for outline in (self._trades, self._quotes):
+        """Record that the report is now up to date with the ticks."""
+        for outline in (self._trades, self._quotes()):
             if outline.changed:
                 outline.stored.rewrite(outline.fresh, outline.changed)
 

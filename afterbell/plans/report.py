@@ -38,8 +38,8 @@ def _published_order() -> list[Column]:
     return [F.desc("trade_dt"), *_order_within_date()]
 
 
-def _report_table(spark: SparkSession, settings: Settings) -> DatedTable:
-    """Folders are named `date=...`, so that `trade_dt` stays in the files and each folder stands alone."""
+def report_table(spark: SparkSession, settings: Settings) -> DatedTable:
+    """The stored report. Folders are named `date=...`, so that `trade_dt` stays in the files."""
     return DatedTable(spark, settings.report, schema_of(REPORT_COLUMNS, date=T.DateType()), "date")
 
 
@@ -67,7 +67,7 @@ def _rebuild(spark: SparkSession, settings: Settings, dates: Collection[date], o
     opening = checkpoint(closing_trades(between, [*SERIES, "days_after"]).drop("days_after"))
     prices = base_prices(trade_table.read_where([settings.earlier_date]), settings.earlier_date, settings.base_price)
     rows = measure_against(prices, opening.unionByName(trades.where(is_quoted)), quotes, settings.keep_unmatched)
-    return _publish(_report_table(spark, settings), rows, quotes, dates)[0]
+    return _publish(report_table(spark, settings), rows, quotes, dates)[0]
 
 
 def _publish(
@@ -95,11 +95,11 @@ def run_report(spark: SparkSession, settings: Settings, report_date: date | None
     Only the dates written are replaced. Read in name order, a date's files run by symbol and exchange,
     newest quote first.
     """
-    table = _report_table(spark, settings)
+    table = report_table(spark, settings)
     with StatusTable(spark, settings.status).tracking(REPORT_JOB) as dates:
         if report_date:
             dates.append(report_date)
-            row_count = _rebuild(spark, settings, dates, Outlines(spark, settings))
+            row_count = _rebuild(spark, settings, dates, Outlines(table, settings))
         else:
             # A failure counts against every stored date, a success for the dates that got rows.
             dates += tick_tables(spark, settings)[QUOTE].stored_dates()
@@ -116,7 +116,7 @@ def refresh_report(spark: SparkSession, settings: Settings, also: Collection[dat
     first one builds every date.
     """
     with StatusTable(spark, settings.status).tracking(REPORT_JOB) as dates:
-        outlines = Outlines(spark, settings)
+        outlines = Outlines(report_table(spark, settings), settings)
         dates += sorted({*outlines.stale_dates(), *also})
         row_count = _rebuild(spark, settings, dates, outlines) if dates else 0
     outlines.store()
@@ -126,7 +126,7 @@ def refresh_report(spark: SparkSession, settings: Settings, also: Collection[dat
 
 def read_report(spark: SparkSession, settings: Settings) -> DataFrame:
     """The stored report."""
-    return _report_table(spark, settings).read_or_empty().drop("date")
+    return report_table(spark, settings).read_or_empty().drop("date")
 
 
 def export_report(spark: SparkSession, settings: Settings, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from afterbell.plans import report, withdrawal
 from afterbell.plans.load import merge_into, tick_tables
 from afterbell.plans.nightly import run_end_of_day
 from afterbell.plans.outlines import Outlines
-from afterbell.plans.report import read_report, refresh_report, run_report
+from afterbell.plans.report import read_report, refresh_report, report_table, run_report
 from afterbell.plans.withdrawal import withdraw
 from afterbell.schemas import QUOTE, TRADE
 from afterbell.sources.staging import read_staging
@@ -35,11 +35,11 @@ WEEK = [WEDNESDAY + timedelta(days) for days in range(-2, 5)]
 
 
 def test_a_refresh_follows_exactly_the_changes_and_opens_only_the_dates_it_needs(spark, settings, monkeypatch):
-    tables = tick_tables(spark, settings)
+    tables, stored = tick_tables(spark, settings), report_table(spark, settings)
     tables[TRADE].append(trade_frame(spark, *(trade(f"1{hour}:00", 10, day=day) for day in WEEK for hour in range(3))))
     tables[QUOTE].append(quote_frame(spark, *(quote("09:00", day=day) for day in WEEK)))
     assert refresh_report(spark, settings) == len(WEEK)
-    assert Outlines(spark, replace(settings, keep_unmatched=True)).stale_dates() == WEEK
+    assert Outlines(stored, replace(settings, keep_unmatched=True)).stale_dates() == WEEK
 
     merge_into(tables[TRADE], trade_frame(spark, trade("12:00", 20, delay=9)), [WEDNESDAY])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -54,12 +54,14 @@ def test_a_refresh_follows_exactly_the_changes_and_opens_only_the_dates_it_needs
     for day in set(WEEK) - {WEDNESDAY, WEEK[-1]}:
         for file in data_files(f"{settings.trades}/trade_dt={day}"):
             file.write_text("made unreadable for the test, which shows that it is not opened")
+    stored.rewrite(stored.read_dates([FRIDAY]))
+    assert Outlines(stored, settings).stale_dates() == [FRIDAY]
     tables[QUOTE].append(quote_frame(spark, quote("10:00", day=date(2020, 1, 2), trade_dt=WEEK[-1])))
     assert run_report(spark, settings, WEEK[-1]) == 2
     assert column(read_report(spark, settings).where(f"trade_dt = '{WEEK[-1]}'"), "last_trade_pr") == prices(None, 10)
 
     merge_into(tables[TRADE], trade_frame(spark, trade("10:00", 9, delay=9)), [WEDNESDAY])
-    assert Outlines(spark, settings).stale_dates() == WEEK
+    assert Outlines(stored, settings).stale_dates() == WEEK
 
 
 def test_the_nightly_run_for_one_date_also_refreshes_what_a_late_correction_changes(spark, settings):
