@@ -142,8 +142,12 @@ def _stored(blocks: DataFrame) -> DataFrame:
     return stored
 
 
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
 def _to_shards(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in slices(batches, "chunks") for row in batch.to_pylist()):
+    for block in _each_block(batches):
         chunks = _unpack_values([block["sizes"]], [block["chunks"]])
         shard_of = (hash_strings(chunks) % shards).astype(np.int32)
         by_shard = np.argsort(shard_of, kind="stable")
@@ -185,22 +189,26 @@ def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
     return pa.array([processor.decode(each.values.to_numpy().tolist()) if each else "" for each in ids], pa.string())
 
 
-def _lay_out(model: bytes, round_trip: bool, block: pa.Table, answers: pa.Table) -> pa.Table:
-    processor = SentencePieceProcessor(model_proto=model)
-    id_type = _id_type(processor)
-    table = _unpack_values(answers["sizes"].to_pylist(), answers["ids"].to_pylist())
-    slots = [np.cumsum(_unpack(steps)) for steps in answers["slots"].to_pylist()]
+def _lay_out_block(processor: SentencePieceProcessor, block: dict) -> Iterator[pa.RecordBatch]:
+    id_type, answers = _id_type(processor), block["answers"] or []
+    table = _unpack_values([answer["sizes"] for answer in answers], [answer["ids"] for answer in answers])
+    slots = [np.cumsum(_unpack(answer["slots"])) for answer in answers]
     table = table.take(np.argsort(np.concatenate([np.zeros(0, np.int64), *slots])))
-    lengths, layout = (_unpack(block[name][0].as_py()) for name in ("lengths", "layout"))
-    firsts, batches = offsets_of(lengths), []
+    lengths, layout = _unpack(block["lengths"]), _unpack(block["layout"])
+    firsts = offsets_of(lengths)
     for start, end in cut(lengths + 1, _AT_ONCE):
         data, offsets = bytes_of(table.take(layout[firsts[start] : firsts[end]]))
         bounds = offsets[firsts[start : end + 1] - firsts[start]] // id_type.itemsize
         flat = np.insert(data.view(id_type).astype(np.int32), bounds[1:], processor.eos_id())
         ids = pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), flat)
-        columns = {"doc_id": block["doc_ids"][0].values[start:end], "ids": ids}
-        batches.append(pa.record_batch(columns | ({"decoded": _decoded(processor, ids)} if round_trip else {})))
-    return pa.Table.from_batches(batches)
+        yield pa.record_batch({"doc_id": pa.array(block["doc_ids"][start:end], pa.int64()), "ids": ids})
+
+
+def _lay_out(model: bytes, round_trip: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    processor = SentencePieceProcessor(model_proto=model)
+    for block in _each_block(batches):
+        for rows in _lay_out_block(processor, block):
+            yield rows.append_column("decoded", _decoded(processor, rows["ids"])) if round_trip else rows
 
 
 def encode(
@@ -229,9 +237,10 @@ def encode(
         .repartitionById(shards, "shard")
         .mapInArrow(partial(_answer, model), "block long, slots binary, sizes binary, ids binary")
     )
-    joined = blocks.select("block", "doc_ids", "lengths", "layout").groupBy("block").cogroup(answers.groupBy("block"))
+    by_block = answers.groupBy("block").agg(F.collect_list(F.struct("slots", "sizes", "ids")).alias("answers"))
+    joined = blocks.select("block", "doc_ids", "lengths", "layout").join(by_block.hint("merge"), "block", "left")
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
-    return joined.applyInArrow(lambda block, answers: _lay_out(model, round_trip, block, answers), schema)
+    return joined.mapInArrow(partial(_lay_out, model, round_trip), schema)
 
 
 def _decode(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
