@@ -9,8 +9,7 @@ The state is a streaming aggregate, which Spark combines before it shuffles: a t
 row per task to its key. Source files must stay where they are, unchanged, for as long as the state is used.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.llm.corpus import TEXT_SCHEMA, ascii_lower, whole_text, without
+from afterbell.llm.session import with_settings
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.scratch import checkpoint, scratch_folder
 from afterbell.sources.files import escape_glob
@@ -44,22 +44,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold no longer than that."""
-    before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
-    try:
-        for name, value in _STATE_ON_DISK.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _locator(files: DataFrame) -> list[Column]:
     metadata = files.metadataColumn("_metadata")
     return [metadata["file_path"].alias("file"), metadata["row_index"].alias("row")]
@@ -112,7 +96,8 @@ def start_dedup(
         decisions = _decide(spark.read.schema(batch.schema).parquet(folder))
         decisions.write.parquet(f"{output}/batch_id={batch_id}", mode="overwrite")
 
-    with _state_on_disk(spark):
+    # A query copies the settings as it starts. One that stops by itself should not leave its stores in memory.
+    with with_settings(spark, _STATE_ON_DISK | {f"{_STATE_STORE}.unloadOnCommit": str(trigger is None)}):
         return for_each_batch(seen.unionByName(entries, allowMissingColumns=True), output, store, trigger)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import code_points, lower_letters, run_starts, slices
 from afterbell.llm.corpus import KEY, document_key, texts_of, whole_text, without
+from afterbell.llm.session import small_batches
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 1000
@@ -81,7 +82,8 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
         .where(F.col("rank") <= size)
     )
     in_order = F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"]
-    profiles = ranked.groupBy("lang").agg(in_order).orderBy("lang").take(MAX_LANGUAGES + 1)
+    with small_batches(docs.sparkSession):
+        profiles = ranked.groupBy("lang").agg(in_order).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(profiles) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     return Profiles(dict(profiles), size)
@@ -137,4 +139,5 @@ def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = MIN_
         return docs.where(whole_text().rlike(r"\p{L}"))
     keyed = docs.select(*document_key(docs), whole_text().alias("text"))
     rejected = _with_language(keyed, profiles, DOCUMENT_PROFILE_SIZE).where(F.col("score") < min_score)
-    return without(docs, document_key(docs), rejected.select(*KEY).distinct())
+    with small_batches(docs.sparkSession):
+        return without(docs, document_key(docs), rejected.select(*KEY).distinct())

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from afterbell.llm.arrays import mix, slices
 from afterbell.llm.corpus import texts_of, without
+from afterbell.llm.session import small_batches
 from afterbell.llm.shingles import CirculantMinHash, ShingleSets
 from afterbell.operators.components import connected_components
 from afterbell.operators.joins import broadcast_if_small
@@ -227,10 +228,11 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARI
     has a null component. Rows that share an id count as one document, which has the links of all their texts.
     """
     texts, schema = texts_of(docs), "doc_id long, size long, digest binary, buckets array<long>"
-    sketches = saved(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches")
     least = [F.min("doc_id").alias("doc_id"), *(F.any_value(name).alias(name) for name in ("size", "buckets"))]
-    representatives = saved(sketches.dropna().groupBy("digest").agg(*least), "representatives")
-    roots = connected_components(_links(representatives, texts, similarity))
+    with small_batches(docs.sparkSession):
+        sketches = saved(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches")
+        representatives = saved(sketches.dropna().groupBy("digest").agg(*least), "representatives")
+        roots = connected_components(_links(representatives, texts, similarity))
     return (
         sketches.withColumn("digest", F.when(F.col("doc_id").isNotNull(), F.col("digest")))
         .join(representatives.selectExpr("digest", "doc_id AS node"), "digest", "left")

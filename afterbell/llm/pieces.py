@@ -31,6 +31,7 @@ from sentencepiece import SentencePieceProcessor
 
 from afterbell.llm.arrays import bytes_of, cut, hash_strings, offsets_of, pieces_of, run_starts, slices
 from afterbell.llm.corpus import texts_of
+from afterbell.llm.session import small_batches
 from afterbell.scratch import scratch_folder
 
 BLOCK_BYTES = 16 << 20
@@ -60,7 +61,7 @@ def _check_chunks_are_independent(processor: SentencePieceProcessor) -> None:
 
 def _pack(numbers: np.ndarray) -> bytes:
     """32-bit numbers, compressed with all lowest bytes first, as the higher ones are mostly zero."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -103,28 +104,37 @@ def _gathered(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[l
         yield gathered
 
 
+def _distinct_chunks(rows: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct chunks of a block, which of them stands at each position, and how many each text has."""
+    parts, lengths = zip(*(_chunks(batch["text"]) for batch in rows))
+    encoded = pa.chunked_array(parts).dictionary_encode()
+    indices = np.concatenate([np.zeros(0, np.int32), *(part.indices for part in encoded.chunks)])
+    return encoded.chunk(0).dictionary if len(encoded) else _NO_VALUES, indices, np.concatenate(lengths)
+
+
+def _to_block(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    distinct, indices, lengths = _distinct_chunks(rows)
+    # Arrow would keep the memory of its hash table, which NumPy cannot use.
+    pa.default_memory_pool().release_unused()
+    # Frequent chunks get small slots and the others come in byte order, so that both compress well.
+    magnitudes = pa.table({"frequency": np.log2(np.bincount(indices)).astype(np.int8) // 2, "chunk": distinct})
+    order = pc.sort_indices(magnitudes, [("frequency", "descending"), ("chunk", "ascending")]).to_numpy()
+    doc_ids = pa.concat_arrays([batch["doc_id"] for batch in rows])
+    sizes, chunks = _pack_values(distinct.take(order))
+    return pa.record_batch(
+        {
+            "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+            "lengths": [_pack(lengths)],
+            "layout": [_pack(np.argsort(order).astype(np.int32)[indices])],
+            "n_chunks": [len(order)],
+            "sizes": [sizes],
+            "chunks": [chunks],
+        }
+    )
+
+
 def _to_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _gathered(batches, block_bytes):
-        parts, lengths = zip(*(_chunks(batch["text"]) for batch in rows))
-        encoded = pa.chunked_array(parts).dictionary_encode()
-        distinct = encoded.chunk(0).dictionary if len(encoded) else parts[0]
-        indices = np.concatenate([np.zeros(0, np.int32), *(part.indices for part in encoded.chunks)])
-        # Frequent chunks get small slots and the others come in byte order, so that both compress well.
-        magnitudes = pa.table({"frequency": np.log2(np.bincount(indices)).astype(np.int8) // 2, "chunk": distinct})
-        order = pc.sort_indices(magnitudes, [("frequency", "descending"), ("chunk", "ascending")]).to_numpy()
-        layout = np.argsort(order).astype(np.int32)[indices]
-        doc_ids = pa.concat_arrays([batch["doc_id"] for batch in rows])
-        sizes, chunks = _pack_values(distinct.take(order))
-        yield pa.record_batch(
-            {
-                "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
-                "lengths": [_pack(np.concatenate(lengths))],
-                "layout": [_pack(layout)],
-                "n_chunks": [len(order)],
-                "sizes": [sizes],
-                "chunks": [chunks],
-            }
-        )
+    return map(_to_block, _gathered(batches, block_bytes))
 
 
 def _stored(blocks: DataFrame) -> DataFrame:
@@ -226,7 +236,8 @@ def encode(
     _check_chunks_are_independent(SentencePieceProcessor(model_proto=model))
     marked = texts_of(docs).withColumn("text", F.expr("IF(text = '', '', ' ' || text)"))
     blocks = marked.mapInArrow(partial(_to_blocks, block_bytes), _BLOCK_SCHEMA)
-    blocks = _stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        blocks = _stored(blocks.withColumn("block", F.monotonically_increasing_id()))
     (n_chunks,) = blocks.select(F.sum("n_chunks")).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = min(max(math.ceil((n_chunks or 0) / shard_chunks), cores), _MAX_SHARDS)
