@@ -88,7 +88,37 @@ _CARD_WORDS = ("amex", "card", "credit", "debit", "mastercard", "visa")
 _PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telephone")
 _ADDRESS_WORDS = ("address", "client", "host", "ip", "server")
 _FOUR_DIGITS = "[0-9]{4}"
-_SIXTEEN_DIGITS = r"(?<![0-9])[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}(?![0-9])"
+_CARD_NUMBER = r"(?<![0-9])(?:3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}|[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3})(?![0-9])"
+_EXPIRY_DATE = r"(?:[ -]?[0-9]){4}|[ -][01]?[0-9]/[0-9]{2}"
+# ISO 13616: each length of an IBAN, with the countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The length tells an account from the capitals and digits after it. That of another country takes all of them.
+_IBAN_FORMS = [
+    *(
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ),
+    "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+]
 
 RECOGNIZERS = (
     Recognizer(
@@ -106,15 +136,15 @@ RECOGNIZERS = (
     # A card number with more digits beside it, such as its expiry date: together they are too long for a `card`.
     Recognizer(
         kind="pan",
-        pattern=rf"(?<=[0-9]{{4}}[ -]){_SIXTEEN_DIGITS}|{_SIXTEEN_DIGITS}(?=(?:[ -]?[0-9]){{4}})",
+        pattern=rf"(?<=[0-9]{{4}}[ -]){_CARD_NUMBER}|{_CARD_NUMBER}(?={_EXPIRY_DATE})",
         confirms=_is_card,
         score=0.5,
         context_words=_CARD_WORDS,
-        sign="[0-9][0-9 -]{20}",
+        sign="[0-9](?:[0-9 -]{19}|[0-9 -]{16}/)",
     ),
     Recognizer(
         kind="iban",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        pattern=rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBAN_FORMS)})\b",
         confirms=_is_iban,
         score=0.8,
         context_words=("account", "bank", "iban", "transfer"),

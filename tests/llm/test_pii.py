@@ -80,6 +80,19 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert found_in(spark, list(cases)) == list(cases.values())
 
 
+def test_what_follows_an_account_or_a_card_does_not_hide_it(spark):
+    belgian, spanish, amex = "BE68 5390 0754 7034", "ES9121000418450200051332", "3782 822463 10005"
+    cases = {
+        f"{belgian} BIC GKCCBEBB": [("iban", belgian, 0.8)],
+        f"{spanish} 1500 EUR": [("iban", spanish, 0.8)],
+        f"{belgian} {spanish}": [("iban", belgian, 0.8), ("iban", spanish, 0.8)],
+        f"{CARD} 04/28": [("pan", CARD, 0.5)],
+        f"Amex {amex} 4/2028": [("pan", amex, 0.8)],
+        "4111111111111112 04/28": [],
+    }
+    assert found_in(spark, list(cases)) == list(cases.values())
+
+
 def test_long_runs_and_many_spans_take_neither_the_stack_nor_ages(spark):
     texts = ["1" * 500_000 + " @ 1.2", "1 " * 200_000, "a@b" + ".c" * 200_000, "é a@b.c" * 20_000]
     assert [len(spans) for spans in found_in(spark, texts)] == [0, 0, 1, 20_000]
