@@ -58,7 +58,12 @@ _CC_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 def _gnu(license: str, variant: str, version: str) -> list[Template]:
     name, key_words = f"GNU {variant} General Public License", f"GNU {variant} {version}"
     texts = [f"{name}, version {version}", _GNU.format(name=name, version=version)]
-    return [Template(license, key_words, text) for text in texts]
+    short_name = f"{license.partition('-')[0]}v{version}"
+    return [
+        *(Template(license, key_words, text) for text in texts),
+        Template(license, f"GNU {variant} v{version}", f"{name} v{version}"),
+        Template(license, short_name, short_name),
+    ]
 
 
 def _creative_commons(code: str, version: str) -> list[Template]:
@@ -67,14 +72,23 @@ def _creative_commons(code: str, version: str) -> list[Template]:
     return [Template(f"CC-{code}-{version}", name, name) for name in names]
 
 
-TEMPLATES = (
+def _tag(license: str) -> Template:
+    tag = f"SPDX-License-Identifier: {license}"
+    return Template(license, tag, tag)
+
+
+_WORDINGS = (
     Template("MIT", "MIT License", "the MIT License"),
     Template("MIT", "MIT License", "License: MIT"),
     Template("MIT", "hereby sublicense", _MIT),
+    Template("ISC", "ISC License", "ISC License"),
     Template("ISC", "hereby fee", _ISC),
+    Template("BSD-2-Clause", "BSD 2-Clause", "BSD 2-Clause"),
     Template("BSD-2-Clause", "Redistributions", _BSD),
+    Template("BSD-3-Clause", "BSD 3-Clause", "BSD 3-Clause"),
     Template("BSD-3-Clause", "Redistributions endorse", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
     Template("Apache-2.0", "Apache License 2.0", "Apache License, Version 2.0"),
+    Template("Apache-2.0", "Apache 2.0 License", "Apache 2.0 License"),
     Template("Apache-2.0", "Apache 2.0", _APACHE),
     Template("MPL-2.0", "Mozilla License 2.0", "Mozilla Public License, version 2.0"),
     Template("MPL-2.0", "Mozilla 2.0", _MPL),
@@ -84,3 +98,4 @@ TEMPLATES = (
     *(template for each in _GNU_LICENSES for template in _gnu(*each)),
     *(each for code in _CC_CODES for version in ("3.0", "4.0") for each in _creative_commons(code, version)),
 )
+TEMPLATES = (*_WORDINGS, *map(_tag, sorted({wording.license for wording in _WORDINGS})))

@@ -76,6 +76,21 @@ def test_notices_anywhere_and_mere_mentions(spark):
     assert [[match.license for match in row.matches] for row in scanned(spark, list(cases))] == list(cases.values())
 
 
+def test_tags_and_short_names_in_source_files(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["LGPL-2.1"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "SPDX-License-Identifier: Made-Up-1.0": [],
+        "Distributed under GPLv3, the server under the AGPLv3.": ["GPL-3.0", "AGPL-3.0"],
+        "GNU Lesser General Public License v3.0": ["LGPL-3.0"],
+        "It has the Apache 2.0 licence and a BSD 2-Clause License.": ["Apache-2.0", "BSD-2-Clause"],
+        "The server runs Apache 2.0 on BSD, see clause 3": [],
+    }
+    assert [[match.license for match in row.matches] for row in scanned(spark, list(cases))] == list(cases.values())
+
+
 def test_the_samples_notices_are_found(spark, sample_dir):
     found = {row.doc_id: row.licenses for row in queries.document_licenses(spark, sample_dir).collect()}
     docs = read_documents(spark, sample_dir).collect()
