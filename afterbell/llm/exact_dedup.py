@@ -20,7 +20,7 @@ from afterbell.llm.corpus import TEXT_SCHEMA, ascii_lower, whole_text, without
 from afterbell.llm.session import with_settings
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.scratch import checkpoint, scratch_folder
-from afterbell.sources.files import escape_glob
+from afterbell.sources.files import StoragePath, escape_glob
 from afterbell.streaming.runtime import Trigger, for_each_batch, stream_files
 
 Digest = Callable[[Column], Column]
@@ -122,9 +122,31 @@ def group_copies(spark: SparkSession, source: str, digest: Digest = sha256) -> D
     return read_groups(spark, output)
 
 
+def _folder_of(docs: DataFrame) -> str | None:
+    """The Parquet folder of which `docs` is a plain scan with all its files, if there is one."""
+    spark, files = docs.sparkSession, set(docs.inputFiles())
+    folders = {unquote(file).rpartition("/")[0] for file in files}
+    if len(folders) != 1:
+        return None
+    (folder,) = folders
+    # Spark takes two scans for the same only if their paths are spelt alike.
+    for path in dict.fromkeys([folder, folder.replace(":///", ":/", 1), folder.removeprefix("file://")]):
+        if StoragePath(spark, path).exists():
+            scan = spark.read.schema(docs.schema).parquet(escape_glob(path))
+            if scan.sameSemantics(docs) and set(scan.inputFiles()) == files:
+                return escape_glob(path)
+    return None
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The one kept row of each group of equal texts. The rows are first stored, which gives each a locator."""
-    spark, store = docs.sparkSession, scratch_folder(docs.sparkSession, "documents")
-    docs.write.parquet(store)
+    """The one kept row of each group of equal texts.
+
+    A Parquet folder that is read as it is gets streamed where it lies, and must not change meanwhile. Any other rows
+    are first stored, which gives each a locator.
+    """
+    spark, store = docs.sparkSession, _folder_of(docs)
+    if store is None:
+        store = scratch_folder(spark, "documents")
+        docs.write.parquet(store)
     stored = spark.read.schema(docs.schema).parquet(store)
     return without(stored, _locator(stored), group_copies(spark, store).where("NOT kept").select("file", "row"))

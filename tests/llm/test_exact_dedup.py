@@ -54,6 +54,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert tally(kept, "doc_id") == Counter([902, 903, 905, 906, 906, None, -(2**63), 2**63 - 2, 1000, 1001])
 
 
+def test_a_stored_table_is_streamed_where_it_lies_but_a_part_of_it_is_not(spark, tmp_path):
+    source = tmp_path / "in box"
+    land(source, "first.parquet", [(1, "alpha"), (2, "ALPHA"), (3, "omega")])
+    docs = spark.read.parquet(str(source))
+    kept = drop_copies(docs)
+    assert tally(kept, "doc_id") == Counter([2, 3])
+    assert kept.inputFiles() == docs.inputFiles()
+    assert tally(drop_copies(docs.where("doc_id != 2")), "doc_id") == Counter([1, 3])
+    land(source, "later.parquet", [(4, "omega")])
+    assert tally(drop_copies(docs), "doc_id") == Counter([2, 3])
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert drop_copies(documents(spark, [])).isEmpty()
     assert group_copies(spark, str(tmp_path)).isEmpty()
