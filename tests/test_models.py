@@ -14,7 +14,7 @@ from afterbell.market.sql import DAILY_RETURNS
 from afterbell.models import sql
 from afterbell.models.anomalies import minute_activity, quote_anomaly_scores, score_minutes
 from afterbell.models.comovement import correlated_groups, in_tiles, return_vectors
-from afterbell.models.direction import mid_moves, next_mid_direction, score_later_days
+from afterbell.models.direction import fit_up_probability, mid_moves, next_mid_direction, score_later_days
 from afterbell.models.factors import return_risk_factors
 from afterbell.models.forecast import forecast_later_days
 from afterbell.models.garch import fit_garch, garch_by_symbol
@@ -90,6 +90,7 @@ def test_direction_beats_the_base_rate_on_held_out_days(spark, sample_dir):
     training = run_sql(f"FROM ({sql.MID_MOVES}) WHERE trade_dt < '2020-08-03'", sample_dir).to_pandas()
     assert scored.up_probability.between(0, 1).all()
     assert area_under_roc(scored.up_probability, scored.went_up) >= area_under_roc(scored.imbalance, scored.went_up)
+    assert area_under_roc(scored.up_probability, scored.went_up) > 0.55
     errors = [((guess - scored.went_up) ** 2).mean() for guess in (scored.up_probability, training.went_up.mean())]
     assert errors[0] < errors[1]
 
@@ -101,6 +102,17 @@ def test_mid_moves_of_hot_series(spark, request, tables):
     assert_matches_sql(mid_moves(read_quotes(spark, data_dir)), sql.MID_MOVES, data_dir)
 
 
+@pytest.mark.parametrize(("intercept", "slope"), [(-3, 5), (0.5, 1)])
+def test_the_direction_model_recovers_the_odds_that_made_its_examples(spark, intercept, slope):
+    chance = np.random.default_rng(3)
+    imbalance = chance.random(20_000)
+    truth = 1 / (1 + np.exp(-(intercept + slope * imbalance)))
+    went_up = chance.random(len(truth)) < truth
+    examples = spark.createDataFrame(pa.table({"imbalance": imbalance, "went_up": went_up, "truth": truth}))
+    (worst_error,) = examples.select(F.max(F.abs(fit_up_probability(examples) - F.col("truth")))).first()
+    assert worst_error < 0.025
+
+
 def test_later_outcomes_never_reach_the_direction_model(spark):
     def probability(next_bid):
         ticks = [quote("10:00", 9), quote("10:01", 10), quote("10:00", 9, day=THURSDAY)]
