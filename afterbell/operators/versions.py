@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.operators.joins import broadcast_if_small
+from afterbell.operators.joins import broadcast_if_small, large_date_filter
 from afterbell.operators.skew import has_hot_key
 from afterbell.schemas import EVENT_KEY
+from afterbell.scratch import checkpoint
 
 
 def _without_superseded(ticks: DataFrame) -> DataFrame:
@@ -43,9 +44,16 @@ def single_version(ticks: DataFrame, values: Sequence[str]) -> DataFrame:
 
 
 def accepted_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The newest `incoming` rows of each event that is not stored, or stored only with earlier arrivals."""
+    """The newest `incoming` rows of each event that is not stored, or stored only with earlier arrivals.
+
+    A date with few incoming rows is cut to their events where it is read, so late lines do not shuffle the history.
+    """
+    keys = incoming.select(*EVENT_KEY)
+    is_large = large_date_filter(keys)
+    named = stored.where(~is_large).join(F.broadcast(keys.where(~is_large)), EVENT_KEY, "left_semi")
+    rivals = named.unionByName(stored.where(is_large))
     arrivals = incoming.select(*EVENT_KEY, "arrival_tm").unionByName(
-        stored.select(*EVENT_KEY, F.col("arrival_tm").alias("stored_tm")), allowMissingColumns=True
+        rivals.select(*EVENT_KEY, F.col("arrival_tm").alias("stored_tm")), allowMissingColumns=True
     )
     winners = (
         arrivals.groupBy(*EVENT_KEY)
@@ -56,6 +64,13 @@ def accepted_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`stored`, with the rows of each key in `changes` replaced by those."""
-    kept = stored.join(broadcast_if_small(changes.select(*key).distinct()), list(key), "left_anti")
-    return kept.unionByName(changes).select(*stored.columns)
+    """`stored`, with the rows of each key in `changes` replaced by those. The key includes the trade date.
+
+    Only the changes, and dates with too many of them to broadcast, are shuffled. If `stored` is arranged by trade
+    date, so is the result.
+    """
+    keys = checkpoint(changes.select(*key).distinct())
+    is_large = large_date_filter(keys)
+    in_place = stored.where(~is_large).join(F.broadcast(keys.where(~is_large)), list(key), "left_anti")
+    shuffled = stored.where(is_large).join(keys.where(is_large).hint("merge"), list(key), "left_anti")
+    return in_place.unionByName(shuffled.unionByName(changes).hint("rebalance", "trade_dt")).select(*stored.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from afterbell.operators.unions import by_kind
 from afterbell.operators.versions import accepted_versions, newest_versions, upsert
 from afterbell.schemas import EVENT_KEY, QUOTE, QUOTE_SCHEMA, TRADE, TRADE_SCHEMA
-from afterbell.scratch import checkpoint, scratch_folder
+from afterbell.scratch import checkpoint, scratch_folder, temporary_scratch
 from afterbell.settings import Settings
 from afterbell.sources.dated_table import DatedTable, dates_of
 from afterbell.sources.staging import identified, of_kind, read_staging, staged_deliveries
@@ -50,9 +50,11 @@ def merge_into(table: DatedTable, incoming: DataFrame, dates: Collection[date])
     known_dates = sorted(set(dates).intersection(table.recover().stored_dates()))
     is_known = F.col("trade_dt").isin(known_dates)
     if known_dates:
-        changes = checkpoint(accepted_versions(table.read_dates(known_dates), incoming.where(is_known)))
-        if changed_dates := dates_of(changes):
-            table.rewrite(upsert(table.read_dates(changed_dates), changes, EVENT_KEY))
+        with temporary_scratch(table.spark):
+            late = checkpoint(incoming.where(is_known))
+            changes = checkpoint(accepted_versions(table.read_dates(known_dates), late))
+            if changed_dates := dates_of(changes):
+                table.rewrite(upsert(table.read_dates(changed_dates), changes, EVENT_KEY), arranged=True)
     if len(known_dates) < len(dates) or table.is_new():
         table.replace(newest_versions(incoming.where(~is_known)), arranged=True)
 

@@ -28,7 +28,7 @@ from afterbell.sources.files import StoragePath
 _GRAIN = [*SERIES_DAY, "day"]
 _OWN_TRADE_COLUMNS = [name for name in TRADE_COLUMNS if name not in SERIES_DAY]
 
-_Outliner = Callable[[DataFrame], DataFrame]
+_Outliner = Callable[[Collection[date]], DataFrame]
 
 
 def _outline_quotes(quotes: DataFrame) -> DataFrame:
@@ -42,7 +42,9 @@ def _outline_trades(trades: DataFrame, settings: Settings) -> DataFrame:
     spans = days.groupBy(*_GRAIN).agg(F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm"), digest)
     closing = F.collect_list(F.struct(*_OWN_TRADE_COLUMNS)).alias("closing")
     bases = base_prices(trades, settings.earlier_date, settings.base_price)
-    return spans.join(closing_trades(days, _GRAIN).groupBy(*_GRAIN).agg(closing), _GRAIN).join(
+    # With the hash in front, the sort seldom has to compare the text of two series.
+    last_trades = closing_trades(days, [F.hash(*_GRAIN), *_GRAIN])
+    return spans.join(last_trades.groupBy(*_GRAIN).agg(closing), _GRAIN).join(
         bases.withColumn("trade_dt", F.lit(settings.earlier_date)), SERIES_DAY, "left"
     )
 
@@ -52,7 +54,7 @@ class _Outline:
 
     def __init__(self, ticks: DatedTable, path: str, outline: _Outliner, versions: dict[date, str]):
         self._ticks, self._outline, self._versions = ticks, outline, versions
-        schema = outline(ticks.read_dates([])).withColumn("version", F.lit("")).schema
+        schema = outline([]).withColumn("version", F.lit("")).schema
         self.stored = DatedTable(ticks.spark, path, schema).recover()
         seen = dict(self.stored.read_or_empty().select("trade_dt", "version").distinct().collect())
         self.changed = {day for day in {*seen, *self._versions} if seen.get(day) != self._versions.get(day)}
@@ -67,7 +69,7 @@ class _Outline:
         days = sorted(self.changed.intersection(self._versions))
         listed, versions = F.lit(days).cast("array<date>"), F.lit([self._versions[day] for day in days])
         markers = self._ticks.spark.range(1, numPartitions=1).select(F.explode(listed).alias("trade_dt"))
-        rows = union_all([self._outline(self._ticks.read_dates(days)), markers])
+        rows = union_all([self._outline(days), markers])
         version = F.map_from_arrays(listed, versions.cast("array<string>"))[F.col("trade_dt")]
         return checkpoint(rows.withColumn("version", version))
 
@@ -82,6 +84,7 @@ class Outlines:
     def __init__(self, report: DatedTable, settings: Settings):
         self._report, self._tables, self._settings = report, tick_tables(report.spark, settings), settings
         self._path = f"{report.path}/_outlines"
+        self._quoted: dict[frozenset[date], DataFrame] = {}
 
     def _of(self, kind: str, outline: _Outliner, reported: dict[date, str]) -> _Outline:
         ticks, settings = self._tables[kind], self._settings
@@ -91,10 +94,21 @@ class Outlines:
 
     @cached_property
     def _trades(self) -> _Outline:
-        return self._of(TRADE, lambda trades: _outline_trades(trades, self._settings), {})
+        return self._of(TRADE, lambda dates: _outline_trades(self._tables[TRADE].read_dates(dates), self._settings), {})
 
     def _quotes(self) -> _Outline:
-        return self._of(QUOTE, _outline_quotes, self._report.versions())
+        return self._of(QUOTE, self._quoted_on, self._report.versions())
+
+    def _quoted_on(self, dates: Collection[date]) -> DataFrame:
+        for outlined, outline in self._quoted.items():
+            if outlined.issuperset(dates):
+                return outline.where(F.col("trade_dt").isin(*dates))
+        return _outline_quotes(self._tables[QUOTE].read_dates(dates))
+
+    def outline_quotes(self, dates: Collection[date]) -> DataFrame:
+        """The outline of the quotes of `dates`. It is kept, so that `store` need not read them again."""
+        outline = self._quoted[frozenset(dates)] = checkpoint(_outline_quotes(self._tables[QUOTE].read_where(dates)))
+        return outline
 
     def stale_dates(self) -> list[date]:
         """The dates whose quotes or report have changed, or that a changed trade or base price can reach."""
@@ -110,8 +124,8 @@ class Outlines:
         stale = reached.where("from_tm IS NULL OR (first_tm <= until_tm AND last_tm >= from_tm)")
         return sorted(quotes.changed.union(dates_of(stale)))
 
-    def trades_for(self, quotes: DataFrame) -> DataFrame:
-        """The trades that `quotes` can depend on, among others.
+    def trades_for(self, outline: DataFrame) -> DataFrame:
+        """The trades that the quotes with this `outline` can depend on, among others.
 
         An outlined date is opened only if some series traded on a calendar date on which it was quoted. Its
         closing trades stand in for any other.
@@ -119,7 +133,7 @@ class Outlines:
         table = self._tables[TRADE]
         if not StoragePath(table.spark, self._path).exists():
             return table.read()
-        quoted = broadcast_if_small(quotes.select(*SERIES, calendar_date().alias("day")).distinct())
+        quoted = broadcast_if_small(outline.select(*SERIES, "day").distinct())
         opened = self._trades.changed.union(dates_of(self._trades.kept.join(quoted, quoted.columns, "left_semi")))
         return table.read_dates(opened).unionByName(_closing(self._trades.kept.where(~F.col("trade_dt").isin(opened))))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from afterbell.functions.times import calendar_date, epoch_micros
+from afterbell.functions.times import calendar_date
 from afterbell.market.movement import base_prices, measure_against, quote_movements
 from afterbell.market.tape import closing_trades
 from afterbell.operators.joins import broadcast_if_small
@@ -60,7 +60,8 @@ def _rebuild(spark: SparkSession, settings: Settings, dates: Collection[date], o
     """
     trade_table, quote_table = tick_tables(spark, settings).values()
     quotes = quote_table.read_where(dates)
-    trades, quoted_days = outlines.trades_for(quotes), dates_of(quotes, calendar_date())
+    quoted = outlines.outline_quotes(dates)
+    trades, quoted_days = outlines.trades_for(quoted), dates_of(quoted, "day")
     is_quoted = calendar_date().isin(quoted_days)
     days_after = F.size(F.filter(F.lit(quoted_days).cast("array<date>"), lambda day: day > calendar_date()))
     between = trades.where(~is_quoted).withColumn("days_after", days_after).where("days_after > 0")
@@ -78,7 +79,7 @@ def _publish(
     Returns the row count and the dates written.
     """
     written, order = Observation(), ["date", *_order_within_date()]
-    key = F.struct("trade_dt", *SERIES, (-epoch_micros(F.col("event_tm"))).alias("age"))
+    key = F.struct("trade_dt", *SERIES, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - event_tm AS age"))
     rows = rows.withColumn("date", F.col("trade_dt"))
     arranged = (
         (ranges_like(rows, quotes, key) or rows.repartitionByRange(*order))

@@ -44,3 +44,12 @@ def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, data_dir: str) -> N
 def plan_of(rows: DataFrame) -> str:
     """The physical plan of `rows`; the final one if they have been computed."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows pass through shuffles when `rows` are computed. Adaptive execution must be off."""
+    rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in nodes if node.nodeName() == "Exchange")

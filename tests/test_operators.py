@@ -18,8 +18,10 @@ from afterbell.operators.clipping import sigma_clip
 from afterbell.operators.components import connected_components
 from afterbell.operators.joins import MAX_BROADCAST_SETTING, broadcast_if_small, join_lookup
 from afterbell.operators.ranks import medians, number_rows, value_at_place, with_cumulative_counts
-from afterbell.operators.versions import accepted_versions, newest_versions, single_version
-from tests.comparison import plan_of
+from afterbell.operators.skew import ranges_like
+from afterbell.operators.versions import accepted_versions, newest_versions, single_version, upsert
+from afterbell.schemas import EVENT_KEY
+from tests.comparison import plan_of, shuffled_rows
 from tests.ticks import THURSDAY, column, prices, trade, trade_frame, tuples
 
 
@@ -53,6 +55,48 @@ def test_only_new_events_and_later_versions_are_accepted(spark):
     assert column(accepted_versions(stored, trade_frame(spark, *incoming)), "trade_pr") == prices(4, 5)
 
 
+@pytest.fixture
+def late_line_and_resent_day(spark, configure):
+    """Stored trades, and corrections to one of Wednesday's 1,000 and all of Thursday's 20: too many to broadcast."""
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    configure({MAX_BROADCAST_SETTING: "500"} | no_help)
+    stored = [trade("10:00", 1, seq=seq) for seq in range(1_000)]
+    stored += [trade("10:00", 2, seq=seq, day=THURSDAY) for seq in range(20)]
+    incoming = [trade("10:00", 3, delay=9), *(trade("10:00", 4, seq=seq, day=THURSDAY, delay=9) for seq in range(20))]
+    return trade_frame(spark, *stored), trade_frame(spark, *incoming)
+
+
+def test_a_late_line_is_accepted_without_shuffling_its_stored_date(spark, late_line_and_resent_day):
+    stored, incoming = late_line_and_resent_day
+    accepted = accepted_versions(stored, incoming.union(trade_frame(spark, trade("10:00", 9, seq=2, delay=0))))
+    assert shuffled_rows(accepted) < 200
+    assert sorted(row.trade_pr for row in accepted.collect()) == prices(3, *[4] * 20)
+
+
+def test_an_upsert_shuffles_only_the_dates_with_many_changes(late_line_and_resent_day):
+    merged = upsert(*late_line_and_resent_day, EVENT_KEY)
+    assert shuffled_rows(merged) < 200
+    assert "SortMergeJoin" in plan_of(merged)
+    assert sorted(row.trade_pr for row in merged.collect()) == prices(*[1] * 999, 3, *[4] * 20)
+
+
+@pytest.mark.parametrize("limit", ["0", "100000"])
+def test_an_upsert_keeps_rows_without_a_date(spark, configure, limit):
+    configure({MAX_BROADCAST_SETTING: limit})
+    stored = trade_frame(spark, trade("10:00", 1), trade("11:00", 2, trade_dt=None))
+    changes = trade_frame(spark, trade("10:00", 3), trade("12:00", 4, trade_dt=None))
+    assert column(upsert(stored, changes, EVENT_KEY), "trade_pr", by="trade_pr") == prices(2, 3, 4)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_ranges_compute_their_key_once_however_many_there_are(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(2_000)
+    ranged = ranges_like(rows, rows, F.struct(F.sqrt("id").alias("root")))
+    assert plan_of(ranged).count("SQRT") == 1
+    assert [row.id for row in ranged.sortWithinPartitions("id").collect()] == list(range(2_000))
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("100000", True), ("100", False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, limit, is_broadcast):
     configure({MAX_BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1" if is_broadcast else "1g"})

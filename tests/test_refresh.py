@@ -64,6 +64,23 @@ def test_a_refresh_follows_exactly_the_changes_and_opens_only_the_dates_it_needs
     assert Outlines(stored, settings).stale_dates() == WEEK
 
 
+def test_a_refresh_does_not_read_the_quotes_again_once_their_report_is_written(spark, settings, monkeypatch):
+    tables = tick_tables(spark, settings)
+    tables[TRADE].append(trade_frame(spark, trade("10:00", 10), trade("11:00", 10)))
+    tables[QUOTE].append(quote_frame(spark, quote("09:00"), quote("09:00", day=THURSDAY)))
+
+    def publish_and_spoil_quotes(*arguments, publish=report._publish):
+        written = publish(*arguments)
+        for file in data_files(settings.quotes):
+            file.write_text("made unreadable for the test, which shows that it is not opened")
+        return written
+
+    monkeypatch.setattr(report, "_publish", publish_and_spoil_quotes)
+    assert refresh_report(spark, settings) == 2
+    merge_into(tables[TRADE], trade_frame(spark, trade("11:00", 20, delay=9)), [WEDNESDAY])
+    assert Outlines(report_table(spark, settings), settings).stale_dates() == [THURSDAY]
+
+
 def test_the_nightly_run_for_one_date_also_refreshes_what_a_late_correction_changes(spark, settings):
     land(settings.landing, "csv/2020-08-05/NYSE/a.txt", csv_line(trade("10:00", 10)), csv_line(quote("11:00")))
     run_end_of_day(spark, settings, resume=True, report_date=WEDNESDAY)
