@@ -39,13 +39,20 @@ def base_prices(trades: DataFrame, day: date, base: BasePrice = BasePrice.FIRST)
     return first_and_closing_trades(trades, day).selectExpr(*SERIES, f"{BasePrice(base)}_pr AS base_pr")
 
 
-def measure_against(prices: DataFrame, trades: DataFrame, quotes: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+def measure_against(
+    prices: DataFrame,
+    trades: DataFrame,
+    quotes: DataFrame,
+    keep_unmatched: bool = False,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """The distinct quotes with their last trade, its moving average, and their movement from the `base_prices`.
 
-    The prices are joined first, so that quotes which drop out for lack of one are never shuffled.
+    The prices are joined first, so that quotes which drop out for lack of one are never shuffled. Known `counts` of
+    the trades and quotes go to `Slicer.fit`.
     """
     based = join_lookup(quotes, prices, SERIES, "left" if keep_unmatched else "inner")
-    enriched = with_last_trade(based, trades, Slicer.fit(SERIES, "event_tm", trades, quotes))
+    enriched = with_last_trade(based, trades, Slicer.fit(SERIES, "event_tm", trades, quotes, counts=counts))
     return enriched.withColumns(movement_from("base_pr")).selectExpr(*quotes.columns, *REPORT_VALUES)
 
 

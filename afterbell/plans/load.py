@@ -1,6 +1,6 @@
 """The end-of-day load: staged events to the dated trade and quote tables."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from enum import StrEnum
@@ -41,10 +41,13 @@ def tick_tables(spark: SparkSession, settings: Settings) -> dict[str, DatedTable
     }
 
 
-def merge_into(table: DatedTable, incoming: DataFrame, dates: Collection[date]) -> None:
+def merge_into(
+    table: DatedTable, incoming: DataFrame, dates: Collection[date], counts: Mapping[date, int] | None = None
+) -> None:
     """Upsert `incoming`, whose rows lie on `dates`. Stored dates without a change are not written.
 
-    Most of a night's rows open a new date. Those need no comparison and go straight in.
+    Most of a night's rows open a new date. Those need no comparison and go straight in. Known `counts` of each date's
+    rows save counting them.
     """
     incoming = incoming.selectExpr(*table.schema.names)
     known_dates = sorted(set(dates).intersection(table.recover().stored_dates()))
@@ -56,7 +59,8 @@ def merge_into(table: DatedTable, incoming: DataFrame, dates: Collection[date])
             if changed_dates := dates_of(changes):
                 table.rewrite(upsert(table.read_dates(changed_dates), changes, EVENT_KEY), arranged=True)
     if len(known_dates) < len(dates) or table.is_new():
-        table.replace(newest_versions(incoming.where(~is_known)), arranged=True)
+        total = None if counts is None else sum(counts[day] for day in dates if day not in known_dates)
+        table.replace(newest_versions(incoming.where(~is_known), total), arranged=True)
 
 
 def _load_kind(table: DatedTable, kind: str, settings: Settings, mode: LoadMode, only: Sequence[str] | None) -> None:
@@ -73,7 +77,7 @@ def _load_kind(table: DatedTable, kind: str, settings: Settings, mode: LoadMode,
             case LoadMode.REPLACE | LoadMode.RESUME:
                 table.replace(newest_versions(staged.where(F.col("trade_dt").isin(dates))), dates, arranged=True)
             case LoadMode.MERGE:
-                merge_into(table, identified(delivered, kind), dates)
+                merge_into(table, identified(delivered, kind), dates, counts)
 
 
 def run_load(

@@ -3,20 +3,21 @@
 An outline has one row for each series, trade date and calendar date of its events. That is enough to tell which
 report dates a change can reach and which trade dates a report date needs, without opening the ticks. Each row bears
 the version of its date's folder, and for quotes also of the report's. So a change is noticed whichever job made it,
-and however it was interrupted.
+and however it was interrupted. Each row also counts its ticks, which tells a refresh how to spread its work.
 """
 
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.functions.times import calendar_date
 from afterbell.market.movement import base_prices
 from afterbell.market.tape import closing_trades, reach_of_changes
 from afterbell.operators.joins import broadcast_if_small
+from afterbell.operators.skew import ROW_COUNT
 from afterbell.operators.unions import union_all
 from afterbell.plans.load import tick_tables
 from afterbell.schemas import QUOTE, SERIES, SERIES_DAY, TRADE, TRADE_COLUMNS
@@ -31,20 +32,24 @@ _OWN_TRADE_COLUMNS = [name for name in TRADE_COLUMNS if name not in SERIES_DAY]
 _Outliner = Callable[[Collection[date]], DataFrame]
 
 
+def _extent() -> list[Column]:
+    return [F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm"), F.count("*").alias(ROW_COUNT)]
+
+
 def _outline_quotes(quotes: DataFrame) -> DataFrame:
-    days = quotes.withColumn("day", calendar_date()).groupBy(*_GRAIN)
-    return days.agg(F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm"))
+    return quotes.withColumn("day", calendar_date()).groupBy(*_GRAIN).agg(*_extent())
 
 
 def _outline_trades(trades: DataFrame, settings: Settings) -> DataFrame:
     days = trades.withColumn("day", calendar_date())
     digest = F.sum(F.xxhash64(*_OWN_TRADE_COLUMNS).cast("decimal(20)")).alias("digest")
-    spans = days.groupBy(*_GRAIN).agg(F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm"), digest)
+    spans = days.groupBy(*_GRAIN).agg(*_extent(), digest)
     closing = F.collect_list(F.struct(*_OWN_TRADE_COLUMNS)).alias("closing")
     bases = base_prices(trades, settings.earlier_date, settings.base_price)
     # With the hash in front, the sort seldom has to compare the text of two series.
     last_trades = closing_trades(days, [F.hash(*_GRAIN), *_GRAIN])
-    return spans.join(last_trades.groupBy(*_GRAIN).agg(closing), _GRAIN).join(
+    # Trades without a series find no closing trades here, but are still counted.
+    return spans.join(last_trades.groupBy(*_GRAIN).agg(closing), _GRAIN, "left").join(
         bases.withColumn("trade_dt", F.lit(settings.earlier_date)), SERIES_DAY, "left"
     )
 
@@ -86,15 +91,18 @@ class Outlines:
         self._path = f"{report.path}/_outlines"
         self._quoted: dict[frozenset[date], DataFrame] = {}
 
-    def _of(self, kind: str, outline: _Outliner, reported: dict[date, str]) -> _Outline:
+    def _of(self, kind: str, outline: _Outliner, marks: dict[date, str]) -> _Outline:
         ticks, settings = self._tables[kind], self._settings
         options = f"{settings.earlier_date} {settings.base_price} {settings.keep_unmatched}"
-        versions = {day: f"{version} {reported.get(day)} {options}" for day, version in ticks.versions().items()}
+        versions = {day: f"{version} {marks.get(day)} {options}" for day, version in ticks.versions().items()}
         return _Outline(ticks, f"{self._path}/{kind}", outline, versions)
 
     @cached_property
     def _trades(self) -> _Outline:
-        return self._of(TRADE, lambda dates: _outline_trades(self._tables[TRADE].read_dates(dates), self._settings), {})
+        """One that was stored without counts lacks the mark and is made anew, which outdates no report date."""
+        table = self._tables[TRADE]
+        marks = dict.fromkeys(table.stored_dates(), "counted")
+        return self._of(TRADE, lambda dates: _outline_trades(table.read_dates(dates), self._settings), marks)
 
     def _quotes(self) -> _Outline:
         return self._of(QUOTE, self._quoted_on, self._report.versions())
@@ -110,6 +118,10 @@ class Outlines:
         outline = self._quoted[frozenset(dates)] = checkpoint(_outline_quotes(self._tables[QUOTE].read_where(dates)))
         return outline
 
+    def outline_trades(self, dates: Collection[date]) -> DataFrame:
+        """The outline of the trades of `dates`. All changed dates are outlined for it, as they are for `store`."""
+        return self._trades.current.where(F.col("trade_dt").isin(*dates))
+
     def stale_dates(self) -> list[date]:
         """The dates whose quotes or report have changed, or that a changed trade or base price can reach."""
         quotes = self._quotes()
@@ -124,18 +136,19 @@ class Outlines:
         stale = reached.where("from_tm IS NULL OR (first_tm <= until_tm AND last_tm >= from_tm)")
         return sorted(quotes.changed.union(dates_of(stale)))
 
-    def trades_for(self, outline: DataFrame) -> DataFrame:
-        """The trades that the quotes with this `outline` can depend on, among others.
+    def trades_for(self, outline: DataFrame) -> tuple[DataFrame, Collection[date]]:
+        """The trades that the quotes with this `outline` can depend on, among others, and the date folders opened.
 
         An outlined date is opened only if some series traded on a calendar date on which it was quoted. Its
         closing trades stand in for any other.
         """
         table = self._tables[TRADE]
         if not StoragePath(table.spark, self._path).exists():
-            return table.read()
+            return table.read(), table.stored_dates()
         quoted = broadcast_if_small(outline.select(*SERIES, "day").distinct())
         opened = self._trades.changed.union(dates_of(self._trades.kept.join(quoted, quoted.columns, "left_semi")))
-        return table.read_dates(opened).unionByName(_closing(self._trades.kept.where(~F.col("trade_dt").isin(opened))))
+        stand_ins = _closing(self._trades.kept.where(~F.col("trade_dt").isin(opened)))
+        return table.read_dates(opened).unionByName(stand_ins), opened
 
     def store(self) -> None:
         """Record that the report is now up to date with the ticks."""

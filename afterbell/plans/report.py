@@ -13,7 +13,8 @@ from afterbell.market.movement import base_prices, measure_against, quote_moveme
 from afterbell.market.tape import closing_trades
 from afterbell.operators.joins import broadcast_if_small
 from afterbell.operators.ranks import number_rows
-from afterbell.operators.skew import ranges_like
+from afterbell.operators.skew import ROW_COUNT, ranges_like
+from afterbell.operators.unions import union_all
 from afterbell.plans.load import tick_tables
 from afterbell.plans.outlines import Outlines
 from afterbell.schemas import QUOTE, QUOTE_VALUES, REPORT_COLUMNS, SERIES, TRADE, schema_of
@@ -52,37 +53,57 @@ def _whole_report(trades: DataFrame, quotes: DataFrame, settings: Settings) -> D
     return quote_movements(trades, quotes, settings.earlier_date, settings.base_price, settings.keep_unmatched)
 
 
-def _rebuild(spark: SparkSession, settings: Settings, dates: Collection[date], outlines: Outlines) -> int:
+def _opening_trades(trades: DataFrame, quoted_days: list[date], traded: DataFrame | None) -> DataFrame:
+    """The closing trades of the unquoted time before each quoted day.
+
+    A date is not read if `traded`, the outline of the trades, shows that it has none from that time.
+    """
+    days_after = F.size(F.filter(F.lit(quoted_days).cast("array<date>"), lambda day: day > F.col("day")))
+    is_between = ~F.col("day").isin(quoted_days) & (days_after > 0)
+    if traded is not None:
+        needless = [day for day, found in traded.groupBy("trade_dt").agg(F.count_if(is_between)).collect() if not found]
+        trades = trades.where(~F.col("trade_dt").isin(needless).eqNullSafe(True))
+    between = trades.withColumn("day", calendar_date()).where(is_between).withColumn("days_after", days_after)
+    return checkpoint(closing_trades(between, [*SERIES, "days_after"]).drop("day", "days_after"))
+
+
+def _rebuild(
+    spark: SparkSession, settings: Settings, dates: Collection[date], outlines: Outlines, outline_trades: bool = False
+) -> int:
     """Replace the report of some trade dates, and return its row count.
 
     Trades are needed in full only on the calendar dates of those quotes. All others are cut to a few per series where
     they are read, so a quote with a stray time adds one day of trades, not all the time in between.
+
+    With `outline_trades` the ticks are not scanned to plan the work. That pays if the outline is needed anyway.
     """
     trade_table, quote_table = tick_tables(spark, settings).values()
     quotes = quote_table.read_where(dates)
     quoted = outlines.outline_quotes(dates)
-    trades, quoted_days = outlines.trades_for(quoted), dates_of(quoted, "day")
-    is_quoted = calendar_date().isin(quoted_days)
-    days_after = F.size(F.filter(F.lit(quoted_days).cast("array<date>"), lambda day: day > calendar_date()))
-    between = trades.where(~is_quoted).withColumn("days_after", days_after).where("days_after > 0")
-    opening = checkpoint(closing_trades(between, [*SERIES, "days_after"]).drop("days_after"))
+    (trades, opened), quoted_days = outlines.trades_for(quoted), dates_of(quoted, "day")
+    traded = counts = None
+    if outline_trades and opened:
+        traded = outlines.outline_trades(opened)
+        counts = union_all([quoted, traded.where(F.col("day").isin(quoted_days))]).select(*SERIES, ROW_COUNT)
+    needed = _opening_trades(trades, quoted_days, traded).unionByName(trades.where(calendar_date().isin(quoted_days)))
     prices = base_prices(trade_table.read_where([settings.earlier_date]), settings.earlier_date, settings.base_price)
-    rows = measure_against(prices, opening.unionByName(trades.where(is_quoted)), quotes, settings.keep_unmatched)
-    return _publish(report_table(spark, settings), rows, quotes, dates)[0]
+    rows = measure_against(prices, needed, quotes, settings.keep_unmatched, counts)
+    return _publish(report_table(spark, settings), rows, quotes, dates, quoted)[0]
 
 
 def _publish(
-    table: DatedTable, rows: DataFrame, quotes: DataFrame, dates: Collection[date] = ()
+    table: DatedTable, rows: DataFrame, quotes: DataFrame, dates: Collection[date] = (), quoted: DataFrame | None = None
 ) -> tuple[int, list[date]]:
     """Store the report rows of `quotes` in order, replacing their dates and `dates`.
 
-    Returns the row count and the dates written.
+    `quoted`, the outline of the quotes, saves scans of them. Returns the row count and the dates written.
     """
     written, order = Observation(), ["date", *_order_within_date()]
     key = F.struct("trade_dt", *SERIES, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - event_tm AS age"))
     rows = rows.withColumn("date", F.col("trade_dt"))
+    counts = None if quoted is None else quoted.withColumnRenamed("last_tm", "event_tm")
     arranged = (
-        (ranges_like(rows, quotes, key) or rows.repartitionByRange(*order))
+        (ranges_like(rows, quotes, key, counts) or rows.repartitionByRange(*order))
         .observe(written, F.count("*").alias("rows"), F.collect_set("date").alias("dates"))
         .sortWithinPartitions(*order)
     )
@@ -119,7 +140,7 @@ def refresh_report(spark: SparkSession, settings: Settings, also: Collection[dat
     with StatusTable(spark, settings.status).tracking(REPORT_JOB) as dates:
         outlines = Outlines(report_table(spark, settings), settings)
         dates += sorted({*outlines.stale_dates(), *also})
-        row_count = _rebuild(spark, settings, dates, outlines) if dates else 0
+        row_count = _rebuild(spark, settings, dates, outlines, outline_trades=True) if dates else 0
     outlines.store()
     logger.info("refreshed %d report dates with %d rows", len(dates), row_count)
     return row_count

@@ -5,7 +5,9 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -46,6 +48,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def metered(rows: DataFrame, meter: Accumulator, column: str = "event_tm") -> DataFrame:
+    """`rows`, each of which adds one to the `meter` whenever a job takes it."""
+    return rows.where(F.udf(lambda _: meter.add(1) or True, "boolean", useArrow=False)(column))
+
+
 def shuffled_rows(rows: DataFrame) -> int:
     """How many rows pass through shuffles when `rows` are computed. Adaptive execution must be off."""
     rows.collect()

@@ -18,10 +18,10 @@ from afterbell.operators.clipping import sigma_clip
 from afterbell.operators.components import connected_components
 from afterbell.operators.joins import MAX_BROADCAST_SETTING, broadcast_if_small, join_lookup
 from afterbell.operators.ranks import medians, number_rows, value_at_place, with_cumulative_counts
-from afterbell.operators.skew import ranges_like
+from afterbell.operators.skew import ROW_COUNT, Slicer, ranges_like
 from afterbell.operators.versions import accepted_versions, newest_versions, single_version, upsert
 from afterbell.schemas import EVENT_KEY
-from tests.comparison import plan_of, shuffled_rows
+from tests.comparison import metered, plan_of, shuffled_rows
 from tests.ticks import THURSDAY, column, prices, trade, trade_frame, tuples
 
 
@@ -97,6 +97,29 @@ def test_ranges_compute_their_key_once_however_many_there_are(spark, configure):
     assert [row.id for row in ranged.sortWithinPartitions("id").collect()] == list(range(2_000))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("first_run", "passes", "most"), [(5, 0, 130), (800, 1, 249)])
+def test_ranges_come_from_counts_unless_a_run_has_to_be_divided(spark, configure, first_run, passes, most):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows, meter = spark.range(2_000), spark.sparkContext.accumulator(0)
+    counts = rows.groupBy(F.expr(f"IF(id < {first_run}, 0, id - id % 5) AS id")).agg(F.count("*").alias(ROW_COUNT))
+    ranged = ranges_like(rows, metered(rows, meter, "id"), F.struct("id"), counts)
+    assert meter.value == passes * 2_000
+    assert [row.id for row in ranged.sortWithinPartitions("id").collect()] == list(range(2_000))
+    assert max(column(ranged.groupBy(F.spark_partition_id()).count(), "count", by="count")) <= most
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("key", "passes"), [("id % 100", 0), ("IF(id % 5 = 0, NULL, id % 100)", 1)])
+def test_counted_rows_are_read_only_to_cut_a_hot_key(spark, key, passes):
+    rows, meter = spark.range(500).withColumn("key", F.expr(key)), spark.sparkContext.accumulator(0)
+    counts = rows.groupBy("key", F.col("id") % 7).agg(F.count("*").alias(ROW_COUNT))
+    slicer = Slicer.fit(["key"], "id", metered(rows, meter, "id"), counts=counts)
+    assert meter.value == passes * 500
+    assert len(slicer.cuts) == passes
+    assert slicer == Slicer.fit(["key"], "id", rows)
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("100000", True), ("100", False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, limit, is_broadcast):
     configure({MAX_BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1" if is_broadcast else "1g"})

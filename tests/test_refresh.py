@@ -5,7 +5,9 @@ from datetime import date, timedelta
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from afterbell.operators.skew import ROW_COUNT, ROWS_PER_SLICE_SETTING
 from afterbell.plans import report, withdrawal
 from afterbell.plans.load import merge_into, tick_tables
 from afterbell.plans.nightly import run_end_of_day
@@ -13,10 +15,13 @@ from afterbell.plans.outlines import Outlines
 from afterbell.plans.report import read_report, refresh_report, report_table, run_report
 from afterbell.plans.withdrawal import withdraw
 from afterbell.schemas import QUOTE, TRADE
+from afterbell.sources.dated_table import DatedTable
 from afterbell.sources.staging import read_staging
+from tests.comparison import metered
 from tests.ticks import (
     FRIDAY,
     THURSDAY,
+    TUESDAY,
     WEDNESDAY,
     at,
     column,
@@ -81,6 +86,52 @@ def test_a_refresh_does_not_read_the_quotes_again_once_their_report_is_written(s
     assert Outlines(report_table(spark, settings), settings).stale_dates() == [THURSDAY]
 
 
+def test_a_refresh_reads_the_quotes_once_for_their_outline_and_once_for_the_report(
+    spark, settings, configure, monkeypatch
+):
+    configure({ROWS_PER_SLICE_SETTING: "8"})
+    tables, symbols = tick_tables(spark, settings), [f"S{number}" for number in range(100)]
+    tables[TRADE].append(trade_frame(spark, *(trade("10:00", 10, symbol=name) for name in symbols)))
+    tables[QUOTE].append(quote_frame(spark, *(quote("11:00", symbol=name) for name in symbols)))
+    meter = spark.sparkContext.accumulator(0)
+
+    def read_metered(table, dates, read_dates=DatedTable.read_dates):
+        rows = read_dates(table, dates)
+        return metered(rows, meter) if table.path == settings.quotes else rows
+
+    monkeypatch.setattr(DatedTable, "read_dates", read_metered)
+    assert refresh_report(spark, settings) == len(symbols)
+    assert meter.value == 2 * len(symbols)
+
+
+def test_a_refresh_carries_in_prices_from_unquoted_days_also_of_odd_ticks(spark, settings):
+    settings = replace(settings, keep_unmatched=True)
+    trades = [trade("10:00", 7, day=WEEK[0], symbol=None), trade("10:00", 8, day=TUESDAY, trade_dt=None)]
+    trades += [*[trade("09:00", 10, day=TUESDAY)] * 2, trade("12:00", None), trade("12:00", 1, event_tm=None)]
+    trades += [trade("10:00", 20, day=THURSDAY, trade_dt=FRIDAY)]
+    quotes = [quote("10:00", symbol=None), *[quote("11:00")] * 2, quote("11:00", None, day=FRIDAY)]
+    tables = tick_tables(spark, settings)
+    tables[TRADE].append(trade_frame(spark, *trades))
+    tables[QUOTE].append(quote_frame(spark, *quotes))
+    assert refresh_report(spark, settings) == 3
+    assert column(read_report(spark, settings), "last_trade_pr") == prices(7, 8, 20)
+    assert column(read_report(spark, settings), "last_moving_avg_pr") == prices(7, 9, 20)
+    assert refresh_report(spark, settings, also=[THURSDAY]) == 0
+
+
+def test_outlines_that_were_stored_without_counts_outdate_no_report_date(spark, settings):
+    tables = tick_tables(spark, settings)
+    tables[TRADE].append(trade_frame(spark, trade("10:00", 10), trade("10:30", 10)))
+    tables[QUOTE].append(quote_frame(spark, quote("11:00")))
+    refresh_report(spark, settings)
+    paths = {kind: f"{settings.report}/_outlines/{kind}" for kind in tables}
+    for path in paths.values():
+        rows = spark.read.parquet(path).withColumn("version", F.expr("replace(version, 'counted', 'None')"))
+        rows.drop(ROW_COUNT).checkpoint().write.parquet(path, mode="overwrite", partitionBy="trade_dt")
+    assert refresh_report(spark, settings) == 0
+    assert tuples(spark.read.parquet(paths[TRADE]).dropna(subset="symbol"), ROW_COUNT) == [(2,)]
+
+
 def test_the_nightly_run_for_one_date_also_refreshes_what_a_late_correction_changes(spark, settings):
     land(settings.landing, "csv/2020-08-05/NYSE/a.txt", csv_line(trade("10:00", 10)), csv_line(quote("11:00")))
     run_end_of_day(spark, settings, resume=True, report_date=WEDNESDAY)
