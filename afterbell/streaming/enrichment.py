stream_quotes_with_last_trade: plan a micro-batch in one pass

Symptom: The first micro-batch was read five times, and Spark cannot prune one, so each pass decoded every column of both streams. Later batches repeated the same passes over their saved quotes.
Evidence: On 3.4 million input rows the query read 24,039,603 rows. Finding the quotes' minutes, counting them and sampling for hot series took three passes and 12.1 million of those.
Fix: One aggregate gives both the minutes and the quotes per series. With those counts the ticks are sampled only if a series is hot. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1178 -> 1126 s, shuffle 4.45 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.85 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5461 -> 4232 s, shuffle 26.96 -> 17.56 GB, spill 0.00 -> 0.00 GB, read 26.50 -> 23.12 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 1327 -> 1065 s, shuffle 4.44 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.84 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from afterbell.functions.times import calendar_date, slot_number
+from afterbell.functions.times import calendar_date, slot_number, slot_start
 from afterbell.market.tape import closing_trades, reach_of_changes, with_last_trade
 from afterbell.operators.joins import broadcast_if_small
+from afterbell.operators.skew import ROW_COUNT, Slicer
 from afterbell.operators.unions import by_kind, union_all
 from afterbell.schemas import LAST_TRADE_VALUES, QUOTE_COLUMNS, SERIES, TRADE_COLUMNS, TRADE_SCHEMA, schema_of
 from afterbell.scratch import checkpoint, scratch_folder
@@ -69,6 +70,17 @@ def _outdated_quotes(enriched: BatchLog, history: _TradeHistory, new_trades: Dat
     return stored.where("event_tm BETWEEN from_tm AND until_tm")
 
 
+def _spans_and_counts(quotes: DataFrame) -> tuple[Spans, DataFrame]:
+    """The minutes of `quotes` and their number per series.
+
+    Both come from one pass, as Spark cannot prune a micro-batch: every pass reads all columns of both streams.
+    """
+    minutes = quotes.select(*SERIES, slot_start(F.col("event_tm"), MINUTE).alias("event_tm"))
+    groups = minutes.groupingSets([SERIES, ["event_tm"]], *minutes.columns)
+    tally = checkpoint(groups.agg(F.count("*").alias(ROW_COUNT), (F.grouping("event_tm") == 1).alias("is_series")))
+    return Spans.of(tally.where("NOT is_series")), tally.where("is_series").select(*SERIES, ROW_COUNT)
+
+
 def enrich_batch(ticks: DataFrame, batch_id: int, path: str) -> None:
     """Store a micro-batch's trades, then enrich its quotes and those earlier ones that its trades outdate."""
     enriched, history = _enriched_log(ticks.sparkSession, path), _TradeHistory(ticks.sparkSession, f"{path}/_state")
@@ -76,7 +88,11 @@ def enrich_batch(ticks: DataFrame, batch_id: int, path: str) -> None:
     new_trades, quotes = history.add(new_trades, batch_id), quotes.select(*QUOTE_COLUMNS)
     if batch_id > 0:
         quotes = checkpoint(quotes.union(_outdated_quotes(enriched, history, new_trades).select(*QUOTE_COLUMNS)))
-    enriched.add(with_last_trade(quotes, history.around(Spans.of(quotes))), batch_id)
+    spans, quote_counts = _spans_and_counts(quotes)
+    trades = history.around(spans)
+    counts = quote_counts.union(trades.select(*SERIES, F.lit(1)))
+    slicer = Slicer.fit(SERIES, "event_tm", quotes, trades, counts=counts)
+    enriched.add(with_last_trade(quotes, trades, slicer), batch_id)
 
 
 def start_enrichment(trades: DataFrame, quotes: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from afterbell.operators.skew import ROWS_PER_SLICE_SETTING
 from afterbell.plans.extract import run_extract
 from afterbell.plans.load import LoadMode, load_new_deliveries, tick_tables
 from afterbell.plans.nightly import run_end_of_day
@@ -21,9 +22,9 @@ from afterbell.sources.staging import read_staging
 from afterbell.sources.tables import QUOTES, STAGED_EVENTS, TRADES, read_table
 from afterbell.streaming import bars, bursts, enrichment, ingest, matches, monitors, sql
 from afterbell.streaming.log import BatchLog, Spans
-from afterbell.streaming.runtime import stream_table
+from afterbell.streaming.runtime import split_kinds, stream_table
 from tests.awkward import awkward_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, metered
 from tests.ticks import (
     FRIDAY,
     THURSDAY,
@@ -101,6 +102,22 @@ def test_a_late_trade_reaches_quotes_of_later_days(spark, tmp_path):
     assert tuples(job.feed(spark, tmp_path, 1, eod_trades=[trade("10:00", 20, day=TUESDAY)]), *values) == [(10, 15)]
 
 
+def test_enrichment_takes_the_quotes_once_to_plan_and_once_to_match(spark, tmp_path, configure, monkeypatch):
+    configure({ROWS_PER_SLICE_SETTING: "8"})
+    meter, symbols = spark.sparkContext.accumulator(0), [f"S{number}" for number in range(50)]
+
+    def split_metered(ticks):
+        trades, quotes = split_kinds(ticks)
+        return trades, metered(quotes, meter)
+
+    monkeypatch.setattr(enrichment, "split_kinds", split_metered)
+    trades = [trade("10:00", 10, symbol=name) for name in symbols]
+    quotes = [quote("11:00", symbol=name) for name in symbols]
+    enriched = JOBS["enriched"].feed(spark, tmp_path, 0, eod_trades=trades, eod_quotes=quotes)
+    assert tuples(enriched, "last_trade_pr") == [(10,)] * len(quotes)
+    assert meter.value == 2 * len(quotes)
+
+
 def test_a_late_quote_joins_two_bursts_across_midnight(spark, tmp_path):
     job, values = JOBS["bursts"], ("burst_start", "event_count")
     evening = [quote("23:59:57", seq=number) for number in range(5)]
