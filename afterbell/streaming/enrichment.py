stream_quotes_with_last_trade: merge only the days that need it on reading

Symptom: Reading the enriched quotes shuffled and sorted the whole table to keep each quote's newest row, also on days that one micro-batch had written, whose rows are distinct already.
Evidence: That read shuffled 128 MB and sorted twice, with 59 MB in a task, and took in and gave out the same 2,328,574 rows.
Fix: A log can declare that its additions come merged. A day that consists of one addition or one compacted file is then read as it is. Days with more are merged as before, so they gain nothing. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1178 -> 1126 s, shuffle 4.45 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.85 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5461 -> 4232 s, shuffle 26.96 -> 17.56 GB, spill 0.00 -> 0.00 GB, read 26.50 -> 23.12 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 1327 -> 1065 s, shuffle 4.44 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.84 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -58,7 +58,7 @@ class _TradeHistory:
 
 
 def _enriched_log(spark: SparkSession, path: str) -> BatchLog:
-    return BatchLog(spark, path, _ENRICHED_SCHEMA, newest_by(*QUOTE_COLUMNS))
+    return BatchLog(spark, path, _ENRICHED_SCHEMA, newest_by(*QUOTE_COLUMNS), adds_merged=True)
 
 
 def _outdated_quotes(enriched: BatchLog, history: _TradeHistory, new_trades: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A correction may come weeks late, so no watermark can bound the state. Instead e
 and readers merge them with the earlier ones. Once a day has many additions, they are merged into its folder.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -83,6 +83,7 @@ class BatchLog:
 
     `merge` reduces rows to fewer that mean the same, and must allow for being applied in parts. A folder holds the
     times of one `period`, or the rows of one `date_column` value. A repeated micro-batch replaces its own folders.
+    `adds_merged` promises that `merge` would leave the rows of any one micro-batch as they are.
     """
 
     spark: SparkSession
@@ -92,6 +93,7 @@ class BatchLog:
     time: str = "event_tm"
     period: timedelta = DAY
     date_column: str | None = None
+    adds_merged: bool = False
 
     @property
     def _file_schema(self) -> T.StructType:
@@ -113,12 +115,14 @@ class BatchLog:
         return self._read([f"{self.path}/day={day}/batch={batch_id}" for day in self._days_of(batch_id)])
 
     def read(self) -> DataFrame:
-        """The merged rows of all micro-batches so far."""
-        return self.merge(self.entries()).select(*self.schema.names)
-
-    def entries(self, within: Spans | None = None) -> DataFrame:
-        """The rows as stored. Folders and pages outside the spans are not read."""
-        folders = self._table.folders()
+        """The merged rows of all micro-batches so far. Days that are merged as they stand are not shuffled."""
+        settled = self._sole_additions() if self.adds_merged else {}
+        merged = self.merge(self.entries(without=settled)).select(*self.schema.names)
+        return merged.union(self._read(list(settled.values())).select(*self.schema.names)) if settled else merged
+
+    def entries(self, within: Spans | None = None, without: Collection[date] = ()) -> DataFrame:
+        """The rows as stored, `without` some days. Folders and pages outside the spans are not read."""
+        folders = {day: folder for day, folder in self._table.folders().items() if day not in without}
         if within is None:
             return self._read(list(folders.values()))
         days = [(start // (DAY // MINUTE), end // (DAY // MINUTE)) for start, end in within.widened(self.period).ranges]
@@ -140,6 +144,15 @@ class BatchLog:
         folders = StoragePath(self.spark, self.path).glob(f"day=*/batch={batch_id}")
         return [date.fromisoformat(partition_values(folder)[0]) for folder in folders]
 
+    def _sole_additions(self) -> dict[date, str]:
+        """For each day that consists of one addition or one compacted file, its path.
+
+        It is read by that path, so an addition that a running stream makes meanwhile cannot slip in unmerged.
+        """
+        folders = {day: StoragePath(self.spark, folder) for day, folder in self._table.folders().items()}
+        parts = {day: folder.glob("{batch=*,*.parquet}") for day, folder in folders.items()}
+        return {day: f"{folders[day].uri}/{names[0]}" for day, names in parts.items() if len(names) == 1}
+
     def _is_crowded(self, day: date) -> bool:
         folder = StoragePath(self.spark, f"{self.path}/day={day}")
         additions = len(folder.glob("batch=*"))

@@ -24,7 +24,7 @@ from afterbell.streaming import bars, bursts, enrichment, ingest, matches, monit
 from afterbell.streaming.log import BatchLog, Spans
 from afterbell.streaming.runtime import split_kinds, stream_table
 from tests.awkward import awkward_tables
-from tests.comparison import assert_matches_sql, metered
+from tests.comparison import assert_matches_sql, metered, plan_of, shuffled_rows
 from tests.ticks import (
     FRIDAY,
     THURSDAY,
@@ -118,6 +118,21 @@ def test_enrichment_takes_the_quotes_once_to_plan_and_once_to_match(spark, tmp_p
     assert meter.value == 2 * len(quotes)
 
 
+def test_only_days_with_several_additions_are_merged_on_reading(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    job, values = JOBS["enriched"], ("symbol", "bid_pr", "last_trade_pr")
+    trades = [trade("09:00", 7, symbol=None), *[trade("09:00", 10)] * 2, trade("09:30", None)]
+    quotes = [quote("10:00", symbol=None), quote("10:00", None), quote("10:00", day=FRIDAY)] * 2
+    first = job.feed(spark, tmp_path, 0, eod_trades=trades, eod_quotes=quotes)
+    assert "Exchange" not in plan_of(first)
+    assert tuples(first, *values) == [(None, 10, 7), ("AAA", None, 10), ("AAA", 10, 10)]
+
+    job.take_in(spark, tmp_path, 1, eod_quotes=[])
+    later = job.feed(spark, tmp_path, 2, eod_trades=[trade("09:00", 20, day=FRIDAY)])
+    assert shuffled_rows(later) <= 2
+    assert tuples(later, *values) == [(None, 10, 7), ("AAA", None, 10), ("AAA", 10, 20)]
+
+
 def test_a_late_quote_joins_two_bursts_across_midnight(spark, tmp_path):
     job, values = JOBS["bursts"], ("burst_start", "event_count")
     evening = [quote("23:59:57", seq=number) for number in range(5)]
