@@ -1,6 +1,8 @@
 """Choosing among the versions of an event. Even an event that was sent a billion times is no hot spot here."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,24 @@ from afterbell.operators.skew import has_hot_key
 from afterbell.schemas import EVENT_KEY
 from afterbell.scratch import checkpoint
 
+# A bucket of ordinary events then stays well below the size of a hot one, which is half a partition.
+_BUCKETS_PER_PARTITION = 4
+
+
+class DateSize(NamedTuple):
+    """The rows of a trade date, and how many of them one event has at most."""
+
+    rows: int
+    largest_event: int
+
+
+def date_sizes(ticks: DataFrame) -> dict[date | None, DateSize]:
+    """The size of each trade date, from one pass. Events are counted in buckets, so the ticks are not shuffled."""
+    partitions = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash(*EVENT_KEY), _BUCKETS_PER_PARTITION * partitions)
+    sizes = ticks.groupBy("trade_dt", bucket).count().groupBy("trade_dt").agg(F.sum("count"), F.max("count"))
+    return {day: DateSize(rows, largest) for day, rows, largest in sizes.collect()}
+
 
 def _without_superseded(ticks: DataFrame) -> DataFrame:
     """Only the few events that were corrected take part in the join, which Spark splits where one is hot."""
@@ -23,14 +43,17 @@ def _without_superseded(ticks: DataFrame) -> DataFrame:
     return ticks.alias("tick").join(broadcast_if_small(corrected).alias("corrected"), superseded, "left_anti")
 
 
-def newest_versions(ticks: DataFrame, total: int | None = None) -> DataFrame:
+def newest_versions(ticks: DataFrame, sizes: Mapping[date | None, DateSize] | None = None) -> DataFrame:
     """The rows that hold their event's latest arrival time. Ties all stay, and null keys are equal.
 
     The result is arranged by trade date, so the one shuffle that finds the versions also serves a dated table.
-    A known `total` saves counting the rows.
+    The ticks are sampled for a hot event only if their `date_sizes` allow for one. Known `sizes` save that pass.
     """
+    sizes = date_sizes(ticks) if sizes is None else sizes
+    total = sum(size.rows for size in sizes.values())
+    largest = max((size.largest_event for size in sizes.values()), default=0)
     arrived = ticks.where("arrival_tm IS NOT NULL")
-    if has_hot_key(ticks, EVENT_KEY, total):
+    if has_hot_key(ticks, EVENT_KEY, total, largest):
         return _without_superseded(arrived).hint("rebalance", "trade_dt")
     newest_first = Window.partitionBy(*EVENT_KEY).orderBy(F.desc("arrival_tm"))
     ranked = arrived.repartitionByRange(*EVENT_KEY).withColumn("_age", F.rank().over(newest_first))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.operators.unions import by_kind
-from afterbell.operators.versions import accepted_versions, newest_versions, upsert
+from afterbell.operators.versions import DateSize, accepted_versions, date_sizes, newest_versions, upsert
 from afterbell.schemas import EVENT_KEY, QUOTE, QUOTE_SCHEMA, TRADE, TRADE_SCHEMA
 from afterbell.scratch import checkpoint, scratch_folder, temporary_scratch
 from afterbell.settings import Settings
@@ -42,12 +42,12 @@ def tick_tables(spark: SparkSession, settings: Settings) -> dict[str, DatedTable
 
 
 def merge_into(
-    table: DatedTable, incoming: DataFrame, dates: Collection[date], counts: Mapping[date, int] | None = None
+    table: DatedTable, incoming: DataFrame, dates: Collection[date], sizes: Mapping[date | None, DateSize] | None = None
 ) -> None:
     """Upsert `incoming`, whose rows lie on `dates`. Stored dates without a change are not written.
 
-    Most of a night's rows open a new date. Those need no comparison and go straight in. Known `counts` of each date's
-    rows save counting them.
+    Most of a night's rows open a new date. Those need no comparison and go straight in. Known `sizes` of the dates
+    save measuring them.
     """
     incoming = incoming.selectExpr(*table.schema.names)
     known_dates = sorted(set(dates).intersection(table.recover().stored_dates()))
@@ -59,8 +59,8 @@ def merge_into(
             if changed_dates := dates_of(changes):
                 table.rewrite(upsert(table.read_dates(changed_dates), changes, EVENT_KEY), arranged=True)
     if len(known_dates) < len(dates) or table.is_new():
-        total = None if counts is None else sum(counts[day] for day in dates if day not in known_dates)
-        table.replace(newest_versions(incoming.where(~is_known), total), arranged=True)
+        new_sizes = None if sizes is None else {day: sizes[day] for day in dates if day not in known_dates}
+        table.replace(newest_versions(incoming.where(~is_known), new_sizes), arranged=True)
 
 
 def _load_kind(table: DatedTable, kind: str, settings: Settings, mode: LoadMode, only: Sequence[str] | None) -> None:
@@ -68,16 +68,18 @@ def _load_kind(table: DatedTable, kind: str, settings: Settings, mode: LoadMode,
     with status.tracking(job) as dates:
         staged = of_kind(read_staging(table.spark, settings.staging), kind)
         delivered = staged if only is None else staged.where(F.col("source_label").isin(*only))
-        counts = dict(delivered.groupBy("trade_dt").count().collect())
-        staged_dates = sorted(counts.keys() - {None})
+        sizes = date_sizes(delivered)
+        staged_dates = sorted(sizes.keys() - {None})
         dates += status.unfinished(job, staged_dates) if mode == LoadMode.RESUME else staged_dates
         match mode:
             case LoadMode.APPEND:
-                table.append(newest_versions(delivered, sum(counts.values())), arranged=True)
+                table.append(newest_versions(delivered, sizes), arranged=True)
             case LoadMode.REPLACE | LoadMode.RESUME:
-                table.replace(newest_versions(staged.where(F.col("trade_dt").isin(dates))), dates, arranged=True)
+                whole_sizes = {day: sizes[day] for day in dates} if only is None else None
+                rows = newest_versions(staged.where(F.col("trade_dt").isin(dates)), whole_sizes)
+                table.replace(rows, dates, arranged=True)
             case LoadMode.MERGE:
-                merge_into(table, identified(delivered, kind), dates, counts)
+                merge_into(table, identified(delivered, kind), dates, sizes)
 
 
 def run_load(

@@ -18,7 +18,7 @@ from afterbell.operators.clipping import sigma_clip
 from afterbell.operators.components import connected_components
 from afterbell.operators.joins import MAX_BROADCAST_SETTING, broadcast_if_small, join_lookup
 from afterbell.operators.ranks import medians, number_rows, value_at_place, with_cumulative_counts
-from afterbell.operators.skew import ROW_COUNT, Slicer, ranges_like
+from afterbell.operators.skew import ROW_COUNT, ROWS_PER_SLICE_SETTING, Slicer, ranges_like
 from afterbell.operators.versions import accepted_versions, newest_versions, single_version, upsert
 from afterbell.schemas import EVENT_KEY
 from tests.comparison import metered, plan_of, shuffled_rows
@@ -29,6 +29,23 @@ def table(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
 
 
+def test_newest_versions_rule_out_a_hot_event_in_the_pass_that_counts_the_ticks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8", ROWS_PER_SLICE_SETTING: "50"})
+    ticks = spark.range(4_000).selectExpr(
+        "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN DATE '2020-08-05' ELSE DATE '2020-08-06' END AS trade_dt",
+        "IF(id % 5 = 0, NULL, 'AAA') AS symbol",
+        "'NYSE' AS exchange",
+        "TIMESTAMP_NTZ '2020-08-05 10:00:00' AS event_tm",
+        "id % 1000 AS event_seq_nb",
+        "id DIV 2000 AS arrival_tm",
+    )
+    meter = spark.sparkContext.accumulator(0)
+    newest = newest_versions(metered(ticks, meter, "event_seq_nb"))
+    assert meter.value == 4_000
+    assert column(newest, "arrival_tm") == [1] * 2_000
+    assert newest_versions(ticks.where("event_seq_nb < 0")).isEmpty()
+
+
 def test_newest_versions_keep_ties_and_drop_rows_without_an_arrival(spark):
     ticks = trade_frame(
         spark,
